@@ -1,7 +1,8 @@
 """What the jobs return, stated as plain DuckDB SQL over the input tables, one file per job.
 
 The statements are written for reading, with no regard for scale, and the tests hold the jobs to
-them. The files in `shared` define the intermediate tables that they build on.
+them. A statement may read another job's rows, or a table defined in `shared`, by its file name. Raw
+payments come from `payments_raw` unless a first line `-- delivery: <table>` names another source.
 """
 
 from __future__ import annotations
@@ -17,17 +18,18 @@ def stated_jobs() -> list[str]:
 
 
 def statement(job: str) -> str:
-    """A job's statement, preceded by the definitions of the shared tables that it uses."""
-    shared = {path.stem: path.read_text(encoding="utf-8") for path in sorted((_FOLDER / "shared").glob("*.sql"))}
+    """A job's statement, preceded by the definitions of the tables that it builds on."""
+    known = {path.stem: path.read_text(encoding="utf-8") for path in _FOLDER.rglob("*.sql")}
+    if source := re.match(r"-- delivery: (\w+)", known[job]):
+        known["delivery"] = f"SELECT * FROM {source[1]}\n"
     used: dict[str, str] = {}
 
-    def gather(text: str) -> None:
-        for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", text):
-            if name in shared and name not in used:
-                gather(shared[name])
-                used[name] = shared[name]
+    def gather(name: str) -> None:
+        if name in known and name not in used:
+            for table in re.findall(r"\b(?:FROM|JOIN) (\w+)", known[name]):
+                gather(table)
+            used[name] = known[name]
 
-    body = (_FOLDER / f"{job}.sql").read_text(encoding="utf-8")
-    gather(body)
+    gather(job)
     definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in used.items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{body})" if used else body
+    return f"WITH {definitions}\nSELECT * FROM {job}"
