@@ -20,7 +20,8 @@ def parse_amount(text: Column) -> Column:
     """A finite decimal number with optional sign, exponent and padding, as a double."""
     number = text.try_cast("double")
     finite = text.rlike(_NUMBER) & (F.abs(number) < float("inf"))
-    return F.when(text.rlike(_DOLLARS_AND_CENTS) | finite, number)
+    # Adding zero turns -0.0 into 0.0, so that equal amounts are also stored and hashed alike.
+    return F.when(text.rlike(_DOLLARS_AND_CENTS) | finite, number + 0.0)
 
 
 def parse_year(text: Column) -> Column:

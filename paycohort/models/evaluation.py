@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from paycohort.functions.money import ratio
 from paycohort.operators.ordering import running_totals, top
+from paycohort.operators.skew import broadcast_if_small
+from paycohort.runtime import materialise
 from paycohort.schema import HCP, LABEL, SPECIALTY
 
 THRESHOLD = 0.5
@@ -131,3 +133,13 @@ def fairness(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     groups = [*by, SPECIALTY]
     areas = ranking_metrics(score_levels(cases, groups), groups).select(*groups, "roc_auc")
     return main_specialties(cases, by).join(areas, groups)
+
+
+def flag_low_confidence(cases: DataFrame, by: Sequence[str] = (), min_roc_auc: float = 0.7) -> DataFrame:
+    """Add `specialty_auc`, and `low_confidence` where that is under `min_roc_auc` or could not be measured."""
+    groups = [*by, SPECIALTY]
+    areas = materialise(fairness(cases, by).select(*groups, F.col("roc_auc").alias("specialty_auc")))
+    is_reliable = (F.col("specialty_auc") >= min_roc_auc).eqNullSafe(True)
+    return cases.join(broadcast_if_small(areas, areas.count()), groups, "left").select(
+        *cases.columns, "specialty_auc", (~is_reliable).alias("low_confidence")
+    )

@@ -112,6 +112,17 @@ def _one_blank_row_per_class(spark: SparkSession, n_features: int) -> DataFrame:
     return spark.range(2).select(F.col("id").alias(LABEL), blank.alias("features"), F.lit(1.0).alias("class_weight"))
 
 
+def majority_baseline(split: DataFrame) -> DataFrame:
+    """How well always predicting the training majority (lost, if there is none) does on the test rows."""
+    sizes = class_sizes(split.where(TRAIN))
+    majority = int(sizes[1] > sizes[0])
+    levels = evaluation.score_levels(split.where(TEST).withColumn("proba", F.lit(float(majority))))
+    accuracy = F.col("prevalence") if majority else 1 - F.col("prevalence")
+    return evaluation.ranking_metrics(levels).select(
+        F.lit(majority).alias("prediction"), "n_cases", accuracy.alias("accuracy"), "roc_auc", "average_precision"
+    )
+
+
 def out_of_fold_scores(profiles: DataFrame, settings: ForestSettings = DEFAULT_FOREST, n_folds: int = 5) -> DataFrame:
     """Add `fold`, and the score from a model that was fitted anew on all the other folds."""
     folds = materialise(stratified_folds(profiles, n_folds))

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycohort.operators.ordering import running_totals
-from paycohort.runtime import materialise
 from paycohort.schema import HCP, LABEL
 
 TRAIN, TEST = "split = 'train'", "split = 'test'"
@@ -26,23 +25,31 @@ def class_sizes(profiles: DataFrame) -> dict[int, int]:
 
 def class_weight(sizes: Mapping[int, int]) -> Column:
     """The weight that gives both classes of a training set half of the say; null for a class that it lacks."""
-    return _per_class({label: sum(sizes.values()) / (2 * size) if size else None for label, size in sizes.items()}).cast(
-        "double"
-    )
+    n_rows = sum(sizes.values())
+    return _per_class({label: n_rows / (2 * size) for label, size in sizes.items() if size}).cast("double")
 
 
 def stratified_split(profiles: DataFrame, test_share: float = 0.25, seed: int = 0) -> DataFrame:
-    """Add `split`, `train` or `test` with the classes in proportion, and the training `class_weight`."""
-    shuffled = materialise(_numbered_within_class(profiles, _shuffled(seed)))
-    sizes = class_sizes(shuffled)
+    """Add `split`, `train` or `test` with the classes in proportion, and the training `class_weight`.
+
+    Only the ids are sorted, to find each class's last test profile; the profiles themselves stay
+    where they are. They are read three times, so they should be stored or materialised.
+    """
+    sizes = class_sizes(profiles)
     n_profiles = sum(sizes.values())
     n_test = math.ceil(n_profiles * test_share)
     n_test_retained = (2 * n_test * sizes[1] + n_profiles) // max(2 * n_profiles, 1)
     quotas = {0: n_test - n_test_retained, 1: n_test_retained}
-    return shuffled.select(
-        *profiles.columns,
-        F.when(F.col("running_profiles") <= _per_class(quotas), "test").otherwise("train").alias("split"),
-        class_weight({label: sizes[label] - quotas[label] for label in sizes}).alias("class_weight"),
+
+    drawn = profiles.select(LABEL, _draw(seed).alias("draw"), HCP)
+    last_ones = _numbered_within_class(drawn, ["draw", HCP]).where(F.col("running_profiles") == _per_class(quotas))
+    place = F.struct(_draw(seed), HCP)
+    is_test = {last[LABEL]: place <= F.struct(F.lit(last.draw), F.lit(last[HCP])) for last in last_ones.take(2)}
+    return profiles.withColumns(
+        {
+            "split": F.when(_per_class(is_test).cast("boolean"), "test").otherwise("train"),
+            "class_weight": class_weight({label: sizes[label] - quotas[label] for label in sizes}),
+        }
     )
 
 
@@ -54,7 +61,7 @@ def stratified_folds(profiles: DataFrame, n_folds: int = 5) -> DataFrame:
 
 def sample(profiles: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """Exactly `size` profiles, or all if there are fewer, each with the same chance."""
-    return profiles.orderBy(*_shuffled(seed)).limit(size)
+    return profiles.orderBy(_draw(seed), HCP).limit(size)
 
 
 def in_fixed_layout(profiles: DataFrame, n_partitions: int) -> DataFrame:
@@ -62,13 +69,13 @@ def in_fixed_layout(profiles: DataFrame, n_partitions: int) -> DataFrame:
     return profiles.repartition(max(n_partitions, 1), HCP).sortWithinPartitions(HCP)
 
 
-def _shuffled(seed: int) -> list[Column]:
-    return [F.xxhash64(F.lit(seed), HCP), F.col(HCP)]
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), HCP)
 
 
-def _numbered_within_class(profiles: DataFrame, order: list) -> DataFrame:
+def _numbered_within_class(profiles: DataFrame, order: list[str]) -> DataFrame:
     return running_totals(profiles, order, {"profiles": F.lit(1)}, by=[LABEL])
 
 
-def _per_class(values: Mapping[int, float | None]) -> Column:
-    return F.when(F.col(LABEL) == 1, values[1]).otherwise(values[0])
+def _per_class(values: Mapping[int, Column | float]) -> Column:
+    return F.when(F.col(LABEL) == 1, values.get(1)).otherwise(values.get(0))

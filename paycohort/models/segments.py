@@ -22,7 +22,7 @@ def assign_segments(profiles: DataFrame, k: int = 4, starts: int = 10, max_itera
     """Add `segment`, numbered from 0 by ascending mean spend, and the `squared_distance` to its centre."""
     n_profiles = profiles.count()
     points = materialise(in_fixed_layout(cluster_features(profiles), math.ceil(n_profiles / _ROWS_PER_PARTITION)))
-    centres = _best_centres(points, k, range(seed, seed + starts), max_iterations) if n_profiles else []
+    centres = _best_centres(points, k, range(seed, seed + starts), max_iterations)
 
     distances = F.transform(F.lit(centres).cast("array<array<double>>"), _squared_distance)
     assigned = points.withColumn("distances", distances).withColumns(
@@ -39,8 +39,17 @@ def assign_segments(profiles: DataFrame, k: int = 4, starts: int = 10, max_itera
 
 def _best_centres(points: DataFrame, k: int, seeds: range, max_iterations: int) -> list[list[float]]:
     """k-means finds a local optimum, so it is started once per seed, and the lowest cost wins."""
-    vectors = points.select(array_to_vector(F.array(*Z_COLUMNS)).alias("features"))
-    fits = concurrently(lambda seed: KMeans(k=k, seed=seed, maxIter=max_iterations).fit(vectors), seeds, threads=10)
+    coordinates = points.select(F.array(*Z_COLUMNS).alias("point"))
+    # MLlib fails on fewer than `k` distinct points. The estimate spares all other tables the exact look.
+    if coordinates.agg(F.approx_count_distinct("point")).first()[0] <= 2 * k:
+        distinct = sorted(row.point for row in coordinates.distinct().take(k + 1))
+        if len(distinct) <= k:
+            return distinct
+
+    vectors = coordinates.select(array_to_vector("point").alias("features"))
+    # Every initial step finds at least one new candidate, so `k` steps find enough even among many copies.
+    learners = [KMeans(k=k, seed=seed, maxIter=max_iterations, initSteps=k) for seed in seeds]
+    fits = concurrently(lambda learner: learner.fit(vectors), learners, threads=10)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

@@ -46,36 +46,43 @@ class TreeArrays:
         that one of these splits sends elsewhere.
         """
         credit = np.zeros(columns.shape)
-        rule = np.polynomial.legendre.leggauss(min(len(columns), 62) // 2 + 1)
         pending = [(root, {}, np.zeros(columns.shape[1], np.int64)) for root in self.roots]
         while pending:
             node, shares, strays = pending.pop()
             feature = self.feature[node]
             if feature >= 0:
-                goes_left = columns[feature] <= self.threshold[node]
-                for child, sent_elsewhere in ((self.left[node], ~goes_left), (self.right[node], goes_left)):
-                    onward = {**shares, feature: shares.get(feature, 1.0) * self.weight[child] / self.weight[node]}
-                    pending.append((child, onward, strays | sent_elsewhere << np.int64(list(onward).index(feature))))
+                bit = 1 << [*shares, feature].index(feature)
+                goes_left = (columns[feature] <= self.threshold[node]) * bit
+                for child, sent_elsewhere in ((self.left[node], goes_left ^ bit), (self.right[node], goes_left)):
+                    share = shares.get(feature, 1.0) * self.weight[child] / self.weight[node]
+                    pending.append((child, shares | {feature: share}, strays | sent_elsewhere))
             elif shares:
-                # Profiles with the same bits get the same credit, so short paths use a table of all patterns.
-                tabulate = 2 ** len(shares) < len(strays)
-                patterns = np.arange(2 ** len(shares)) if tabulate else strays
-                parts = self.value[node] * _leaf_credit(np.array(list(shares.values())), patterns, *rule)
+                parts = _leaf_credit(self.value[node], np.fromiter(shares.values(), float), strays)
                 for on_path, part in zip(shares, parts, strict=True):
-                    credit[on_path] += part.take(strays) if tabulate else part
+                    credit[on_path] += part
         return credit / len(self.roots)
 
 
-def _leaf_credit(shares: np.ndarray, strays: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Shapley values of the chance of reaching one leaf, path features by patterns.
+# Gauss-Legendre points and weights on [0, 1]. The rule at index n is exact for a path with n features.
+_QUADRATURE = [((x + 1) / 2, w / 2) for x, w in (np.polynomial.legendre.leggauss(n // 2 + 1) for n in range(63))]
 
-    That chance is a product with a factor per feature: its share while unknown, 1 or 0 once known.
-    A feature's Shapley value is the integral of the product's partial derivative along the straight
-    line from "none known" to "all known" (Owen, 1972), which Gauss-Legendre quadrature gives exactly.
+
+def _leaf_credit(value: float, shares: np.ndarray, strays: np.ndarray) -> np.ndarray:
+    """The Shapley values of one leaf's part in the expected output, path features by profiles.
+
+    That part is the leaf's value times a factor per feature: its share while unknown, 1 or 0 once
+    known. A feature's Shapley value is the integral of the product's partial derivative along the
+    straight line from "none known" to "all known" (Owen, 1972).
     """
-    gains = 1 - (strays >> np.arange(len(shares))[:, None] & 1) - shares[:, None]
-    factors = shares[:, None, None] + gains[:, :, None] * (points + 1) / 2
-    return gains * np.einsum("fpq,q->fp", factors.prod(axis=0) / factors, weights / 2)
+    # Profiles with the same bits get the same values, so a short path looks them up in a table.
+    tabulate = 2 ** len(shares) < len(strays)
+    patterns = np.arange(2 ** len(shares)) if tabulate else strays
+    points, weights = _QUADRATURE[len(shares)]
+    gains = (1 - shares[:, None]) - (patterns >> np.arange(len(shares))[:, None] & 1)
+    factors = shares[:, None] + gains * points[:, None, None]
+    weighted_products = factors.prod(axis=1, keepdims=True) * (value * weights)[:, None, None]
+    parts = gains * (weighted_products / factors).sum(axis=0)
+    return parts.take(strays, axis=1, mode="wrap") if tabulate else parts
 
 
 def probability(trees: Broadcast, vector: Column) -> Column:

@@ -9,26 +9,32 @@ from paycohort.functions.money import percent, total
 from paycohort.functions.parsing import parse_date
 from paycohort.operators.cohorts import presence
 from paycohort.operators.frames import overall
+from paycohort.runtime import materialise
 from paycohort.schema import AMOUNT, DATE, HCP, LABEL, PROFILE_YEAR, TARGET_YEAR, YEAR
 
 
 def payment_gaps(payments: DataFrame, months: int = 6) -> DataFrame:
     """Every spell of more than `months` calendar months in which an HCP was not paid.
 
-    The spell after an HCP's last payment runs to the latest date in the data. The window sees each
-    day of an HCP once, so the calendar bounds it however many payments they have.
+    The spell after an HCP's last payment runs to the latest date in the data. No such spell fits
+    inside a stretch of `28 * months` days, so only an HCP's first and last payment of each stretch
+    matter, and that leaves a few rows per HCP and year however many payments they have.
     """
-    day = F.col("last_payment_date")
-    days = payments.select(HCP, parse_date(F.col(DATE)).alias("last_payment_date")).distinct()
-    latest = overall(days, F.max(day))
-    spells = days.withColumns(
-        {
-            "churn_date": F.add_months(day, months),
-            "next_payment_date": F.lead(day).over(Window.partitionBy(HCP).orderBy(day)),
-        }
-    ).withColumn("end", F.coalesce("next_payment_date", latest))
-    # An unreadable date sorts first and has no churn date, so it starts and ends no spell.
-    return spells.where(F.col("end") > F.col("churn_date")).withColumn("gap_days", F.datediff("end", day)).drop("end")
+    day = F.col("day")
+    stretches = materialise(
+        payments.select(HCP, parse_date(F.col(DATE)).alias("day"))
+        .groupBy(HCP, F.floor(F.unix_date(day) / (28 * months)).alias("stretch"))
+        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_payment_date"))
+    ).dropna()
+    start = F.col("last_payment_date")
+    spells = stretches.select(
+        HCP,
+        start,
+        F.add_months(start, months).alias("churn_date"),
+        F.lead("first_day").over(Window.partitionBy(HCP).orderBy("stretch")).alias("next_payment_date"),
+    )
+    end = F.coalesce("next_payment_date", overall(stretches, F.max(start)))
+    return spells.where(end > F.col("churn_date")).withColumn("gap_days", F.datediff(end, start))
 
 
 def spend_drops(payments: DataFrame, year: int = PROFILE_YEAR, target_year: int = TARGET_YEAR) -> DataFrame:

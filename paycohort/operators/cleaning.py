@@ -12,8 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paycohort.functions.money import total
 from paycohort.functions.parsing import parse_amount, parse_year
 from paycohort.functions.text import normalised, top_specialty
+from paycohort.operators.frames import stack
 from paycohort.schema import AMOUNT, DATE, HCP, PAYER, SPECIALTY, SPECIALTY_PATH, STATE, YEAR
 
 
@@ -91,5 +93,15 @@ def cleaning_report(raw: DataFrame) -> DataFrame:
     return cleaning_tally(raw).agg(*cleaning_counts(), n_hcps)
 
 
+def compare_cleanings(raw: DataFrame) -> DataFrame:
+    """Payments and spend per year under the `standard` cleaning and under `dedup_first`."""
+    cleanings = {"standard": clean(raw), "dedup_first": clean_dedup_first(raw)}
+    return (
+        stack(payments.withColumn("cleaning", F.lit(name)) for name, payments in cleanings.items())
+        .groupBy(YEAR, "cleaning")
+        .agg(F.count("*").alias("n_payments"), total(AMOUNT).cast("double").alias("total_amount"))
+    )
+
+
 def _has_id() -> Column:
     return F.col(HCP) != ""

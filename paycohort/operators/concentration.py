@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import MONEY, percent, ratio, total
+from paycohort.functions.money import MONEY, percent, ratio, sum_of_totals, total
 from paycohort.operators.ordering import running_totals
 from paycohort.schema import AMOUNT, HCP, PAYER, STATE, YEAR
 
@@ -48,7 +48,6 @@ def state_concentration(payments: DataFrame) -> DataFrame:
     """
     parties = (
         payments.dropna(subset=[STATE, YEAR])
-        .select(STATE, YEAR, F.col(AMOUNT).cast(MONEY), HCP, PAYER)
         .unpivot([STATE, YEAR, AMOUNT], [HCP, PAYER], "role", "party")
         .where(F.col("party").isNotNull())
         .groupBy(STATE, YEAR, (F.col("role") == HCP).alias("is_hcp"), "party")
@@ -79,7 +78,7 @@ def _pareto_figures(is_hcp: Column) -> list[Column]:
 
 
 def _spend_of(chosen: Column) -> Column:
-    return total(F.when(chosen, F.col("spend")))
+    return sum_of_totals(F.when(chosen, F.col("spend")))
 
 
 def _percent_of_spend(part: Column, is_hcp: Column) -> Column:

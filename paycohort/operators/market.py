@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import percent, ratio, rounded, total
+from paycohort.functions.money import percent, ratio, rounded, sum_of_totals, total
 from paycohort.functions.text import leaf_specialty, normalised
 from paycohort.operators.frames import overall
 from paycohort.operators.ordering import descending_ranks, running_totals, top
@@ -96,7 +96,7 @@ def nature_mix(payments: DataFrame, k: int = 8) -> DataFrame:
         "total_amount",
         ratio("total_amount", "n_payments").alias("mean_amount"),
         rounded(percent("n_payments", overall(natures, F.sum("n_payments"))), 1).alias("volume_pct"),
-        rounded(percent("total_amount", overall(natures, total("total_amount"))), 1).alias("value_pct"),
+        rounded(percent("total_amount", overall(natures, sum_of_totals("total_amount"))), 1).alias("value_pct"),
     )
     leading = shares.orderBy(F.desc("total_amount"), NATURE).limit(k)
     return leading.withColumn("total_amount", F.col("total_amount").cast("double"))
@@ -105,7 +105,7 @@ def nature_mix(payments: DataFrame, k: int = 8) -> DataFrame:
 def market_share(payments: DataFrame, k: int = 10) -> DataFrame:
     """The `k` manufacturers that spend most. `cumulative_pct` adds up their rounded shares."""
     manufacturers = _spend(payments, PAYER, normalised(PAYER).alias("manufacturer"))
-    share = rounded(percent("total_amount", overall(manufacturers, total("total_amount"))), 1)
+    share = rounded(percent("total_amount", overall(manufacturers, sum_of_totals("total_amount"))), 1)
     leading = top(manufacturers, k, [F.desc("total_amount"), "manufacturer"]).withColumn("share_pct", share)
     return leading.select(
         "manufacturer",
@@ -135,6 +135,6 @@ def _spend(payments: DataFrame, declared: str, merged: Column | None = None) ->
         .where("n_payments > 0")
     )
     if merged is not None:
-        sums = F.sum("n_payments").alias("n_payments"), total("total_amount").alias("total_amount")
+        sums = F.sum("n_payments").alias("n_payments"), sum_of_totals("total_amount").alias("total_amount")
         spend = spend.groupBy(merged).agg(*sums)
     return materialise(spend)

@@ -19,15 +19,9 @@ def running_totals(rows: DataFrame, order: Order, measures: Mapping[str, Column]
     window sums within each slice, and what the group's other slices hold is added afterwards. Where
     the cuts fall affects the balance only. `order` must leave no ties within a group.
     """
-    group = F.struct(F.lit(0), *by)
-    # Stored, because the cuts come from a sample and both uses below must see the same ones.
-    sliced = materialise(
-        rows.repartitionByRange(*by, *order).withColumns({"_slice": F.spark_partition_id(), "_group": group})
-    )
-    is_cut = sliced.rdd.getNumPartitions() > 1
-    if is_cut:
-        # Only the first and the last group of a slice can continue in another: two rows per slice at most.
-        sliced = sliced.join(F.broadcast(_other_slices(sliced, measures)), ["_slice", "_group"], "left")
+    rows = materialise(rows)
+    is_cut = rows.rdd.getNumPartitions() > 1
+    sliced = _cut_into_slices(rows, order, measures, by) if is_cut else rows.withColumn("_slice", F.spark_partition_id())
 
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     frames = {"running": Window.currentRow, "overall": Window.unboundedFollowing}
@@ -40,19 +34,23 @@ def running_totals(rows: DataFrame, order: Order, measures: Mapping[str, Column]
     return sliced.select(*rows.columns, *sums)
 
 
-def _other_slices(sliced: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-    """For each slice of a group that spans several: the sums of its earlier slices, and of all its others."""
-    sums = sliced.groupBy("_slice", "_group").agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
+def _cut_into_slices(rows: DataFrame, order: Order, measures: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """Add `_slice` and, where a group spans several, the sums of its earlier slices and of all its other ones."""
+    labels = {"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(0), *by)}
+    # Stored, because the cuts come from a sample and both uses below must see the same ones.
+    sliced = materialise(rows.repartitionByRange(*by, *order).withColumns(labels))
+    sums = sliced.groupBy(*labels).agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
     in_order = Window.partitionBy("_group").orderBy("_slice")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     every = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return sums.select(
-        "_slice",
-        "_group",
+    carried = sums.select(
+        *labels,
         F.count("*").over(every).alias("_n_slices"),
         *(F.sum(name).over(earlier).alias(f"_running_{name}") for name in measures),
         *((F.sum(name).over(every) - F.col(name)).alias(f"_overall_{name}") for name in measures),
     ).where("_n_slices > 1")
+    # Only the first and the last group of a slice can continue in another: two rows per slice at most.
+    return sliced.join(F.broadcast(carried), list(labels), "left")
 
 
 def cumulative_counts(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import MONEY, ratio, total
+from paycohort.functions.money import ratio, sum_of_totals, total
 from paycohort.operators.ordering import cumulative_counts, most_frequent, quantile
 from paycohort.operators.skew import split_heavy
 from paycohort.runtime import materialise
@@ -84,20 +84,19 @@ def engagement_features(payments: DataFrame, keys: Sequence[str], prepare: Step
 
 
 def _gathered_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Measures of HCPs whose row count `split_heavy` has bounded, which bounds the buffers used here."""
-    return (
-        payments.withColumn("money", F.col(AMOUNT).cast(MONEY))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("n_payments"),
-            F.count(AMOUNT).alias("n_amounts"),
-            F.median(AMOUNT).alias("median_amount"),
-            F.size(F.collect_set(PAYER)).cast("long").alias("n_manufacturers"),
-            F.size(F.collect_set(NATURE)).cast("long").alias("n_natures"),
-            F.mode(SPECIALTY, deterministic=True).alias(SPECIALTY),
-            *_totals_and_state(),
-        )
+    """Measures of HCPs whose row count `split_heavy` has bounded, which bounds the lists and sets used here."""
+    gathered = payments.groupBy(*keys).agg(
+        F.count("*").alias("n_payments"),
+        F.count(AMOUNT).alias("n_amounts"),
+        F.sort_array(F.collect_list(AMOUNT)).alias("amounts"),
+        F.size(F.collect_set(PAYER)).cast("long").alias("n_manufacturers"),
+        F.size(F.collect_set(NATURE)).cast("long").alias("n_natures"),
+        F.mode(SPECIALTY, deterministic=True).alias(SPECIALTY),
+        F.min(STATE).alias("state"),
+        *_totals(total, AMOUNT),
     )
+    median = F.expr("(get(amounts, int((n_amounts - 1) div 2)) + get(amounts, int(n_amounts div 2))) / 2")
+    return gathered.withColumn("median_amount", median).drop("amounts")
 
 
 def _spread_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -119,7 +118,8 @@ def _spread_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("n_amounts").alias("n_amounts"),
         F.count_distinct(PAYER).alias("n_manufacturers"),
         F.count_distinct(NATURE).alias("n_natures"),
-        *_totals_and_state(),
+        F.min(STATE).alias("state"),
+        *_totals(sum_of_totals, "money"),
     )
     per_specialty = cells.groupBy(*keys, SPECIALTY).agg(F.sum("n").alias("n"))
     specialties = per_specialty.groupBy(*keys).agg(most_frequent(SPECIALTY, "n").alias(SPECIALTY))
@@ -128,11 +128,11 @@ def _spread_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sums.join(specialties, list(keys)).join(medians, list(keys), "left")
 
 
-def _totals_and_state() -> list[Column]:
-    by_nature = [
-        total(F.when(F.col(NATURE) == nature, F.col("money"))).alias(share) for share, nature in TRACKED_NATURES.items()
-    ]
-    return [total("money").alias("total_amount"), *by_nature, F.min(STATE).alias("state")]
+def _totals(add_up: Callable[[Column], Column], column: str) -> list[Column]:
+    """The total, and each tracked nature's total under the name of its share."""
+    money, nature = F.col(column), F.col(NATURE)
+    parts = [add_up(F.when(nature == label, money)).alias(share) for share, label in TRACKED_NATURES.items()]
+    return [add_up(money).alias("total_amount"), *parts]
 
 
 def engagement_kpis(profiles: DataFrame) -> DataFrame:

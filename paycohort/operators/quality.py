@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paycohort.functions.money import percent, rounded, total
-from paycohort.functions.parsing import parse_date
+from paycohort.functions.parsing import parse_amount, parse_date, parse_year
 from paycohort.functions.text import normalised, top_specialty
 from paycohort.operators.frames import side_by_side
 from paycohort.operators.ordering import most_frequent, top
@@ -141,6 +144,16 @@ def date_coverage(raw: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_values(raw: DataFrame) -> DataFrame:
+    """Every declared amount, year or date that reads as null, with the number of rows that have it."""
+    readers = {AMOUNT: parse_amount, YEAR: parse_year, DATE: parse_date}
+    texts = raw.unpivot([], list(readers), "column_name", "text").dropna()
+    # Stored first, or Spark would move the filter below the count and parse every row rather than every text.
+    counts = materialise(texts.groupBy("column_name", "text").agg(F.count("*").alias("n_rows")))
+    failures = [(F.col("column_name") == name) & read(F.col("text")).isNull() for name, read in readers.items()]
+    return counts.where(reduce(operator.or_, failures))
+
+
 def quality_report(raw: DataFrame) -> DataFrame:
     """All headline diagnostics in one row. Only the search for copies reads every column."""
     return side_by_side(

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import ratio, total
+from paycohort.functions.money import ratio, sum_of_totals
 from paycohort.functions.text import normalised
 from paycohort.operators.cleaning import identified
 from paycohort.operators.distributions import QUANTILES
@@ -81,7 +81,7 @@ def concentration_curve(totals: DataFrame, resolution: float = 0.002) -> DataFra
     side = F.signum(spend)
     band = side * F.floor(F.log(F.abs(spend)) / math.log1p(resolution))
     bands = totals.groupBy(side.alias("side"), band.alias("band")).agg(
-        F.count("*").alias("members"), total(spend).alias("spend")
+        F.count("*").alias("members"), sum_of_totals(spend).alias("spend")
     )
     ordered = running_totals(bands, [F.desc("side"), F.desc("band")], {"members": members, "spend": spend})
 

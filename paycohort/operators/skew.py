@@ -13,14 +13,20 @@ HEAVY_KEY_ROWS_SETTING = "spark.paycohort.heavyKeyRows"
 
 def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
     """Hint a broadcast for a narrow table of `n_rows` rows. A larger one is joined by a shuffle."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "500000"))
-    return F.broadcast(keys) if n_rows <= limit else keys
+    return F.broadcast(keys) if n_rows <= _broadcast_limit(keys) else keys
 
 
-def lookup_side(keys: DataFrame) -> DataFrame:
-    """Compute and count a narrow table, so that a large one is not shuffled to meet it when it is small."""
-    keys = materialise(keys)
-    return broadcast_if_small(keys, keys.count())
+def lookup_side(keys: DataFrame) -> DataFrame | None:
+    """A narrow table made ready to be joined to a large one; None if it is empty.
+
+    Up to the broadcast limit it is fetched and broadcast, so the large table is not shuffled to meet
+    it. Beyond that it stays where it is, and adaptive execution splits the join's skewed partitions.
+    """
+    limit = _broadcast_limit(keys)
+    fetched = keys.limit(limit + 1).toArrow()
+    if fetched.num_rows > limit:
+        return materialise(keys)
+    return F.broadcast(keys.sparkSession.createDataFrame(fetched, keys.schema)) if fetched.num_rows else None
 
 
 def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -29,9 +35,11 @@ def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]
     The second part is None when no key is heavy. Keys must not be null.
     """
     limit = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, "250000"))
-    heavy = materialise(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
-    n_heavy = heavy.count()
-    if n_heavy == 0:
+    heavy = lookup_side(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
+    if heavy is None:
         return rows, None
-    heavy = broadcast_if_small(heavy, n_heavy)
     return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")
+
+
+def _broadcast_limit(keys: DataFrame) -> int:
+    return int(keys.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "500000"))

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from paycohort.operators.cleaning import extract
 from paycohort.plans.inputs import raw_payments
-from paycohort.runtime import materialise, together
-from paycohort.schema import PROFILE_YEAR, TARGET_YEAR
+from paycohort.runtime import materialise, small_table, together
+from paycohort.schema import INPUT_TABLES, INT, PROFILE_YEAR, TARGET_YEAR, TEXT, struct
 from paycohort.sources import api_log, bulk_csv
-from paycohort.sources.api_download import Downloader
+from paycohort.sources.api_download import Downloader, HttpFetch
 from paycohort.sources.tables import read_table, store_raw
 from paycohort.sources.warehouse import Warehouse
 
@@ -27,10 +28,29 @@ def ingest_api_pages(spark: SparkSession, data_dir: str, output_dir: str | None
     return store_raw(warehouse, records.drop("dataset_year"))
 
 
-def download_payments(downloads: DataFrame, downloader: Downloader, warehouse: Warehouse) -> DataFrame:
-    """Fetch the downloads (`download_id`, `dataset_year`, `state_filter`), and store the log and the raw payments."""
-    pages = downloader.download(downloads.withColumn("resume_offset", F.lit(0).cast("long")))
-    return store_raw(warehouse, checked_records(warehouse.replace("api_pages", pages), warehouse).drop("dataset_year"))
+def download_pages(
+    spark: SparkSession,
+    data_dir: str,
+    states: Sequence[str] = ("WV",),
+    years: Sequence[int] = (PROFILE_YEAR, TARGET_YEAR),
+    downloader: Downloader | None = None,
+) -> DataFrame:
+    """Fetch the payments of some states and years from the API into the request log of `data_dir`.
+
+    Run again, it leaves finished downloads alone and resumes broken ones. It returns the log's audit.
+    """
+    table = Warehouse(spark, data_dir).table("api_pages", INPUT_TABLES["api_pages"])
+    logged = table.read() if table.exists() else small_table(spark, [], table.schema)
+    wanted = small_table(spark, sorted(set(product(years, states))), struct(dataset_year=INT, state_filter=TEXT))
+    unfinished = (
+        wanted.withColumn("download_id", F.xxhash64("dataset_year", "state_filter"))
+        .join(_audit(logged), api_log.DOWNLOAD, "left")
+        .where("status IS NULL OR resume_offset IS NOT NULL")
+        .fillna({"resume_offset": 0})
+    )
+    last_page_id = logged.agg(F.max("page_id")).first()[0] or 0
+    fetched = (downloader or Downloader(HttpFetch())).download(unfinished, last_page_id + 1)
+    return _audit(table.replace(logged.unionByName(fetched)))
 
 
 def checked_records(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -51,7 +71,11 @@ def checked_records(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which paged downloads are complete and where each broken one must resume."""
-    outlined = materialise(api_log.outline(read_table(spark, data_dir, "api_pages")))
+    return _audit(read_table(spark, data_dir, "api_pages"))
+
+
+def _audit(pages: DataFrame) -> DataFrame:
+    outlined = materialise(api_log.outline(pages))
     return api_log.audit(outlined, api_log.chained_pages(outlined))
 
 
@@ -66,6 +90,11 @@ def ingest_bulk_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored
 
 
+def rejected_bulk_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the records of the bulk export that loading would reject, and why, without loading anything."""
+    return bulk_csv.rejected(bulk_csv.parse_files(read_table(spark, data_dir, "bulk_files")))
+
+
 def state_extract(
     spark: SparkSession,
     data_dir: str,

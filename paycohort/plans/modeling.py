@@ -45,6 +45,11 @@ def cluster_features(spark: SparkSession, data_dir: str, year: int = PROFILE_YEA
     return features.cluster_features(materialise(profiles_of(spark, data_dir, year))).select(HCP, *features.Z_COLUMNS)
 
 
+def majority_baseline(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
+    """Evaluate the naive model that any retention model has to beat."""
+    return retention.majority_baseline(_split(spark, data_dir, year))
+
+
 def retention_scores(
     spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
@@ -60,6 +65,14 @@ def feature_importance(
     return RetentionModel.fit(_split(spark, data_dir, year).where(TRAIN), forest).importances(spark)
 
 
+def shap_values(
+    spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, forest: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
+    """Show, for every HCP, how much each feature raised or lowered the trained forest's score."""
+    split = _split(spark, data_dir, year)
+    return explain.explain_model(RetentionModel.fit(split.where(TRAIN), forest), split)
+
+
 def shap_summary(
     spark: SparkSession,
     data_dir: str,
@@ -216,7 +229,7 @@ def dashboard_refresh(
 
 
 def _split(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return sampling.stratified_split(profiles_of(spark, data_dir, year))
+    return sampling.stratified_split(materialise(profiles_of(spark, data_dir, year)))
 
 
 def _segmented(spark: SparkSession, data_dir: str, year: int, k: int) -> DataFrame:

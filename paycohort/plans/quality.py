@@ -46,3 +46,13 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_specialty_hcps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the HCPs declared under several specialties, with the one that prevails."""
     return quality.multi_specialty_hcps(raw_payments(spark, data_dir))
+
+
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the amounts, years and dates that cleaning turns into nulls, to take up with the source."""
+    return quality.unreadable_values(raw_payments(spark, data_dir))
+
+
+def cleaning_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the two orders of cleaning disagree on each year's payments and spend."""
+    return cleaning.compare_cleanings(raw_payments(spark, data_dir))

@@ -37,8 +37,12 @@ def pr_curve(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> Da
 
 def fairness_by_specialty(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
     """Audit each model's logged scores for unequal reliability across the main specialties."""
-    cases = _latest_scores(spark, data_dir).join(profiles_of(spark, data_dir, year), HCP)
-    return evaluation.fairness(materialise(cases.select(*PER_MODEL, SPECIALTY, LABEL, "proba")), PER_MODEL)
+    return evaluation.fairness(_profiled_cases(spark, data_dir, year), PER_MODEL)
+
+
+def score_confidence(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, min_roc_auc: float = 0.7) -> DataFrame:
+    """Flag each logged score whose model has not shown itself reliable in the HCP's specialty."""
+    return evaluation.flag_low_confidence(_profiled_cases(spark, data_dir, year), PER_MODEL, min_roc_auc).drop(LABEL)
 
 
 def stored_forest_scores(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
@@ -69,6 +73,11 @@ def _cases(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return _latest_scores(spark, data_dir).join(outcomes(identified(typed_payments(spark, data_dir)), year, year + 1), HCP)
 
 
+def _profiled_cases(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    cases = _latest_scores(spark, data_dir).join(profiles_of(spark, data_dir, year), HCP)
+    return materialise(cases.select(*PER_MODEL, HCP, SPECIALTY, LABEL, "proba"))
+
+
 def _levels(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     return evaluation.score_levels(_cases(spark, data_dir, year), PER_MODEL)
 

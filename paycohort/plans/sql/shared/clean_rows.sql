@@ -1 +1 @@
-SELECT DISTINCT * EXCLUDE (spelling) FROM typed_rows WHERE id <> ''
+SELECT DISTINCT * EXCLUDE (spelling, amount_text, year_text) FROM typed_rows WHERE id <> ''

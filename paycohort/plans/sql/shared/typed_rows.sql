@@ -1,6 +1,6 @@
 -- Every raw row, with what its texts mean.
 SELECT covered_recipient_profile_id AS id, covered_recipient_type, recipient_state AS state, specialty_path, nature,
-       manufacturer_name AS spelling, date_of_payment,
+       manufacturer_name AS spelling, amount AS amount_text, program_year AS year_text, date_of_payment,
        regexp_replace(upper(replace(manufacturer_name, 'ß', 'SS')), '^[\s\v\x1c-\x1f\x85\pZ]+|[\s\v\x1c-\x1f\x85\pZ]+$', '', 'g') AS manufacturer,
        coalesce(regexp_replace(string_split(specialty_path, '|')[1], '^[\s\v\x1c-\x1f\x85\pZ]+|[\s\v\x1c-\x1f\x85\pZ]+$', '', 'g'), 'Unknown') AS specialty,
        regexp_replace(string_split(specialty_path, '|')[-1], '^[\s\v\x1c-\x1f\x85\pZ]+|[\s\v\x1c-\x1f\x85\pZ]+$', '', 'g') AS leaf_specialty,

@@ -14,7 +14,8 @@ from pyspark.sql.types import ArrayType, DataType
 
 from paycohort.operators.skew import lookup_side
 from paycohort.runtime import materialise
-from paycohort.schema import INPUT_TABLES, LONG, SOURCE_COLUMNS, TEXT, struct
+from paycohort.schema import INPUT_TABLES, LONG, TEXT, struct
+from paycohort.sources.tables import with_short_names
 
 DOWNLOAD = ["download_id", "dataset_year", "state_filter"]
 
@@ -116,16 +117,14 @@ def records(pages: DataFrame, outlined: DataFrame, chained: DataFrame) -> DataFr
     """One raw payment per record of the chained pages, with the `dataset_year` of its download."""
     # The pages to leave out are usually few enough to broadcast, which spares the bodies a shuffle.
     left_out = lookup_side(outlined.join(chained, "page_id", "left_anti").select("page_id"))
+    if left_out is not None:
+        pages = pages.join(left_out, "page_id", "left_anti")
 
     def results(record: DataType) -> Column:
         return F.from_json("body", _reply(record), _STRICT_JSON)["results"]
 
     one_by_one = F.transform(results(TEXT), lambda text: F.from_json(text, _RECORD))
-    return (
-        pages.join(left_out, "page_id", "left_anti")
-        .select("dataset_year", F.explode(F.coalesce(results(_RECORD), one_by_one)).alias("record"))
-        .select("dataset_year", *(F.col("record")[source].alias(short) for source, short in SOURCE_COLUMNS.items()))
-    )
+    return with_short_names(pages.select("dataset_year", F.inline(F.coalesce(results(_RECORD), one_by_one))))
 
 
 def unusable_pages(outlined: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from paycohort.runtime import parallelism, separate_session
@@ -48,7 +48,7 @@ def catch_up(spark: SparkSession, data_dir: str, table: str, warehouse: Warehous
     """Run `upkeep` over an input table in about `batches` batches.
 
     A table that is a folder is streamed where it lies. Spark cannot stream a lone file, so that is
-    first dealt out into a landing folder in the warehouse, once.
+    first cut into the files of a landing folder in the warehouse, once.
     """
     session = streaming_session(spark)
     folder = locate(session, data_dir, table)
@@ -56,8 +56,14 @@ def catch_up(spark: SparkSession, data_dir: str, table: str, warehouse: Warehous
     if is_file(session, folder):
         landing = warehouse.table(f"landing_{table}")
         if not landing.exists():
-            rows = reader.parquet(folder)
-            landing.replace(rows.repartition(batches * rows.rdd.getNumPartitions() or 1))
+            landing.publish(_in_pieces(reader.parquet(folder), batches).parquet)
         folder = landing.latest_path()
     files_per_batch = math.ceil(len(reader.parquet(folder).inputFiles()) / batches)
     run_to_end(upkeep(arriving(session, folder, table, files_per_batch), warehouse))
+
+
+def _in_pieces(rows: DataFrame, batches: int, rows_per_task: int = 20_000) -> DataFrameWriter:
+    """A writer that cuts `rows`, without a shuffle, into enough files to keep the cluster busy in every batch."""
+    rows_per_batch = max(rows.count(), 1) / batches
+    files_per_batch = min(parallelism(rows.sparkSession), math.ceil(rows_per_batch / rows_per_task))
+    return rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch))

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -19,4 +20,7 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
         for batch in batches:
             yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct_per_batch, rows.schema.toNullable()).dropDuplicates()
+    # The state remembers a SHA-256 digest of each row, which is a fraction of its size.
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+    thinned = rows.mapInArrow(distinct_per_batch, rows.schema.toNullable())
+    return thinned.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")

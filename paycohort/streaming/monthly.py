@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from paycohort.functions.money import MONEY, total
+from paycohort.functions.money import MONEY, sum_of_totals
 from paycohort.functions.parsing import parse_date
 from paycohort.operators.cleaning import typed
 from paycohort.operators.corrections import DELETED, RECORD, VERSION, superseding_changes
@@ -66,6 +66,6 @@ def _moved_totals(totals: DataFrame, winners: DataFrame) -> DataFrame:
         stack([totals, added, taken_out])
         .where(F.col("period").isNotNull())
         .groupBy("period")
-        .agg(F.sum("n_payments").alias("n_payments"), total(AMOUNT).alias(AMOUNT))
+        .agg(F.sum("n_payments").alias("n_payments"), sum_of_totals(AMOUNT).alias(AMOUNT))
         .withColumn(REMOVED, F.col("n_payments") == 0)
     )

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from paycohort.models.retention import ForestSettings
 from paycohort.operators.skew import BROADCAST_ROWS_SETTING, HEAVY_KEY_ROWS_SETTING
 from paycohort.plans import sql
 from paycohort.runtime import small_table
@@ -21,6 +22,8 @@ from paycohort.sources.tables import with_short_names
 
 FOOD, TRAVEL, CONSULTING, EDUCATION = "Food and Beverage", "Travel and Lodging", "Consulting Fee", "Education"
 
+SMALL_FOREST = ForestSettings(n_trees=25)
+
 # Many slices, heavy keys and shuffled joins, as on a table far too large for one machine.
 SPREAD_OUT = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
