@@ -1,82 +1,113 @@
-"""Serving a batch of business questions: write SQL, screen it, run it, and repair it once after an error.
+"""Serving a table of business questions: write SQL, screen it, run it, and repair it once after an error.
 
-Each question becomes a Spark query of its own over the whole view. Only the questions, a row count
-and the first rows of each result ever leave the cluster.
+Each question becomes a Spark query of its own over the whole view. Only a session can start a
+query, so the questions are fetched, a batch at a time. Of a result, only its size and first rows are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType
 
 from paycohort.assistant.guard import ForbiddenAccess, GuardedView, RefusedStatement
 from paycohort.assistant.language_models import LanguageModel
-from paycohort.runtime import concurrently, small_table
+from paycohort.operators.frames import stack
+from paycohort.runtime import concurrently, materialise, small_table
 from paycohort.schema import DOUBLE, INT, LONG, TEXT, struct
 
 SHOWN_ROWS = 20
 
-_OUTCOMES = struct(question_id=LONG, status=TEXT, attempts=INT, sql_text=TEXT, n_rows=LONG, error=TEXT)
-_CELLS = struct(question_id=LONG, row_no=INT, column_no=INT, text_value=TEXT, number_value=DOUBLE)
-_NARRATED = struct(question_id=LONG, question=TEXT, status=TEXT, attempts=INT, sql_text=TEXT, n_rows=LONG, answer=TEXT)
+_ANSWERS = struct(
+    question_id=LONG,
+    question=TEXT,
+    status=TEXT,
+    attempts=INT,
+    sql_text=TEXT,
+    n_rows=LONG,
+    error=TEXT,
+    answer=TEXT,
+    cells=ArrayType(struct(row_no=INT, column_no=INT, text_value=TEXT, number_value=DOUBLE)),
+)
 
 
 @dataclass(frozen=True)
-class Answer:
-    """What came of a question. `status` is `answered`, `refused` or `failed`; cells are floats, texts or None."""
+class _Attempt:
+    """What came of one reply to a question. The cells of `first_rows` are floats, texts or None."""
 
     question: Row
-    status: str
-    attempts: int
+    number: int
     sql_text: str
+    status: str = "answered"
     error: str | None = None
     n_rows: int | None = None
     columns: Sequence[str] = ()
     first_rows: Sequence[tuple] = ()
 
 
-def ask(view: GuardedView, questions: DataFrame, model: LanguageModel, retries: int = 1) -> list[Answer]:
-    """Answer all questions, several at a time. An error goes back to the model, but a refusal is final."""
-    pending = [(question, None) for question in questions.toLocalIterator()]
-    answers = {}
-    for attempt in range(1, retries + 2):
-        screened = view.screen(concurrently(lambda task: model.write_sql(*task), pending))
-        tasks = [(question, statement, attempt) for (question, _), statement in zip(pending, screened, strict=True)]
-        tried = concurrently(lambda task: _attempt(view, *task), tasks)
-        answers |= {answer.question.question_id: answer for answer in tried}
-        pending = [(answer.question, answer.error) for answer in tried if answer.status == "failed"]
-    return list(answers.values())
+def ask(
+    view: GuardedView, questions: DataFrame, model: LanguageModel, retries: int = 1, batch_size: int = 500
+) -> DataFrame:
+    """A row per question with how it ended, its `answer` in words and the `cells` of its first result rows.
 
+    `status` is `answered`, `refused` or `failed`. An error goes back to the model, but a refusal is final.
+    """
+    answered = [small_table(questions.sparkSession, [], _ANSWERS)]
+    for batch in _in_batches(questions, batch_size):
+        rows = concurrently(lambda attempt: _answer_row(attempt, model), _last_attempts(view, batch, model, retries))
+        answered.append(materialise(small_table(questions.sparkSession, rows, _ANSWERS).coalesce(1)))
+    return stack(answered)
 
-def _attempt(view: GuardedView, question: Row, statement: Row, attempt: int) -> Answer:
-    answer = Answer(question, "answered", attempt, statement.sql_text)
+
+def _in_batches(questions: DataFrame, size: int) -> Iterator[list[Row]]:
+    remaining = questions.toLocalIterator()
+    while batch := list(islice(remaining, size)):
+        yield batch
+
+
+def _last_attempts(view: GuardedView, questions: list[Row], model: LanguageModel, retries: int) -> list[_Attempt]:
+    """Work on all questions at once, and again on those that failed."""
+    pending, latest = [(question, None) for question in questions], {}
+    for number in range(1, retries + 2):
+        statements = view.screen(concurrently(lambda task: model.write_sql(*task), pending))
+        tasks = [(question, number, statement) for (question, _), statement in zip(pending, statements, strict=True)]
+        attempts = concurrently(lambda task: _try(view, *task), tasks)
+        latest |= {attempt.question.question_id: attempt for attempt in attempts}
+        pending = [(attempt.question, attempt.error) for attempt in attempts if attempt.status == "failed"]
+    return list(latest.values())
+
+
+def _try(view: GuardedView, question: Row, number: int, statement: Row) -> _Attempt:
+    attempt = _Attempt(question, number, statement.sql_text)
     try:
         result = view.run(statement)
         first_rows, n_rows = _evaluate(result)
     except RefusedStatement:
-        return replace(answer, status="refused")
+        return replace(attempt, status="refused")
     except (ForbiddenAccess, PySparkException, Py4JJavaError) as error:
-        return replace(answer, status="failed", error=_first_line(error))
-    return replace(answer, n_rows=n_rows, columns=result.columns, first_rows=first_rows)
+        return replace(attempt, status="failed", error=_first_line(error))
+    return replace(attempt, n_rows=n_rows, columns=result.columns, first_rows=first_rows)
 
 
 def _evaluate(result: DataFrame) -> tuple[list[tuple], int]:
     """The first rows of a result and its exact size. Most results are short and need one run."""
     result = result.toDF(*(f"column_{position}" for position in range(len(result.columns))))
-    cells = [F.col(field.name).cast("double" if isinstance(field.dataType, NumericType) else "string") for field in result.schema]
+    cells = [
+        F.col(field.name).cast("double" if isinstance(field.dataType, NumericType) else "string")
+        for field in result.schema
+    ]
     head = [tuple(row) for row in result.limit(SHOWN_ROWS + 1).select(*cells).collect()]
     if len(head) <= SHOWN_ROWS:
         return head, len(head)
-    # `count` would skip the selected expressions, and so miss an error in a later row.
-    size = Observation()
-    result.observe(size, F.count("*").alias("n_rows")).write.format("noop").mode("append").save()
-    return head[:SHOWN_ROWS], size.get["n_rows"]
+    # The hash makes Spark evaluate every cell. A bare count would miss an error in a later row.
+    n_rows, _ = result.agg(F.count("*"), F.max(F.xxhash64(*cells))).first()
+    return head[:SHOWN_ROWS], n_rows
 
 
 def _first_line(error: Exception) -> str:
@@ -84,34 +115,19 @@ def _first_line(error: Exception) -> str:
     return message.strip().partition("\n")[0] or type(error).__name__
 
 
-def outcome_table(spark: SparkSession, answers: Sequence[Answer]) -> DataFrame:
-    """A row per question: how it ended, after how many replies, with which statement."""
-    rows = [(a.question.question_id, a.status, a.attempts, a.sql_text, a.n_rows, a.error) for a in answers]
-    return small_table(spark, rows, _OUTCOMES)
-
-
-def cell_table(spark: SparkSession, answers: Sequence[Answer]) -> DataFrame:
-    """The first rows of all results, a cell per row, since every result has columns of its own."""
-    rows = [
-        (answer.question.question_id, row_no, column_no, *((None, cell) if isinstance(cell, float) else (cell, None)))
-        for answer in answers
-        for row_no, row in enumerate(answer.first_rows, start=1)
+def _answer_row(attempt: _Attempt, model: LanguageModel) -> tuple:
+    """The model is asked for words only where there is a result."""
+    question = attempt.question
+    if attempt.status == "answered":
+        words = model.narrate(question, attempt.columns, attempt.first_rows)
+    elif attempt.status == "refused":
+        words = "This question was not answered, because only a single SELECT may be run."
+    else:
+        words = f"No working statement was found for this question: {attempt.error}"
+    cells = [
+        (row_no, column_no, None, cell) if isinstance(cell, float) else (row_no, column_no, cell, None)
+        for row_no, row in enumerate(attempt.first_rows, start=1)
         for column_no, cell in enumerate(row, start=1)
     ]
-    return small_table(spark, rows, _CELLS)
-
-
-def narrated_table(spark: SparkSession, answers: Sequence[Answer], model: LanguageModel) -> DataFrame:
-    """A row per question with an `answer` in words. The model is asked only where there is a result."""
-
-    def narrated(answer: Answer) -> tuple:
-        question = answer.question
-        if answer.status == "answered":
-            words = model.narrate(question, answer.columns, answer.first_rows)
-        elif answer.status == "refused":
-            words = "This question was not answered, because only a single SELECT may be run."
-        else:
-            words = f"No working statement was found for this question: {answer.error}"
-        return question.question_id, question.question, answer.status, answer.attempts, answer.sql_text, answer.n_rows, words
-
-    return small_table(spark, concurrently(narrated, answers), _NARRATED)
+    outcome = attempt.status, attempt.number, attempt.sql_text, attempt.n_rows, attempt.error
+    return question.question_id, question.question, *outcome, words, cells

@@ -40,6 +40,17 @@ class ForestSettings:
 DEFAULT_FOREST = ForestSettings()
 
 
+class _FittedForest(RandomForestRegressionModel):
+    """Without `trees`: PySpark wraps them one by one whenever a model is created, which takes seconds."""
+
+    trees = None
+
+
+class _ForestLearner(RandomForestRegressor):
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _FittedForest(java_model)
+
+
 @dataclass(frozen=True)
 class RetentionModel:
     """A fitted forest together with the scaling and the specialty vocabulary that it was fitted with."""
@@ -62,7 +73,7 @@ class RetentionModel:
             examples = examples.withColumn("class_weight", class_weight(sizes))
         else:
             examples = _one_blank_row_per_class(training.sparkSession, len(encoder.names))
-        learner = RandomForestRegressor(
+        learner = _ForestLearner(
             labelCol=LABEL,
             predictionCol="proba",
             weightCol="class_weight",

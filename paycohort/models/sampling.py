@@ -61,7 +61,8 @@ def stratified_folds(profiles: DataFrame, n_folds: int = 5) -> DataFrame:
 
 def sample(profiles: DataFrame, size: int = 500, seed: int = 0) -> DataFrame:
     """Exactly `size` profiles, or all if there are fewer, each with the same chance."""
-    return profiles.orderBy(_draw(seed), HCP).limit(size)
+    # Hashed once more, or the sample would be the test rows of the split with the same seed.
+    return profiles.orderBy(F.xxhash64(_draw(seed)), HCP).limit(size)
 
 
 def in_fixed_layout(profiles: DataFrame, n_partitions: int) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from paycohort.functions.money import ratio, sum_of_totals, total
 from paycohort.operators.ordering import cumulative_counts, most_frequent, quantile
-from paycohort.operators.skew import split_heavy
-from paycohort.runtime import materialise
+from paycohort.operators.skew import lookup_side, split_heavy
+from paycohort.runtime import materialise, together
 from paycohort.schema import (
     AMOUNT,
     FEATURE_COLUMNS,
@@ -54,10 +54,12 @@ def yearly_profiles(payments: DataFrame, years: Sequence[int] | None = None, pre
     The label is null while nobody has a payment in the following year, as the outcome is not known yet.
     """
     wanted = F.col(YEAR).isNotNull() if years is None else F.col(YEAR).isin(*years)
-    features = engagement_features(payments.where(wanted), [HCP, YEAR], prepare)
     outcomes = payments.select(HCP, F.try_subtract(YEAR, F.lit(1)).alias(YEAR)).where(wanted)
     paid_again = outcomes.distinct().withColumn("paid_again", F.lit(1))
-    closed_years = outcomes.select(YEAR).distinct().withColumn("not_paid_again", F.lit(0))
+    features, closed_years = together(
+        lambda: engagement_features(payments.where(wanted), [HCP, YEAR], prepare),
+        lambda: lookup_side(outcomes.select(YEAR).distinct().withColumn("not_paid_again", F.lit(0))),
+    )
     return (
         features.join(paid_again, [HCP, YEAR], "left")
         .join(closed_years, YEAR, "left")

@@ -11,6 +11,7 @@ from paycohort.functions.money import ratio, sum_of_totals
 from paycohort.functions.text import normalised
 from paycohort.operators.cleaning import identified
 from paycohort.operators.distributions import QUANTILES
+from paycohort.operators.frames import stack
 from paycohort.operators.ordering import running_totals
 from paycohort.schema import AMOUNT, HCP, NATURE, PAYER, STATE, YEAR
 
@@ -44,9 +45,12 @@ def reach_sketches(payments: DataFrame) -> DataFrame:
 
 def reach(sketches: DataFrame) -> DataFrame:
     """From `reach_sketches`, distinct HCPs per manufacturer and year. Null stands for all of either."""
-    return sketches.cube("manufacturer", YEAR).agg(
-        F.sum("n_payments").alias("n_payments"), F.hll_sketch_estimate(F.hll_union_agg("hcps")).alias("approx_hcps")
-    )
+    figures = [
+        F.coalesce(F.sum("n_payments"), F.lit(0)).alias("n_payments"),
+        F.hll_sketch_estimate(F.hll_union_agg("hcps")).alias("approx_hcps"),
+    ]
+    levels = ["manufacturer", YEAR], ["manufacturer"], [YEAR], []
+    return stack(sketches.groupBy(*level).agg(*figures) for level in levels)
 
 
 def cohort_sketches(payments: DataFrame) -> DataFrame:

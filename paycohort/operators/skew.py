@@ -16,17 +16,13 @@ def broadcast_if_small(keys: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(keys) if n_rows <= _broadcast_limit(keys) else keys
 
 
-def lookup_side(keys: DataFrame) -> DataFrame | None:
-    """A narrow table made ready to be joined to a large one; None if it is empty.
+def lookup_side(keys: DataFrame) -> DataFrame:
+    """A narrow table made ready to be joined to a large one.
 
     Up to the broadcast limit it is fetched and broadcast, so the large table is not shuffled to meet
     it. Beyond that it stays where it is, and adaptive execution splits the join's skewed partitions.
     """
-    limit = _broadcast_limit(keys)
-    fetched = keys.limit(limit + 1).toArrow()
-    if fetched.num_rows > limit:
-        return materialise(keys)
-    return F.broadcast(keys.sparkSession.createDataFrame(fetched, keys.schema)) if fetched.num_rows else None
+    return _lookup_side(keys)[0]
 
 
 def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
@@ -35,11 +31,19 @@ def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]
     The second part is None when no key is heavy. Keys must not be null.
     """
     limit = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, "250000"))
-    heavy = lookup_side(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
-    if heavy is None:
+    heavy, is_empty = _lookup_side(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
+    if is_empty:
         return rows, None
     return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")
 
 
+def _lookup_side(keys: DataFrame) -> tuple[DataFrame, bool]:
+    limit = _broadcast_limit(keys)
+    fetched = keys.limit(limit + 1).toArrow()
+    if fetched.num_rows > limit:
+        return materialise(keys), False
+    return F.broadcast(keys.sparkSession.createDataFrame(fetched, keys.schema)), fetched.num_rows == 0
+
+
 def _broadcast_limit(keys: DataFrame) -> int:
     return int(keys.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "500000"))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import os
 from collections.abc import Sequence
 
@@ -19,8 +18,6 @@ from paycohort.schema import AMOUNT, HCP, LABEL, PAYMENTS, PROFILE_YEAR, TARGET_
 from paycohort.sources.tables import read_table
 from paycohort.sources.warehouse import Warehouse, YearlyTable
 
-log = logging.getLogger(__name__)
-
 PROFILE_TABLE = "hcp_features"
 SECRET_VARIABLE = "PAYCOHORT_PSEUDONYM_SECRET"
 
@@ -31,10 +28,10 @@ def payments_table(warehouse: Warehouse) -> YearlyTable:
 
 def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the stored payments table: identified HCPs, typed values, normalised manufacturers, no copies."""
-    report = Observation()
-    tally = cleaning.cleaning_tally(raw_payments(spark, data_dir)).observe(report, *cleaning.cleaning_counts())
-    stored = payments_table(Warehouse(spark, output_dir)).replace(cleaning.identified(tally).select(*PAYMENTS.names))
-    log.info("cleaning: %s", report.get)
+    warehouse, counts = Warehouse(spark, output_dir), Observation()
+    tally = cleaning.cleaning_tally(raw_payments(spark, data_dir)).observe(counts, *cleaning.cleaning_counts())
+    stored = payments_table(warehouse).replace(cleaning.identified(tally).select(*PAYMENTS.names))
+    warehouse.report("cleaning", counts.get)
     return stored
 
 
@@ -76,11 +73,11 @@ def prepare_from_api(
 
 
 def store_profiles(warehouse: Warehouse, labelled: DataFrame) -> DataFrame:
-    """Replace the profile table, and log its size and retention rate."""
+    """Replace the profile table, and report its size and retention rate."""
     report = Observation()
     figures = F.count("*").alias("n_profiles"), F.avg(LABEL).alias("retention_rate")
     stored = warehouse.replace(PROFILE_TABLE, labelled.observe(report, *figures))
-    log.info("profiles: %s", report.get)
+    warehouse.report("profiles", report.get)
     return stored
 
 

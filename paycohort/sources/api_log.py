@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from paycohort.operators.skew import lookup_side
+from paycohort.operators.skew import broadcast_if_small, lookup_side
 from paycohort.runtime import materialise
 from paycohort.schema import INPUT_TABLES, LONG, TEXT, struct
 from paycohort.sources.tables import with_short_names
@@ -27,6 +27,7 @@ def outline(pages: DataFrame) -> DataFrame:
     """Each logged page with `n_records` and `announced_count` in place of its body.
 
     `n_records` is null for an unusable page: one that is not a JSON object with a `results` array.
+    Only such a page keeps its body, as `unusable_body`.
     """
     # Spark stops reading after the first JSON value. Inside an array, text after the object is an error.
     enclosed = F.concat(F.lit("["), F.col("body"), F.lit(",null]"))
@@ -37,13 +38,13 @@ def outline(pages: DataFrame) -> DataFrame:
     reply = F.when(F.array_size("replies") == 2, F.get("replies", 0))
     # Records are skipped over as empty objects. If one of them is no object, they are counted as texts.
     as_texts = F.when(reply.isNotNull(), F.array_size(F.get(replies(TEXT), 0)["results"]))
-    return pages.withColumn("replies", replies(struct())).select(
-        "page_id",
-        *DOWNLOAD,
-        "page_offset",
-        F.coalesce(F.array_size(reply["results"]), as_texts).cast("long").alias("n_records"),
-        reply["count"].alias("announced_count"),
-    )
+    figures = {
+        "n_records": F.coalesce(F.array_size(reply["results"]), as_texts).cast("long"),
+        "announced_count": reply["count"],
+    }
+    unusable_body = F.when(F.col("n_records").isNull(), F.col("body")).alias("unusable_body")
+    parsed = pages.withColumn("replies", replies(struct())).withColumns(figures)
+    return parsed.select("page_id", *DOWNLOAD, "page_offset", *figures, unusable_body)
 
 
 def chained_pages(outlined: DataFrame, block_size: int = 2**14, fan_in: int = 2**10) -> DataFrame:
@@ -62,8 +63,8 @@ def chained_pages(outlined: DataFrame, block_size: int = 2**14, fan_in: int = 2*
         )
     )
     links = earliest.select(*DOWNLOAD, offset, F.try_add(offset, "n_records").alias("next_offset"))
-    highest = earliest.agg(F.max(offset)).first()[0] or 0
-    counts = earliest.where(offset == 0).select(*DOWNLOAD, "announced_count")
+    highest, n_started = earliest.agg(F.coalesce(F.max(offset), F.lit(0)), F.count_if(offset == 0)).first()
+    counts = broadcast_if_small(earliest.where(offset == 0).select(*DOWNLOAD, "announced_count"), n_started)
     return (
         earliest.drop("announced_count")
         .join(_reachable(links, highest, block_size, fan_in), [*DOWNLOAD, "page_offset"], "left_semi")
@@ -117,19 +118,18 @@ def records(pages: DataFrame, outlined: DataFrame, chained: DataFrame) -> DataFr
     """One raw payment per record of the chained pages, with the `dataset_year` of its download."""
     # The pages to leave out are usually few enough to broadcast, which spares the bodies a shuffle.
     left_out = lookup_side(outlined.join(chained, "page_id", "left_anti").select("page_id"))
-    if left_out is not None:
-        pages = pages.join(left_out, "page_id", "left_anti")
+    used = pages.join(left_out, "page_id", "left_anti")
 
     def results(record: DataType) -> Column:
         return F.from_json("body", _reply(record), _STRICT_JSON)["results"]
 
     one_by_one = F.transform(results(TEXT), lambda text: F.from_json(text, _RECORD))
-    return with_short_names(pages.select("dataset_year", F.inline(F.coalesce(results(_RECORD), one_by_one))))
+    return with_short_names(used.select("dataset_year", F.inline(F.coalesce(results(_RECORD), one_by_one))))
 
 
 def unusable_pages(outlined: DataFrame) -> DataFrame:
-    """The requests that brought no page of records. `page_id` leads to their bodies in the log."""
-    return outlined.where(F.col("n_records").isNull()).select("page_id", *DOWNLOAD, "page_offset")
+    """The requests that brought no page of records, with what they brought instead."""
+    return outlined.where(F.col("n_records").isNull()).select("page_id", *DOWNLOAD, "page_offset", "unusable_body")
 
 
 def audit(outlined: DataFrame, chained: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -17,10 +18,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def create(spark: SparkSession, path: str, text: str = "") -> None:
+    """Write a small new file. An existing one is an error."""
     system, location = _resolve(spark, path)
-    system.createNewFile(location)
+    with closing(system.create(location, False)) as stream:
+        stream.write(bytearray(text.encode()))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:

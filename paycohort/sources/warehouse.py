@@ -9,10 +9,12 @@ A table has one writer at a time.
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +23,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from paycohort.runtime import concurrently, fresh_folder
 from paycohort.schema import REMOVED, YEAR, check_schema
-from paycohort.sources.files import find, touch
+from paycohort.sources.files import create, find
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +94,7 @@ class Table:
         # The random part keeps clear of the folder of an attempt that was stopped.
         path = f"{self.path}/v{number:06d}.{kind}.{uuid.uuid4().hex[:8]}.{label}"
         write(path)
-        touch(self.spark, f"{path}/{_FINISHED}")
+        create(self.spark, f"{path}/{_FINISHED}")
         log.info("wrote %s", path)
         return path
 
@@ -199,5 +201,12 @@ class Warehouse:
         stored = concurrently(lambda name: self.replace(name, builders[name]()), builders)
         return dict(zip(builders, stored, strict=True))
 
+    def report(self, name: str, figures: Mapping[str, object]) -> None:
+        """Log a step's figures, and keep them beside the tables as a JSON file in `reports/<name>`."""
+        log.info("%s: %s", name, figures)
+        now = datetime.now(UTC)
+        line = json.dumps({"reported_at": now.isoformat(), **figures})
+        create(self.spark, self.path(f"reports/{name}/{now:%Y%m%dT%H%M%S%f}.json"), line + "\n")
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

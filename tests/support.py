@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -110,6 +111,12 @@ def roc_area(labels, scores) -> float:
     return sum((high > low) + (high == low) / 2 for high in retained for low in lost) / (len(retained) * len(lost))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}), redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: Mapping[str, str]):
     before = spark.conf.getAll

@@ -62,7 +62,7 @@ def test_ingestion_sets_bad_pages_aside_and_reports_short_downloads(spark, tmp_p
     data_dir, warehouse = data_folder(tmp_path / "data", api_pages=logged), Warehouse(spark, tmp_path / "out")
     for _ in range(2):
         assert_rows(ingestion.ingest_api_pages(spark, data_dir, warehouse.root), [("a", *[None] * 8), [None] * 9])
-    assert_rows(warehouse.read("unusable_pages").select("page_id"), [(1,), (3,)])
+    assert_rows(warehouse.read("unusable_pages").select("page_id", "unusable_body"), [(1, "<html>"), (3, "{")])
     assert_rows(warehouse.read("download_audit"), [(1, 2022, "WV", 3, 2, 1, 2, 5, "short", 2)])
     assert "1 downloads do not match" in caplog.text
 
