@@ -31,7 +31,10 @@ class PromptedModel:
     def write_sql(self, question: Row, error: str | None) -> str:
         lines = [
             f"The table {VIEW} has one row per payment from a manufacturer to a healthcare professional:",
-            *(f"- {name} ({PAYMENTS[source].dataType.simpleString()}): {meaning}" for name, source, meaning in VIEW_COLUMNS),
+            *(
+                f"- {name} ({PAYMENTS[source].dataType.simpleString()}): {meaning}"
+                for name, source, meaning in VIEW_COLUMNS
+            ),
             f"Reply with one Spark SQL statement and nothing else. It must start with SELECT and read only {VIEW}.",
             "If the answer is a list, order it, limit it to 20 rows and include the figure it is ordered by.",
             f"Question: {question.question}",

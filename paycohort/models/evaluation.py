@@ -59,7 +59,9 @@ def ranking_metrics(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_curve(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """From `score_levels`, a point per distinct score, after a point 0 at the origin."""
-    return _curve(levels, by, false_positive_rate=(0.0, _share_of("lost")), true_positive_rate=(0.0, _share_of("retained")))
+    return _curve(
+        levels, by, false_positive_rate=(0.0, _share_of("lost")), true_positive_rate=(0.0, _share_of("retained"))
+    )
 
 
 def pr_curve(levels: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -116,7 +118,10 @@ def classification_report(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame
     }
     return rows.groupBy(*by, "row_label").agg(
         *(F.sum(name).alias(name) for name in ("support", "n_predicted", "n_correct")),
-        *(ratio(F.sum(weight * F.coalesce(value, F.lit(0.0))), F.sum(weight)).alias(name) for name, value in measures.items()),
+        *(
+            ratio(F.sum(weight * F.coalesce(value, F.lit(0.0))), F.sum(weight)).alias(name)
+            for name, value in measures.items()
+        ),
         F.max("accuracy").alias("accuracy"),
     )
 

@@ -34,7 +34,9 @@ class Scaling:
     def fit(cls, profiles: DataFrame) -> Scaling:
         """Nulls are skipped, and a constant feature gets deviation 1."""
         row = profiles.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in NUMERIC_FEATURES)).first()
-        return cls({name: (mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(NUMERIC_FEATURES, row, strict=True)})
+        return cls(
+            {name: (mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(NUMERIC_FEATURES, row, strict=True)}
+        )
 
     def transform(self, profiles: DataFrame) -> DataFrame:
         """Add a `z_` column per feature. A null feature scores 0, the mean."""
@@ -75,7 +77,9 @@ class Vocabulary:
         """Add `indicator`, the number of the row's indicator; null for a specialty that was never seen."""
         own = F.array_position(_texts(self.frequent), F.col(SPECIALTY)) - 1
         number = F.when(F.col("is_frequent"), own).otherwise(len(self.frequent)).cast("int")
-        numbers = broadcast_if_small(self.seen.select(SPECIALTY, number.alias("indicator")), len(self.frequent) + self.n_rare)
+        numbers = broadcast_if_small(
+            self.seen.select(SPECIALTY, number.alias("indicator")), len(self.frequent) + self.n_rare
+        )
         return profiles.join(numbers, SPECIALTY, "left").select(*profiles.columns, "indicator")
 
 

@@ -18,7 +18,9 @@ from paycohort.schema import LABEL
 _ROWS_PER_PARTITION = 50_000
 
 
-def assign_segments(profiles: DataFrame, k: int = 4, starts: int = 10, max_iterations: int = 300, seed: int = 0) -> DataFrame:
+def assign_segments(
+    profiles: DataFrame, k: int = 4, starts: int = 10, max_iterations: int = 300, seed: int = 0
+) -> DataFrame:
     """Add `segment`, numbered from 0 by ascending mean spend, and the `squared_distance` to its centre."""
     n_profiles = profiles.count()
     points = materialise(in_fixed_layout(cluster_features(profiles), math.ceil(n_profiles / _ROWS_PER_PARTITION)))

@@ -67,7 +67,9 @@ def manufacturer_specialty_crosstab(payments: DataFrame, k: int = 8) -> DataFram
     cells = materialise(
         payments.groupBy(PAYER, SPECIALTY_PATH)
         .count()
-        .select(normalised(PAYER).alias("manufacturer"), leaf_specialty(SPECIALTY_PATH).alias("leaf_specialty"), "count")
+        .select(
+            normalised(PAYER).alias("manufacturer"), leaf_specialty(SPECIALTY_PATH).alias("leaf_specialty"), "count"
+        )
     )
 
     def busiest(rows: DataFrame, axis: str) -> list[str]:

@@ -17,11 +17,15 @@ def running_totals(rows: DataFrame, order: Order, measures: Mapping[str, Column]
 
     The rows are cut into consecutive slices of similar size, so that a large group spans many. A
     window sums within each slice, and what the group's other slices hold is added afterwards. Where
-    the cuts fall affects the balance only. `order` must leave no ties within a group.
+    the cuts fall affects the balance only. Rows that fit one partition are one slice as they are.
+    `order` must leave no ties within a group.
     """
     rows = materialise(rows)
     is_cut = rows.rdd.getNumPartitions() > 1
-    sliced = _cut_into_slices(rows, order, measures, by) if is_cut else rows.withColumn("_slice", F.spark_partition_id())
+    if is_cut:
+        sliced = _cut_into_slices(rows, order, measures, by)
+    else:
+        sliced = rows.withColumn("_slice", F.spark_partition_id())
 
     in_slice = Window.partitionBy("_slice", *by).orderBy(*order)
     frames = {"running": Window.currentRow, "overall": Window.unboundedFollowing}

@@ -35,12 +35,12 @@ from paycohort.schema import (
 Step = Callable[[DataFrame], DataFrame]
 
 
-def _as_they_are(payments: DataFrame) -> DataFrame:
+def as_they_are(payments: DataFrame) -> DataFrame:
     return payments
 
 
 def labelled_profiles(
-    payments: DataFrame, year: int = PROFILE_YEAR, target_year: int = TARGET_YEAR, prepare: Step = _as_they_are
+    payments: DataFrame, year: int = PROFILE_YEAR, target_year: int = TARGET_YEAR, prepare: Step = as_they_are
 ) -> DataFrame:
     """The profile of every HCP paid in `year`. `retenu` is 1 if they have any payment in `target_year`."""
     features = engagement_features(payments.where(F.col(YEAR) == year), [HCP], prepare)
@@ -48,7 +48,7 @@ def labelled_profiles(
     return features.join(paid_again, HCP, "left").fillna({LABEL: 0})
 
 
-def yearly_profiles(payments: DataFrame, years: Sequence[int] | None = None, prepare: Step = _as_they_are) -> DataFrame:
+def yearly_profiles(payments: DataFrame, years: Sequence[int] | None = None, prepare: Step = as_they_are) -> DataFrame:
     """A profile per HCP and year (all years, or `years`), labelled by the following year.
 
     The label is null while nobody has a payment in the following year, as the outcome is not known yet.
@@ -67,7 +67,7 @@ def yearly_profiles(payments: DataFrame, years: Sequence[int] | None = None, pre
     )
 
 
-def engagement_features(payments: DataFrame, keys: Sequence[str], prepare: Step = _as_they_are) -> DataFrame:
+def engagement_features(payments: DataFrame, keys: Sequence[str], prepare: Step = as_they_are) -> DataFrame:
     """The thirteen profile features per combination of `keys`, which must include the HCP id.
 
     `prepare` finishes cleaning rows that are not clean yet. It runs once an HCP's rows are together,

@@ -39,7 +39,9 @@ def yearly_summary(payments: DataFrame) -> DataFrame:
         )
     ).dropna(subset=[YEAR])
     before = years.select(
-        F.try_add(YEAR, F.lit(1)).alias(YEAR), F.col("spend").alias("spend_before"), F.col("n_hcps").alias("hcps_before")
+        F.try_add(YEAR, F.lit(1)).alias(YEAR),
+        F.col("spend").alias("spend_before"),
+        F.col("n_hcps").alias("hcps_before"),
     )
     return years.join(before, YEAR, "left").select(
         YEAR,

@@ -21,7 +21,19 @@ from paycohort.plans import (
     streams,
 )
 
-AREAS = (ingestion, preparation, quality, exploration, retention, estimates, modeling, scoring, assistant, corrections, streams)
+AREAS = (
+    ingestion,
+    preparation,
+    quality,
+    exploration,
+    retention,
+    estimates,
+    modeling,
+    scoring,
+    assistant,
+    corrections,
+    streams,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -41,8 +41,10 @@ def merge_corrections(spark: SparkSession, data_dir: str, output_dir: str | None
     return current_records(versions.read()).select(RECORD, "change_id", *PAYMENT_COLUMNS)
 
 
-def refresh_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR) -> DataFrame:
-    """Build the profiles from the changes that arrived by the end of `year`, then refresh those that later ones concern."""
+def refresh_profiles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR
+) -> DataFrame:
+    """Build profiles from the changes received by the end of `year`, then refresh those that later ones concern."""
     warehouse = Warehouse(spark, output_dir)
     versions, profiles = versions_table(warehouse), live_profiles_table(warehouse, year)
     is_late = (F.year("received_at") > year).cast("int")
@@ -53,7 +55,7 @@ def refresh_profiles(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def merge_batch(versions: KeyedTable, changes: DataFrame, label: str) -> None:
-    """Store those of the changes that are newer than the table's. Merging them again, under any label, has no effect."""
+    """Store the changes that are newer than the table's. Merging them again, under any label, has no effect."""
     if label in versions.batches():
         log.info("batch %s has been merged before", label)
         return

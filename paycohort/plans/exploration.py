@@ -88,7 +88,9 @@ def _ranked_hcps(payments: DataFrame) -> DataFrame:
     return concentration.by_descending_spend(concentration.hcp_totals(payments))
 
 
-def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR) -> DataFrame:
+def exploration_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR
+) -> DataFrame:
     """Run the whole exploratory study, store its tables and return its headline figures in one row."""
     warehouse = Warehouse(spark, output_dir)
     raw = raw_payments(spark, data_dir)

@@ -65,7 +65,9 @@ def checked_records(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
         lambda: warehouse.replace("unusable_pages", api_log.unusable_pages(outlined)),
     )
     if findings.get["n"]:
-        log.warning("%d downloads do not match an announced count; see %s", findings.get["n"], warehouse.path("download_audit"))
+        log.warning(
+            "%d downloads do not match an announced count; see %s", findings.get["n"], warehouse.path("download_audit")
+        )
     return records
 
 

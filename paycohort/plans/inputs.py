@@ -1,14 +1,32 @@
-"""The forms of `payments_raw` that jobs start from."""
+"""The forms of the payments that jobs start from.
+
+A data folder with `payments_raw` is cleaned on the fly. One without it is taken to be the output of
+a preparation job, and its stored payments and profiles are used, so that many jobs share one cleaning.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paycohort.operators.cleaning import clean, identified, tidy, typed
-from paycohort.operators.profiles import labelled_profiles, yearly_profiles
+from paycohort.operators.cleaning import identified, tidy, typed
+from paycohort.operators.profiles import Step, as_they_are, labelled_profiles, yearly_profiles
 from paycohort.runtime import materialise
-from paycohort.schema import YEAR
-from paycohort.sources.tables import read_table
+from paycohort.schema import PAYMENTS, PROFILES, YEAR
+from paycohort.sources.tables import has_table, read_table
+from paycohort.sources.warehouse import Table, Warehouse, YearlyTable
+
+
+def payments_table(warehouse: Warehouse) -> YearlyTable:
+    return warehouse.yearly_table("payments", PAYMENTS)
+
+
+def profile_table(warehouse: Warehouse) -> Table:
+    """Each version of this table is labelled with `study_label` of its years."""
+    return warehouse.table("hcp_features", PROFILES)
+
+
+def study_label(year: int, target_year: int) -> str:
+    return f"{year}-{target_year}"
 
 
 def raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,16 +38,32 @@ def typed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed(raw_payments(spark, data_dir))
 
 
+def identified_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Step]:
+    """Typed payments that have an HCP id, and the step that is still needed to make them clean."""
+    if not has_table(spark, data_dir, "payments_raw"):
+        prepared = payments_table(Warehouse(spark, data_dir))
+        if prepared.exists():
+            return prepared.read(), as_they_are
+    return identified(typed_payments(spark, data_dir)), tidy
+
+
 def cleaned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean(raw_payments(spark, data_dir))
+    payments, prepare = identified_payments(spark, data_dir)
+    return prepare(payments)
 
 
 def profiles_of(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    """The profiles of `year`, labelled by the year after, straight from the raw table."""
-    return labelled_profiles(identified(typed_payments(spark, data_dir)), year, year + 1, prepare=tidy)
+    """The profiles of `year`, labelled by the year after."""
+    if not has_table(spark, data_dir, "payments_raw"):
+        prepared = profile_table(Warehouse(spark, data_dir))
+        if prepared.exists() and prepared.latest().label == study_label(year, year + 1):
+            return prepared.read()
+    payments, prepare = identified_payments(spark, data_dir)
+    return labelled_profiles(payments, year, year + 1, prepare)
 
 
 def two_cohorts(spark: SparkSession, data_dir: str, year: int) -> tuple[DataFrame, DataFrame]:
     """The yearly profiles of `year` and of the year after, computed once."""
-    both = materialise(yearly_profiles(identified(typed_payments(spark, data_dir)), [year, year + 1], prepare=tidy))
+    payments, prepare = identified_payments(spark, data_dir)
+    both = materialise(yearly_profiles(payments, [year, year + 1], prepare))
     return both.where(both[YEAR] == year), both.where(both[YEAR] == year + 1)

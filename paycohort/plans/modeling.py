@@ -13,10 +13,9 @@ from paycohort.models.retention import DEFAULT_FOREST, ForestSettings, Retention
 from paycohort.models.sampling import TEST, TRAIN
 from paycohort.operators.frames import side_by_side
 from paycohort.operators.profiles import engagement_kpis
-from paycohort.plans.inputs import profiles_of, two_cohorts
-from paycohort.plans.preparation import PROFILE_TABLE, store_profiles
+from paycohort.plans.inputs import profile_table, profiles_of, study_label, two_cohorts
 from paycohort.runtime import materialise, together
-from paycohort.schema import HCP, LABEL, PROFILE_YEAR, PROFILES, SPECIALTY, YEAR
+from paycohort.schema import HCP, LABEL, PROFILE_YEAR, SPECIALTY, TARGET_YEAR, YEAR
 from paycohort.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,7 +26,9 @@ def stratified_split(spark: SparkSession, data_dir: str, year: int = PROFILE_YEA
     return _split(spark, data_dir, year).select(HCP, LABEL, "split", "class_weight")
 
 
-def sample_profiles(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, size: int = 500, seed: int = 0) -> DataFrame:
+def sample_profiles(
+    spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, size: int = 500, seed: int = 0
+) -> DataFrame:
     """Draw a repeatable uniform sample of profiles to look at by hand."""
     return sampling.sample(profiles_of(spark, data_dir, year), size, seed)
 
@@ -55,7 +56,8 @@ def retention_scores(
 ) -> DataFrame:
     """Train the retention forest on three quarters of the HCPs and give all of them a chance of being paid again."""
     split = _split(spark, data_dir, year)
-    return RetentionModel.fit(split.where(TRAIN), forest).score(split).select(HCP, LABEL, "split", "proba", "prediction")
+    model = RetentionModel.fit(split.where(TRAIN), forest)
+    return model.score(split).select(HCP, LABEL, "split", "proba", "prediction")
 
 
 def feature_importance(
@@ -131,7 +133,9 @@ def score_next_cohort(
 
     scored = RetentionModel.load(spark, model_path).transform(next_cohort)
     unseen = F.col("specialty_position").isNull().alias("unseen_specialty")
-    scores = warehouse.replace("next_cohort_scores", scored.select(HCP, SPECIALTY, unseen, LABEL, "proba", "prediction"))
+    scores = warehouse.replace(
+        "next_cohort_scores", scored.select(HCP, SPECIALTY, unseen, LABEL, "proba", "prediction")
+    )
 
     levels = evaluation.score_levels(scores.where(F.col(LABEL).isNotNull()))
     metrics = warehouse.replace("next_cohort_metrics", evaluation.ranking_metrics(levels))
@@ -148,15 +152,17 @@ def modeling_run(
     table from `data_dir` if there is none.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = warehouse.table(PROFILE_TABLE, PROFILES)
+    table = profile_table(warehouse)
     if not table.exists():
-        store_profiles(warehouse, profiles_of(spark, data_dir, PROFILE_YEAR))
+        table.replace(profiles_of(spark, data_dir, PROFILE_YEAR), study_label(PROFILE_YEAR, TARGET_YEAR))
     profiles = table.read()
 
     held_out, fairness, _ = together(
         lambda: _held_out_study(profiles, forest, warehouse),
         lambda: warehouse.replace("fairness", evaluation.fairness(retention.out_of_fold_scores(profiles, forest))),
-        lambda: warehouse.replace("segment_summary", segmentation.segment_summary(segmentation.assign_segments(profiles))),
+        lambda: warehouse.replace(
+            "segment_summary", segmentation.segment_summary(segmentation.assign_segments(profiles))
+        ),
     )
     return side_by_side(held_out, fairness.agg(F.count("*").cast("int").alias("n_fairness_groups")))
 
@@ -184,7 +190,9 @@ def _held_out_study(profiles: DataFrame, forest: ForestSettings, warehouse: Ware
             F.count_if(F.expr(TRAIN)).alias("n_train"),
             F.count_if(F.expr(TEST)).alias("n_test"),
         ),
-        stored["test_metrics"].select(F.col("prevalence").alias("test_prevalence"), "baseline_auc", "roc_auc", "average_precision"),
+        stored["test_metrics"].select(
+            F.col("prevalence").alias("test_prevalence"), "baseline_auc", "roc_auc", "average_precision"
+        ),
         stored["classification_report"].where("row_label = 'macro'").select("accuracy"),
         stored["feature_importance"].where("position = 1").select(F.col("feature").alias("top_feature")),
     )

@@ -12,20 +12,22 @@ from paycohort.functions.money import total
 from paycohort.operators import cleaning, cohorts, profiles, quality
 from paycohort.operators.privacy import pseudonymise
 from paycohort.plans.ingestion import checked_records
-from paycohort.plans.inputs import cleaned_payments, profiles_of, raw_payments, typed_payments
+from paycohort.plans.inputs import (
+    identified_payments,
+    payments_table,
+    profile_table,
+    profiles_of,
+    raw_payments,
+    study_label,
+)
 from paycohort.runtime import together
 from paycohort.schema import AMOUNT, HCP, LABEL, PAYMENTS, PROFILE_YEAR, TARGET_YEAR, YEAR, YEARLY_PROFILES
 from paycohort.sources.tables import read_table
-from paycohort.sources.warehouse import Warehouse, YearlyTable
+from paycohort.sources.warehouse import Warehouse
 
-PROFILE_TABLE = "hcp_features"
 SECRET_VARIABLE = "PAYCOHORT_PSEUDONYM_SECRET"
 
 
-def payments_table(warehouse: Warehouse) -> YearlyTable:
-    return warehouse.yearly_table("payments", PAYMENTS)
-
-
 def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the stored payments table: identified HCPs, typed values, normalised manufacturers, no copies."""
     warehouse, counts = Warehouse(spark, output_dir), Observation()
@@ -41,12 +43,16 @@ def clean_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hcp_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR, target_year: int = TARGET_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = PROFILE_YEAR,
+    target_year: int = TARGET_YEAR,
 ) -> DataFrame:
     """Store the clean payments, and a profile per HCP of `year` labelled with retention in `target_year`."""
     warehouse = Warehouse(spark, output_dir)
     payments = clean_payments(spark, data_dir, warehouse.root)
-    return store_profiles(warehouse, profiles.labelled_profiles(payments, year, target_year))
+    return _store_profiles(warehouse, payments, year, target_year)
 
 
 def prepare_from_api(
@@ -64,19 +70,21 @@ def prepare_from_api(
         pages = pages.where(F.col("state_filter").isin(*states))
     # The dataset that a record came from decides its year. What the record itself says is kept beside it.
     cleaned = cleaning.clean_dedup_first(checked_records(pages, warehouse)).withColumnRenamed(YEAR, "declared_year")
-    payments = payments_table(warehouse).replace(cleaned.withColumn(YEAR, F.col("dataset_year").cast("long")).drop("dataset_year"))
+    cleaned = cleaned.withColumn(YEAR, F.col("dataset_year").cast("long")).drop("dataset_year")
+    payments = payments_table(warehouse).replace(cleaned)
     stored, _ = together(
-        lambda: store_profiles(warehouse, profiles.labelled_profiles(payments, year, target_year)),
+        lambda: _store_profiles(warehouse, payments, year, target_year),
         lambda: warehouse.replace("quality_audit", quality.yearly_audit(payments)),
     )
     return stored
 
 
-def store_profiles(warehouse: Warehouse, labelled: DataFrame) -> DataFrame:
+def _store_profiles(warehouse: Warehouse, payments: DataFrame, year: int, target_year: int) -> DataFrame:
     """Replace the profile table, and report its size and retention rate."""
     report = Observation()
     figures = F.count("*").alias("n_profiles"), F.avg(LABEL).alias("retention_rate")
-    stored = warehouse.replace(PROFILE_TABLE, labelled.observe(report, *figures))
+    labelled = profiles.labelled_profiles(payments, year, target_year).observe(report, *figures)
+    stored = profile_table(warehouse).replace(labelled, study_label(year, target_year))
     warehouse.report("profiles", report.get)
     return stored
 
@@ -86,12 +94,17 @@ def yearly_profiles(
 ) -> DataFrame:
     """Store the profiles of every program year, or rebuild only `years` and leave the others as they are."""
     table = Warehouse(spark, output_dir).yearly_table("yearly_profiles", YEARLY_PROFILES)
-    built = profiles.yearly_profiles(cleaning.identified(typed_payments(spark, data_dir)), years, prepare=cleaning.tidy)
+    payments, prepare = identified_payments(spark, data_dir)
+    built = profiles.yearly_profiles(payments, years, prepare)
     return table.replace(built) if years is None else table.replace_years(built, years)
 
 
 def pseudonymised_profiles(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, secret: str | None = None, year: int = PROFILE_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    secret: str | None = None,
+    year: int = PROFILE_YEAR,
 ) -> DataFrame:
     """Export the profiles with pseudonyms in place of ids.
 
@@ -108,6 +121,7 @@ def pseudonymised_profiles(
 def engagement_kpis(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
     """Give the four headline figures of the profiled cohort without training any model."""
     # Counts and totals are all that is needed, and these combine before the shuffle for an HCP of any size.
-    cohort = cleaned_payments(spark, data_dir).where(F.col(YEAR) == year).groupBy(HCP)
+    payments, prepare = identified_payments(spark, data_dir)
+    cohort = prepare(payments).where(F.col(YEAR) == year).groupBy(HCP)
     sizes = cohort.agg(F.count("*").alias("n_payments"), total(AMOUNT).alias("total_amount"))
-    return profiles.engagement_kpis(sizes.join(cohorts.outcomes(typed_payments(spark, data_dir), year, year + 1), HCP))
+    return profiles.engagement_kpis(sizes.join(cohorts.outcomes(payments, year, year + 1), HCP))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paycohort.operators import churn, cohorts, concentration
-from paycohort.operators.cleaning import identified
-from paycohort.plans.inputs import cleaned_payments, raw_payments, typed_payments
+from paycohort.plans.inputs import cleaned_payments, identified_payments, typed_payments
 from paycohort.schema import PROFILE_YEAR
 
 
@@ -28,7 +27,8 @@ def exclusivity_retention(spark: SparkSession, data_dir: str, year: int = PROFIL
 def churn_six_month_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every spell in which an HCP went more than six months without a payment."""
     # Only distinct days matter, so of all the cleaning only the filter on ids has any effect.
-    return churn.payment_gaps(identified(raw_payments(spark, data_dir)), months=6)
+    payments, _ = identified_payments(spark, data_dir)
+    return churn.payment_gaps(payments, months=6)
 
 
 def churn_spend_drop(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:

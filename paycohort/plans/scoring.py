@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paycohort.models import evaluation, explain
-from paycohort.operators.cleaning import identified
 from paycohort.operators.cohorts import outcomes
-from paycohort.plans.inputs import profiles_of, typed_payments
+from paycohort.plans.inputs import identified_payments, profiles_of
 from paycohort.runtime import materialise, together
 from paycohort.schema import HCP, LABEL, PROFILE_YEAR, SPECIALTY
 from paycohort.sources.tables import read_table
@@ -40,7 +39,9 @@ def fairness_by_specialty(spark: SparkSession, data_dir: str, year: int = PROFIL
     return evaluation.fairness(_profiled_cases(spark, data_dir, year), PER_MODEL)
 
 
-def score_confidence(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, min_roc_auc: float = 0.7) -> DataFrame:
+def score_confidence(
+    spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, min_roc_auc: float = 0.7
+) -> DataFrame:
     """Flag each logged score whose model has not shown itself reliable in the HCP's specialty."""
     return evaluation.flag_low_confidence(_profiled_cases(spark, data_dir, year), PER_MODEL, min_roc_auc).drop(LABEL)
 
@@ -61,7 +62,8 @@ def stored_forest_rankings(spark: SparkSession, data_dir: str, year: int = PROFI
     """Check that the stored forest's impurity importances and mean Shapley values put the same features first."""
     forest, profiles = _forest_and_profiles(spark, data_dir, year)
     importances = explain.impurity_importances(read_table(spark, data_dir, "forest_trees"))
-    return explain.compare_rankings(importances, forest.explain(profiles, forest.unscaled_vector()), len(forest.features))
+    explained = forest.explain(profiles, forest.unscaled_vector())
+    return explain.compare_rankings(importances, explained, len(forest.features))
 
 
 def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +72,8 @@ def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _cases(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """Logged scores of the HCPs paid in `year`, each with what really happened."""
-    return _latest_scores(spark, data_dir).join(outcomes(identified(typed_payments(spark, data_dir)), year, year + 1), HCP)
+    payments, _ = identified_payments(spark, data_dir)
+    return _latest_scores(spark, data_dir).join(outcomes(payments, year, year + 1), HCP)
 
 
 def _profiled_cases(spark: SparkSession, data_dir: str, year: int) -> DataFrame:

@@ -15,7 +15,9 @@ from paycohort.streaming import monthly, payments, replies
 from paycohort.streaming.arrivals import catch_up
 
 
-def stream_clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_clean_payments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Clean raw payments as their files land, appending each distinct payment exactly once."""
     warehouse = Warehouse(spark, output_dir)
     catch_up(spark, data_dir, "payments_raw", warehouse, payments.append_clean_payments, batches)
@@ -32,14 +34,18 @@ def stream_hcp_engagement(
     return payments.engagement_table(warehouse).read()
 
 
-def stream_monthly_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_monthly_totals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Keep monthly counts and totals current while corrections and deletions arrive late and out of order."""
     warehouse = Warehouse(spark, output_dir)
     catch_up(spark, data_dir, "payment_feed", warehouse, monthly.keep_monthly_totals, batches)
     return monthly.MonthlyTotals(warehouse).read()
 
 
-def stream_guard_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_guard_counts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Monitor, per day and language model, how often the SQL guard refuses the assistant's replies."""
     warehouse = Warehouse(spark, output_dir)
     catch_up(spark, data_dir, "model_replies", warehouse, replies.count_refusals, batches)

@@ -97,7 +97,9 @@ def _reachable(links: DataFrame, highest: int, block_size: int, fan_in: int) ->
     else:
         ways_in = F.array(F.when(offset == 0, offset), F.when(block(following) != block(offset), following))
         entries = links.select(*DOWNLOAD, F.explode(F.array_compact(ways_in)).alias("entry")).distinct()
-        shortcuts = entered_at(entries).select(*DOWNLOAD, entry.alias("page_offset"), _walk()["at"].alias("next_offset"))
+        shortcuts = entered_at(entries).select(
+            *DOWNLOAD, entry.alias("page_offset"), _walk()["at"].alias("next_offset")
+        )
         used = _reachable(materialise(shortcuts), highest, block_size * fan_in, fan_in)
         entered = entered_at(used.withColumnRenamed("page_offset", "entry"))
     return entered.select(*DOWNLOAD, F.explode(_walk()["visited"]).alias("page_offset"))

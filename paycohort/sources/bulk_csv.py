@@ -39,7 +39,9 @@ def parse_files(files: DataFrame) -> DataFrame:
         .when(F.array_size("fields") > F.col("width"), "too many fields")
     )
     # A column that the header lacks has position 0, and there is no field before the first.
-    values = [_unquoted(F.get("fields", F.col("positions")[i] - 1)).alias(name) for i, name in enumerate(PAYMENT_COLUMNS)]
+    values = [
+        _unquoted(F.get("fields", F.col("positions")[i] - 1)).alias(name) for i, name in enumerate(PAYMENT_COLUMNS)
+    ]
     return records.select(
         "file_id",
         F.col("record_no").cast("long"),

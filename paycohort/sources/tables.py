@@ -9,11 +9,17 @@ from paycohort.sources.files import exists
 from paycohort.sources.warehouse import Warehouse
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    folder = Warehouse(spark, data_dir)
+    return exists(spark, folder.path(f"{name}.parquet")) or folder.table(name).exists()
+
+
 def locate(spark: SparkSession, data_dir: str, name: str) -> str:
     """The checked path of `<name>.parquet` or, failing that, of the table an earlier job stored there."""
-    path = f"{str(data_dir).rstrip('/')}/{name}.parquet"
+    folder = Warehouse(spark, data_dir)
+    path = folder.path(f"{name}.parquet")
     if not exists(spark, path):
-        path = Warehouse(spark, data_dir).table(name).latest_path()
+        path = folder.table(name).latest().path
     check_schema(name, spark.read.parquet(path).schema, INPUT_TABLES[name])
     return path
 

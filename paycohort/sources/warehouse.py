@@ -71,22 +71,22 @@ class Table:
         live = self.live_versions()
         return [version.path for version in self.versions() if version < live[0]]
 
-    def latest_path(self) -> str:
+    def latest(self) -> Version:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return versions[-1].path
+        return versions[-1]
 
     def read(self) -> DataFrame:
         """The current rows, checked against the declared schema if there is one."""
-        rows = self.spark.read.parquet(self.latest_path())
+        rows = self.spark.read.parquet(self.latest().path)
         if self.schema is not None:
             check_schema(self.path, rows.schema, self.schema)
         return rows
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
         """Make `rows` the whole table, and return them as read back."""
-        return self._scan(self._write(rows, "whole", "all"), rows.schema)
+        return self._scan(self._write(rows, "whole", label), rows.schema)
 
     def publish(self, write: Callable[[str], None], kind: str = "whole", label: str = "all") -> str:
         """Have `write` fill the folder of the next version, mark that as finished, and return its path."""
@@ -116,8 +116,7 @@ class YearlyTable(Table):
         return self.read()
 
     def read(self) -> DataFrame:
-        self.latest_path()
-        first, *patches = self.live_versions()
+        first, *patches = self.live_versions() or [self.latest()]
         rows = self._scan(first.path, self.schema)
         for patch in patches:
             replaced = F.col(YEAR).isin(*map(int, patch.label.split("_")))

@@ -19,7 +19,9 @@ Upkeep = Callable[[DataFrame, Warehouse], DataStreamWriter]
 # No row is ever too late, so state is never evicted. RocksDB keeps it on disk rather than on the heap,
 # and with a changelog each batch uploads only what it changed.
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -44,7 +46,9 @@ def run_to_end(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def catch_up(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse, upkeep: Upkeep, batches: int) -> None:
+def catch_up(
+    spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse, upkeep: Upkeep, batches: int
+) -> None:
     """Run `upkeep` over an input table in about `batches` batches.
 
     A table that is a folder is streamed where it lies. Spark cannot stream a lone file, so that is
@@ -57,7 +61,7 @@ def catch_up(spark: SparkSession, data_dir: str, table: str, warehouse: Warehous
         landing = warehouse.table(f"landing_{table}")
         if not landing.exists():
             landing.publish(_in_pieces(reader.parquet(folder), batches).parquet)
-        folder = landing.latest_path()
+        folder = landing.latest().path
     files_per_batch = math.ceil(len(reader.parquet(folder).inputFiles()) / batches)
     run_to_end(upkeep(arriving(session, folder, table, files_per_batch), warehouse))
 

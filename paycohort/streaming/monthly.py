@@ -54,7 +54,8 @@ def _contributions(changes: DataFrame) -> DataFrame:
     """The month that each change puts its record in. A deletion, or an unreadable year or date, has none."""
     month = F.month(parse_date(F.col(DATE)))
     counts = (F.col("change_type") != DELETED) & F.col(YEAR).isNotNull() & month.isNotNull()
-    return typed(changes).select(RECORD, *VERSION, F.when(counts, F.struct(YEAR, month.alias("month"))).alias("period"), AMOUNT)
+    period = F.when(counts, F.struct(YEAR, month.alias("month")))
+    return typed(changes).select(RECORD, *VERSION, period.alias("period"), AMOUNT)
 
 
 def _moved_totals(totals: DataFrame, winners: DataFrame) -> DataFrame:

@@ -31,7 +31,12 @@ from paycohort.sources.warehouse import KeyedTable, Warehouse
 from paycohort.streaming.copies import first_arrivals
 
 _ENGAGEMENT = struct(
-    **{HCP: TEXT}, n_payments=LONG, total_amount=DOUBLE, n_manufacturers=LONG, last_payment_date=DateType(), **{LABEL: INT}
+    covered_recipient_profile_id=TEXT,
+    n_payments=LONG,
+    total_amount=DOUBLE,
+    n_manufacturers=LONG,
+    last_payment_date=DateType(),
+    retenu=INT,
 )
 
 

@@ -11,31 +11,38 @@ from datetime import datetime, timedelta
 
 from paycohort.schema import SOURCE_COLUMNS, TRACKED_NATURES
 
+_PATHS = ["Doctors|Family", "Doctors|Heart", " Doctors\xa0|Heart\t", "Nurses|Family", "Nurses|"]
+_SPELLINGS = ["Acme", "ACME ", "\tacme\xa0", "Ac me", "Bêta", "BÊTA", "Straße", "STRASSE", "\x1fC"]
+_ODD_AMOUNTS = ["10", "1e1", " 10.0 ", "-0.00", "0", ".5", "+5.", "1250e-2", "0.001", "-1"]
+_BAD_AMOUNTS = ["12d", "$5", "1,5", "NaN", "inf", "1e999", "0x10", "1_0", "١٢", "", None]
+_BAD_YEARS = ["2022.5", "FY22", "1e30", "", None]
+_DATES = ["01/15/2022", "1/15/2022", "2022-01-15", "08/31/2022", "02/28/2023", "03/01/2023", "2024-02-29", "12/31/2021"]
+_BAD_DATES = ["02/29/2023", "13/01/2022", "2022-1-15", " 01/15/2022", "01/15/22", "01/01/0000", "2022", "", None]
+
+# What each of the nine columns is drawn from.
 _CHOICES = (
     [None, "", " ", "nan", " 7", *["7"] * 12, *map(str, range(8, 40))],
     ["Doctor", "Hospital", None],
     ["WV", "WV", "WV", "wv", "CA", "", None],
-    ["Doctors|Family", "Doctors|Heart", " Doctors |Heart\t", "Nurses|Family", "Nurses|", "|", "", "nan", "Unknown", None],
-    ["Acme", "ACME ", "\tacme ", "Ac me", "Bêta", "BÊTA", "Straße", "STRASSE", "\x1fC", "D", "E", "F", "G", "H", "I", "", " ", None],
-    ["10.00", "10", "1e1", " 10.0 ", "-10.00", "0.10", "0.20", "-0.30", "-0.00", "0", ".5", "+5.", "1250e-2", "0.001", "900.01", "-1",
-     "12d", "$5", "1,5", "NaN", "inf", "1e999", "0x10", "1_0", "١٢", "", None],
+    [*_PATHS, "|", "", "nan", "Unknown", None],
+    [*_SPELLINGS, *"DEFGHI", "", " ", None],
+    ["10.00", "-10.00", "0.10", "0.20", "-0.30", "900.01", *_ODD_AMOUNTS, *_BAD_AMOUNTS],
     [*TRACKED_NATURES.values(), "Food and Beverage", "food and beverage", "Gift", "Gift ", "Grant", "", None],
-    [*["2022"] * 8, "2022.0", " 2022", "2.022e3", "2023", "2023", "2023.0", "2024", "2026", "2022.5", "FY22", "1e30", "", None],
-    ["01/15/2022", "1/15/2022", "2022-01-15", "08/31/2022", "02/28/2023", "03/01/2023", "2024-02-29", "12/31/2021", "02/29/2023",
-     "13/01/2022", "2022-1-15", " 01/15/2022", "01/15/22", "01/01/0000", "2022", "pending", "", None],
+    [*["2022"] * 8, "2022.0", " 2022", "2.022e3", "2023", "2023", "2023.0", "2024", "2026", *_BAD_YEARS],
+    [*_DATES, "pending", *_BAD_DATES],
 )
 
 REPLIES = [
     "```sql\nSELECT 1\n```\nVoici.",
     "```SQL\r\nselect a\r\n\r\nmore",
     "Voici : select a from t; merci",
-    "SELECT a\nFROM t\n \t\nExplication",
+    "SELECT a\nFROM t\n\xa0\t\nExplication",
     "DROP TABLE payments",
     "SELECT raindrop FROM t",
     "SELECT 1 AS last_update",
     "selection",
     "présélect _select 2select éselect (Select b)",
-    " ` SELECT 'a;b' `\n",
+    "\xa0` SELECT 'a;b' `\n",
     "SELECT * FROM PRAGMA_info",
     " \n",
     "",
@@ -64,11 +71,17 @@ def api_pages(chance: random.Random) -> list[tuple]:
         year, size = chance.choice([2022, 2022, 2023, 2024]), chance.randrange(14)
         records = [dict(zip(SOURCE_COLUMNS, row, strict=True)) for row in payments(chance, 12)]
         for offset in chance.choices(range(12), k=35):
-            results = [dict(chance.sample(sorted(record.items(), key=str), 8), extra="x") for record in records[offset:]]
-            reply = {"count": chance.choice([size] * 8 + [str(size), 2.5, None]), "results": results[: chance.choice([0, 1, 2, 2, 3, 3])]}
+            results = [
+                dict(chance.sample(sorted(record.items(), key=str), 8), extra="x") for record in records[offset:]
+            ]
+            reply = {
+                "count": chance.choice([size] * 8 + [str(size), 2.5, None]),
+                "results": results[: chance.choice([0, 1, 2, 2, 3, 3])],
+            }
             body = json.dumps(reply)
             broken = [None, body[:-1], body + "}", f"[{body}]", "<html>", '{"results": {}}', '{"message": "slow down"}']
-            pages.append((len(pages), download // 2, year, "WV" if download % 2 else "CA", offset, _START, chance.choice([body] * 25 + broken)))
+            state, body = "WV" if download % 2 else "CA", chance.choice([body] * 25 + broken)
+            pages.append((len(pages), download // 2, year, state, offset, _START, body))
     return pages
 
 
@@ -76,16 +89,24 @@ def payment_feed(chance: random.Random, size: int = 500) -> list[tuple]:
     changes = []
     for change_id in chance.sample(range(size), size):
         kind = chance.choice(["NEW", "CHANGED", "CHANGED", "DELETED", "deleted"])
-        published, received = _START + timedelta(days=chance.randrange(4)), _START + timedelta(days=chance.randrange(-100, 600))
+        published = _START + timedelta(days=chance.randrange(4))
+        received = _START + timedelta(days=chance.randrange(-100, 600))
         texts = (None,) * 9 if kind == "DELETED" else some_payment(chance)
-        changes.append((change_id, chance.choice([0, chance.randrange(200), chance.randrange(200)]), kind, published, received, *texts))
+        record_id = chance.choice([0, chance.randrange(200), chance.randrange(200)])
+        changes.append((change_id, record_id, kind, published, received, *texts))
     return _with_copies(chance, changes)
 
 
 def model_scores(chance: random.Random) -> list[tuple]:
     probas = [0.0, 0.1, 0.3, 0.5, 0.5, 0.7, 1.0, None, float("nan"), -1.0, 73.0]
     scores = [
-        (score_id, chance.choice("ab"), chance.choice(_CHOICES[0]), chance.choice(probas), _START + timedelta(chance.randrange(2)))
+        (
+            score_id,
+            chance.choice("ab"),
+            chance.choice(_CHOICES[0]),
+            chance.choice(probas),
+            _START + timedelta(chance.randrange(2)),
+        )
         for score_id in range(300)
     ]
     return _with_copies(chance, [*scores, (300, "one case", "7", 0.2, _START), (301, "no case", "nobody", 0.2, _START)])
@@ -117,7 +138,14 @@ def forest_trees(chance: random.Random, n_trees: int = 6, depth: int = 5) -> lis
         else:
             feature = chance.choice(list(thresholds))
             (left, *one), (right, *other) = grow(nodes, levels - 1), grow(nodes, levels - 1)
-            nodes[position] = (feature, chance.choice(thresholds[feature]), left, right, one[0] + other[0], one[1] + other[1])
+            nodes[position] = (
+                feature,
+                chance.choice(thresholds[feature]),
+                left,
+                right,
+                one[0] + other[0],
+                one[1] + other[1],
+            )
         return position, *nodes[position][4:]
 
     trees = [(tree_id, []) for tree_id in range(n_trees)]

@@ -35,7 +35,16 @@ SPREAD_OUT = {
 
 
 def payment(
-    hcp="1", amount="10.00", year="2022", *, kind="Doctor", state="WV", path="Doctors|Family", payer="Acme", nature=FOOD, date="01/15/2022"
+    hcp="1",
+    amount="10.00",
+    year="2022",
+    *,
+    kind="Doctor",
+    state="WV",
+    path="Doctors|Family",
+    payer="Acme",
+    nature=FOOD,
+    date="01/15/2022",
 ) -> tuple:
     """The nine texts of a raw payment, in table order."""
     return hcp, kind, state, path, payer, amount, nature, year, date
@@ -112,7 +121,8 @@ def roc_area(labels, scores) -> float:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}), redirect_stdout(io.StringIO()) as text:
+    unabridged = settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
+    with unabridged, redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue()
 

@@ -18,7 +18,8 @@ from tests.support import assert_rows, data_folder, table
 
 
 def page(page_id: int, offset: int, body, download: int = 1) -> tuple:
-    return page_id, download, 2022, "WV", offset, datetime(2024, 1, 1), body if isinstance(body, str) else json.dumps(body)
+    text = body if isinstance(body, str) else json.dumps(body)
+    return page_id, download, 2022, "WV", offset, datetime(2024, 1, 1), text
 
 
 @pytest.mark.parametrize(("block_size", "fan_in"), [(2**14, 2**10), (16, 64), (2, 8)])
@@ -50,7 +51,16 @@ def test_only_well_formed_objects_with_a_results_array_are_usable(spark):
         '{"count": 3.0, "results": [{}]}': (1, None),
         '{"count": {"n": 3}, "results": [{}]}': (1, None),
     }
-    unusable = ['{"results": []', '{"results": []} x', '{"results": []},{}', "{'results': []}", '[{"results": []}]', '{"results": 1}', "{}", ""]
+    unusable = [
+        '{"results": []',
+        '{"results": []} x',
+        '{"results": []},{}',
+        "{'results': []}",
+        '[{"results": []}]',
+        '{"results": 1}',
+        "{}",
+        "",
+    ]
     bodies = [*usable, *unusable]
     outlined = api_log.outline(table(spark, "api_pages", [page(i, 0, body) for i, body in enumerate(bodies)])).collect()
     found = {bodies[row.page_id]: (row.n_records, row.announced_count) for row in outlined}
@@ -76,7 +86,9 @@ def fake_api(sizes: dict[str, int], down_from: int = 10**9):
             asked.add((year, state, offset))
             return None if offset % 2 else '{"message": "slow down"}'
         end = min(offset + (limit if offset % 3 else max(limit // 2, 1)), sizes[state])
-        return json.dumps({"count": sizes[state], "results": [{HCP: f"{year} {state} {i}"} for i in range(offset, end)]})
+        return json.dumps(
+            {"count": sizes[state], "results": [{HCP: f"{year} {state} {i}"} for i in range(offset, end)]}
+        )
 
     return Downloader(fetch, page_size=10, pages_per_stretch=3, pause_seconds=0)
 

@@ -23,7 +23,7 @@ def parsed(spark, *contents):
 def test_generated_files(spark, data_root, tmp_path):
     accepted, rejected = [], []
     for file in pq.read_table(data_root / "sf0.01" / "bulk_files.parquet").to_pylist():
-        lines = io.StringIO((file["content"] or "").removeprefix("﻿"), newline="")
+        lines = io.StringIO((file["content"] or "").removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(lines) if record] or [[]]
         for number, record in enumerate(records, start=1):
             if len(record) == len(header):
@@ -40,20 +40,25 @@ def test_generated_files(spark, data_root, tmp_path):
 
 
 @settings(max_examples=12, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.text('a ,"\\\r\né﻿', max_size=5)] * 2), min_size=15))
+@given(st.lists(st.tuples(*[st.text('a ,"\\\r\né\ufeff', max_size=5)] * 2), min_size=15))
 def test_any_text_survives_writing_and_reading(spark, records):
     files = []
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
         files.append(io.StringIO())
         csv.writer(files[-1], quoting=quoting).writerows([(HCP, YEAR), *records])
     rows = bulk_csv.accepted(parsed(spark, *(file.getvalue() for file in files)))
-    assert_rows(rows.select("record_no", HCP, YEAR), [(number, *record) for number, record in enumerate(records, 1)] * 2)
+    assert_rows(
+        rows.select("record_no", HCP, YEAR), [(number, *record) for number, record in enumerate(records, 1)] * 2
+    )
 
 
 def test_headers_are_matched_loosely(spark):
-    content = f'﻿\r\n\n" Program_Year ",extra,\t{HCP.upper()},program_year\r\n2022,x,"",1999\r\n\r\n,,7 ,'
-    rows = bulk_csv.accepted(parsed(spark, content, f'﻿"{YEAR}"\n1', None, "", "﻿", f"{HCP}\n"))
-    assert_rows(rows.select("record_no", HCP, YEAR, "nature"), [(1, "", "2022", None), (2, "7 ", "", None), (1, None, "1", None)])
+    content = f'\ufeff\r\n\n" Program_Year ",extra,\t{HCP.upper()},program_year\r\n2022,x,"",1999\r\n\r\n,,7 ,'
+    rows = bulk_csv.accepted(parsed(spark, content, f'\ufeff"{YEAR}"\n1', None, "", "\ufeff", f"{HCP}\n"))
+    assert_rows(
+        rows.select("record_no", HCP, YEAR, "nature"),
+        [(1, "", "2022", None), (2, "7 ", "", None), (1, None, "1", None)],
+    )
 
 
 def test_broken_records_keep_their_numbers(spark):

@@ -23,5 +23,7 @@ def test_a_job_takes_its_parameters_as_options(spark, tmp_path, capsys):
 
 
 def test_the_forest_can_be_set_from_options(spark, tmp_path, capsys):
-    main(["feature_importance", data_folder(tmp_path, payments_raw=map(payment, "123")), "--n-trees", "2", "--show", "1"])
+    main(
+        ["feature_importance", data_folder(tmp_path, payments_raw=map(payment, "123")), "--n-trees", "2", "--show", "1"]
+    )
     assert "cat__specialty_infrequent" in capsys.readouterr().out

@@ -43,7 +43,12 @@ def test_quantiles(spark, data_dir, exact):
 def test_reach(spark, data_dir, exact):
     expected = {}
     for row in exact.dropna(subset=["id", "manufacturer", YEAR]).query("id != ''").itertuples():
-        for key in ((row.manufacturer, row.program_year), (row.manufacturer, None), (None, row.program_year), (None, None)):
+        for key in (
+            (row.manufacturer, row.program_year),
+            (row.manufacturer, None),
+            (None, row.program_year),
+            (None, None),
+        ):
             expected.setdefault(key, []).append(row.id)
     rows = estimates.approx_hcp_reach(spark, data_dir).collect()
     assert len(rows) == len(expected)
@@ -66,7 +71,12 @@ def test_state_retention_is_exact_for_small_cohorts(spark, data_dir, exact):
 
 def test_sketches_of_large_cohorts_are_small_and_close(spark):
     later = (F.col("id") >= 300_000).cast("long")
-    columns = {HCP: (F.col("id") - later * 180_000).cast("string"), YEAR: 2022 + later, STATE: F.lit("CA"), PAYER: F.lit("A")}
+    columns = {
+        HCP: (F.col("id") - later * 180_000).cast("string"),
+        YEAR: 2022 + later,
+        STATE: F.lit("CA"),
+        PAYER: F.lit("A"),
+    }
     payments = spark.range(600_000).withColumns(columns)
     cohorts, reach = sketches.cohort_sketches(payments), sketches.reach_sketches(payments)
     assert sketches.state_retention(cohorts).first()[2:] == pytest.approx((300_000, 180_000, 0.6), rel=0.04)

@@ -28,7 +28,9 @@ def test_description(spark):
     assert tuple(row) == pytest.approx((4, 4.0, 4.082483, 1.0, 1.75, 2.5, 4.75, 9.79, 10.0, 1.763633))
 
 
-@pytest.mark.parametrize(("amounts", "deviation", "skewness"), [([0.1], None, None), ([0.1] * 2, 0, None), ([0.1] * 3, 0, 0)])
+@pytest.mark.parametrize(
+    ("amounts", "deviation", "skewness"), [([0.1], None, None), ([0.1] * 2, 0, None), ([0.1] * 3, 0, 0)]
+)
 def test_description_of_too_few_or_constant_amounts(spark, amounts, deviation, skewness):
     row = distributions.describe_amounts(frequencies(spark, amounts)).first()
     assert (row.stddev_amount, row.skewness) == (deviation, skewness)
@@ -64,16 +66,31 @@ def test_concentration_ratios_add_the_rounded_shares(spark):
 
 
 def test_no_change_is_given_across_a_missing_year_or_from_zero(spark):
-    rows = [payment(amount="0", year="2020"), payment(year="2021"), payment(year="2023"), payment(amount="15", year="2024")]
+    rows = [
+        payment(amount="0", year="2020"),
+        payment(year="2021"),
+        payment(year="2023"),
+        payment(amount="15", year="2024"),
+    ]
     changes = trends.yearly_summary(typed(raw(spark, rows))).select("program_year", "amount_change_pct")
     assert_rows(changes, [(2020, None), (2021, None), (2023, None), (2024, 50.0)])
 
 
 def test_a_gap_must_last_beyond_six_calendar_months(spark):
-    days = [("a", "8/31/2022"), ("a", "2/28/2023"), ("b", "8/31/2022"), ("b", "2022-08-31"), ("b", "3/1/2023"), ("c", "2/28/2022")]
+    days = [
+        ("a", "8/31/2022"),
+        ("a", "2/28/2023"),
+        ("b", "8/31/2022"),
+        ("b", "2022-08-31"),
+        ("b", "3/1/2023"),
+        ("c", "2/28/2022"),
+    ]
     assert_rows(
         churn.payment_gaps(raw(spark, [payment(hcp, date=day) for hcp, day in days])),
-        [("b", date(2022, 8, 31), date(2023, 2, 28), date(2023, 3, 1), 182), ("c", date(2022, 2, 28), date(2022, 8, 28), None, 366)],
+        [
+            ("b", date(2022, 8, 31), date(2023, 2, 28), date(2023, 3, 1), 182),
+            ("c", date(2022, 2, 28), date(2022, 8, 28), None, 366),
+        ],
     )
 
 

@@ -37,19 +37,54 @@ def either_ansi_mode(spark, request):
 
 def test_amounts(spark, either_ansi_mode):
     readable = {"12.50": 12.5, " 12.5\t": 12.5, "1250e-2": 12.5, "-3": -3.0, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0}
-    unreadable = ["12d", "1f", "NaN", "inf", "Infinity", "1e999", "$5", "12,50", "0x1p3", "1 2", "\xa05", "5\x01", ".", "", None]
+    unreadable = [
+        "12d",
+        "1f",
+        "NaN",
+        "inf",
+        "Infinity",
+        "1e999",
+        "$5",
+        "12,50",
+        "0x1p3",
+        "1 2",
+        "\xa05",
+        "5\x01",
+        ".",
+        "",
+        None,
+    ]
     assert_maps(spark, parse_amount, readable | dict.fromkeys(unreadable))
 
 
 def test_years(spark, either_ansi_mode):
-    readable = {"2022": 2022, "2022.0": 2022, " 2022\n": 2022, "2.022e3": 2022, "-1": -1, "9007199254740993": 9007199254740993}
+    readable = {
+        "2022": 2022,
+        "2022.0": 2022,
+        " 2022\n": 2022,
+        "2.022e3": 2022,
+        "-1": -1,
+        "9007199254740993": 9007199254740993,
+    }
     unreadable = ["2022.5", "FY22", "2022d", "1e30", "9223372036854775808", "inf", "", None]
     assert_maps(spark, parse_year, readable | dict.fromkeys(unreadable))
 
 
 def test_dates(spark, either_ansi_mode):
-    readable = dict.fromkeys(["05/03/2022", "5/3/2022", "2022-05-03"], date(2022, 5, 3)) | {"2/29/2024": date(2024, 2, 29)}
-    unreadable = ["2/29/2023", "13/01/2022", "00/00/0000", "01/01/0000", "2022-5-3", "2022", "2022-05-03 10:00", "5/3/2022\n", "", None]
+    readable = dict.fromkeys(["05/03/2022", "5/3/2022", "2022-05-03"], date(2022, 5, 3))
+    readable["2/29/2024"] = date(2024, 2, 29)
+    unreadable = [
+        "2/29/2023",
+        "13/01/2022",
+        "00/00/0000",
+        "01/01/0000",
+        "2022-5-3",
+        "2022",
+        "2022-05-03 10:00",
+        "5/3/2022\n",
+        "",
+        None,
+    ]
     assert_maps(spark, parse_date, readable | dict.fromkeys(unreadable))
 
 
@@ -59,7 +94,7 @@ def test_specialty_levels(spark):
 
 
 @hypothesis_settings(max_examples=15, deadline=None, database=None)
-@given(st.lists(st.text("aZéß. \t\n\x1c\x85\xa0 ​　", max_size=6), min_size=20))
+@given(st.lists(st.text("aZéß. \t\n\x1c\x85\xa0\u2003\u200b\u3000", max_size=6), min_size=20))
 def test_names_are_normalised_as_python_would(spark, names):
     assert applied(spark, normalised, names) == [name.upper().strip() for name in names]
 
@@ -76,7 +111,9 @@ def test_a_reversal_cancels_and_a_cent_survives_beside_a_fortune(spark):
 
 
 def test_halves_go_to_even(spark):
-    assert_maps(spark, lambda value: rounded(value, 1), {0.25: 0.2, 0.35: 0.4, 0.15 * 3: 0.4, 0.251: 0.3, -0.25: -0.2}, DOUBLE)
+    assert_maps(
+        spark, lambda value: rounded(value, 1), {0.25: 0.2, 0.35: 0.4, 0.15 * 3: 0.4, 0.251: 0.3, -0.25: -0.2}, DOUBLE
+    )
 
 
 def test_statements_are_cut_out_of_replies(spark):

@@ -26,9 +26,10 @@ def test_the_default_forest_beats_counting_payments_on_held_out_hcps(spark, data
 def test_the_model_carries_over_to_the_next_cohort(spark, data_root, tmp_path):
     data_dir = data_root / "sf0.01"
     profiles = stated(data_dir, "yearly_profiles").to_pandas()
-    scores = modeling.score_next_cohort(spark, data_dir, tmp_path).toPandas().merge(profiles.query("program_year == 2023"))
-    assert len(scores) == (profiles["program_year"] == 2023).sum() and scores["unseen_specialty"].any()
-    assert (scores["unseen_specialty"] != scores["specialty"].isin(profiles.query("program_year == 2022")["specialty"])).all()
+    cohort, next_cohort = profiles.query("program_year == 2022"), profiles.query("program_year == 2023")
+    scores = modeling.score_next_cohort(spark, data_dir, tmp_path).toPandas().merge(next_cohort)
+    assert len(scores) == len(next_cohort) and scores["unseen_specialty"].any()
+    assert (scores["unseen_specialty"] != scores["specialty"].isin(cohort["specialty"])).all()
     area = roc_area(scores[LABEL], scores["proba"])
     assert area > roc_area(scores[LABEL], scores["n_payments"])
     assert Warehouse(spark, tmp_path).read("next_cohort_metrics").first().roc_auc == pytest.approx(area)
@@ -67,10 +68,13 @@ def test_the_whole_run_agrees_with_its_tables_and_with_the_single_jobs(spark, da
     assert_rows(read("segment_summary"), modeling.segment_summary(spark, data_dir))
     assert_rows(read("shap_values"), modeling.shap_values(spark, data_dir, forest=SMALL_FOREST))
     assert_rows(read("shap_summary"), modeling.shap_summary(spark, data_dir, forest=SMALL_FOREST))
-    assert all(row.max_additivity_error < 1e-12 and row.n_profiles == run.n_profiles for row in read("shap_summary").collect())
+    assert all(
+        row.max_additivity_error < 1e-12 and row.n_profiles == run.n_profiles for row in read("shap_summary").collect()
+    )
 
     dashboard = modeling.dashboard_refresh(spark, data_dir, tmp_path, forest=SMALL_FOREST).toPandas()
-    assert dashboard["segment_hcps"].sum() == run.n_profiles and dashboard["roc_auc"].tolist() == pytest.approx([run.roc_auc] * 4)
+    assert dashboard["segment_hcps"].sum() == run.n_profiles
+    assert dashboard["roc_auc"].tolist() == pytest.approx([run.roc_auc] * 4)
     assert_rows(read("dashboard_kpis"), stated(data_dir, "engagement_kpis"))
     assert_rows(read("dashboard_importances"), importances.where("position <= 10"))
 
@@ -82,7 +86,9 @@ def test_the_run_checks_the_stored_profile_table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("n_hcps", [0, 1])
-@pytest.mark.parametrize("name", ["retention_scores", "out_of_fold_scores", "segments", "dashboard_refresh", "score_next_cohort"])
+@pytest.mark.parametrize(
+    "name", ["retention_scores", "out_of_fold_scores", "segments", "dashboard_refresh", "score_next_cohort"]
+)
 def test_jobs_cope_with_next_to_no_data(spark, tmp_path, name, n_hcps):
     data_dir = data_folder(tmp_path, payments_raw=[payment(amount=None), payment(year="2023")] * n_hcps)
     job = jobs()[name]

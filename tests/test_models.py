@@ -38,7 +38,12 @@ def planted(spark):
         specialty, n_payments = chance.choice(["Doctors", "Doctors", "Nurses", "Dentists"]), chance.randint(1, 20)
         odds = 0.5 if specialty == "Dentists" else 1 / (1 + math.exp((8 - n_payments) / 2))
         median = chance.choice([None, chance.uniform(1, 50)])
-        return {"specialty": specialty, "n_payments": n_payments, "median_amount": median, LABEL: int(chance.random() < odds)}
+        return {
+            "specialty": specialty,
+            "n_payments": n_payments,
+            "median_amount": median,
+            LABEL: int(chance.random() < odds),
+        }
 
     return materialise(profiles(spark, [one() for _ in range(1200)]))
 
@@ -78,9 +83,12 @@ def test_folds_are_consecutive_fifths_of_each_class(spark, spread_out):
 
 
 def test_rare_specialties_are_pooled_and_unseen_ones_are_not(spark):
-    sizes = [{"n_payments": 1, "specialty": "A"}] * 20 + [{"n_payments": 3, "specialty": name} for name in "B" * 19 + "C"]
+    sizes = [{"n_payments": 1, "specialty": "A"}] * 20
+    sizes += [{"n_payments": 3, "specialty": name} for name in "B" * 19 + "C"]
     encoder = FeatureEncoder.fit(profiles(spark, sizes))
-    encoded = encoder.transform(profiles(spark, [{"specialty": name, "n_payments": 3, "mean_amount": None} for name in "ABCD"]))
+    encoded = encoder.transform(
+        profiles(spark, [{"specialty": name, "n_payments": 3, "mean_amount": None} for name in "ABCD"])
+    )
     assert encoder.names[11:] == ["cat__specialty_A", "cat__specialty_infrequent"]
     numeric = [1.0] + [0.0] * 10
     vectors = [row.features.toArray().tolist() for row in encoded.orderBy(HCP).collect()]
@@ -109,8 +117,12 @@ def test_a_dropped_specialty_is_not_replaced_by_the_seventh(spark):
 
 
 def test_the_baseline_predicts_the_training_majority(spark):
-    assert_rows(retention.majority_baseline(sampling.stratified_split(labelled(spark, 80, 20))), [(1, 25, 0.8, 0.5, 0.8)])
-    assert_rows(retention.majority_baseline(sampling.stratified_split(labelled(spark, 20, 80))), [(0, 25, 0.8, 0.5, 0.2)])
+    assert_rows(
+        retention.majority_baseline(sampling.stratified_split(labelled(spark, 80, 20))), [(1, 25, 0.8, 0.5, 0.8)]
+    )
+    assert_rows(
+        retention.majority_baseline(sampling.stratified_split(labelled(spark, 20, 80))), [(0, 25, 0.8, 0.5, 0.2)]
+    )
 
 
 def test_the_forest_finds_the_signal_and_survives_saving(spark, planted, tmp_path):
@@ -121,7 +133,8 @@ def test_the_forest_finds_the_signal_and_survives_saving(spark, planted, tmp_pat
     assert (held_out["prediction"] == (held_out["proba"] >= 0.5)).all()
 
     importances = model.importances(spark).collect()
-    assert importances[0].feature == "num__n_payments" and sum(row.importance for row in importances) == pytest.approx(1)
+    assert importances[0].feature == "num__n_payments"
+    assert sum(row.importance for row in importances) == pytest.approx(1)
     model.save(f"{tmp_path}/model")
     assert_rows(RetentionModel.load(spark, f"{tmp_path}/model").score(planted), model.score(planted))
 
@@ -164,7 +177,9 @@ def test_a_dedicated_model_wins_where_a_specialty_behaves_the_other_way(spark):
 
 def test_planted_clusters_are_recovered_in_order_of_spend(spark):
     chance = random.Random(1)
-    planted = [{"n_payments": 6 ** (i % 4), "total_amount": 20.0 ** (i % 4) * chance.uniform(9, 11)} for i in range(200)]
+    planted = [
+        {"n_payments": 6 ** (i % 4), "total_amount": 20.0 ** (i % 4) * chance.uniform(9, 11)} for i in range(200)
+    ]
     assigned = segments.assign_segments(profiles(spark, planted)).toPandas().set_index(HCP)
     assert (assigned["segment"] == assigned.index.astype(int) % 4).all()
 

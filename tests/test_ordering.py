@@ -19,7 +19,13 @@ def test_running_totals_across_slices(spark, spread_out, n_partitions):
     chance = random.Random(0)
     rows = [(chance.choice(["hot"] * 6 + ["a", "b", None]), key, chance.randint(-5, 9)) for key in range(300)]
     expected = [
-        (group, key, size, sum(s for g, k, s in rows if g == group and k >= key), sum(s for g, _, s in rows if g == group))
+        (
+            group,
+            key,
+            size,
+            sum(s for g, k, s in rows if g == group and k >= key),
+            sum(s for g, _, s in rows if g == group),
+        )
         for group, key, size in rows
     ]
     frame = spark.createDataFrame(rows, "group string, key long, size long").repartition(n_partitions)
@@ -27,8 +33,11 @@ def test_running_totals_across_slices(spark, spread_out, n_partitions):
 
 
 def test_one_large_group_is_summed_by_several_tasks(spark, spread_out):
-    numbered = running_totals(spark.range(4000).withColumn("group", F.lit("all")), ["id"], {"rows": F.lit(1)}, ["group"])
-    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("running_rows") == F.col("id") + 1)).collect()
+    numbered = running_totals(
+        spark.range(4000).withColumn("group", F.lit("all")), ["id"], {"rows": F.lit(1)}, ["group"]
+    )
+    n_right = F.count_if(F.col("running_rows") == F.col("id") + 1)
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(n_right).collect()
     assert sum(row[1] for row in per_task) == 4000
     assert max(row[1] for row in per_task) < 2500
 
@@ -37,7 +46,8 @@ def test_one_large_group_is_summed_by_several_tasks(spark, spread_out):
 def test_quantiles_interpolate_like_numpy(spark, spread_out, values):
     levels = [0.0, 0.25, 0.5, 0.99, 1.0]
     frequencies = spark.createDataFrame(list(Counter(values).items()), "value double, n long")
-    assert list(cumulative_counts(frequencies).agg(*map(quantile, levels)).first()) == pytest.approx(np.quantile(values, levels))
+    found = cumulative_counts(frequencies).agg(*map(quantile, levels)).first()
+    assert list(found) == pytest.approx(np.quantile(values, levels))
 
 
 def test_tied_ranks_leave_a_gap(spark, spread_out):

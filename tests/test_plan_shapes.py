@@ -38,7 +38,10 @@ def test_stored_payments_are_pruned_by_year(spark, data_dir):
 
 
 def test_cleaning_and_profiling_share_one_shuffle(spark, data_dir):
-    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)|\bExchange", physical_plan(inputs.profiles_of(spark, data_dir, 2022)))
+    shuffles = re.findall(
+        r"Exchange hashpartitioning\((\w+)#\d+, \d+\)|\bExchange",
+        physical_plan(inputs.profiles_of(spark, data_dir, 2022)),
+    )
     # The other one carries only the ids of the target year.
     assert shuffles == [HCP, HCP]
 

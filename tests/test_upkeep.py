@@ -34,7 +34,8 @@ def stopping_after_write(number: int):
             raise InterruptedError("stopped by the test")
         return written[-1]
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException), match="stopped by"):
+    stopped = pytest.raises((InterruptedError, StreamingQueryException), match="stopped by")
+    with pytest.MonkeyPatch.context() as patch, stopped:
         patch.setattr(Table, "publish", publish_and_stop)
         yield
 
@@ -69,7 +70,10 @@ def test_a_merge_resumes_with_more_changes_and_then_has_nothing_to_do(spark, tmp
 
 
 def test_a_refresh_touches_only_the_hcps_concerned(spark, tmp_path):
-    feed = [change(i, i, "NEW", 1, 2022, payment(hcp)) for i, hcp in enumerate(["quiet", "moved from", "deleted", "retained"])]
+    feed = [
+        change(i, i, "NEW", 1, 2022, payment(hcp))
+        for i, hcp in enumerate(["quiet", "moved from", "deleted", "retained"])
+    ]
     feed += [
         change(11, 1, "CHANGED", 2, 2023, payment("moved to")),
         change(12, 2, "DELETED", 2, 2023),
@@ -96,7 +100,13 @@ def test_a_stream_goes_on_from_its_checkpoint(spark, tmp_path, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "stop"), [("stream_hcp_engagement", 2), ("stream_guard_counts", 2), ("stream_monthly_totals", 3), ("stream_monthly_totals", 4)]
+    ("job", "stop"),
+    [
+        ("stream_hcp_engagement", 2),
+        ("stream_guard_counts", 2),
+        ("stream_monthly_totals", 3),
+        ("stream_monthly_totals", 4),
+    ],
 )
 def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, tmp_path, job, stop):
     name, run = STREAMS[job], getattr(streams, job)
@@ -105,12 +115,14 @@ def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, tmp_pat
         write_file(tmp_path / "live" / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])
     with stopping_after_write(stop):
         run(spark, tmp_path / "live", tmp_path / "out")
-    assert_rows(run(spark, tmp_path / "live", tmp_path / "out"), stated(data_folder(tmp_path / "all", **{name: rows}), job))
+    assert_rows(
+        run(spark, tmp_path / "live", tmp_path / "out"), stated(data_folder(tmp_path / "all", **{name: rows}), job)
+    )
 
 
 def test_a_lone_file_is_streamed_in_several_batches_and_only_once(spark, tmp_path):
-    data_dir, out = data_folder(tmp_path / "data", payments_raw=[payment(str(i % 7)) for i in range(40)]), tmp_path / "out"
-    before = spark.conf.getAll
+    data_dir = data_folder(tmp_path / "data", payments_raw=[payment(str(i % 7)) for i in range(40)])
+    out, before = tmp_path / "out", spark.conf.getAll
     for _ in range(2):
         assert streams.stream_clean_payments(spark, data_dir, out, batches=4).count() == 7
     assert len(list(out.glob("checkpoints/*/commits/[0-9]*"))) == 4
