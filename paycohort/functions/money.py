@@ -23,7 +23,8 @@ def total(amount: Column | str) -> Column:
     cents = F.rint(amount * 100)
     is_plain = (cents / 100 == amount) & (F.abs(amount) < 1e6)
     in_cents = F.sum(F.when(is_plain, cents.cast("long"))).cast("decimal(20,0)")
-    return (F.coalesce(in_cents / 100, F.lit(0)) + sum_of_totals(F.when(~is_plain, amount.cast(MONEY)))).cast(MONEY)
+    as_decimal = F.coalesce(amount.try_cast(MONEY), F.raise_error("an amount of 1e24 or more cannot be added exactly"))
+    return (F.coalesce(in_cents / 100, F.lit(0)) + sum_of_totals(F.when(~is_plain, as_decimal))).cast(MONEY)
 
 
 def sum_of_totals(totals: Column | str) -> Column:

@@ -28,18 +28,16 @@ MAX_INDICATORS = 100_000
 class Scaling:
     """Mean and population deviation of each numeric feature. MLlib's scaler uses the sample deviation."""
 
-    moments: Mapping[str, tuple[float, float]]
+    moments: Mapping[str, tuple[float | None, float]]
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> Scaling:
         """Nulls are skipped, and a constant feature gets deviation 1."""
         row = profiles.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in NUMERIC_FEATURES)).first()
-        return cls(
-            {name: (mean or 0.0, spread or 1.0) for name, (mean, spread) in zip(NUMERIC_FEATURES, row, strict=True)}
-        )
+        return cls({name: (mean, spread or 1.0) for name, (mean, spread) in zip(NUMERIC_FEATURES, row, strict=True)})
 
     def transform(self, profiles: DataFrame) -> DataFrame:
-        """Add a `z_` column per feature. A null feature scores 0, the mean."""
+        """Add a `z_` column per feature. A null scores 0, and so does a feature that had no value to fit on."""
         return profiles.withColumns(
             {
                 f"z_{name}": F.coalesce((F.col(name) - mean) / spread, F.lit(0.0))
@@ -103,6 +101,7 @@ class FeatureEncoder:
         """Add the `z_` columns, the row's `specialty_position` and `specialty_feature`, and the vector.
 
         The vector comes as the array `encoded` and as `features`, an MLlib vector that carries its names.
+        It is rounded to single precision, so that the order in which the means were summed cannot tip a split.
         """
         indicators, indicator = _texts(self.vocabulary.indicators), F.col("indicator")
         one_hot = F.transform(indicators, lambda _, number: indicator.eqNullSafe(number).cast("double"))
@@ -114,7 +113,7 @@ class FeatureEncoder:
                 {
                     "specialty_position": indicator + len(Z_COLUMNS),
                     "specialty_feature": F.get(indicators, indicator),
-                    "encoded": F.concat(F.array(*Z_COLUMNS), one_hot),
+                    "encoded": F.concat(F.array(*Z_COLUMNS).cast("array<float>").cast("array<double>"), one_hot),
                 }
             )
             .select("*", array_to_vector("encoded").alias("features", metadata=metadata))

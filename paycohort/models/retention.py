@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 from paycohort.models import evaluation
 from paycohort.models.features import FeatureEncoder
-from paycohort.models.sampling import TEST, TRAIN, class_sizes, class_weight, in_fixed_layout, stratified_folds
+from paycohort.models.sampling import (
+    TEST,
+    TRAIN,
+    class_sizes,
+    class_weight,
+    fits_at_once,
+    in_fixed_layout,
+    stratified_folds,
+)
 from paycohort.operators.frames import stack
 from paycohort.runtime import concurrently, materialise, small_table, together
 from paycohort.schema import DOUBLE, INT, LABEL, SPECIALTY, TEXT, struct
@@ -84,6 +92,7 @@ class RetentionModel:
             minInfoGain=_SMALLEST_GAIN,
             # Resampling a set that is too small to split would only leave some trees without rows.
             bootstrap=n_rows >= 2 * settings.min_leaf_rows,
+            cacheNodeIds=True,
             seed=settings.seed,
         )
         return cls(encoder, learner.fit(examples))
@@ -118,6 +127,10 @@ def _training_partitions(n_rows: int) -> int:
     return max(min(math.ceil(n_rows / 500), 8), math.ceil(n_rows / 75_000))
 
 
+def _forests_at_once(training: DataFrame) -> int:
+    return fits_at_once(training, _training_partitions(training.count()))
+
+
 def _one_blank_row_per_class(spark: SparkSession, n_features: int) -> DataFrame:
     blank = array_to_vector(F.array_repeat(F.lit(0.0), n_features))
     return spark.range(2).select(F.col("id").alias(LABEL), blank.alias("features"), F.lit(1.0).alias("class_weight"))
@@ -142,7 +155,7 @@ def out_of_fold_scores(profiles: DataFrame, settings: ForestSettings = DEFAULT_F
         model = RetentionModel.fit(folds.where(F.col("fold") != fold), settings)
         return materialise(model.score(folds.where(F.col("fold") == fold)))
 
-    return stack(concurrently(held_out_scores, range(n_folds)))
+    return stack(concurrently(held_out_scores, range(n_folds), _forests_at_once(folds)))
 
 
 def compare_dedicated_models(split: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
@@ -157,7 +170,7 @@ def compare_dedicated_models(split: DataFrame, settings: ForestSettings = DEFAUL
         scores = RetentionModel.fit(training.where(own), settings).score(test.where(own & F.col(SPECIALTY).isin(names)))
         return materialise(scores.select(SPECIALTY, LABEL, "proba", F.lit(specialty is None).alias("is_shared")))
 
-    scores = stack(concurrently(test_scores, [None, *names]))
+    scores = stack(concurrently(test_scores, [None, *names], _forests_at_once(training)))
     by = [SPECIALTY, "is_shared"]
     areas = (
         evaluation.ranking_metrics(evaluation.score_levels(scores, by), by)

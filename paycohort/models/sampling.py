@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycohort.operators.ordering import running_totals
+from paycohort.runtime import parallelism
 from paycohort.schema import HCP, LABEL
 
 TRAIN, TEST = "split = 'train'", "split = 'test'"
@@ -70,6 +71,11 @@ def in_fixed_layout(profiles: DataFrame, n_partitions: int) -> DataFrame:
     return profiles.repartition(max(n_partitions, 1), HCP).sortWithinPartitions(HCP)
 
 
+def fits_at_once(profiles: DataFrame, n_partitions: int) -> int:
+    """Small fits leave the cluster idle and run side by side. Large ones each cache their rows, and take turns."""
+    return max(5 * parallelism(profiles.sparkSession) // max(n_partitions, 1), 1)
+
+
 def _draw(seed: int) -> Column:
     return F.xxhash64(F.lit(seed), HCP)
 

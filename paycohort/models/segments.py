@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paycohort.functions.money import ratio, rounded, total
 from paycohort.models.features import Z_COLUMNS, cluster_features
-from paycohort.models.sampling import in_fixed_layout
+from paycohort.models.sampling import fits_at_once, in_fixed_layout
 from paycohort.runtime import concurrently, materialise
 from paycohort.schema import LABEL
 
@@ -51,7 +51,9 @@ def _best_centres(points: DataFrame, k: int, seeds: range, max_iterations: int)
     vectors = coordinates.select(array_to_vector("point").alias("features"))
     # Every initial step finds at least one new candidate, so `k` steps find enough even among many copies.
     learners = [KMeans(k=k, seed=seed, maxIter=max_iterations, initSteps=k) for seed in seeds]
-    fits = concurrently(lambda learner: learner.fit(vectors), learners, threads=10)
+    fits = concurrently(
+        lambda learner: learner.fit(vectors), learners, fits_at_once(points, points.rdd.getNumPartitions())
+    )
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 
@@ -67,10 +69,11 @@ def _mean_spend() -> Column:
 
 def segment_summary(segmented: DataFrame) -> DataFrame:
     """Each segment's size and means, in the profiles' own units and to two decimals."""
-    return segmented.groupBy("segment").agg(
+    summary = segmented.groupBy("segment").agg(
         F.count("*").alias("n_hcps"),
         rounded(_mean_spend(), 2).alias("mean_total_amount"),
         rounded(F.avg("n_payments"), 2).alias("mean_payments"),
         rounded(F.avg("n_manufacturers"), 2).alias("mean_manufacturers"),
         rounded(F.avg(LABEL), 2).alias("retention_rate"),
     )
+    return summary.orderBy("segment")

@@ -117,7 +117,8 @@ def histograms(scaled: DataFrame, bins: int) -> DataFrame:
     )
     number = F.col("bin")
     every_bin = ranges.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))
-    return every_bin.join(counts, ["scale", "bin"], "left").select(
+    filled = every_bin.join(counts, ["scale", "bin"], "left").orderBy("scale", "bin")
+    return filled.select(
         "scale",
         "bin",
         edge(number - 1).alias("lower_edge"),
@@ -148,7 +149,8 @@ def densities(scaled: DataFrame, points: int) -> DataFrame:
     )
     density = peak * F.col("mass") / F.col("n_values")
     every_point = grids.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
-    return every_point.join(masses, ["scale", "point"], "left").select(
+    filled = every_point.join(masses, ["scale", "point"], "left").orderBy("scale", "point")
+    return filled.select(
         "scale", "point", x.alias("x"), F.when(density >= SMALLEST_DENSITY, density).otherwise(0.0).alias("density")
     )
 

@@ -54,7 +54,9 @@ def _cut_into_slices(rows: DataFrame, order: Order, measures: Mapping[str, Colum
         *((F.sum(name).over(every) - F.col(name)).alias(f"_overall_{name}") for name in measures),
     ).where("_n_slices > 1")
     # Only the first and the last group of a slice can continue in another: two rows per slice at most.
-    return sliced.join(F.broadcast(carried), list(labels), "left")
+    joined = sliced.join(F.broadcast(carried), list(labels), "left")
+    # One task per slice. Left to the window, hashing would give some tasks several and others none.
+    return joined.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
 
 
 def cumulative_counts(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -32,7 +32,7 @@ BLANKS = ("", "nan")
 
 
 def missing_profile(raw: DataFrame) -> DataFrame:
-    """Nulls, blanks and their combined percentage for each of the nine columns, in one scan."""
+    """Nulls, blanks and their combined percentage for each of the nine columns, worst first."""
     per_column = [
         F.struct(
             F.lit(source_name).alias("column_name"),
@@ -43,7 +43,8 @@ def missing_profile(raw: DataFrame) -> DataFrame:
     ]
     counts = raw.agg(F.count("*").alias("n_rows"), F.array(*per_column).alias("per_column"))
     missing = rounded(percent(F.col("n_null") + F.col("n_blank"), "n_rows"), 1)
-    return counts.select("n_rows", F.inline("per_column")).withColumn("missing_pct", missing).drop("n_rows")
+    profile = counts.select("n_rows", F.inline("per_column")).withColumn("missing_pct", missing).drop("n_rows")
+    return profile.orderBy(F.desc("missing_pct"), "column_name")
 
 
 def missing_by_type(raw: DataFrame) -> DataFrame:
@@ -55,30 +56,24 @@ def missing_by_type(raw: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_rate(raw: DataFrame) -> DataFrame:
-    """How many rows repeat an earlier one exactly, and their percentage of all rows."""
-    surplus = F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0))
-    return _copies(raw).agg(surplus.alias("n_surplus_copies"), percent(surplus, F.sum("n_copies")).alias("surplus_pct"))
+def duplicate_groups(raw: DataFrame) -> DataFrame:
+    """Each row that occurs more than once, a single time, with its `n_copies`."""
+    return raw.groupBy(*raw.columns).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
 
 
-def duplicate_rows(raw: DataFrame, rows_per_piece: int = 100_000) -> DataFrame:
-    """Every row that has an exact copy, the first one included, with the size of its group.
+def duplicate_rows(groups: DataFrame, rows_per_piece: int = 100_000) -> DataFrame:
+    """From `duplicate_groups`, every row that has an exact copy, the first one included.
 
-    Groups are counted and then written out again in pieces, which are dealt out over the cluster, so
-    that no task handles all copies of a row that was delivered a billion times.
+    Groups are written out in pieces, which are dealt out over the cluster, so that no task handles
+    all copies of a row that was delivered a billion times.
     """
-    pieces = (
-        _copies(raw)
-        .where("n_copies > 1")
-        .withColumn("n_left", F.explode(F.sequence("n_copies", F.lit(1), F.lit(-rows_per_piece))))
-        .repartition(parallelism(raw.sparkSession), *raw.columns, "n_left")
-    )
+    pieces = groups.withColumn("n_left", F.explode(F.sequence("n_copies", F.lit(1), F.lit(-rows_per_piece))))
     size = F.least("n_left", F.lit(rows_per_piece)).cast("int")
-    return pieces.select(*raw.columns, F.explode(F.array_repeat("n_copies", size)).alias("n_copies"))
-
-
-def _copies(raw: DataFrame) -> DataFrame:
-    return raw.groupBy(*raw.columns).agg(F.count("*").alias("n_copies"))
+    return (
+        pieces.repartition(parallelism(groups.sparkSession), *pieces.columns)
+        .withColumn("n_copies", F.explode(F.array_repeat("n_copies", size)))
+        .drop("n_left")
+    )
 
 
 def spelling_variants(raw: DataFrame) -> DataFrame:
@@ -154,11 +149,12 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     return counts.where(reduce(operator.or_, failures))
 
 
-def quality_report(raw: DataFrame) -> DataFrame:
-    """All headline diagnostics in one row. Only the search for copies reads every column."""
+def quality_report(raw: DataFrame, groups: DataFrame) -> DataFrame:
+    """All headline diagnostics in one row, given the `duplicate_groups`. The others read a column or two each."""
+    surplus = F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0)).alias("n_surplus_copies")
+    grain = side_by_side(grain_summary(raw), groups.agg(surplus))
     return side_by_side(
-        grain_summary(raw),
-        duplicate_rate(raw),
+        grain.withColumn("surplus_pct", percent("n_surplus_copies", "n_rows")),
         spelling_variants(raw).agg(F.count("*").alias("n_variant_manufacturers")),
         nature_consistency(raw),
         multi_specialty_hcps(raw).agg(F.count("*").alias("n_multi_specialty_ids")),

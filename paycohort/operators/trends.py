@@ -21,7 +21,7 @@ def monthly_seasonality(payments: DataFrame) -> DataFrame:
         )
     ).dropna(subset=[YEAR, "month"])
     standing = F.array(-F.col("n_payments"), YEAR, "month")
-    return months.withColumn("is_peak", standing == overall(months, F.min(standing)))
+    return months.withColumn("is_peak", standing == overall(months, F.min(standing))).orderBy(YEAR, "month")
 
 
 def peak_month(months: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def yearly_summary(payments: DataFrame) -> DataFrame:
         F.col("spend").alias("spend_before"),
         F.col("n_hcps").alias("hcps_before"),
     )
-    return years.join(before, YEAR, "left").select(
+    compared = years.join(before, YEAR, "left").orderBy(YEAR)
+    return compared.select(
         YEAR,
         "n_payments",
         F.col("spend").cast("double").alias("total_amount"),

@@ -78,5 +78,10 @@ def _batches(feed: DataFrame, period: Column) -> list[tuple[str, DataFrame]]:
     and skipped, while a period that has received more changes since is merged again.
     """
     fingerprint = F.xxhash64(F.count("*"), F.sum(F.xxhash64("change_id").cast("decimal(20,0)")))
-    periods = feed.groupBy(period.alias("period")).agg(F.hex(fingerprint).alias("fingerprint")).collect()
-    return [(f"{row.period}-{row.fingerprint}", feed.where(period == row.period)) for row in sorted(periods)]
+    first, last = F.min("received_at").cast("string"), F.max("received_at").cast("string")
+    periods = feed.groupBy(period).agg(F.hex(fingerprint), first, last).collect()
+    # Selected by a range of times, which unlike the period itself lets Parquet skip row groups.
+    return [
+        (f"{number}-{digest}", feed.where(F.col("received_at").between(start, end)))
+        for number, digest, start, end in sorted(periods)
+    ]

@@ -95,15 +95,16 @@ def exploration_report(
     warehouse = Warehouse(spark, output_dir)
     raw = raw_payments(spark, data_dir)
     payments = typed(raw)
-    amounts, engagement, specialties, hcps = together(
+    copies, amounts, engagement, specialties, hcps = together(
+        lambda: materialise(quality.duplicate_groups(raw)),
         lambda: materialise(distributions.amount_frequencies(payments)),
         lambda: materialise(distributions.engagement_frequencies(payments)),
         lambda: market.specialty_value_rank(payments),
         lambda: _ranked_hcps(payments),
     )
     study = {
-        "quality_report": lambda: quality.quality_report(raw),
-        "duplicate_rows": lambda: quality.duplicate_rows(raw),
+        "quality_report": lambda: quality.quality_report(raw, copies),
+        "duplicate_rows": lambda: quality.duplicate_rows(copies),
         "missing_profile": lambda: quality.missing_profile(raw),
         "missing_by_type": lambda: quality.missing_by_type(raw),
         "spelling_variants": lambda: quality.spelling_variants(raw),

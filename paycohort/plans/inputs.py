@@ -29,6 +29,10 @@ def study_label(year: int, target_year: int) -> str:
     return f"{year}-{target_year}"
 
 
+def is_prepared(spark: SparkSession, data_dir: str) -> bool:
+    return not has_table(spark, data_dir, "payments_raw") and payments_table(Warehouse(spark, data_dir)).exists()
+
+
 def raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "payments_raw")
 
@@ -40,10 +44,8 @@ def typed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def identified_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Step]:
     """Typed payments that have an HCP id, and the step that is still needed to make them clean."""
-    if not has_table(spark, data_dir, "payments_raw"):
-        prepared = payments_table(Warehouse(spark, data_dir))
-        if prepared.exists():
-            return prepared.read(), as_they_are
+    if is_prepared(spark, data_dir):
+        return payments_table(Warehouse(spark, data_dir)).read(), as_they_are
     return identified(typed_payments(spark, data_dir)), tidy
 
 
@@ -54,7 +56,7 @@ def cleaned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profiles_of(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The profiles of `year`, labelled by the year after."""
-    if not has_table(spark, data_dir, "payments_raw"):
+    if is_prepared(spark, data_dir):
         prepared = profile_table(Warehouse(spark, data_dir))
         if prepared.exists() and prepared.latest().label == study_label(year, year + 1):
             return prepared.read()

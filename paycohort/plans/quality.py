@@ -10,7 +10,8 @@ from paycohort.plans.inputs import cleaned_payments, raw_payments
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Diagnose a delivery before cleaning: grain, copies, spellings, natures, specialties and dates."""
-    return quality.quality_report(raw_payments(spark, data_dir))
+    raw = raw_payments(spark, data_dir)
+    return quality.quality_report(raw, quality.duplicate_groups(raw))
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +36,7 @@ def missing_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every raw payment that has an exact copy, for inspection."""
-    return quality.duplicate_rows(raw_payments(spark, data_dir))
+    return quality.duplicate_rows(quality.duplicate_groups(raw_payments(spark, data_dir)))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,7 @@ def _reachable(links: DataFrame, highest: int, block_size: int, fan_in: int) ->
     def block(position: Column) -> Column:
         return (position - position % block_size).alias("block")
 
+    # An offset has one link, so the width of a block bounds its list. Shortcuts are about one per finer block.
     blocks = links.groupBy(*DOWNLOAD, block(offset)).agg(
         F.sort_array(F.collect_list(F.struct(offset, following))).alias("links")
     )

@@ -1,7 +1,7 @@
 """Reading the bulk export, a table of CSV files whose headers differ from file to file.
 
 Spark's CSV reader applies one header to all files, so the files are cut into records and fields with
-regular expressions instead. These never backtrack, and nothing is shuffled.
+regular expressions instead. These never backtrack, so their time is linear in the size of a file.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycohort.functions.text import stripped
+from paycohort.runtime import parallelism
 from paycohort.schema import PAYMENT_COLUMNS, SOURCE_COLUMNS
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -18,21 +19,15 @@ _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, large_file_bytes: int = 8 * 2**20) -> DataFrame:
     """Every record after its file's header, numbered from 1.
 
     A sound record has the nine payment columns. Any other has a `rejection` and its `record` text.
     """
-    header = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(stripped(_unquoted(stripped(name)))))
-    positions = F.array(*(F.array_position("header", name).cast("int") for name in SOURCE_COLUMNS))
-    records = (
-        files.select("file_id", F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("records"))
-        .withColumn("header", header)
-        .select("file_id", "records", F.array_size("header").alias("width"), positions.alias("positions"))
-        .select("file_id", "width", "positions", F.posexplode_outer("records").alias("record_no", "record"))
-        .where("record_no > 0")
-        .withColumn("fields", _fields(F.col("record")))
-    )
+    # The task that reads a large file only finds its records. They are then dealt out over the cluster.
+    is_large = F.octet_length("content") > large_file_bytes
+    dealt_out = _records(files.where(is_large)).repartition(parallelism(files.sparkSession), "file_id", "record_no")
+    records = _records(files.where(~is_large)).unionByName(dealt_out).withColumn("fields", _fields(F.col("record")))
     rejection = (
         F.when(F.element_at("fields", -1) != "", "unclosed quote")
         .when(F.array_size("fields") < F.col("width"), "too few fields")
@@ -59,6 +54,19 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("rejection").isNotNull()).select("file_id", "record_no", "rejection", "record")
 
 
+def _records(files: DataFrame) -> DataFrame:
+    """Each `record` as text, with its header's `width` and the `positions` of the nine columns in it."""
+    header = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(stripped(_unquoted(stripped(name)))))
+    positions = F.array(*(F.array_position("header", name).cast("int") for name in SOURCE_COLUMNS))
+    return (
+        files.select("file_id", F.regexp_extract_all("content", F.lit(_RECORD), 0).alias("records"))
+        .withColumn("header", header)
+        .select("file_id", "records", F.array_size("header").alias("width"), positions.alias("positions"))
+        .select("file_id", "width", "positions", F.posexplode_outer("records").alias("record_no", "record"))
+        .where("record_no > 0")
+    )
+
+
 def _fields(record: Column) -> Column:
     """The record's fields as written and one empty field more, which an unclosed quote swallows."""
     return F.regexp_extract_all(F.concat(F.lit(","), record, F.lit(",")), F.lit(f",({_FIELD})"), 1)

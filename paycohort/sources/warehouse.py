@@ -79,7 +79,10 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows, checked against the declared schema if there is one."""
-        rows = self.spark.read.parquet(self.latest().path)
+        latest = self.latest()
+        if not latest.is_whole:
+            raise ValueError(f"{self.path} has patches, so it must be read as a yearly or a keyed table")
+        rows = self.spark.read.parquet(latest.path)
         if self.schema is not None:
             check_schema(self.path, rows.schema, self.schema)
         return rows
@@ -152,9 +155,10 @@ class KeyedTable(Table):
         """
         if label in self.batches():
             return
-        self._write(rows, "patch", label or "unnamed")
-        if len(self.live_versions()) > self.compact_after:
+        # Folded before the write, so the latest batch, which a restart may need, is never superseded.
+        if len(self.live_versions()) >= self.compact_after:
             self.replace(self.read())
+        self._write(rows, "patch", label or "unnamed")
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""

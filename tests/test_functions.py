@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from paycohort.functions.money import rounded, total
@@ -110,6 +111,11 @@ def test_a_reversal_cancels_and_a_cent_survives_beside_a_fortune(spark):
     assert applied(spark, total, [1e20, 0.01, -1e20], DOUBLE) == [Decimal("0.01")]
 
 
+def test_an_amount_beyond_exact_totals_is_never_left_out_silently(spark, either_ansi_mode):
+    with pytest.raises(PySparkException, match="cannot be added exactly"):
+        applied(spark, total, [1.0, 1e30], DOUBLE)
+
+
 def test_halves_go_to_even(spark):
     assert_maps(
         spark, lambda value: rounded(value, 1), {0.25: 0.2, 0.35: 0.4, 0.15 * 3: 0.4, 0.251: 0.3, -0.25: -0.2}, DOUBLE

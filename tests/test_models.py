@@ -95,6 +95,11 @@ def test_rare_specialties_are_pooled_and_unseen_ones_are_not(spark):
     assert vectors == [numeric + indicators for indicators in ([1, 0], [0, 1], [0, 1], [0, 0])]
 
 
+def test_a_feature_that_was_always_null_in_training_stays_neutral(spark):
+    encoder = FeatureEncoder.fit(profiles(spark, [{"mean_amount": None}]))
+    assert encoder.transform(profiles(spark, [{"mean_amount": 500.0}])).first().z_mean_amount == 0
+
+
 @pytest.mark.parametrize(
     ("cases", "auc", "average_precision"),
     [

@@ -39,7 +39,7 @@ def test_one_large_group_is_summed_by_several_tasks(spark, spread_out):
     n_right = F.count_if(F.col("running_rows") == F.col("id") + 1)
     per_task = numbered.groupBy(F.spark_partition_id()).agg(n_right).collect()
     assert sum(row[1] for row in per_task) == 4000
-    assert max(row[1] for row in per_task) < 2500
+    assert max(row[1] for row in per_task) < 700
 
 
 @pytest.mark.parametrize("values", [[7.0], [1.0, 2.0], [1.0, 2.0, 3.0, 10.0], [5.0] * 40 + [i / 3 for i in range(61)]])

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from paycohort.operators import cleaning, ordering, profiles, quality
 from paycohort.operators.skew import HEAVY_KEY_ROWS_SETTING
 from paycohort.plans import assistant, inputs, preparation, retention
+from paycohort.runtime import parallelism
 from paycohort.schema import HCP, NATURE, YEAR
 from paycohort.sources import bulk_csv
-from paycohort.sources.tables import read_table
-from tests.support import assert_rows, physical_plan, settings
+from tests.support import assert_rows, physical_plan, settings, table
 
 
 @pytest.fixture
@@ -50,14 +50,19 @@ def test_counting_hcps_skips_the_deduplication(spark, data_dir):
     assert "date_of_payment" not in physical_plan(assistant.sql_distinct_hcps(spark, data_dir))
 
 
-def test_csv_files_are_parsed_without_a_shuffle_or_python(spark, data_dir):
-    plan = physical_plan(bulk_csv.parse_files(read_table(spark, data_dir, "bulk_files")))
-    assert "Exchange" not in plan and "Python" not in plan
+def test_only_large_csv_files_are_dealt_out(spark):
+    files = table(
+        spark, "bulk_files", [(1, "small.csv", f"{HCP}\n" + "1\n" * 30), (2, "large.csv", f"{HCP}\n" + "2\n" * 300)]
+    )
+    parsed = bulk_csv.parse_files(files, large_file_bytes=200).withColumn("task", F.spark_partition_id())
+    spread = parsed.groupBy(HCP).agg(F.count_distinct("record_no"), F.count_distinct("task"))
+    assert_rows(spread, [("1", 30, 1), ("2", 300, parallelism(spark))])
+    assert "Python" not in physical_plan(parsed)
 
 
 def test_copies_and_top_lists_are_cut_down_before_the_shuffle(spark, data_dir):
     raw = inputs.raw_payments(spark, data_dir)
-    assert "partial_count" in physical_plan(quality.duplicate_rows(raw)).rpartition("Exchange")[2]
+    assert "partial_count" in physical_plan(quality.duplicate_groups(raw)).rpartition("Exchange")[2]
     assert "WindowGroupLimit" in physical_plan(ordering.top(raw, 3, [HCP], by=[NATURE])).rpartition("Exchange")[2]
 
 

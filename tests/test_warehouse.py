@@ -48,6 +48,8 @@ def test_years_are_replaced_alone_even_by_nothing(spark, warehouse):
     table.replace(spark.createDataFrame([(2022, "old"), (2023, "old"), (2024, "old"), (None, "old")], table.schema))
     rebuilt = table.replace_years(spark.createDataFrame([(2022, "stray"), (2023, "new")], table.schema), [2023, 2024])
     assert_rows(rebuilt, [(2022, "old"), (2023, "new"), (None, "old")])
+    with pytest.raises(ValueError, match="patches"):
+        warehouse.read("yearly")
 
 
 @pytest.mark.parametrize("compact_after", [2, 16])
