@@ -49,7 +49,7 @@ def clean(raw: DataFrame) -> DataFrame:
 
 
 def clean_dedup_first(raw: DataFrame) -> DataFrame:
-    """The cleaning for deliveries without dates: copies go first, judged on the other raw texts.
+    """The cleaning for deliveries without dates: copies go first, compared on the other raw texts.
 
     Equal payments on different days merge, while rows that differ only in spelling all stay.
     """

@@ -37,7 +37,10 @@ def superseding_changes(changes: DataFrame, versions: DataFrame, remember: Seque
     record. Tables derived from the records use it to take the old version out.
     """
     latest = materialise(latest_changes(changes))
-    concerned = versions.join(broadcast_if_small(latest.select(RECORD), latest.count()), RECORD, "left_semi")
+    n_records, lowest, highest = latest.agg(F.count("*"), F.min(RECORD), F.max(RECORD)).first()
+    # The range lets Parquet skip stored row groups, and a small batch spares the others a shuffle.
+    in_range = versions.where(F.col(RECORD).between(F.lit(lowest), F.lit(highest)))
+    concerned = in_range.join(broadcast_if_small(latest.select(RECORD), n_records), RECORD, "left_semi")
     stored = concerned.select(RECORD, F.struct(*VERSION).alias("stored"), F.struct(*remember).alias("replaced"))
     is_newer = F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored"))
     return latest.join(stored, RECORD, "left").where(is_newer).drop("stored")

@@ -89,13 +89,14 @@ def concentration_curve(totals: DataFrame, resolution: float = 0.002) -> DataFra
     )
     ordered = running_totals(bands, [F.desc("side"), F.desc("band")], {"members": members, "spend": spend})
 
+    # Each percentage is read off the one band in which that many HCPs are reached.
+    first = F.expr("(running_members - members) * 100 div overall_members + 1").cast("int")
+    last = F.expr("running_members * 100 div overall_members").cast("int")
     n_hcps = F.col("overall_members")
-    # Counted in hundredths of an HCP, so that every comparison is between whole numbers.
-    beyond_cut = reached * 100 - n_hcps * F.col("top_pct")
-    held = F.col("running_spend").cast("double") - spend.cast("double") * ratio(beyond_cut, members * 100)
+    part_beyond = ratio(reached * 100 - n_hcps * F.col("top_pct"), members * 100)
+    held = F.col("running_spend").cast("double") - spend.cast("double") * part_beyond
     return (
-        ordered.where("overall_spend > 0")
-        .withColumn("top_pct", F.explode(F.sequence(F.lit(1), F.lit(100))))
-        .where((beyond_cut >= 0) & (beyond_cut < members * 100))
+        ordered.where((F.col("overall_spend") > 0) & (first <= last))
+        .withColumn("top_pct", F.explode(F.sequence(first, last)))
         .select("top_pct", n_hcps.alias("n_hcps"), ratio(held, "overall_spend").alias("amount_share"))
     )

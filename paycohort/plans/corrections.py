@@ -79,6 +79,7 @@ def _batches(feed: DataFrame, period: Column) -> list[tuple[str, DataFrame]]:
     """
     fingerprint = F.xxhash64(F.count("*"), F.sum(F.xxhash64("change_id").cast("decimal(20,0)")))
     first, last = F.min("received_at").cast("string"), F.max("received_at").cast("string")
+    # One short row per period, so the calendar bounds what is collected.
     periods = feed.groupBy(period).agg(F.hex(fingerprint), first, last).collect()
     # Selected by a range of times, which unlike the period itself lets Parquet skip row groups.
     return [

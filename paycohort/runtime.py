@@ -17,26 +17,29 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SESSION_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+QUERY_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Payments compress about 25-fold in Parquet, so a split holds far more work than Spark expects.
     "spark.sql.files.maxPartitionBytes": "32m",
     "spark.sql.files.openCostInBytes": "256k",
     # Deduplication meets nearly every key once, and a small first hash map in front only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    "spark.checkpoint.compress": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("paycohort").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session tuned for these jobs, which also run in any other. Query settings that are given already stay."""
+    builder = SparkSession.builder.appName("paycohort").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name in QUERY_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(name, QUERY_SETTINGS[name])
+    return spark
 
 
 def separate_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:

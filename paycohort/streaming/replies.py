@@ -22,7 +22,7 @@ def guard_counts_table(warehouse: Warehouse) -> Table:
 
 def count_refusals(replies: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Replace the table, which has only a row per day and model, after every batch."""
-    # Judged before the shuffle, so that the texts never travel. Replies with one id are copies.
+    # Screened before the shuffle, so that the texts never travel. Replies with one id are copies.
     verdicts = screen(replies).select("reply_id", F.to_date("replied_at").alias("reply_date"), "model_name", "is_safe")
     counts = (
         first_arrivals(verdicts)
