@@ -43,7 +43,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name, help=description.splitlines()[0].replace("%", "%%"), description=description
+        )
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows of the result to print")

@@ -18,7 +18,7 @@ def running_totals(rows: DataFrame, order: Order, measures: Mapping[str, Column]
     The rows are cut into consecutive slices of similar size, so that a large group spans many. A
     window sums within each slice, and what the group's other slices hold is added afterwards. Where
     the cuts fall affects the balance only. Rows that fit one partition are one slice as they are.
-    `order` must leave no ties within a group.
+    `order` must leave no ties within a group, and measures must not be null.
     """
     rows = materialise(rows)
     is_cut = rows.rdd.getNumPartitions() > 1

@@ -34,7 +34,11 @@ def live_profiles_table(warehouse: Warehouse, year: int = PROFILE_YEAR) -> Keyed
 
 
 def merge_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge new declarations, corrections and deletions into the stored payments, one year of arrivals at a time."""
+    """Apply the feed to the stored table `payment_versions`, one calendar year of arrivals at a time.
+
+    Returns the current version of every record that is not deleted. Batches that an earlier run merged are
+    skipped.
+    """
     versions = versions_table(Warehouse(spark, output_dir))
     for label, changes in _batches(read_table(spark, data_dir, "payment_feed"), F.year("received_at")):
         merge_batch(versions, changes, label)
@@ -44,7 +48,11 @@ def merge_corrections(spark: SparkSession, data_dir: str, output_dir: str | None
 def refresh_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR
 ) -> DataFrame:
-    """Build profiles from the changes received by the end of `year`, then refresh those that later ones concern."""
+    """Build profiles from the changes received by the end of `year`, then patch them with the later ones.
+
+    Only HCPs who gained or lost a payment are profiled again. Returns the stored table, which equals a full
+    rebuild.
+    """
     warehouse = Warehouse(spark, output_dir)
     versions, profiles = versions_table(warehouse), live_profiles_table(warehouse, year)
     is_late = (F.year("received_at") > year).cast("int")

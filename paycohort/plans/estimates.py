@@ -11,22 +11,28 @@ from paycohort.sources.warehouse import Warehouse
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quartiles and the 99th percentile of amounts per year and nature."""
+    """Typical amounts per year and nature in one pass: quartiles and 99th percentile, off by 0.025% in rank."""
     return sketches.amount_quantiles(typed_payments(spark, data_dir))
 
 
 def approx_hcp_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate how many HCPs each manufacturer reaches, per year and overall, from stored sketches."""
+    """Distinct HCPs per manufacturer and year, within a few percent. Null stands for all of either.
+
+    The sketches are stored as `reach_sketches`, and any other grouping can be merged from them.
+    """
     summaries = sketches.reach_sketches(typed_payments(spark, data_dir))
     return sketches.reach(Warehouse(spark, output_dir).replace("reach_sketches", summaries))
 
 
 def approx_state_retention(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate every state's retention from year to year by intersecting stored sketches of its cohorts."""
+    """Retention per state and year, within a few percent, with no join on HCPs.
+
+    Each cohort is stored as a sketch in `cohort_sketches` and intersected with the next year's.
+    """
     summaries = sketches.cohort_sketches(typed_payments(spark, data_dir))
     return sketches.state_retention(Warehouse(spark, output_dir).replace("cohort_sketches", summaries))
 
 
 def approx_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a 100-point concentration curve of spend for charts, without ranking every HCP."""
+    """A chart-sized Lorenz curve: the share of spend held by the best-paid 1%, 2%, ... 100% of HCPs."""
     return sketches.concentration_curve(hcp_totals(typed_payments(spark, data_dir)))

@@ -15,72 +15,82 @@ from paycohort.sources.warehouse import Warehouse
 
 
 def amount_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the amounts exactly: centre, spread, quantiles and skewness."""
+    """Summary statistics of the readable amounts in one row. The quantiles are exact."""
     return distributions.describe_amounts(distributions.amount_frequencies(typed_payments(spark, data_dir)))
 
 
 def amount_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Bin the amounts as declared, capped at the 99th percentile, and on a logarithmic scale."""
+    """Bar charts of the amounts, as tables with a row per scale and bin.
+
+    A few very large payments squeeze the scale `raw` into its first bin, so `clipped` caps amounts at their
+    99th percentile and `log` takes ln(1 + amount).
+    """
     return distributions.amount_histograms(distributions.amount_frequencies(typed_payments(spark, data_dir)), bins)
 
 
 def amount_density(spark: SparkSession, data_dir: str, points: int = 200) -> DataFrame:
-    """Tabulate smooth density curves of the amounts, as declared and on a logarithmic scale."""
+    """The curves to draw over the histograms: a Gaussian kernel density on the scales `raw` and `log`."""
     return distributions.amount_density(distributions.amount_frequencies(typed_payments(spark, data_dir)), points)
 
 
 def payments_per_hcp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise how many payments each HCP receives."""
+    """How often an HCP is paid over all years: the mean, the median and the maximum, in one row."""
     return distributions.describe_engagement(distributions.engagement_frequencies(raw_payments(spark, data_dir)))
 
 
 def engagement_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
-    """Bin HCPs by their number of payments, capped at the 99th percentile."""
+    """A bar chart of HCPs by how often they are paid. The busiest 1% are counted in the last bin."""
     return distributions.engagement_histogram(distributions.engagement_frequencies(raw_payments(spark, data_dir)), bins)
 
 
 def category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the most frequent recipient types, natures, specialties and manufacturers."""
+    """What the payments are mostly about: all recipient types, and the commonest of three other dimensions.
+
+    A row per `dimension` and `position`, for six natures, eight specialty paths and eight manufacturers.
+    """
     return market.category_counts(raw_payments(spark, data_dir))
 
 
 def specialty_value_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank specialties by number of payments and by spend, to show who gets the money."""
+    """A row per leaf specialty with its rank in payments and its rank in spend, which often differ."""
     return market.specialty_value_rank(typed_payments(spark, data_dir))
 
 
 def high_value_specialties(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Pick the leading specialties that weigh more in spend than in number of payments."""
+    """Where payments are few but large: the best-paid `k` leaf specialties that rank higher in spend."""
     return market.high_value_specialties(specialty_value_rank(spark, data_dir), k)
 
 
 def manufacturer_specialty_crosstab(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    """Show which of the busiest manufacturers pay which of the busiest specialties."""
+    """A heat map of targeting: payments for each pair of a busiest manufacturer and a busiest leaf specialty."""
     return market.manufacturer_specialty_crosstab(raw_payments(spark, data_dir), k)
 
 
 def nature_mix(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
-    """Compare each leading nature's share of the payments with its share of the money."""
+    """Meals are most payments but little of the money: both percentages for the `k` natures with most spend."""
     return market.nature_mix(typed_payments(spark, data_dir), k)
 
 
 def market_share(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Rank the largest manufacturers by spend, with their shares and concentration ratios."""
+    """The league table of the `k` manufacturers that spend most.
+
+    `cumulative_pct` adds the rounded shares, so at positions 5 and 10 it is the usual concentration ratio.
+    """
     return market.market_share(typed_payments(spark, data_dir), k)
 
 
 def monthly_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and total payments per program year and month, and mark the peak."""
+    """When payments happen: a row per program year and month of the date, with `is_peak` on the busiest."""
     return trends.monthly_seasonality(typed_payments(spark, data_dir))
 
 
 def yearly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare program years: payments, spend, HCPs reached and change on the year before."""
+    """Whether spend and reach are growing: a row per program year, with the change on the year before."""
     return trends.yearly_summary(typed_payments(spark, data_dir))
 
 
 def lorenz_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace the full concentration curve of spend, with a point for every HCP."""
+    """How unequally HCPs are paid: a row per HCP, best-paid first, with the share of all money up to them."""
     return concentration.lorenz_curve(_ranked_hcps(typed_payments(spark, data_dir)))
 
 
@@ -91,7 +101,11 @@ def _ranked_hcps(payments: DataFrame) -> DataFrame:
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR
 ) -> DataFrame:
-    """Run the whole exploratory study, store its tables and return its headline figures in one row."""
+    """Store the tables of this module and the main quality and cohort tables, sharing work between them.
+
+    Returns one row of key findings: the median amount, the peak month, the change after `year`, how
+    concentrated spend is, and the retention rate.
+    """
     warehouse = Warehouse(spark, output_dir)
     raw = raw_payments(spark, data_dir)
     payments = typed(raw)

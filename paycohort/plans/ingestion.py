@@ -22,7 +22,11 @@ log = logging.getLogger(__name__)
 
 
 def ingest_api_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Turn the logged replies of the paged API into the stored raw payments table."""
+    """Rebuild `payments_raw` from the API's request log, counting no retried or overlapping page twice.
+
+    Returns the stored records, still as text. Incomplete downloads are loaded as far as they go; the tables
+    `download_audit` and `unusable_pages` say what is missing.
+    """
     warehouse = Warehouse(spark, output_dir)
     records = checked_records(read_table(spark, data_dir, "api_pages"), warehouse)
     return store_raw(warehouse, records.drop("dataset_year"))
@@ -72,7 +76,11 @@ def checked_records(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 
 def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which paged downloads are complete and where each broken one must resume."""
+    """Before trusting a delivery, see whether every download got the records that its first page announced.
+
+    A row per download. `status` is `complete`, `short`, `over`, `no_count` or `no_start`, and a short or
+    unstarted download has the `resume_offset` to ask for next.
+    """
     return _audit(read_table(spark, data_dir, "api_pages"))
 
 
@@ -82,7 +90,11 @@ def _audit(pages: DataFrame) -> DataFrame:
 
 
 def ingest_bulk_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the bulk CSV export into the stored raw payments table, and quarantine its broken records."""
+    """Rebuild `payments_raw` from the CSV files of the bulk export, matching each file's header by name.
+
+    Returns the stored records with their file and number. A column that a file lacks is null. Records with
+    a wrong number of fields or an unclosed quote go to the table `rejected_records`.
+    """
     warehouse = Warehouse(spark, output_dir)
     parsed = materialise(bulk_csv.parse_files(read_table(spark, data_dir, "bulk_files")))
     stored, _ = together(

@@ -22,19 +22,25 @@ log = logging.getLogger(__name__)
 
 
 def stratified_split(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Split profiles 75/25 with exact class proportions, and give each class its balancing weight."""
+    """The hold-out that all model jobs use: a quarter of the profiles is `test`, with the classes in proportion.
+
+    `class_weight` is the weight of the row's class in training.
+    """
     return _split(spark, data_dir, year).select(HCP, LABEL, "split", "class_weight")
 
 
 def sample_profiles(
     spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, size: int = 500, seed: int = 0
 ) -> DataFrame:
-    """Draw a repeatable uniform sample of profiles to look at by hand."""
+    """A few profiles to look at by hand. The same `seed` picks the same ones."""
     return sampling.sample(profiles_of(spark, data_dir, year), size, seed)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Fit the classifier's scaling and specialty encoding on one cohort, and apply them to it and to the next."""
+    """What the classifier sees: z-scores and the specialty indicator of each profile of `year` and the next.
+
+    Both are fitted on `year` alone. Rare specialties share an indicator, and a new one has none.
+    """
     cohort, next_cohort = two_cohorts(spark, data_dir, year)
     encoded = features.FeatureEncoder.fit(cohort).transform(cohort.unionByName(next_cohort))
     n_features = F.array_size("encoded").alias("n_features")
@@ -42,7 +48,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR)
 
 
 def cluster_features(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Prepare profiles for segmentation so that a few extreme HCPs do not dominate the distances."""
+    """What the segmentation sees: a row of eleven z-scores per profile, with counts and amounts logged first."""
     return features.cluster_features(materialise(profiles_of(spark, data_dir, year))).select(HCP, *features.Z_COLUMNS)
 
 
@@ -54,7 +60,10 @@ def majority_baseline(spark: SparkSession, data_dir: str, year: int = PROFILE_YE
 def retention_scores(
     spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Train the retention forest on three quarters of the HCPs and give all of them a chance of being paid again."""
+    """Each HCP's chance of being paid again, `proba`, from a forest fitted on the `train` rows.
+
+    Only the scores of `test` rows say how good the model is.
+    """
     split = _split(spark, data_dir, year)
     model = RetentionModel.fit(split.where(TRAIN), forest)
     return model.score(split).select(HCP, LABEL, "split", "proba", "prediction")
@@ -63,7 +72,7 @@ def retention_scores(
 def feature_importance(
     spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Rank the features by how much the trained retention forest relies on them."""
+    """What the retention forest relies on: a row per encoded feature, with importances that add up to 1."""
     return RetentionModel.fit(_split(spark, data_dir, year).where(TRAIN), forest).importances(spark)
 
 
@@ -82,7 +91,11 @@ def shap_summary(
     year: int = PROFILE_YEAR,
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Store the Shapley values behind every HCP's score, and rank the ten features that move scores most."""
+    """The ten features that move retention scores most, by mean absolute Shapley value over all HCPs.
+
+    Every HCP's own values are stored as `shap_values`. `max_additivity_error` confirms that they add up to
+    the scores.
+    """
     split = _split(spark, data_dir, year)
     return _explain(RetentionModel.fit(split.where(TRAIN), forest), split, Warehouse(spark, output_dir))
 
@@ -90,7 +103,7 @@ def shap_summary(
 def out_of_fold_scores(
     spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Score every HCP with a retention model that never saw them."""
+    """An honest score for all HCPs: each fifth is scored by a model fitted on the other four."""
     scores = retention.out_of_fold_scores(profiles_of(spark, data_dir, year), forest)
     return scores.select(HCP, SPECIALTY, LABEL, "fold", "proba")
 
@@ -98,24 +111,30 @@ def out_of_fold_scores(
 def fairness_check(
     spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Check, on out-of-fold scores, whether the retention model is as reliable in each main specialty."""
+    """Where the retention model works less well: its out-of-fold ROC area in each main specialty.
+
+    Main are those of the six largest that have 50 HCPs and both outcomes.
+    """
     return evaluation.fairness(out_of_fold_scores(spark, data_dir, year, forest))
 
 
 def specialty_models(
     spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, forest: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
-    """Test whether a model of its own would serve each main specialty better than the shared one."""
+    """Whether a weakly served specialty should get a model of its own.
+
+    A row per main specialty with the test ROC areas of the shared forest and of one fitted on it alone.
+    """
     return retention.compare_dedicated_models(_split(spark, data_dir, year), forest)
 
 
 def segments(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, k: int = 4) -> DataFrame:
-    """Assign every HCP to an engagement segment."""
+    """A row per HCP with their k-means `segment`, numbered from the lowest mean spend up."""
     return _segmented(spark, data_dir, year, k).select(HCP, "total_amount", "segment", "squared_distance")
 
 
 def segment_summary(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, k: int = 4) -> DataFrame:
-    """Describe each engagement segment by size, spend, payments, manufacturers and retention."""
+    """A row per segment with its size and its mean spend, payments, manufacturers and retention."""
     return segmentation.segment_summary(_segmented(spark, data_dir, year, k))
 
 
@@ -126,7 +145,10 @@ def score_next_cohort(
     year: int = PROFILE_YEAR,
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Train on one year's HCPs, store the model, score the next year's with it and check it on their outcomes."""
+    """Use the model as it would be used: fit it on all of `year`, store it, load it and score the next year.
+
+    Returns the stored scores. `next_cohort_metrics` evaluates them as far as outcomes are known.
+    """
     warehouse = Warehouse(spark, output_dir)
     cohort, next_cohort = two_cohorts(spark, data_dir, year)
     model_path = warehouse.table("retention_model").publish(RetentionModel.fit(cohort, forest).save)
@@ -205,7 +227,10 @@ def dashboard_refresh(
     year: int = PROFILE_YEAR,
     forest: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Refresh the dashboard's tables: headline figures, segments, and the model's test score and main features."""
+    """Replace the four `dashboard_` tables: key figures, segments, test ROC area and ten largest importances.
+
+    Returns a row per segment, with the key figures and the ROC area repeated on each.
+    """
     warehouse = Warehouse(spark, output_dir)
     profiles = materialise(profiles_of(spark, data_dir, year))
 

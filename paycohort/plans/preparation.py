@@ -29,7 +29,11 @@ SECRET_VARIABLE = "PAYCOHORT_PSEUDONYM_SECRET"
 
 
 def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the stored payments table: identified HCPs, typed values, normalised manufacturers, no copies."""
+    """Store the table `payments` that analyses can trust, and report what cleaning did.
+
+    Rows without an HCP id go, amounts and years become numbers, manufacturers are normalised, a `specialty`
+    is added, and rows that are then equal count once. Returns the stored rows.
+    """
     warehouse, counts = Warehouse(spark, output_dir), Observation()
     tally = cleaning.cleaning_tally(raw_payments(spark, data_dir)).observe(counts, *cleaning.cleaning_counts())
     stored = payments_table(warehouse).replace(cleaning.identified(tally).select(*PAYMENTS.names))
@@ -38,7 +42,11 @@ def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def clean_dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean payments without regard to their date, dropping copies before anything is normalised."""
+    """Clean payments the way a delivery without dates has to be cleaned.
+
+    Copies are dropped first, on the raw texts other than the date. So equal payments on different days
+    merge, and two spellings of one payment both stay.
+    """
     return cleaning.clean_dedup_first(raw_payments(spark, data_dir))
 
 
@@ -49,7 +57,11 @@ def hcp_features(
     year: int = PROFILE_YEAR,
     target_year: int = TARGET_YEAR,
 ) -> DataFrame:
-    """Store the clean payments, and a profile per HCP of `year` labelled with retention in `target_year`."""
+    """Prepare the modelling table: store the clean payments, then a labelled profile per HCP.
+
+    Returns a row per HCP paid in `year`: how often, how much, by how many manufacturers and for what. Only
+    the label `retenu` looks at `target_year`, so nothing of the outcome leaks into the features.
+    """
     warehouse = Warehouse(spark, output_dir)
     payments = clean_payments(spark, data_dir, warehouse.root)
     return _store_profiles(warehouse, payments, year, target_year)
@@ -63,7 +75,11 @@ def prepare_from_api(
     target_year: int = TARGET_YEAR,
     states: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Go from logged API pages to stored payments, yearly audits and labelled profiles in one command."""
+    """Go from the API's request log to stored payments, yearly audits and labelled profiles.
+
+    Only the downloads of the two years (and of `states`, if given) are used, and they are cleaned as
+    `clean_dedup_first` does. Returns the stored profiles.
+    """
     warehouse = Warehouse(spark, output_dir)
     pages = read_table(spark, data_dir, "api_pages").where(F.col("dataset_year").isin(year, target_year))
     if states is not None:
@@ -92,7 +108,11 @@ def _store_profiles(warehouse: Warehouse, payments: DataFrame, year: int, target
 def yearly_profiles(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, years: Sequence[int] | None = None
 ) -> DataFrame:
-    """Store the profiles of every program year, or rebuild only `years` and leave the others as they are."""
+    """Store a profile per HCP and program year, for retraining and scoring as the years go by.
+
+    `retenu` is null while the following year has no data. With `years`, only these are rebuilt and the
+    other years' files stay as they are. Returns the whole table.
+    """
     table = Warehouse(spark, output_dir).yearly_table("yearly_profiles", YEARLY_PROFILES)
     payments, prepare = identified_payments(spark, data_dir)
     built = profiles.yearly_profiles(payments, years, prepare)
@@ -119,7 +139,7 @@ def pseudonymised_profiles(
 
 
 def engagement_kpis(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Give the four headline figures of the profiled cohort without training any model."""
+    """The top line of the dashboard: the cohort's size, retention rate, spend and payments per HCP."""
     # Counts and totals are all that is needed, and these combine before the shuffle for an HCP of any size.
     payments, prepare = identified_payments(spark, data_dir)
     cohort = prepare(payments).where(F.col(YEAR) == year).groupBy(HCP)

@@ -9,43 +9,59 @@ from paycohort.plans.inputs import cleaned_payments, raw_payments
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnose a delivery before cleaning: grain, copies, spellings, natures, specialties and dates."""
+    """Size up the problems of a new delivery in one row, to decide what cleaning it needs.
+
+    It counts rows and ids, surplus copies, manufacturers and natures with several spellings, HCPs with
+    several specialties, and unusable dates.
+    """
     raw = raw_payments(spark, data_dir)
     return quality.quality_report(raw, quality.duplicate_groups(raw))
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every row that cleaning drops or changes."""
+    """Reconcile the raw and the clean table: `n_raw` is `n_no_id` plus `n_duplicates` plus `n_clean`.
+
+    The row also counts the specialties and names that cleaning rewrites, and the HCPs that remain.
+    """
     return cleaning.cleaning_report(raw_payments(spark, data_dir))
 
 
 def quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each year of clean payments: volume, HCPs, missing amounts, spend and commonest natures."""
+    """Control figures for each year of clean payments, to hold against the source's own.
+
+    A row per year with its payments, HCPs, missing amounts, spend and three commonest natures.
+    """
     return quality.yearly_audit(cleaned_payments(spark, data_dir))
 
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure nulls and blanks in every raw column."""
+    """How complete each of the nine raw columns is. A blank is the empty text or `nan`."""
     return quality.missing_profile(raw_payments(spark, data_dir))
 
 
 def missing_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which recipient types lack an HCP id, which is why cleaning drops those rows."""
+    """Null and empty ids per recipient type, which shows whose payments cleaning leaves out."""
     return quality.missing_by_type(raw_payments(spark, data_dir))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every raw payment that has an exact copy, for inspection."""
+    """The raw rows behind the count of copies, so that their cause can be traced.
+
+    A row that was delivered three times appears three times, with `n_copies` 3.
+    """
     return quality.duplicate_rows(quality.duplicate_groups(raw_payments(spark, data_dir)))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find manufacturers declared under several spellings, which would split their market share."""
+    """The manufacturers whose payments would be split up if names were not normalised.
+
+    A row per manufacturer whose name comes in more than one case or padding.
+    """
     return quality.spelling_variants(raw_payments(spark, data_dir))
 
 
 def multi_specialty_hcps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the HCPs declared under several specialties, with the one that prevails."""
+    """The HCPs whose payments disagree about their specialty path, and the first level that prevails."""
     return quality.multi_specialty_hcps(raw_payments(spark, data_dir))
 
 

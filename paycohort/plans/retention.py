@@ -10,42 +10,51 @@ from paycohort.schema import PROFILE_YEAR
 
 
 def cohort_status(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """List which HCPs were retained, lost or newly reached between `year` and the next."""
+    """A row per id paid in `year` or the next: `retained` if in both, else `lost` or `new`."""
     return cohorts.cohort_status(typed_payments(spark, data_dir), year, year + 1)
 
 
 def retention_summary(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Measure how many of the HCPs paid in `year` are paid again in the next."""
+    """The retention rate of the cohort of `year`, with the counts behind it, in one row.
+
+    It is taken before cleaning, so the empty id counts as one HCP.
+    """
     return cohorts.retention_summary(typed_payments(spark, data_dir), year, year + 1)
 
 
 def exclusivity_retention(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Compare the retention of HCPs paid by a single manufacturer with that of the rest."""
+    """Whether having a single payer makes HCPs more loyal: a row for those who do, and one for the others."""
     return cohorts.exclusivity_retention(typed_payments(spark, data_dir), year, year + 1)
 
 
 def churn_six_month_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find every spell in which an HCP went more than six months without a payment."""
+    """Churn as silence: a row for each time that an HCP was not paid for over six calendar months.
+
+    `next_payment_date` is null if they never were again; the gap then runs to the end of the data.
+    """
     # Only distinct days matter, so of all the cleaning only the filter on ids has any effect.
     payments, _ = identified_payments(spark, data_dir)
     return churn.payment_gaps(payments, months=6)
 
 
 def churn_spend_drop(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Flag the HCPs whose payments fell by more than half in a year, even if they are still paid."""
+    """Churn as decline: a row per HCP of `year`, `at_risk` if the next year brings less than half as much."""
     return churn.spend_drops(cleaned_payments(spark, data_dir), year, year + 1)
 
 
 def state_scorecard(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Run the retention study for every state at once."""
+    """A row per state with its cohort of `year`: size, spend, who is paid there again and who only elsewhere."""
     return cohorts.state_scorecard(cleaned_payments(spark, data_dir), year, year + 1)
 
 
 def state_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare how concentrated spend is, among HCPs and among manufacturers, in every state and year."""
+    """A row per state and year that says how few HCPs, and how few manufacturers, account for its spend."""
     return concentration.state_concentration(cleaned_payments(spark, data_dir))
 
 
 def manufacturer_retention(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Show each manufacturer how many of its HCPs it kept, lost to competitors or lost altogether."""
+    """A row per manufacturer that follows its HCPs of `year` into the next year.
+
+    They are *kept* if it pays them again, *switched* if only others do, and else *lost*.
+    """
     return cohorts.manufacturer_retention(cleaned_payments(spark, data_dir), year, year + 1)

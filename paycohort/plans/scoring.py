@@ -1,4 +1,8 @@
-"""Jobs on models that were trained elsewhere: their logged scores, and a forest stored as a table."""
+"""Jobs on models that were trained elsewhere: their logged scores, and a forest stored as a table.
+
+Of the logged scores, each model's latest valid one for each HCP of the cohort counts, and it is held
+against whether that HCP was paid in the following year.
+"""
 
 from __future__ import annotations
 
@@ -15,27 +19,33 @@ PER_MODEL = ["model_name"]
 
 
 def ranking_metrics(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Evaluate each model's logged scores: exact ROC area and average precision, beside naive baselines."""
+    """How well each outside model ranks HCPs: its ROC area and average precision, without binning.
+
+    A model that knows nothing would get `baseline_auc` and `prevalence`.
+    """
     return evaluation.ranking_metrics(_levels(spark, data_dir, year), PER_MODEL)
 
 
 def classification_report(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Report each model's precision, recall, F1 and confusion counts at the 0.5 threshold."""
+    """How good each outside model's yes-or-no calls are, where 0.5 or more means retained.
+
+    Four rows per model: `lost`, `retained`, and their `macro` and `weighted` means.
+    """
     return evaluation.classification_report(_cases(spark, data_dir, year), PER_MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Tabulate each model's full ROC curve."""
+    """False and true positive rates of each outside model, at every score that it gave."""
     return evaluation.roc_curve(_levels(spark, data_dir, year), PER_MODEL)
 
 
 def pr_curve(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Tabulate each model's full precision-recall curve, to choose a threshold for outreach."""
+    """Recall and precision of each outside model at every score that it gave, for picking a cut-off."""
     return evaluation.pr_curve(_levels(spark, data_dir, year), PER_MODEL)
 
 
 def fairness_by_specialty(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Audit each model's logged scores for unequal reliability across the main specialties."""
+    """Where each outside model works less well: a row per model and main specialty, with its ROC area."""
     return evaluation.fairness(_profiled_cases(spark, data_dir, year), PER_MODEL)
 
 
@@ -47,19 +57,22 @@ def score_confidence(
 
 
 def stored_forest_scores(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Score every HCP with the stored retention forest."""
+    """Apply the forest in `forest_trees` without training: a row per HCP with the mean of its trees' leaves."""
     forest, profiles = _forest_and_profiles(spark, data_dir, year)
     return forest.score(profiles, forest.unscaled_vector()).select(HCP, "proba", "prediction")
 
 
 def stored_forest_shap(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Explain every HCP's score from the stored forest by exact Shapley values."""
+    """Why the stored forest scores each HCP as it does: a row per HCP and feature.
+
+    An HCP's `shap_value`s and the `base_value` add up to their score.
+    """
     forest, profiles = _forest_and_profiles(spark, data_dir, year)
     return forest.explain(profiles, forest.unscaled_vector())
 
 
 def stored_forest_rankings(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
-    """Check that the stored forest's impurity importances and mean Shapley values put the same features first."""
+    """The stored forest's features ranked twice, by impurity and by Shapley values. The two should agree."""
     forest, profiles = _forest_and_profiles(spark, data_dir, year)
     importances = explain.impurity_importances(read_table(spark, data_dir, "forest_trees"))
     explained = forest.explain(profiles, forest.unscaled_vector())

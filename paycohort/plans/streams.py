@@ -18,7 +18,7 @@ from paycohort.streaming.arrivals import catch_up
 def stream_clean_payments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Clean raw payments as their files land, appending each distinct payment exactly once."""
+    """The streaming form of `clean_payments`. A copy is dropped however long after the first it arrives."""
     warehouse = Warehouse(spark, output_dir)
     catch_up(spark, data_dir, "payments_raw", warehouse, payments.append_clean_payments, batches)
     return payments.streamed_payments(warehouse)
@@ -27,7 +27,10 @@ def stream_clean_payments(
 def stream_hcp_engagement(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR, batches: int = 3
 ) -> DataFrame:
-    """Track each HCP's engagement in `year` live, and turn their label on when a payment of the next year arrives."""
+    """A live row per HCP of `year`: payments, spend, manufacturers and latest date so far.
+
+    `retenu` becomes 1 with any payment of the next year, even one that arrives first.
+    """
     warehouse = Warehouse(spark, output_dir)
     upkeep = partial(payments.track_engagement, year=year, target_year=year + 1)
     catch_up(spark, data_dir, "payments_raw", warehouse, upkeep, batches)
@@ -37,7 +40,10 @@ def stream_hcp_engagement(
 def stream_monthly_totals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep monthly counts and totals current while corrections and deletions arrive late and out of order."""
+    """A live row per program year and month, over the current version of each record in the feed.
+
+    A correction moves its payment out of the old month, and a month that is left empty disappears.
+    """
     warehouse = Warehouse(spark, output_dir)
     catch_up(spark, data_dir, "payment_feed", warehouse, monthly.keep_monthly_totals, batches)
     return monthly.MonthlyTotals(warehouse).read()
@@ -46,7 +52,7 @@ def stream_monthly_totals(
 def stream_guard_counts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Monitor, per day and language model, how often the SQL guard refuses the assistant's replies."""
+    """A live row per UTC day and language model with its replies and the share of them that is refused."""
     warehouse = Warehouse(spark, output_dir)
     catch_up(spark, data_dir, "model_replies", warehouse, replies.count_refusals, batches)
     return replies.guard_counts_table(warehouse).read()
