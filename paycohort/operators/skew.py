@@ -1,10 +1,11 @@
-"""Size-checked broadcasts, and telling heavy keys from ordinary ones."""
+"""Size-checked broadcasts, salted lookups, and telling heavy keys from ordinary ones."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paycohort.operators.frames import stack
 from paycohort.runtime import materialise
 
 BROADCAST_ROWS_SETTING = "spark.paycohort.broadcastRows"
@@ -37,6 +38,27 @@ def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]
     return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")
 
 
+def with_group_values(rows: DataFrame, key: str, spread: str, **aggregates: Column) -> DataFrame:
+    """Give every row the aggregates of its key's rows, as a window would, but with no key held by one task.
+
+    Rows are salted by the column `spread`, which must vary within a heavy key. A key's aggregates go
+    to just the salts that it has, so light keys are not multiplied. `rows` is read twice, and its
+    keys must not be null.
+    """
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(n_salts)).cast("int"))
+    values = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    groups = salted.groupBy(key).agg(*values, F.collect_set("_salt").alias("_salt"))
+    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+
+
+def with_smallest(rows: DataFrame, table: DataFrame, key: str, spread: str) -> DataFrame:
+    """A salted left join to a table of `key` and one value. Of several values for a key, the smallest counts."""
+    (value,) = set(table.columns) - {key}
+    both = stack([rows.withColumn("_asks", F.lit(True)), table.withColumnRenamed(value, "_offer")])
+    return with_group_values(both, key, spread, **{value: F.min("_offer")}).where("_asks").drop("_asks", "_offer")
+
+
 def _lookup_side(keys: DataFrame) -> tuple[DataFrame, bool]:
     limit = _broadcast_limit(keys)
     fetched = keys.limit(limit + 1).toArrow()
