@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -112,13 +112,19 @@ def scan_licences(
     Null and empty texts have no words and no licence. Each row is scanned on its own, repeated or not,
     and keeps its other columns, null or not. An empty table stays empty.
     """
+    return docs.withColumn("licences", per_text(scanner(notices, restrictions), _RESULT, "text"))
+
+
+def scanner(
+    notices: Mapping[str, str] = NOTICES, restrictions: Mapping[str, float] = RESTRICTIONS
+) -> Callable[[str], dict]:
+    """The scan of one text, which looks for all notices and the tag in one pass."""
     automaton = ahocorasick.Automaton()
     for phrase, label in {**notices, TAG: None}.items():
         words = phrase.encode().translate(_WORD_BYTES).split()
         automaton.add_word(_spaced(words), (len(_spaced(words)), len(words), phrase, label))
     automaton.make_automaton()
-    scan = partial(_scan, automaton=automaton, restrictions=dict(restrictions))
-    return docs.withColumn("licences", per_text(scan, _RESULT, "text"))
+    return partial(_scan, automaton=automaton, restrictions=dict(restrictions))
 
 
 def to_postfix(tokens: Iterable[str]) -> list[str]:
@@ -182,6 +188,10 @@ def _label(identifier: str, restrictions: Mapping[str, float]) -> str:
     return ALIASES.get(label, label)
 
 
+def _once(terms: Iterable[Terms]) -> list[Terms]:
+    return list(dict.fromkeys(terms))
+
+
 def _spaced(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
@@ -199,8 +209,8 @@ def _scan(text: str, automaton: ahocorasick.Automaton, restrictions: Mapping[str
         word, counted = word + spaced.count(" ", counted, start), start
         places.append((word, word - shortness, phrase, label))
 
-    clauses = (_combine("or", choice) for choice in _choices(places, raw, plain, words, restrictions))
-    terms = _combine("and", list(dict.fromkeys(clauses)))
+    clauses = (_combine("or", _once(choice)) for choice in _choices(places, raw, plain, words, restrictions))
+    terms = _combine("and", _once(clauses))
     return {
         "n_words": len(words),
         "matches": [(word, phrase, label) for word, _, phrase, label in places],
@@ -228,9 +238,8 @@ def _choices(
         else:
             terms = Terms(label, restrictions.get(label, 1.0), frozenset([label]))
         if not (choices and first - covered <= CHOICE_WORDS and b"or" in words[covered:first]):
-            choices.append([terms])
-        elif terms not in choices[-1]:
-            choices[-1].append(terms)
+            choices.append([])
+        choices[-1].append(terms)
         covered = end
     return choices
 

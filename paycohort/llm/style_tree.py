@@ -26,8 +26,8 @@ from paycohort.runtime import materialise
 ATTENUATION = 0.9
 # Blocks of up to this many words are compared by word pairs, since templates fill in names and dates.
 SHORT_BLOCK_WORDS = 16
-# Entropy has a say on a page if it leaves this many characters, or a tenth of the text.
-MIN_INFORMATIVE_CHARS = 100
+# About a sentence. What varies between copies of a page, such as a time stamp, is shorter.
+MIN_INFORMATIVE_CHARS = 50
 
 _HOST = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)?+([^/?#:]*+)"
 _FEATURES = pa.schema({"node": pa.int64(), "feature": pa.int64(), "words": pa.int32(), "pages": pa.int32()})
@@ -102,8 +102,7 @@ def main_text(page: Page, importance: Importance, threshold: float) -> str:
         plain[run.branch] += 0 if run.is_link else size
     priors = _priors(page, chars, plain)
     own = {branch: prior * importance.get(branch.node, (1, 1))[1] for branch, prior in priors.items()}
-    informative = sum(chars[branch] for branch in own if own[branch] >= threshold)
-    if informative < min(MIN_INFORMATIVE_CHARS, sum(chars[branch] * priors[branch] for branch in own) / 10):
+    if _is_much_copied({branch: chars[branch] * priors[branch] for branch in own}, own, threshold):
         own, importance = priors, {}
 
     size = _totals(page, {branch: chars[branch] for branch in own})
@@ -119,6 +118,14 @@ def main_text(page: Page, importance: Importance, threshold: float) -> str:
     return "\n\n".join(" ".join(words) for _, words in _blocks(runs))
 
 
+def _is_much_copied(sizes: Mapping[Branch, float], own: Mapping[Branch, float], threshold: float) -> bool:
+    """Whether the host repeats the article itself: hardly any text varies, or the largest is marked up as it."""
+    informative = sum(size for branch, size in sizes.items() if own[branch] >= threshold)
+    largest = max(sizes, key=sizes.get)
+    is_article = largest.has_title or (largest.landmark == "article" and largest.parent.landmark != "article")
+    return informative < min(MIN_INFORMATIVE_CHARS, sum(sizes.values()) / 10) or (is_article and own[largest] < threshold)
+
+
 def _priors(page: Page, chars: Counter[Branch], plain: Counter[Branch]) -> dict[Branch, float]:
     """What markup alone says of each branch's own text, parents first. Furniture, of prior 0, is left out."""
     titles, texts = _totals(page, {branch: branch.has_title for branch in page.branches}), _totals(page, plain)
