@@ -1,35 +1,76 @@
 """Exact totals, ratios and rounding.
 
 Amounts are stored as doubles but added as decimals. A total then does not depend on the order of
-the rows, equal totals tie, and a payment and its reversal cancel exactly.
+the rows, equal totals tie, and a payment and its reversal cancel exactly. What no decimal can hold is
+added up beside it as doubles, so that no finite amount is left out or stops a job.
+
+A total is a struct. `value` is the total as a double, and the other fields are the sums behind it:
+`units` of 1e-10, amounts that are too `large` for them, and the `fine` digits below a unit.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Four digits short of Spark's limit, so that a total times 100 keeps all ten decimals.
-MONEY = DecimalType(34, 10)
+from paycohort.schema import DOUBLE, struct
+
+# Whole numbers, because Spark drops decimals from arithmetic on wide decimal types.
+_UNITS = DecimalType(38, 0)
+# Ten trillion amounts below this still fit the units.
+_LARGE = 1e15
+_EXACT = "DECIMAL(26, 10)"
+_SUMS = ("units", "large", "fine")
+
+MONEY = struct(value=DOUBLE, units=_UNITS, large=DOUBLE, fine=DOUBLE)
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the exact decimal sum of the non-null amounts, 0 if there are none.
+    """Aggregate: the total of the non-null amounts, 0 if there are none.
 
     Nearly all amounts are whole cents, and those are added as integers, which takes half the time.
     """
     amount = _column(amount)
-    cents = F.rint(amount * 100)
-    is_plain = (cents / 100 == amount) & (F.abs(amount) < 1e6)
-    in_cents = F.sum(F.when(is_plain, cents.cast("long"))).cast("decimal(20,0)")
-    as_decimal = F.coalesce(amount.try_cast(MONEY), F.raise_error("an amount of 1e24 or more cannot be added exactly"))
-    return (F.coalesce(in_cents / 100, F.lit(0)) + sum_of_totals(F.when(~is_plain, as_decimal))).cast(MONEY)
+    cents, size = F.rint(amount * 100), F.abs(amount)
+    is_plain = (cents / 100 == amount) & (size < 1e4)
+    exact = F.when(~is_plain & (size < _LARGE), amount.cast(_EXACT))
+    units = _sum(F.when(is_plain, cents.cast("long"))).cast(_UNITS) * 10**8 + _sum(_in_units(exact))
+    return _money(units, _sum(F.when(size >= _LARGE, amount)), _sum(amount - exact.cast("double")))
+
+
+def total_in_sql(amount: str) -> str:
+    """For a SQL statement, an aggregate with the `value` of `total`, but null if there are no amounts."""
+    exact = f"CAST(IF(ABS({amount}) < {_LARGE:e}, {amount}, 0) AS {_EXACT})"
+    large = f"IF(ABS({amount}) < {_LARGE:e}, 0, {amount})"
+    return f"CAST(SUM({exact}) AS DOUBLE) + SUM({large}) + SUM({amount} - {large} - CAST({exact} AS DOUBLE))"
 
 
 def sum_of_totals(totals: Column | str) -> Column:
-    """Aggregate: the sum of values that are exact decimals already, 0 if there are none."""
-    return F.coalesce(F.sum(totals), F.lit(0)).cast(MONEY)
+    """Aggregate: the total of the non-null totals, 0 if there are none."""
+    return _money(*(_sum(_column(totals)[part]) for part in _SUMS))
+
+
+def combined(factors: Mapping[str, int]) -> Column:
+    """The value of a sum of named totals, each times a small factor. Where they cancel it is exactly 0."""
+    return _money(*(sum(F.col(name)[part] * factor for name, factor in factors.items()) for part in _SUMS))["value"]
+
+
+def largest_first(name: str) -> list[Column]:
+    """Sort keys for the total `name`, which also part totals that round to the same double."""
+    return [F.desc(f"{name}.{part}") for part in MONEY.names]
+
+
+def summands(name: str) -> dict[str, Column]:
+    """The sums behind the total `name` as plain numbers, such as a window can add."""
+    return {f"{name}_{part}": F.col(name)[part] for part in _SUMS}
+
+
+def from_summands(name: str) -> Column:
+    """The total of columns that are named as by `summands`."""
+    return _money(*(F.col(f"{name}_{part}") for part in _SUMS))
 
 
 def ratio(part: Column | str, whole: Column | str) -> Column:
@@ -47,5 +88,20 @@ def rounded(value: Column, decimals: int) -> Column:
     return F.bround(F.bround(value, decimals + 9), decimals)
 
 
+def _money(units: Column, large: Column, fine: Column) -> Column:
+    units = units.cast(_UNITS)
+    # Read from text, since a division would round twice.
+    value = F.concat(units.cast("string"), F.lit("E-10")).cast("double") + large + fine
+    return F.struct(value.alias("value"), units.alias("units"), large.alias("large"), fine.alias("fine"))
+
+
+def _in_units(exact: Column) -> Column:
+    return (exact * F.expr("10000000000BD")).cast(_UNITS)
+
+
+def _sum(values: Column) -> Column:
+    return F.coalesce(F.sum(values), F.lit(0))
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value

@@ -64,7 +64,7 @@ def _squared_distance(centre: Column) -> Column:
 
 
 def _mean_spend() -> Column:
-    return ratio(total("total_amount"), F.count("*"))
+    return ratio(total("total_amount")["value"], F.count("*"))
 
 
 def segment_summary(segmented: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import percent, total
+from paycohort.functions.money import combined, percent, total
 from paycohort.functions.parsing import parse_date
 from paycohort.operators.cohorts import presence
 from paycohort.operators.frames import overall
@@ -43,13 +43,13 @@ def spend_drops(payments: DataFrame, year: int = PROFILE_YEAR, target_year: int
         total(F.when(F.col(YEAR) == which, F.col(AMOUNT))).alias(name)
         for name, which in (("before", year), ("after", target_year))
     ]
-    before, after = F.col("before"), F.col("after")
+    before, after = F.col("before.value"), F.col("after.value")
     members = presence(payments, year, target_year, totals).where("in_cohort")
     return members.select(
         HCP,
-        before.cast("double").alias(f"total_{year}"),
-        after.cast("double").alias(f"total_{target_year}"),
-        F.when(before > 0, percent(after - before, before)).alias("change_pct"),
+        before.alias(f"total_{year}"),
+        after.alias(f"total_{target_year}"),
+        F.when(before > 0, percent(combined({"after": 1, "before": -1}), before)).alias("change_pct"),
         F.col("paid_later").cast("int").alias(LABEL),
-        ((before > 0) & (after * 2 < before)).alias("at_risk"),
+        ((before > 0) & (combined({"after": 2, "before": -1}) < 0)).alias("at_risk"),
     )

@@ -99,7 +99,7 @@ def compare_cleanings(raw: DataFrame) -> DataFrame:
     return (
         stack(payments.withColumn("cleaning", F.lit(name)) for name, payments in cleanings.items())
         .groupBy(YEAR, "cleaning")
-        .agg(F.count("*").alias("n_payments"), total(AMOUNT).cast("double").alias("total_amount"))
+        .agg(F.count("*").alias("n_payments"), total(AMOUNT)["value"].alias("total_amount"))
     )
 
 

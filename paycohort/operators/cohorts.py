@@ -77,7 +77,7 @@ def state_scorecard(payments: DataFrame, year: int = PROFILE_YEAR, target_year:
         F.count_if("kept").alias("n_retained"),
         F.avg(F.col("kept").cast("int")).alias("retention_rate"),
         F.count_if(F.col("paid_later") & ~F.col("kept")).alias("n_moved"),
-        sum_of_totals("spend").cast("double").alias("total_spend"),
+        sum_of_totals("spend")["value"].alias("total_spend"),
         F.avg("n_payments").alias("mean_payments"),
         F.count_if(F.col("n_payers") == 1).alias("n_exclusive"),
     )
@@ -93,7 +93,7 @@ def manufacturer_retention(payments: DataFrame, year: int = PROFILE_YEAR, target
         F.count_if(~F.col("paid_later")).alias("n_lost"),
         F.avg(F.col("kept").cast("int")).alias("retention_rate"),
         F.count_if(F.col("n_partners") == 1).alias("n_exclusive"),
-        sum_of_totals("spend").cast("double").alias("total_amount"),
+        sum_of_totals("spend")["value"].alias("total_amount"),
     )
 
 

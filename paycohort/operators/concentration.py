@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import MONEY, percent, ratio, sum_of_totals, total
+from paycohort.functions.money import (
+    combined,
+    from_summands,
+    largest_first,
+    percent,
+    ratio,
+    sum_of_totals,
+    summands,
+    total,
+)
 from paycohort.operators.ordering import running_totals
 from paycohort.schema import AMOUNT, HCP, PAYER, STATE, YEAR
 
@@ -21,18 +30,19 @@ def hcp_totals(payments: DataFrame) -> DataFrame:
 
 def by_descending_spend(totals: DataFrame, party: str = HCP, by: Sequence[str] = ()) -> DataFrame:
     """Line parties up from the largest `spend` down, with running and overall `parties` and `spend`."""
-    ranked = running_totals(totals, [F.desc("spend"), party], {"parties": F.lit(1), "spend": F.col("spend")}, by)
-    return ranked.withColumns({name: F.col(name).cast(MONEY) for name in ("running_spend", "overall_spend")})
+    ranked = running_totals(totals, [*largest_first("spend"), party], {"parties": F.lit(1), **summands("spend")}, by)
+    return ranked.withColumns({name: from_summands(name) for name in ("running_spend", "overall_spend")})
 
 
 def lorenz_curve(ranked: DataFrame) -> DataFrame:
     """From `by_descending_spend`, a point per HCP: the share of HCPs so far against their share of the money."""
+    whole = F.col("overall_spend.value")
     return ranked.select(
         HCP,
         F.col("running_parties").alias("position"),
-        F.col("spend").cast("double").alias("total_amount"),
+        F.col("spend.value").alias("total_amount"),
         ratio("running_parties", "overall_parties").alias("hcp_share"),
-        F.when(F.col("overall_spend") > 0, ratio("running_spend", "overall_spend")).alias("cumulative_share"),
+        F.when(whole > 0, ratio("running_spend.value", whole)).alias("cumulative_share"),
     )
 
 
@@ -60,7 +70,7 @@ def state_concentration(payments: DataFrame) -> DataFrame:
         .groupBy(F.col(STATE).alias("state"), YEAR)
         .agg(
             F.count_if(is_hcp).alias("n_hcps"),
-            _spend_of(is_hcp).cast("double").alias("total_amount"),
+            _spend_of(is_hcp).alias("total_amount"),
             *_pareto_figures(is_hcp),
             _percent_of_spend(five_largest_payers, is_hcp).alias("top5_manufacturer_pct"),
         )
@@ -69,7 +79,7 @@ def state_concentration(payments: DataFrame) -> DataFrame:
 
 def _pareto_figures(is_hcp: Column) -> list[Column]:
     """The HCP whose total crosses the 80% line is not counted, and fewer than ten HCPs have no top tenth."""
-    within_line = is_hcp & (F.col("running_spend") * 100 <= F.col("overall_spend") * PARETO_PCT)
+    within_line = is_hcp & (combined({"running_spend": 100, "overall_spend": -PARETO_PCT}) <= 0)
     in_top_tenth = is_hcp & (F.col("running_parties") * 10 <= F.col("overall_parties"))
     return [
         F.when(_spend_of(is_hcp) > 0, percent(F.count_if(within_line), F.count_if(is_hcp))).alias("hcp_pct_for_80"),
@@ -78,7 +88,7 @@ def _pareto_figures(is_hcp: Column) -> list[Column]:
 
 
 def _spend_of(chosen: Column) -> Column:
-    return sum_of_totals(F.when(chosen, F.col("spend")))
+    return sum_of_totals(F.when(chosen, F.col("spend")))["value"]
 
 
 def _percent_of_spend(part: Column, is_hcp: Column) -> Column:

@@ -53,7 +53,8 @@ def specialty_value_rank(payments: DataFrame) -> DataFrame:
     return (
         leaves.join(by_volume, "n_payments")
         .join(by_value, "total_amount")
-        .select("leaf_specialty", "n_payments", F.col("total_amount").cast("double"), "volume_rank", "value_rank")
+        .withColumn("total_amount", F.col("total_amount.value"))
+        .select("leaf_specialty", "n_payments", "total_amount", "volume_rank", "value_rank")
     )
 
 
@@ -96,23 +97,23 @@ def nature_mix(payments: DataFrame, k: int = 8) -> DataFrame:
         NATURE,
         "n_payments",
         "total_amount",
-        ratio("total_amount", "n_payments").alias("mean_amount"),
+        ratio("total_amount.value", "n_payments").alias("mean_amount"),
         rounded(percent("n_payments", overall(natures, F.sum("n_payments"))), 1).alias("volume_pct"),
-        rounded(percent("total_amount", overall(natures, sum_of_totals("total_amount"))), 1).alias("value_pct"),
+        _percent_of_spend(natures).alias("value_pct"),
     )
     leading = shares.orderBy(F.desc("total_amount"), NATURE).limit(k)
-    return leading.withColumn("total_amount", F.col("total_amount").cast("double"))
+    return leading.withColumn("total_amount", F.col("total_amount.value"))
 
 
 def market_share(payments: DataFrame, k: int = 10) -> DataFrame:
     """The `k` manufacturers that spend most. `cumulative_pct` adds up their rounded shares."""
     manufacturers = _spend(payments, PAYER, normalised(PAYER).alias("manufacturer"))
-    share = rounded(percent("total_amount", overall(manufacturers, sum_of_totals("total_amount"))), 1)
+    share = _percent_of_spend(manufacturers)
     leading = top(manufacturers, k, [F.desc("total_amount"), "manufacturer"]).withColumn("share_pct", share)
     return leading.select(
         "manufacturer",
         "position",
-        F.col("total_amount").cast("double"),
+        F.col("total_amount.value").alias("total_amount"),
         "share_pct",
         rounded(F.sum("share_pct").over(Window.orderBy("position")), 1).alias("cumulative_pct"),
     )
@@ -128,6 +129,10 @@ def concentration_ratios(shares: DataFrame) -> DataFrame:
     )
 
 
+def _percent_of_spend(groups: DataFrame) -> Column:
+    return rounded(percent("total_amount.value", overall(groups, sum_of_totals("total_amount")["value"])), 1)
+
+
 def _spend(payments: DataFrame, declared: str, merged: Column | None = None) -> DataFrame:
     """Count and total of the readable amounts per non-null `declared` text, or per value `merged` from it."""
     spend = (

@@ -78,9 +78,9 @@ def engagement_features(payments: DataFrame, keys: Sequence[str], prepare: Step
     if heavy is not None:
         measures = measures.unionByName(_spread_measures(prepare(heavy), keys))
     derived = {
-        "total_amount": F.col("total_amount").cast("double"),
-        "mean_amount": ratio("total_amount", "n_amounts"),
-        **{share: F.coalesce(ratio(share, "total_amount"), F.lit(0.0)) for share in TRACKED_NATURES},
+        "total_amount": F.col("total_amount.value"),
+        "mean_amount": ratio("total_amount.value", "n_amounts"),
+        **{share: F.coalesce(ratio(f"{share}.value", "total_amount.value"), F.lit(0.0)) for share in TRACKED_NATURES},
     }
     return measures.withColumns(derived).select(*keys, *FEATURE_COLUMNS)
 
@@ -142,6 +142,6 @@ def engagement_kpis(profiles: DataFrame) -> DataFrame:
     return profiles.agg(
         F.count("*").alias("n_hcps"),
         F.avg(LABEL).alias("retention_rate"),
-        total("total_amount").cast("double").alias("total_spend"),
+        total("total_amount")["value"].alias("total_spend"),
         F.avg("n_payments").alias("mean_payments"),
     )

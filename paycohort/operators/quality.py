@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import percent, rounded, total
+from paycohort.functions.money import percent, rounded, sum_of_totals, total
 from paycohort.functions.parsing import parse_amount, parse_date, parse_year
 from paycohort.functions.text import normalised, top_specialty
 from paycohort.operators.frames import side_by_side
@@ -176,7 +176,8 @@ def yearly_audit(payments: DataFrame, n_natures: int = 3) -> DataFrame:
         )
         .withColumn("n_hcps", F.col(HCP).isNotNull().cast("long"))
     )
-    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_hcps", "n_missing_amounts", "total_amount")]
+    sums = [F.sum(name).alias(name) for name in ("n_rows", "n_hcps", "n_missing_amounts")]
+    sums.append(sum_of_totals("total_amount").alias("total_amount"))
     natures = materialise(cells.groupBy(YEAR, NATURE).agg(*sums))
 
     leading = top(natures.where(F.col(NATURE).isNotNull()), n_natures, [F.desc("n_rows"), NATURE], by=[YEAR])
@@ -185,5 +186,5 @@ def yearly_audit(payments: DataFrame, n_natures: int = 3) -> DataFrame:
         for place in range(1, n_natures + 1)
         for prefix, column in (("nature", NATURE), ("n_nature", "n_rows"))
     ]
-    years = natures.groupBy(YEAR).agg(*sums).withColumn("total_amount", F.col("total_amount").cast("double"))
+    years = natures.groupBy(YEAR).agg(*sums).withColumn("total_amount", F.col("total_amount.value"))
     return years.join(leading.groupBy(YEAR).agg(*places), YEAR, "left")

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import ratio, sum_of_totals
+from paycohort.functions.money import from_summands, ratio, sum_of_totals, summands
 from paycohort.functions.text import normalised
 from paycohort.operators.cleaning import identified
 from paycohort.operators.distributions import QUANTILES
@@ -82,21 +82,22 @@ def concentration_curve(totals: DataFrame, resolution: float = 0.002) -> DataFra
     is drawn straight through each band. That misplaces a point by under `resolution / 4` of all HCPs.
     """
     spend, members, reached = F.col("spend"), F.col("members"), F.col("running_members")
-    side = F.signum(spend)
-    band = side * F.floor(F.log(F.abs(spend)) / math.log1p(resolution))
+    side = F.signum(spend["value"])
+    band = side * F.floor(F.log(F.abs(spend["value"])) / math.log1p(resolution))
     bands = totals.groupBy(side.alias("side"), band.alias("band")).agg(
         F.count("*").alias("members"), sum_of_totals(spend).alias("spend")
     )
-    ordered = running_totals(bands, [F.desc("side"), F.desc("band")], {"members": members, "spend": spend})
+    ordered = running_totals(bands, [F.desc("side"), F.desc("band")], {"members": members, **summands("spend")})
+    running_spend, overall_spend = (from_summands(name)["value"] for name in ("running_spend", "overall_spend"))
 
     # Each percentage is read off the one band in which that many HCPs are reached.
     first = F.expr("(running_members - members) * 100 div overall_members + 1").cast("int")
     last = F.expr("running_members * 100 div overall_members").cast("int")
     n_hcps = F.col("overall_members")
     part_beyond = ratio(reached * 100 - n_hcps * F.col("top_pct"), members * 100)
-    held = F.col("running_spend").cast("double") - spend.cast("double") * part_beyond
+    held = running_spend - spend["value"] * part_beyond
     return (
-        ordered.where((F.col("overall_spend") > 0) & (first <= last))
+        ordered.where((overall_spend > 0) & (first <= last))
         .withColumn("top_pct", F.explode(F.sequence(first, last)))
-        .select("top_pct", n_hcps.alias("n_hcps"), ratio(held, "overall_spend").alias("amount_share"))
+        .select("top_pct", n_hcps.alias("n_hcps"), ratio(held, overall_spend).alias("amount_share"))
     )

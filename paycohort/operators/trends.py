@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import percent, ratio, rounded, sum_of_totals, total
+from paycohort.functions.money import combined, percent, ratio, rounded, sum_of_totals, total
 from paycohort.functions.parsing import parse_date
 from paycohort.operators.frames import overall
 from paycohort.runtime import materialise
@@ -17,7 +17,7 @@ def monthly_seasonality(payments: DataFrame) -> DataFrame:
     days = payments.groupBy(YEAR, DATE).agg(F.count("*").alias("n"), total(AMOUNT).alias("spend"))
     months = materialise(
         days.groupBy(YEAR, F.month(parse_date(F.col(DATE))).alias("month")).agg(
-            F.sum("n").alias("n_payments"), sum_of_totals("spend").cast("double").alias("total_amount")
+            F.sum("n").alias("n_payments"), sum_of_totals("spend")["value"].alias("total_amount")
         )
     ).dropna(subset=[YEAR, "month"])
     standing = F.array(-F.col("n_payments"), YEAR, "month")
@@ -47,9 +47,9 @@ def yearly_summary(payments: DataFrame) -> DataFrame:
     return compared.select(
         YEAR,
         "n_payments",
-        F.col("spend").cast("double").alias("total_amount"),
+        F.col("spend.value").alias("total_amount"),
         "n_hcps",
-        rounded(ratio("spend", "n_hcps"), 0).alias("amount_per_hcp"),
-        percent(F.col("spend") - F.col("spend_before"), "spend_before").alias("amount_change_pct"),
+        rounded(ratio("spend.value", "n_hcps"), 0).alias("amount_per_hcp"),
+        percent(combined({"spend": 1, "spend_before": -1}), "spend_before.value").alias("amount_change_pct"),
         percent(F.col("n_hcps") - F.col("hcps_before"), "hcps_before").alias("hcp_change_pct"),
     )

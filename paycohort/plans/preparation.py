@@ -143,5 +143,5 @@ def engagement_kpis(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR
     # Counts and totals are all that is needed, and these combine before the shuffle for an HCP of any size.
     payments, prepare = identified_payments(spark, data_dir)
     cohort = prepare(payments).where(F.col(YEAR) == year).groupBy(HCP)
-    sizes = cohort.agg(F.count("*").alias("n_payments"), total(AMOUNT).alias("total_amount"))
+    sizes = cohort.agg(F.count("*").alias("n_payments"), total(AMOUNT)["value"].alias("total_amount"))
     return profiles.engagement_kpis(sizes.join(cohorts.outcomes(payments, year, year + 1), HCP))

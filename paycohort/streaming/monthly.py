@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from paycohort.functions.money import MONEY, sum_of_totals
+from paycohort.functions.money import MONEY, sum_of_totals, total
 from paycohort.functions.parsing import parse_date
 from paycohort.operators.cleaning import typed
 from paycohort.operators.corrections import DELETED, RECORD, VERSION, superseding_changes
@@ -42,7 +42,7 @@ class MonthlyTotals:
         self.totals.upsert(_moved_totals(self.totals.read(), self.versions.batch(label)), label)
 
     def read(self) -> DataFrame:
-        return self.totals.read().select("period.*", "n_payments", F.col(AMOUNT).cast("double").alias("total_amount"))
+        return self.totals.read().select("period.*", "n_payments", F.col(AMOUNT)["value"].alias("total_amount"))
 
 
 def keep_monthly_totals(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -60,11 +60,11 @@ def _contributions(changes: DataFrame) -> DataFrame:
 
 def _moved_totals(totals: DataFrame, winners: DataFrame) -> DataFrame:
     """The totals with the winning versions added and the versions they replaced taken out."""
-    money = F.col(AMOUNT).cast(MONEY)
-    added = winners.select("period", F.lit(1).alias("n_payments"), money)
-    taken_out = winners.select("replaced.*").select("period", F.lit(-1).alias("n_payments"), (-money).alias(AMOUNT))
+    added = winners.select("period", AMOUNT, F.lit(1).alias("sign"))
+    taken_out = winners.select("replaced.*", F.lit(-1).alias("sign"))
+    moves = F.sum("sign").alias("n_payments"), total(F.col("sign") * F.col(AMOUNT)).alias(AMOUNT)
     return (
-        stack([totals, added, taken_out])
+        stack([totals, stack([added, taken_out]).groupBy("period").agg(*moves)])
         .where(F.col("period").isNotNull())
         .groupBy("period")
         .agg(F.sum("n_payments").alias("n_payments"), sum_of_totals(AMOUNT).alias(AMOUNT))

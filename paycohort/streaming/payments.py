@@ -86,7 +86,7 @@ def live_engagement(raw: DataFrame, year: int, target_year: int) -> DataFrame:
         .groupBy(HCP)
         .agg(
             F.count("payment").alias("n_payments"),
-            total(AMOUNT).cast("double").alias("total_amount"),
+            total(AMOUNT)["value"].alias("total_amount"),
             F.count(PAYER).alias("n_manufacturers"),
             F.max(parse_date(F.col(DATE))).alias("last_payment_date"),
             F.max(F.col(YEAR).eqNullSafe(target_year).cast("int")).alias(LABEL),

@@ -3,16 +3,14 @@
 from __future__ import annotations
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import rounded, total
+from paycohort.functions.money import rounded, total, total_in_sql
 from paycohort.functions.parsing import parse_amount, parse_date, parse_year
 from paycohort.functions.statements import extract_statement, passes_screen
 from paycohort.functions.text import leaf_specialty, normalised, top_specialty
@@ -103,17 +101,26 @@ def test_names_are_normalised_as_python_would(spark, names):
 @hypothesis_settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.sampled_from([0, 2, 5]).flatmap(lambda places: st.decimals(-(10**8), 10**8, places=places))))
 def test_totals_are_exact(spark, amounts):
-    assert applied(spark, total, [*map(float, amounts), None], DOUBLE) == [sum(amounts)]
+    assert total_of(spark, [*map(float, amounts), None]) == float(sum(amounts))
+
+
+def total_of(spark, amounts: list[float | None]) -> float:
+    """The total's value, which the form for SQL statements has to share."""
+    (value,) = applied(spark, lambda amount: total(amount)["value"], amounts, DOUBLE)
+    (in_sql,) = applied(spark, lambda _: F.expr(total_in_sql("value")), amounts, DOUBLE)
+    assert value == (in_sql or 0)
+    return value
 
 
 def test_a_reversal_cancels_and_a_cent_survives_beside_a_fortune(spark):
-    assert applied(spark, total, [0.1, 0.2, -0.3], DOUBLE) == [0]
-    assert applied(spark, total, [1e20, 0.01, -1e20], DOUBLE) == [Decimal("0.01")]
+    assert total_of(spark, [0.1, 0.2, -0.3]) == 0
+    assert total_of(spark, [1e20, 0.01, -1e20]) == total_of(spark, [9e14, 0.01, -9e14]) == 0.01
 
 
-def test_an_amount_beyond_exact_totals_is_never_left_out_silently(spark, either_ansi_mode):
-    with pytest.raises(PySparkException, match="cannot be added exactly"):
-        applied(spark, total, [1.0, 1e30], DOUBLE)
+def test_no_finite_amount_is_too_large_or_too_small_for_a_total(spark, either_ansi_mode):
+    assert total_of(spark, [1.0, 1e30]) == 1e30 and total_of(spark, [1e308]) == 1e308
+    assert total_of(spark, [1e30, 1e-12, 7.7, -1e30, -7.7]) == 1e-12 and total_of(spark, [5e-324]) == 5e-324
+    assert total_of(spark, [0.123456789012345, 1e-12, -0.123456789012345]) == pytest.approx(1e-12, rel=1e-9, abs=0)
 
 
 def test_halves_go_to_even(spark):
