@@ -13,7 +13,6 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +21,16 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paycohort.llm.batches import counting_up, each_text, runs
+from paycohort.llm.batches import counting_up, runs
 from paycohort.llm.corpus import Weights, source_sizes, weights_of
 from paycohort.llm.tokens import Encoder, default_tokenizer
 from paycohort.operators.skew import broadcast_if_small
 from paycohort.runtime import materialise
 
 WINDOW = 1024
-SLICE_BYTES = 1 << 20
+# The more text is encoded at once, the more of its words repeat.
+ENCODED_BYTES = 32 << 20
+CUT_BYTES = 1 << 20
 
 _QUEUED = "doc_id long, source string, part int, queued_before long, doc_tokens long, ids binary"
 _PIECES = (
@@ -62,9 +63,9 @@ def pack(
     texts span many windows. Null is a source of its own and an id like any other, repeated rows are
     each packed, other columns are ignored, and an empty table gives no pieces.
     """
-    definition = Path(tokenizer_file or default_tokenizer()).read_text(encoding="utf-8")
+    encoder = Encoder(tokenizer_file or default_tokenizer(), end_id)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-    queued = materialise(texts.mapInArrow(partial(_enqueue, definition=definition, end_id=end_id), _QUEUED))
+    queued = materialise(texts.mapInArrow(partial(_enqueue, encoder=encoder), _QUEUED))
 
     # One row per source and partition, however many documents there are.
     parts = materialise(queued.groupBy("source", "part").agg(F.sum("doc_tokens").alias("tokens")))
@@ -132,21 +133,27 @@ class RoundRobin:
         return stretch[used], self.sent_before(queue[used], turn[used]) + (low - turn_start)[used], (high - low)[used]
 
 
-def _slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Even slices with about `size` bytes of a column."""
     for batch in batches:
         filled = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy())
-        yield from (batch[run] for run in runs(filled // SLICE_BYTES))
+        n_slices = round(filled[-1] / size) or 1
+        yield from (batch[run] for run in runs(filled * n_slices // (filled[-1] + 1)))
 
 
-def _enqueue(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
+def _as_binaries(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer((offsets * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def _enqueue(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[pa.RecordBatch]:
     """Encode a partition, and count each source's tokens along it."""
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder, queued, part = Encoder(definition, end_id), Counter(), TaskContext.get().partitionId()
-    for docs in _slices(batches, "text"):
-        ids = encoder.encode(list(each_text(docs["text"])))
-        lengths = [len(encoded) // encoder.dtype.itemsize for encoded in ids]
-        before = []
+    queued, part = Counter(), TaskContext.get().partitionId()
+    for docs in _slices(batches, "text", ENCODED_BYTES):
+        ids, offsets = encoder.encode(docs["text"])
+        lengths, before = np.diff(offsets).tolist(), []
         for source, length in zip(docs["source"].to_pylist(), lengths, strict=True):
             before.append(queued[source])
             queued[source] += length
@@ -154,10 +161,10 @@ def _enqueue(batches: Iterable[pa.RecordBatch], definition: str, end_id: int) ->
             {
                 "doc_id": docs["doc_id"],
                 "source": docs["source"],
-                "part": np.full(len(ids), part, np.int32),
+                "part": np.full(len(docs), part, np.int32),
                 "queued_before": before,
                 "doc_tokens": lengths,
-                "ids": ids,
+                "ids": _as_binaries(ids, offsets),
             }
         )
 
@@ -166,7 +173,7 @@ def _cut(
     batches: Iterable[pa.RecordBatch], schedule: RoundRobin, sources: Sequence[str | None], window: int
 ) -> Iterator[pa.RecordBatch]:
     queue_of = {source: queue for queue, source in enumerate(sources)}
-    for docs in _slices(batches, "ids"):
+    for docs in _slices(batches, "ids", CUT_BYTES):
         queue = np.array([queue_of[source] for source in docs["source"].to_pylist()])
         queue_start, doc_tokens = docs["queue_start"].to_numpy(), docs["doc_tokens"].to_numpy()
         doc, place, length = schedule.serve(queue, queue_start, queue_start + doc_tokens)
@@ -180,7 +187,6 @@ def _cut(
         # The pieces are in the order of the documents' ids, so they only mark off one buffer.
         stored, cuts = b"".join(docs["ids"].to_pylist()), np.r_[0, np.cumsum(length)]
         ids = np.frombuffer(stored, f"<u{len(stored) // cuts[-1]}").astype("<u4")
-        buffers = [None, pa.py_buffer((cuts * 4).astype(np.int32)), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
                 **{name: docs[name].take(doc) for name in ("doc_id", "source", "queue_start", "doc_tokens")},
@@ -188,6 +194,6 @@ def _cut(
                 "length": length,
                 "sequence_id": sequence,
                 "offset": low % window,
-                "ids": pa.Array.from_buffers(pa.binary(), len(doc), buffers),
+                "ids": _as_binaries(ids, cuts),
             }
         )

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 400_000
-WORDS_PER_CALL = 512
+WORDS_PER_CALL = 128
 
-# Byte-level pre-tokenization always cuts before a space that precedes anything but white space.
-_WORD_START = re.compile(r" (?=\S)")
+# The pattern of byte-level pre-tokenization.
+_BYTE_LEVEL_CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Latin, Greek, Cyrillic, general punctuation, kana, the common Han characters and Hangul.
+_ANY_BUT_OLD_SCRIPTS = re.compile(r"[^\x00-ӿ - 　-ヿ一-龥가-힣]")
 
 
 def default_tokenizer() -> str:
@@ -23,58 +26,102 @@ def default_tokenizer() -> str:
 
 
 class Encoder:
-    """The ids that the tokenizer gives a text without added special tokens, then `end_id`, as bytes of `dtype`.
+    """The ids that the tokenizer gives a text without added special tokens, and then `end_id`.
 
-    No token of a plain byte-level tokenizer spans two words, so there each distinct word is encoded
-    once and remembered, which is several times faster and gives the same ids.
+    Plain byte-level BPE always cuts before a space that precedes anything but white space. With such a
+    tokenizer each distinct word of a batch is encoded once, and its merges are run by `tiktoken`. That
+    gives the same ids several times faster.
     """
 
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, tokenizer_file: str, end_id: int):
+        self._tokenizer, self._end_id = Tokenizer.from_file(tokenizer_file), end_id
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.dtype = np.dtype("<u2" if max(len(self._token_bytes) - 1, end_id) < 2**16 else "<u4")
-        self._end = np.array([end_id], self.dtype).tobytes()
+        self._id_type = np.dtype("<u2" if max(len(self._token_bytes) - 1, end_id) < 2**16 else "<u4")
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        self._known: dict[str, bytes] = {}
-        cutter = self._tokenizer.pre_tokenizer
-        self._cuts_at_words = (
-            isinstance(cutter, pre_tokenizers.ByteLevel)
-            and cutter.use_regex
-            and not cutter.add_prefix_space
-            and self._tokenizer.normalizer is None
-            and vocabulary.keys() >= set(cutter.alphabet())
-        )
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        words = [self._cut(text) for text in texts]
-        openings = self._ids([parts.pop(0) for parts in words])
-        unknown = list(set(chain.from_iterable(words)).difference(self._known))
-        for start in range(0, len(unknown), WORDS_PER_CALL):
-            self._learn(unknown[start : start + WORDS_PER_CALL])
-        return [
-            b"".join((opening.tobytes(), *map(self._known.__getitem__, rest), self._end))
-            for opening, rest in zip(openings, words, strict=True)
-        ]
-
-    def _cut(self, text: str) -> list[str]:
-        """The opening of the text, then its further words without their leading spaces."""
-        by_word = self._cuts_at_words and not any(token in text for token in self._added)
-        return _WORD_START.split(text) if by_word else [text]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode the words as one text, and tell their ids apart by the bytes that the tokens cover."""
-        (ids,) = self._ids([" " + " ".join(words)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * self.dtype.itemsize
-        encoded = ids.tobytes()
-        self._known.update(zip(words, [encoded[start:end] for start, end in pairwise([0, *cuts.tolist()])]))
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, self.dtype) for encoding in encodings]
+        self._by_rank = _as_ranks(self._tokenizer)
+
+        # Per byte, whether a space before it surely begins a word.
+        self._begins_word = np.zeros(256, bool)
+        if self._by_rank:
+            self._begins_word[0x21:] = True
+            # The first bytes of Unicode white space, and of the tokens that are cut out before all else.
+            self._begins_word[[0xC2, 0xE1, 0xE2, 0xE3, *(ord(token[0]) for token in self._added)]] = False
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, null as empty, and the offsets at which each text's begin and end."""
+        data, text_offsets = _laid_out(texts.fill_null(""))
+        cuts = self._cuts(data, text_offsets)
+        words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+        words = words.dictionary_encode()
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        offsets = ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        return np.insert(ids.values.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[: len(data[1:])] = (data[:-1] == 0x20) & self._begins_word[data[1:]]
+        # What follows a text's last byte belongs to another text.
+        is_cut[text_offsets - 1] = False
+        is_cut[text_offsets] = True
+        return np.flatnonzero(is_cut).astype(np.int32)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one text, and tell their ids apart by the bytes that the tokens cover."""
+        data, offsets = _laid_out(words)
+        starts = offsets[:-1]
+        is_spaced = (np.diff(offsets) > 1) & (data[starts] == 0x20)
+        can_follow = is_spaced & self._begins_word[data.take(starts + 1, mode="clip")]
+        can_follow[::WORDS_PER_CALL] = False
+        ids, counts = [np.empty(0, self._id_type)], np.zeros(len(offsets), np.int32)
+        for first, end in pairwise([*np.flatnonzero(~can_follow).tolist(), len(words)]):
+            ids.append(self._ids(data[offsets[first] : offsets[end]].tobytes().decode()))
+            if end - first > 1:
+                reached = offsets[first] + np.cumsum(self._token_bytes[ids[-1]])
+                counts[first + 1 : end] = counts[first] + np.searchsorted(reached, offsets[first + 1 : end], "right")
+            counts[end] = counts[first] + len(ids[-1])
+        return pa.ListArray.from_arrays(counts, np.concatenate(ids))
+
+    def _ids(self, text: str) -> np.ndarray:
+        # The two libraries may know different versions of Unicode, and so class newer characters differently.
+        if self._by_rank and not _ANY_BUT_OLD_SCRIPTS.search(text) and not any(token in text for token in self._added):
+            return self._by_rank.encode_to_numpy(text).astype(self._id_type)
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self._id_type)
+
+
+def _as_ranks(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The tokenizer as ranked byte strings, if it is plain byte-level BPE.
+
+    Merging by the rank of the result is the same as merging by a list of pairs when the ids follow
+    that list and every token is its own encoding.
+    """
+    definition, alphabet = json.loads(tokenizer.to_str()), sorted(map(ord, pre_tokenizers.ByteLevel.alphabet()))
+    model, cutter, added = definition["model"], tokenizer.pre_tokenizer, definition["added_tokens"]
+    tokens = [*map(chr, alphabet), *map("".join, model.get("merges", ()))]
+    is_plain = (
+        model["type"] == "BPE"
+        and isinstance(cutter, pre_tokenizers.ByteLevel)
+        and cutter.use_regex
+        and not (cutter.add_prefix_space or definition["normalizer"] or model["dropout"])
+        and all(re.fullmatch("[!-~]+", token["content"]) for token in added)
+        and not any(token["lstrip"] or token["rstrip"] for token in added)
+        and all([part.value for part in tokenizer.model.tokenize(token)] == [token] for token in tokens)
+        and all(model["vocab"][earlier] < model["vocab"][later] for earlier, later in pairwise(tokens[256:]))
+    )
+    if not is_plain:
+        return None
+    # Printable bytes stand for themselves, and the others in turn for the characters from 256 up.
+    unprintable = dict(enumerate((byte for byte in range(256) if byte not in alphabet), start=256))
+    ranks = {token.translate(unprintable).encode("latin-1"): model["vocab"][token] for token in tokens}
+    return tiktoken.Encoding("byte_level", pat_str=_BYTE_LEVEL_CUTS, mergeable_ranks=ranks, special_tokens={})
+
+
+def _laid_out(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of the texts end to end, and their offsets, without a copy."""
+    texts = texts.cast(pa.string())
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]

@@ -3,9 +3,9 @@ from __future__ import annotations
 import os
 from collections import Counter, defaultdict
 from functools import cache
-from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -18,8 +18,8 @@ from tests.llm.support import frame, prose, with_clashes
 
 @cache
 def both_ways(name: str = DEFAULT_TOKENIZER) -> tuple[Tokenizer, Encoder]:
-    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-    return Tokenizer.from_str(definition), Encoder(definition, 0)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    return Tokenizer.from_file(path), Encoder(path, 0)
 
 
 def plain_ids(text: str | None, name: str = DEFAULT_TOKENIZER) -> list[int]:
@@ -43,12 +43,11 @@ AWKWARD = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", " ", "　", "​", "'s
 
 
 @settings(max_examples=500, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4)).map("".join), max_size=3))
-def test_remembering_words_gives_the_tokenizers_own_ids(texts):
+@given(st.lists(st.lists(st.sampled_from(AWKWARD) | st.text(max_size=4)).map("".join), min_size=1, max_size=3))
+def test_encoding_each_word_once_gives_the_tokenizers_own_ids(texts):
     for name in (DEFAULT_TOKENIZER, "word_bpe_49k.json"):
-        encoder = both_ways(name)[1]
-        ids = [np.frombuffer(encoded, encoder.dtype).tolist() for encoded in encoder.encode(texts)]
-        assert ids == [plain_ids(text, name) for text in texts]
+        ids, offsets = both_ways(name)[1].encode(pa.array(["cut off", *texts])[1:])
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [plain_ids(text, name) for text in texts]
 
 
 @settings(max_examples=100, deadline=None)
