@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _DOLLARS_AND_CENTS = r"\A\d{1,15}+\.\d\d\z"
 _FOUR_DIGITS = r"\A\d{4}\z"
+_UP_TO_19_DIGITS = r"\A[\s+0.-]*+(?:\d\.?+){0,19}+[0.]*+(?![1-9])"
+_ZERO = r"\A[\s+0.-]*+(?![1-9])"
 _MONTH_DAY_YEAR = r"\A\d\d?+/\d\d?+/(?!0000)\d{4}\z"
 _YEAR_MONTH_DAY = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
@@ -26,9 +28,11 @@ def parse_amount(text: Column) -> Column:
 
 def parse_year(text: Column) -> Column:
     """A number that is whole and fits 64 bits: `2022.0` is 2022, `2022.5` and `FY22` are null."""
-    number = text.try_cast("double")
-    whole = F.coalesce(text.try_cast("long"), number.try_cast("decimal(20,0)").try_cast("long"))
-    return F.when(text.rlike(_FOUR_DIGITS), text.cast("long")).when(text.rlike(_NUMBER) & (number % 1 == 0), whole)
+    size, exact = F.abs(text.try_cast("double")), text.try_cast("decimal(38,19)")
+    # A double has too few digits to decide. From 1 up, a number with 19 that count fits the decimal exactly.
+    is_whole = size.between(1, 1e19) & text.rlike(_UP_TO_19_DIGITS) & (exact % 1 == 0)
+    unusual = F.when(is_whole, exact.try_cast("long")).when(text.rlike(_ZERO), 0)
+    return F.when(text.rlike(_FOUR_DIGITS), text.cast("long")).when(text.rlike(_NUMBER), unusual)
 
 
 def parse_date(text: Column) -> Column:

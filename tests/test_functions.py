@@ -64,8 +64,14 @@ def test_years(spark, either_ansi_mode):
         "2.022e3": 2022,
         "-1": -1,
         "9007199254740993": 9007199254740993,
+        "9007199254740993.0": 9007199254740993,
+        "-9.223372036854775808e18": -(2**63),
+        "\x0b+0002022." + "0" * 50: 2022,
+        "0." + "0" * 50 + "2022e54": 2022,
+        "-0.0e999": 0,
     }
     unreadable = ["2022.5", "FY22", "2022d", "1e30", "9223372036854775808", "inf", "", None]
+    unreadable += ["2022.00000000000000001", "2022." + "0" * 50 + "1", "0." + "9" * 19, "1e-999999999"]
     assert_maps(spark, parse_year, readable | dict.fromkeys(unreadable))
 
 
