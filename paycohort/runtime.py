@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event, Thread
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,6 +20,8 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+STATE_PARTITIONS_SETTING = "spark.paycohort.statePartitions"
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.checkpoint.compress": "true",
@@ -84,6 +89,21 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Enough tasks to use every core, and more where a task would get over `rows_per_task`."""
+    return max(parallelism(spark), math.ceil(n_rows / rows_per_task))
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Into how many parts a new stream's state or keyed table is cut.
+
+    That number stays for good, so it follows the settings and never the cores that happen to be there.
+    """
+    chosen = spark.conf.getAll
+    default = 8 if spark.sparkContext.master.startswith("local") else 200
+    return int(chosen.get(STATE_PARTITIONS_SETTING) or chosen.get("spark.sql.shuffle.partitions") or default)
+
+
 def concurrently(work: Callable[[Item], Result], items: Iterable[Item], threads: int = 8) -> list[Result]:
     """Apply `work`, which runs Spark actions, to several items at once. Results keep the items' order.
 
@@ -99,6 +119,30 @@ def together(*steps: Callable[[], Result]) -> list[Result]:
     return concurrently(lambda step: step(), steps)
 
 
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float | None) -> Iterator[None]:
+    """Cancel the Spark jobs that this thread runs after so many seconds, if given, and raise `TimeoutError`."""
+    context, tag, finished, expired = spark.sparkContext, uuid.uuid4().hex, Event(), Event()
+
+    def watch() -> None:
+        # A query is several jobs, and may be between two of them when its time is up.
+        while not finished.wait(0.2 if expired.is_set() else seconds):
+            expired.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if expired.is_set():
+            raise TimeoutError(f"stopped after {seconds:g} seconds") from error
+        raise
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
     """A few rows, such as a report or fitted parameters, as a table that needs no Python worker to scan."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
