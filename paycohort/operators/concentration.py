@@ -18,6 +18,7 @@ from paycohort.functions.money import (
     total,
 )
 from paycohort.operators.ordering import running_totals
+from paycohort.operators.tallies import spend
 from paycohort.schema import AMOUNT, HCP, PAYER, STATE, YEAR
 
 PARETO_PCT = 80
@@ -25,7 +26,7 @@ PARETO_PCT = 80
 
 def hcp_totals(payments: DataFrame) -> DataFrame:
     """The exact total of every non-null id, as `spend`."""
-    return payments.where(F.col(HCP).isNotNull()).groupBy(HCP).agg(total(AMOUNT).alias("spend"))
+    return payments.where(F.col(HCP).isNotNull()).groupBy(HCP).agg(spend(payments).alias("spend"))
 
 
 def by_descending_spend(totals: DataFrame, party: str = HCP, by: Sequence[str] = ()) -> DataFrame:

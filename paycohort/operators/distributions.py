@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paycohort.functions.money import ratio
 from paycohort.operators.frames import overall
 from paycohort.operators.ordering import cumulative_counts, quantile, running_totals
+from paycohort.operators.tallies import n_rows
 from paycohort.runtime import materialise
 from paycohort.schema import AMOUNT, HCP
 
@@ -31,7 +32,7 @@ def amount_frequencies(payments: DataFrame) -> DataFrame:
 
 def engagement_frequencies(payments: DataFrame) -> DataFrame:
     """How many HCPs have each number of payments."""
-    per_hcp = payments.where(F.col(HCP).isNotNull()).groupBy(HCP).agg(F.count("*").cast("double").alias("value"))
+    per_hcp = payments.where(F.col(HCP).isNotNull()).groupBy(HCP).agg(n_rows(payments).cast("double").alias("value"))
     return per_hcp.groupBy("value").agg(F.count("*").alias("n"))
 
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import percent, ratio, rounded, sum_of_totals, total
+from paycohort.functions.money import percent, ratio, rounded, sum_of_totals
 from paycohort.functions.text import leaf_specialty, normalised
 from paycohort.operators.frames import overall
 from paycohort.operators.ordering import descending_ranks, running_totals, top
+from paycohort.operators.tallies import n_amounts, n_rows, spend, weight
 from paycohort.runtime import materialise, small_table, together
-from paycohort.schema import AMOUNT, NATURE, PAYER, RECIPIENT_TYPE, SPECIALTY_PATH
+from paycohort.schema import NATURE, PAYER, RECIPIENT_TYPE, SPECIALTY_PATH
 
 # How many values each ranking of `category_counts` lists. Recipient types are listed in full.
 RANKING_LENGTHS = {"nature": 6, "specialty": 8, "manufacturer": 8}
@@ -25,11 +26,11 @@ def category_counts(payments: DataFrame) -> DataFrame:
     columns = {"type": RECIPIENT_TYPE, "nature": NATURE, "specialty": SPECIALTY_PATH, "manufacturer": PAYER}
     dimension, value = F.col("dimension"), F.col("value")
     declared = (
-        payments.select(*(F.col(column).alias(name) for name, column in columns.items()))
-        .unpivot([], list(columns), "dimension", "value")
+        payments.select(weight(payments).alias("n"), *(F.col(column).alias(name) for name, column in columns.items()))
+        .unpivot("n", list(columns), "dimension", "value")
         .where(value.isNotNull())
         .groupBy(dimension, value)
-        .count()
+        .agg(F.sum("n").alias("count"))
     )
     merged = F.when(dimension == "manufacturer", normalised(value)).otherwise(value)
     counts = declared.groupBy(dimension, merged.alias("value")).agg(F.sum("count").alias("n_payments"))
@@ -67,7 +68,7 @@ def manufacturer_specialty_crosstab(payments: DataFrame, k: int = 8) -> DataFram
     """Payment counts on the grid of the `k` busiest manufacturers and the `k` busiest leaf specialties."""
     cells = materialise(
         payments.groupBy(PAYER, SPECIALTY_PATH)
-        .count()
+        .agg(n_rows(payments).alias("count"))
         .select(
             normalised(PAYER).alias("manufacturer"), leaf_specialty(SPECIALTY_PATH).alias("leaf_specialty"), "count"
         )
@@ -135,13 +136,13 @@ def _percent_of_spend(groups: DataFrame) -> Column:
 
 def _spend(payments: DataFrame, declared: str, merged: Column | None = None) -> DataFrame:
     """Count and total of the readable amounts per non-null `declared` text, or per value `merged` from it."""
-    spend = (
+    groups = (
         payments.where(F.col(declared).isNotNull())
         .groupBy(declared)
-        .agg(F.count(AMOUNT).alias("n_payments"), total(AMOUNT).alias("total_amount"))
+        .agg(n_amounts(payments).alias("n_payments"), spend(payments).alias("total_amount"))
         .where("n_payments > 0")
     )
     if merged is not None:
         sums = F.sum("n_payments").alias("n_payments"), sum_of_totals("total_amount").alias("total_amount")
-        spend = spend.groupBy(merged).agg(*sums)
-    return materialise(spend)
+        groups = groups.groupBy(merged).agg(*sums)
+    return materialise(groups)

@@ -40,12 +40,18 @@ def as_they_are(payments: DataFrame) -> DataFrame:
 
 
 def labelled_profiles(
-    payments: DataFrame, year: int = PROFILE_YEAR, target_year: int = TARGET_YEAR, prepare: Step = as_they_are
+    payments: DataFrame,
+    year: int = PROFILE_YEAR,
+    target_year: int = TARGET_YEAR,
+    prepare: Step = as_they_are,
+    keys: Sequence[str] = (HCP,),
 ) -> DataFrame:
     """The profile of every HCP paid in `year`. `retenu` is 1 if they have any payment in `target_year`."""
-    features = engagement_features(payments.where(F.col(YEAR) == year), [HCP], prepare)
-    paid_again = payments.where(F.col(YEAR) == target_year).select(HCP).distinct().withColumn(LABEL, F.lit(1))
-    return features.join(paid_again, HCP, "left").fillna({LABEL: 0})
+    sizes = materialise(payments.where(F.col(YEAR).isin(year, target_year)).groupBy(*keys, YEAR).count())
+    in_year = F.col(YEAR) == year
+    features = engagement_features(payments.where(in_year), keys, prepare, sizes.where(in_year))
+    paid_again = sizes.where(F.col(YEAR) == target_year).select(*keys, F.lit(1).alias(LABEL))
+    return features.join(paid_again, list(keys), "left").fillna({LABEL: 0})
 
 
 def yearly_profiles(payments: DataFrame, years: Sequence[int] | None = None, prepare: Step = as_they_are) -> DataFrame:
@@ -54,10 +60,11 @@ def yearly_profiles(payments: DataFrame, years: Sequence[int] | None = None, pre
     The label is null while nobody has a payment in the following year, as the outcome is not known yet.
     """
     wanted = F.col(YEAR).isNotNull() if years is None else F.col(YEAR).isin(*years)
-    outcomes = payments.select(HCP, F.try_subtract(YEAR, F.lit(1)).alias(YEAR)).where(wanted)
-    paid_again = outcomes.distinct().withColumn("paid_again", F.lit(1))
+    sizes = materialise(payments.groupBy(HCP, YEAR).count())
+    outcomes = sizes.select(HCP, F.try_subtract(YEAR, F.lit(1)).alias(YEAR)).where(wanted)
+    paid_again = outcomes.withColumn("paid_again", F.lit(1))
     features, closed_years = together(
-        lambda: engagement_features(payments.where(wanted), [HCP, YEAR], prepare),
+        lambda: engagement_features(payments.where(wanted), [HCP, YEAR], prepare, sizes.where(wanted)),
         lambda: lookup_side(outcomes.select(YEAR).distinct().withColumn("not_paid_again", F.lit(0))),
     )
     return (
@@ -67,13 +74,15 @@ def yearly_profiles(payments: DataFrame, years: Sequence[int] | None = None, pre
     )
 
 
-def engagement_features(payments: DataFrame, keys: Sequence[str], prepare: Step = as_they_are) -> DataFrame:
+def engagement_features(
+    payments: DataFrame, keys: Sequence[str], prepare: Step = as_they_are, sizes: DataFrame | None = None
+) -> DataFrame:
     """The thirteen profile features per combination of `keys`, which must include the HCP id.
 
     `prepare` finishes cleaning rows that are not clean yet. It runs once an HCP's rows are together,
-    so that dropping their copies needs no shuffle of its own.
+    so that dropping their copies needs no shuffle of its own. `sizes` may give the rows' `count` per `keys`.
     """
-    ordinary, heavy = split_heavy(payments, HCP)
+    ordinary, heavy = split_heavy(payments, HCP, sizes)
     measures = _gathered_measures(prepare(ordinary.repartition(*keys)), keys)
     if heavy is not None:
         measures = measures.unionByName(_spread_measures(prepare(heavy), keys))

@@ -13,7 +13,8 @@ from paycohort.functions.parsing import parse_amount, parse_date, parse_year
 from paycohort.functions.text import normalised, top_specialty
 from paycohort.operators.frames import side_by_side
 from paycohort.operators.ordering import most_frequent, top
-from paycohort.runtime import materialise, parallelism
+from paycohort.operators.tallies import n_rows
+from paycohort.runtime import materialise, tasks_for
 from paycohort.schema import (
     AMOUNT,
     DATE,
@@ -50,9 +51,9 @@ def missing_profile(raw: DataFrame) -> DataFrame:
 def missing_by_type(raw: DataFrame) -> DataFrame:
     """Per recipient type, the rows with a null id, the others, and the empty ids among those."""
     return raw.groupBy(RECIPIENT_TYPE).agg(
-        F.count_if(F.isnull(HCP)).alias("n_null_id"),
-        F.count(HCP).alias("n_with_id"),
-        F.count_if(F.col(HCP) == "").alias("n_empty_id"),
+        n_rows(raw, F.isnull(HCP)).alias("n_null_id"),
+        n_rows(raw, F.isnotnull(HCP)).alias("n_with_id"),
+        n_rows(raw, F.col(HCP) == "").alias("n_empty_id"),
     )
 
 
@@ -65,12 +66,13 @@ def duplicate_rows(groups: DataFrame, rows_per_piece: int = 100_000) -> DataFram
     """From `duplicate_groups`, every row that has an exact copy, the first one included.
 
     Groups are written out in pieces, which are dealt out over the cluster, so that no task handles
-    all copies of a row that was delivered a billion times.
+    all copies of a row that was delivered a billion times. `groups` is read twice.
     """
+    n_tasks = tasks_for(groups.sparkSession, groups.agg(F.sum("n_copies")).first()[0] or 0, 10 * rows_per_piece)
     pieces = groups.withColumn("n_left", F.explode(F.sequence("n_copies", F.lit(1), F.lit(-rows_per_piece))))
     size = F.least("n_left", F.lit(rows_per_piece)).cast("int")
     return (
-        pieces.repartition(parallelism(groups.sparkSession), *pieces.columns)
+        pieces.repartition(n_tasks, *pieces.columns)
         .withColumn("n_copies", F.explode(F.array_repeat("n_copies", size)))
         .drop("n_left")
     )
@@ -78,7 +80,7 @@ def duplicate_rows(groups: DataFrame, rows_per_piece: int = 100_000) -> DataFram
 
 def spelling_variants(raw: DataFrame) -> DataFrame:
     """Manufacturers that were declared under more than one spelling."""
-    spellings = raw.where(F.col(PAYER).isNotNull()).groupBy(PAYER).count()
+    spellings = raw.where(F.col(PAYER).isNotNull()).groupBy(PAYER).agg(n_rows(raw).alias("count"))
     return (
         spellings.groupBy(normalised(PAYER).alias("manufacturer"))
         .agg(F.count("*").alias("n_spellings"), F.sum("count").alias("n_payments"))
@@ -102,7 +104,7 @@ def nature_consistency(raw: DataFrame) -> DataFrame:
 
 def multi_specialty_hcps(raw: DataFrame) -> DataFrame:
     """HCPs declared under several specialty paths, with the first level that most of their rows have."""
-    paths = raw.dropna(subset=[HCP, SPECIALTY_PATH]).groupBy(HCP, SPECIALTY_PATH).count()
+    paths = raw.dropna(subset=[HCP, SPECIALTY_PATH]).groupBy(HCP, SPECIALTY_PATH).agg(n_rows(raw).alias("count"))
     levels = paths.groupBy(HCP, top_specialty(SPECIALTY_PATH).alias(SPECIALTY)).agg(
         F.count("*").alias("n_paths"), F.sum("count").alias("n_rows")
     )
@@ -120,9 +122,9 @@ def multi_specialty_hcps(raw: DataFrame) -> DataFrame:
 def grain_summary(raw: DataFrame) -> DataFrame:
     """Rows, distinct ids (the empty one is one of them) and rows with a null id."""
     return raw.agg(
-        F.count("*").alias("n_rows"),
+        n_rows(raw).alias("n_rows"),
         F.count_distinct(HCP).alias("n_distinct_ids"),
-        F.count_if(F.isnull(HCP)).alias("n_null_ids"),
+        n_rows(raw, F.isnull(HCP)).alias("n_null_ids"),
     )
 
 
@@ -131,7 +133,7 @@ def date_coverage(raw: DataFrame) -> DataFrame:
     unusable = F.when(parse_date(F.col(DATE)).isNull(), F.col("count"))
     return (
         raw.groupBy(DATE)
-        .count()
+        .agg(n_rows(raw).alias("count"))
         .agg(
             F.coalesce(F.sum("count"), F.lit(0)).alias("n_rows"),
             F.coalesce(F.sum(unusable), F.lit(0)).alias("n_unusable_dates"),
@@ -149,16 +151,21 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
     return counts.where(reduce(operator.or_, failures))
 
 
-def quality_report(raw: DataFrame, groups: DataFrame) -> DataFrame:
-    """All headline diagnostics in one row, given the `duplicate_groups`. The others read a column or two each."""
+def quality_report(
+    groups: DataFrame, paths: DataFrame, payers: DataFrame, natures: DataFrame, dates: DataFrame
+) -> DataFrame:
+    """All headline diagnostics in one row, from `duplicate_groups` and four tallies.
+
+    These are by id and specialty path, by manufacturer, by nature and by date, or any finer.
+    """
     surplus = F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0)).alias("n_surplus_copies")
-    grain = side_by_side(grain_summary(raw), groups.agg(surplus))
+    grain = side_by_side(grain_summary(paths), groups.agg(surplus))
     return side_by_side(
         grain.withColumn("surplus_pct", percent("n_surplus_copies", "n_rows")),
-        spelling_variants(raw).agg(F.count("*").alias("n_variant_manufacturers")),
-        nature_consistency(raw),
-        multi_specialty_hcps(raw).agg(F.count("*").alias("n_multi_specialty_ids")),
-        date_coverage(raw).select("n_unusable_dates"),
+        spelling_variants(payers).agg(F.count("*").alias("n_variant_manufacturers")),
+        nature_consistency(natures),
+        multi_specialty_hcps(paths).agg(F.count("*").alias("n_multi_specialty_ids")),
+        date_coverage(dates).select("n_unusable_dates"),
     )
 
 

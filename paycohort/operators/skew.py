@@ -26,13 +26,15 @@ def lookup_side(keys: DataFrame) -> DataFrame:
     return _lookup_side(keys)[0]
 
 
-def split_heavy(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+def split_heavy(rows: DataFrame, key: str, sizes: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
     """The rows of keys that are small enough to gather in one task, and those of all other keys.
 
-    The second part is None when no key is heavy. Keys must not be null.
+    The second part is None when no key is heavy. Keys must not be null. `sizes`, with a `count` per key,
+    saves the pass that counts the rows.
     """
+    sizes = rows.groupBy(key).count() if sizes is None else sizes
     limit = int(rows.sparkSession.conf.get(HEAVY_KEY_ROWS_SETTING, "250000"))
-    heavy, is_empty = _lookup_side(rows.groupBy(key).count().where(F.col("count") > limit).select(key))
+    heavy, is_empty = _lookup_side(sizes.where(F.col("count") > limit).select(key))
     if is_empty:
         return rows, None
     return rows.join(heavy, key, "left_anti"), rows.join(heavy, key, "left_semi")

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import combined, percent, ratio, rounded, sum_of_totals, total
+from paycohort.functions.money import combined, percent, ratio, rounded, sum_of_totals
 from paycohort.functions.parsing import parse_date
 from paycohort.operators.frames import overall
+from paycohort.operators.tallies import n_rows, spend
 from paycohort.runtime import materialise
-from paycohort.schema import AMOUNT, DATE, HCP, YEAR
+from paycohort.schema import DATE, HCP, YEAR
 
 
 def monthly_seasonality(payments: DataFrame) -> DataFrame:
     """Payments and spend per program year and month of the date. The earliest of the busiest months is the peak."""
-    days = payments.groupBy(YEAR, DATE).agg(F.count("*").alias("n"), total(AMOUNT).alias("spend"))
+    days = payments.groupBy(YEAR, DATE).agg(n_rows(payments).alias("n"), spend(payments).alias("spend"))
     months = materialise(
         days.groupBy(YEAR, F.month(parse_date(F.col(DATE))).alias("month")).agg(
             F.sum("n").alias("n_payments"), sum_of_totals("spend")["value"].alias("total_amount")
@@ -35,7 +36,7 @@ def yearly_summary(payments: DataFrame) -> DataFrame:
     """Payments, spend and HCPs per program year, and their change on the calendar year just before."""
     years = materialise(
         payments.groupBy(YEAR).agg(
-            F.count("*").alias("n_payments"), total(AMOUNT).alias("spend"), F.count_distinct(HCP).alias("n_hcps")
+            n_rows(payments).alias("n_payments"), spend(payments).alias("spend"), F.count_distinct(HCP).alias("n_hcps")
         )
     ).dropna(subset=[YEAR])
     before = years.select(

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from paycohort.operators import cohorts, concentration, distributions, market, quality, trends
 from paycohort.operators.cleaning import typed
 from paycohort.operators.frames import side_by_side
+from paycohort.operators.tallies import tally
 from paycohort.plans.inputs import raw_payments, typed_payments
 from paycohort.runtime import materialise, together
-from paycohort.schema import PROFILE_YEAR, YEAR
+from paycohort.schema import DATE, HCP, NATURE, PAYER, PROFILE_YEAR, RECIPIENT_TYPE, SPECIALTY_PATH, YEAR
 from paycohort.sources.warehouse import Warehouse
 
 
@@ -109,36 +110,43 @@ def exploration_report(
     warehouse = Warehouse(spark, output_dir)
     raw = raw_payments(spark, data_dir)
     payments = typed(raw)
-    copies, amounts, engagement, specialties, hcps = together(
+    # Five scans, and a sixth for the missing values. All other tables come from these aggregates.
+    copies, amounts, relationships, categories, days = together(
         lambda: materialise(quality.duplicate_groups(raw)),
         lambda: materialise(distributions.amount_frequencies(payments)),
-        lambda: materialise(distributions.engagement_frequencies(payments)),
-        lambda: market.specialty_value_rank(payments),
-        lambda: _ranked_hcps(payments),
+        lambda: tally(payments, HCP, YEAR, RECIPIENT_TYPE, SPECIALTY_PATH, PAYER),
+        lambda: tally(payments, RECIPIENT_TYPE, SPECIALTY_PATH, PAYER, NATURE),
+        lambda: tally(payments, YEAR, DATE),
+    )
+    hcps = tally(relationships, HCP, YEAR, RECIPIENT_TYPE, SPECIALTY_PATH)
+    engagement, specialties, ranked = together(
+        lambda: materialise(distributions.engagement_frequencies(hcps)),
+        lambda: market.specialty_value_rank(categories),
+        lambda: _ranked_hcps(hcps),
     )
     study = {
-        "quality_report": lambda: quality.quality_report(raw, copies),
+        "quality_report": lambda: quality.quality_report(copies, hcps, categories, categories, days),
         "duplicate_rows": lambda: quality.duplicate_rows(copies),
         "missing_profile": lambda: quality.missing_profile(raw),
-        "missing_by_type": lambda: quality.missing_by_type(raw),
-        "spelling_variants": lambda: quality.spelling_variants(raw),
+        "missing_by_type": lambda: quality.missing_by_type(hcps),
+        "spelling_variants": lambda: quality.spelling_variants(categories),
         "amount_describe": lambda: distributions.describe_amounts(amounts),
         "amount_histograms": lambda: distributions.amount_histograms(amounts),
         "amount_density": lambda: distributions.amount_density(amounts),
         "payments_per_hcp": lambda: distributions.describe_engagement(engagement),
         "engagement_histogram": lambda: distributions.engagement_histogram(engagement),
-        "category_counts": lambda: market.category_counts(payments),
+        "category_counts": lambda: market.category_counts(categories),
         "specialty_value_rank": lambda: specialties,
         "high_value_specialties": lambda: market.high_value_specialties(specialties),
-        "manufacturer_specialty_crosstab": lambda: market.manufacturer_specialty_crosstab(payments),
-        "nature_mix": lambda: market.nature_mix(payments),
-        "market_share": lambda: market.market_share(payments),
-        "monthly_seasonality": lambda: trends.monthly_seasonality(payments),
-        "yearly_summary": lambda: trends.yearly_summary(payments),
-        "lorenz_curve": lambda: concentration.lorenz_curve(hcps),
-        "pareto_figures": lambda: concentration.pareto_figures(hcps),
-        "retention_summary": lambda: cohorts.retention_summary(payments, year, year + 1),
-        "exclusivity_retention": lambda: cohorts.exclusivity_retention(payments, year, year + 1),
+        "manufacturer_specialty_crosstab": lambda: market.manufacturer_specialty_crosstab(categories),
+        "nature_mix": lambda: market.nature_mix(categories),
+        "market_share": lambda: market.market_share(categories),
+        "monthly_seasonality": lambda: trends.monthly_seasonality(days),
+        "yearly_summary": lambda: trends.yearly_summary(hcps),
+        "lorenz_curve": lambda: concentration.lorenz_curve(ranked),
+        "pareto_figures": lambda: concentration.pareto_figures(ranked),
+        "retention_summary": lambda: cohorts.retention_summary(hcps, year, year + 1),
+        "exclusivity_retention": lambda: cohorts.exclusivity_retention(relationships, year, year + 1),
     }
     stored = warehouse.replace_all(study)
     return side_by_side(

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from paycohort.operators import cleaning, quality
+from paycohort.operators.tallies import row_tallies
 from paycohort.plans.inputs import cleaned_payments, raw_payments
+from paycohort.runtime import materialise
+from paycohort.schema import DATE, HCP, NATURE, PAYER, SPECIALTY_PATH
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +18,8 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     several specialties, and unusable dates.
     """
     raw = raw_payments(spark, data_dir)
-    return quality.quality_report(raw, quality.duplicate_groups(raw))
+    tallies = row_tallies(raw, [HCP, SPECIALTY_PATH], [PAYER], [NATURE], [DATE])
+    return quality.quality_report(quality.duplicate_groups(raw), *tallies)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +53,7 @@ def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row that was delivered three times appears three times, with `n_copies` 3.
     """
-    return quality.duplicate_rows(quality.duplicate_groups(raw_payments(spark, data_dir)))
+    return quality.duplicate_rows(materialise(quality.duplicate_groups(raw_payments(spark, data_dir))))
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycohort.functions.text import stripped
-from paycohort.runtime import parallelism
 from paycohort.schema import PAYMENT_COLUMNS, SOURCE_COLUMNS
 
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
@@ -24,9 +23,9 @@ def parse_files(files: DataFrame, large_file_bytes: int = 8 * 2**20) -> DataFram
 
     A sound record has the nine payment columns. Any other has a `rejection` and its `record` text.
     """
-    # The task that reads a large file only finds its records. They are then dealt out over the cluster.
+    # The task that reads a large file only finds its records. They are then dealt out to tasks by their size.
     is_large = F.octet_length("content") > large_file_bytes
-    dealt_out = _records(files.where(is_large)).repartition(parallelism(files.sparkSession), "file_id", "record_no")
+    dealt_out = _records(files.where(is_large)).hint("rebalance", "file_id", "record_no")
     records = _records(files.where(~is_large)).unionByName(dealt_out).withColumn("fields", _fields(F.col("record")))
     rejection = (
         F.when(F.element_at("fields", -1) != "", "unclosed quote")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paycohort.operators import cleaning, ordering, profiles, quality
 from paycohort.operators.skew import HEAVY_KEY_ROWS_SETTING
 from paycohort.plans import assistant, inputs, preparation, retention
-from paycohort.runtime import parallelism
+from paycohort.plans.catalogue import jobs
 from paycohort.schema import HCP, NATURE, YEAR
 from paycohort.sources import bulk_csv
 from tests.support import assert_rows, physical_plan, settings, table
@@ -38,25 +38,40 @@ def test_stored_payments_are_pruned_by_year(spark, data_dir):
 
 
 def test_cleaning_and_profiling_share_one_shuffle(spark, data_dir):
-    shuffles = re.findall(
-        r"Exchange hashpartitioning\((\w+)#\d+, \d+\)|\bExchange",
-        physical_plan(inputs.profiles_of(spark, data_dir, 2022)),
-    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(inputs.profiles_of(spark, data_dir, 2022))
+    shuffles = re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)|\bExchange", plan)
     # The other one carries only the ids of the target year.
     assert shuffles == [HCP, HCP]
 
 
+@pytest.mark.parametrize(
+    ("job", "most"), [("exploration_report", 6), ("quality_report", 2), ("sample_profiles", 2), ("yearly_profiles", 2)]
+)
+def test_jobs_share_their_scans_of_the_raw_table(spark, data_dir, monkeypatch, job, most):
+    raw, rows_read = inputs.raw_payments(spark, data_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(inputs, "read_table", lambda *_: raw.mapInArrow(counting, raw.schema))
+    jobs()[job](spark, data_dir).collect()
+    assert 0 < rows_read.value <= most * raw.count()
+
+
 def test_counting_hcps_skips_the_deduplication(spark, data_dir):
     assert "date_of_payment" not in physical_plan(assistant.sql_distinct_hcps(spark, data_dir))
 
 
-def test_only_large_csv_files_are_dealt_out(spark):
+def test_only_large_csv_files_are_dealt_out(spark, spread_out):
     files = table(
         spark, "bulk_files", [(1, "small.csv", f"{HCP}\n" + "1\n" * 30), (2, "large.csv", f"{HCP}\n" + "2\n" * 300)]
     )
     parsed = bulk_csv.parse_files(files, large_file_bytes=200).withColumn("task", F.spark_partition_id())
     spread = parsed.groupBy(HCP).agg(F.count_distinct("record_no"), F.count_distinct("task"))
-    assert_rows(spread, [("1", 30, 1), ("2", 300, parallelism(spark))])
+    assert_rows(spread, [("1", 30, 1), ("2", 300, 8)])
     assert "Python" not in physical_plan(parsed)
 
 
