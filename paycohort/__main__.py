@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from paycohort.models.retention import ForestSettings
 from paycohort.plans.catalogue import jobs
 from paycohort.runtime import build_session
+from paycohort.streaming.arrivals import Pace
 
 # A job's parameters of these types become options.
 _OPTION_TYPES = {
@@ -20,13 +21,15 @@ _OPTION_TYPES = {
     "Sequence[int]": {"type": int, "nargs": "+"},
     "Sequence[str]": {"nargs": "+"},
 }
+# Parameters of these names have an option for each of their fields.
+_SETTINGS = {"forest": ForestSettings, "pace": Pace}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
     job, show, save_to = options.pop("job"), options.pop("show"), options.pop("save_to")
-    if "forest" in inspect.signature(job).parameters:
-        options["forest"] = ForestSettings(*(options.pop(field.name) for field in dataclasses.fields(ForestSettings)))
+    for name in _SETTINGS.keys() & inspect.signature(job).parameters:
+        options[name] = _SETTINGS[name](*(options.pop(field.name) for field in dataclasses.fields(_SETTINGS[name])))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("paycohort").setLevel(logging.INFO)
@@ -56,8 +59,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = dict(inspect.signature(job).parameters)
-    if "forest" in parameters:
-        parameters |= inspect.signature(ForestSettings).parameters
+    for name in _SETTINGS.keys() & parameters:
+        parameters |= inspect.signature(_SETTINGS[name]).parameters
     for name, parameter in parameters.items():
         kind = _OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"))
         # A secret on the command line would show in the process list.

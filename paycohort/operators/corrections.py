@@ -7,16 +7,16 @@ afterwards would bring the record back.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycohort.operators.cleaning import identified, tidy, typed
 from paycohort.operators.profiles import labelled_profiles
-from paycohort.operators.skew import broadcast_if_small
+from paycohort.operators.skew import broadcast_if_small, with_smallest
 from paycohort.runtime import materialise
-from paycohort.schema import HCP, PAYMENT_COLUMNS, PROFILE_YEAR, REMOVED, TARGET_YEAR
+from paycohort.schema import FEATURE_COLUMNS, HCP, LABEL, PAYMENT_COLUMNS, PROFILE_YEAR, REMOVED, TARGET_YEAR, YEAR
 
 RECORD = "record_id"
 VERSION = ["published_at", "change_id"]
@@ -30,8 +30,10 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return latest.select(RECORD, "winner.*")
 
 
-def superseding_changes(changes: DataFrame, versions: DataFrame, remember: Sequence[str]) -> DataFrame:
-    """The changes that win over the stored `versions`, one per record.
+def superseding_changes(
+    changes: DataFrame, versions_around: Callable[[DataFrame], DataFrame], remember: Sequence[str]
+) -> DataFrame:
+    """The changes that win over the stored versions, one per record. These are read just around the records.
 
     `replaced` holds the `remember` columns of the version that gives way, and is null for a new
     record. Tables derived from the records use it to take the old version out.
@@ -39,7 +41,7 @@ def superseding_changes(changes: DataFrame, versions: DataFrame, remember: Seque
     latest = materialise(latest_changes(changes))
     n_records, lowest, highest = latest.agg(F.count("*"), F.min(RECORD), F.max(RECORD)).first()
     # The range lets Parquet skip stored row groups, and a small batch spares the others a shuffle.
-    in_range = versions.where(F.col(RECORD).between(F.lit(lowest), F.lit(highest)))
+    in_range = versions_around(latest).where(F.col(RECORD).between(F.lit(lowest), F.lit(highest)))
     concerned = in_range.join(broadcast_if_small(latest.select(RECORD), n_records), RECORD, "left_semi")
     stored = concerned.select(RECORD, F.struct(*VERSION).alias("stored"), F.struct(*remember).alias("replaced"))
     is_newer = F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored"))
@@ -60,6 +62,40 @@ def profile_changes(
     """
     either_side = F.explode(F.array(HCP, F.col("replaced")[HCP])).alias(HCP)
     hcps = materialise(identified(applied.select(either_side)).distinct())
-    theirs = current_records(versions).join(broadcast_if_small(hcps, hcps.count()), HCP, "left_semi")
+    theirs = identified(current_records(versions)).join(broadcast_if_small(hcps, hcps.count()), HCP, "left_semi")
     profiles = labelled_profiles(materialise(typed(theirs.select(*PAYMENT_COLUMNS))), year, target_year, prepare=tidy)
     return hcps.join(profiles, HCP, "left").withColumn(REMOVED, F.col("n_payments").isNull())
+
+
+def profile_steps(changes: DataFrame, first_step: int, year: int, target_year: int) -> DataFrame:
+    """What each batch from `first_step` on does to profiles, for changes that are numbered by their batch in `step`.
+
+    A row per step and HCP that it concerns, with their `profile` after it and that from `before`;
+    null stands for none. All steps are worked out together, so a backlog costs one pass over the changes.
+    """
+    step = F.col("step")
+    # The steps that are done count as one.
+    numbered = changes.withColumn("step", F.greatest(step, F.lit(first_step - 1)))
+    content = F.struct(*VERSION, "change_type", *PAYMENT_COLUMNS)
+    per_step = numbered.groupBy(RECORD, step).agg(F.max_by(content, F.struct(*VERSION)).alias("change"))
+    in_order = Window.partitionBy(RECORD).orderBy(step)
+    winners = (
+        per_step.select(RECORD, step, "change.*")
+        .withColumn("stored", F.max(F.struct(*VERSION)).over(in_order.rowsBetween(Window.unboundedPreceding, -1)))
+        .where(F.col("stored").isNull() | (F.struct(*VERSION) > F.col("stored")))
+        .withColumn("until", F.lead(step).over(in_order))
+    )
+    spans = materialise(typed(identified(current_records(winners))).select(RECORD, step, "until", *PAYMENT_COLUMNS))
+
+    concerned = identified(numbered).select(HCP, step).union(spans.select(HCP, "until")).where(step >= first_step)
+    steps = concerned.groupBy(HCP).agg(F.array_append(F.collect_set(step), first_step - 1).alias("steps"))
+    held = F.filter("steps", lambda at: (at >= step) & (F.col("until").isNull() | (at < F.col("until"))))
+    relevant = with_smallest(spans.where(F.col(YEAR).isin(year, target_year)), steps, HCP, RECORD)
+    payments = materialise(relevant).select(*PAYMENT_COLUMNS, F.explode(held).alias("step"))
+    built = labelled_profiles(payments, year, target_year, tidy, [HCP, "step"])
+    return (
+        steps.select(HCP, F.explode("steps").alias("step"))
+        .join(built.select(HCP, step, F.struct(*FEATURE_COLUMNS, LABEL).alias("profile")), [HCP, "step"], "left")
+        .withColumn("before", F.lag("profile").over(Window.partitionBy(HCP).orderBy(step)))
+        .where(step >= first_step)
+    )

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import logging
+from hashlib import blake2b
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
 
-from paycohort.operators.corrections import RECORD, current_records, profile_changes, superseding_changes
-from paycohort.schema import HCP, LONG, PAYMENT_COLUMNS, PROFILE_YEAR, PROFILES, TEXT, UTC_TIME, struct
+from paycohort.operators.corrections import RECORD, current_records, profile_changes, profile_steps, superseding_changes
+from paycohort.runtime import fresh_folder, small_table
+from paycohort.schema import HCP, LONG, PAYMENT_COLUMNS, PROFILE_YEAR, PROFILES, REMOVED, TEXT, UTC_TIME, struct
 from paycohort.sources.tables import read_table
-from paycohort.sources.warehouse import KeyedTable, Warehouse
+from paycohort.sources.warehouse import KeyedTable, Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +27,16 @@ _VERSIONS = struct(
     **dict.fromkeys(PAYMENT_COLUMNS, TEXT),
     replaced=struct(**{HCP: TEXT}),
 )
+_HISTORY = StructType([*struct(batch_month=DateType(), **{HCP: TEXT}, action=TEXT), *PROFILES[1:]])
+
+
+class _Batch(NamedTuple):
+    """The changes that arrived in a `period`. The `label` holds a fingerprint of them."""
+
+    period: int
+    label: str
+    n_changes: int
+    changes: DataFrame
 
 
 def versions_table(warehouse: Warehouse) -> KeyedTable:
@@ -33,6 +48,10 @@ def live_profiles_table(warehouse: Warehouse, year: int = PROFILE_YEAR) -> Keyed
     return warehouse.keyed_table(f"live_profiles_{year}", PROFILES, HCP)
 
 
+def monthly_profiles_table(warehouse: Warehouse, year: int = PROFILE_YEAR) -> KeyedTable:
+    return warehouse.keyed_table(f"monthly_profiles_{year}", PROFILES, HCP)
+
+
 def merge_corrections(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed to the stored table `payment_versions`, one calendar year of arrivals at a time.
 
@@ -40,8 +59,8 @@ def merge_corrections(spark: SparkSession, data_dir: str, output_dir: str | None
     skipped.
     """
     versions = versions_table(Warehouse(spark, output_dir))
-    for label, changes in _batches(read_table(spark, data_dir, "payment_feed"), F.year("received_at")):
-        merge_batch(versions, changes, label)
+    for batch in _batches(read_table(spark, data_dir, "payment_feed"), F.year("received_at")):
+        merge_batch(versions, batch.changes, batch.label)
     return current_records(versions.read()).select(RECORD, "change_id", *PAYMENT_COLUMNS)
 
 
@@ -56,18 +75,47 @@ def refresh_profiles(
     warehouse = Warehouse(spark, output_dir)
     versions, profiles = versions_table(warehouse), live_profiles_table(warehouse, year)
     is_late = (F.year("received_at") > year).cast("int")
-    for label, changes in _batches(read_table(spark, data_dir, "payment_feed"), is_late):
-        merge_batch(versions, changes, label)
+    for batch in _batches(read_table(spark, data_dir, "payment_feed"), is_late):
+        merge_batch(versions, batch.changes, batch.label)
         catch_up_profiles(profiles, versions, year)
     return profiles.read()
 
 
+def monthly_profile_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR
+) -> DataFrame:
+    """Patch the stored profiles with each month of arrivals in turn, and return what every month changed.
+
+    A row per month and HCP whose profile was `inserted`, `updated` or `deleted`, with the profile after it.
+    A rerun goes on at the first month that is new or has received more changes.
+    """
+    warehouse, feed = Warehouse(spark, output_dir), read_table(spark, data_dir, "payment_feed")
+    profiles, history = monthly_profiles_table(warehouse, year), warehouse.table(f"profile_history_{year}", _HISTORY)
+    month = F.year("received_at") * 100 + F.month("received_at")
+    applied = set(profiles.batches())
+    pending = [batch for batch in accumulate(_batches(feed, month), _following) if batch.label not in applied]
+    if pending:
+        first, folder = pending[0].period, fresh_folder(spark)
+        steps = profile_steps(feed.withColumn("step", month), first, year, year + 1)
+        steps.hint("rebalance", "step").write.partitionBy("step").parquet(folder)
+        steps = spark.read.schema(steps.schema).parquet(folder)
+        history.publish(_as_history(steps).write.parquet, "patch", str(first))
+
+        sizes = dict(steps.groupBy("step").count().take(len(pending)))
+        for batch in pending:
+            own = steps.where(F.col("step") == batch.period)
+            profiles.upsert(own.select(HCP, "profile.*", F.isnull("profile").alias(REMOVED)), batch.label)
+            figures = {"changes_read": batch.n_changes, "profiles_written": sizes.get(batch.period, 0)}
+            warehouse.report("monthly_refresh", {"month": batch.period, **figures})
+    return _read_history(history)
+
+
 def merge_batch(versions: KeyedTable, changes: DataFrame, label: str) -> None:
     """Store the changes that are newer than the table's. Merging them again, under any label, has no effect."""
     if label in versions.batches():
         log.info("batch %s has been merged before", label)
         return
-    winners = superseding_changes(changes.drop("received_at"), versions.read(), remember=[HCP])
+    winners = superseding_changes(changes.drop("received_at"), versions.read_around, remember=[HCP])
     versions.upsert(winners, label)
 
 
@@ -79,18 +127,43 @@ def catch_up_profiles(profiles: KeyedTable, versions: KeyedTable, year: int = PR
             profiles.upsert(profile_changes(versions.batch(label), versions.read(), year, year + 1), label)
 
 
-def _batches(feed: DataFrame, period: Column) -> list[tuple[str, DataFrame]]:
-    """The feed cut by a calendar `period` of arrival, oldest first, each part with a label.
+def _batches(feed: DataFrame, period: Column) -> list[_Batch]:
+    """The feed cut by a calendar `period` of arrival, oldest first.
 
-    The label holds a fingerprint of the part's changes. After a stop, finished parts are recognised
-    and skipped, while a period that has received more changes since is merged again.
+    After a stop, finished parts are recognised by their label and skipped, while a period that has
+    received more changes since is merged again.
     """
     fingerprint = F.xxhash64(F.count("*"), F.sum(F.xxhash64("change_id").cast("decimal(20,0)")))
     first, last = F.min("received_at").cast("string"), F.max("received_at").cast("string")
     # One short row per period, so the calendar bounds what is collected.
-    periods = feed.groupBy(period).agg(F.hex(fingerprint), first, last).collect()
+    periods = feed.groupBy(period).agg(F.hex(fingerprint), F.count("*"), first, last).collect()
     # Selected by a range of times, which unlike the period itself lets Parquet skip row groups.
     return [
-        (f"{number}-{digest}", feed.where(F.col("received_at").between(start, end)))
-        for number, digest, start, end in sorted(periods)
+        _Batch(number, f"{number}-{digest}", size, feed.where(F.col("received_at").between(start, end)))
+        for number, digest, size, start, end in sorted(periods)
     ]
+
+
+def _following(earlier: _Batch, batch: _Batch) -> _Batch:
+    """The batch under a label that covers those before it too, as what it changes depends on them."""
+    digest = blake2b(f"{earlier.label} {batch.label}".encode(), digest_size=8).hexdigest()
+    return batch._replace(label=f"{batch.period}-{digest}")
+
+
+def _first_day(month: Column) -> Column:
+    return F.make_date(F.floor(month / 100), month % 100, F.lit(1))
+
+
+def _as_history(steps: DataFrame) -> DataFrame:
+    action = F.when(F.isnull("before"), "inserted").when(F.isnull("profile"), "deleted").otherwise("updated")
+    changed = steps.where("NOT profile <=> before")
+    return changed.select(_first_day(F.col("step")).alias("batch_month"), HCP, action.alias("action"), "profile.*")
+
+
+def _read_history(history: Table) -> DataFrame:
+    """Each run stored the history from the month in its label on."""
+    rows = small_table(history.spark, [], _HISTORY)
+    for version in history.versions():
+        earlier = rows.where(F.col("batch_month") < _first_day(F.lit(int(version.label))))
+        rows = earlier.union(history.spark.read.schema(_HISTORY).parquet(version.path))
+    return rows

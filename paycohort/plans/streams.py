@@ -12,20 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from paycohort.schema import PROFILE_YEAR
 from paycohort.sources.warehouse import Warehouse
 from paycohort.streaming import monthly, payments, replies
-from paycohort.streaming.arrivals import catch_up
+from paycohort.streaming.arrivals import DEFAULT_PACE, Pace, catch_up
 
 
 def stream_clean_payments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """The streaming form of `clean_payments`. A copy is dropped however long after the first it arrives."""
     warehouse = Warehouse(spark, output_dir)
-    catch_up(spark, data_dir, "payments_raw", warehouse, payments.append_clean_payments, batches)
+    catch_up(spark, data_dir, "payments_raw", warehouse, payments.append_clean_payments, pace)
     return payments.streamed_payments(warehouse)
 
 
 def stream_hcp_engagement(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR, batches: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    year: int = PROFILE_YEAR,
+    pace: Pace = DEFAULT_PACE,
 ) -> DataFrame:
     """A live row per HCP of `year`: payments, spend, manufacturers and latest date so far.
 
@@ -33,26 +37,26 @@ def stream_hcp_engagement(
     """
     warehouse = Warehouse(spark, output_dir)
     upkeep = partial(payments.track_engagement, year=year, target_year=year + 1)
-    catch_up(spark, data_dir, "payments_raw", warehouse, upkeep, batches)
+    catch_up(spark, data_dir, "payments_raw", warehouse, upkeep, pace)
     return payments.engagement_table(warehouse).read()
 
 
 def stream_monthly_totals(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """A live row per program year and month, over the current version of each record in the feed.
 
     A correction moves its payment out of the old month, and a month that is left empty disappears.
     """
     warehouse = Warehouse(spark, output_dir)
-    catch_up(spark, data_dir, "payment_feed", warehouse, monthly.keep_monthly_totals, batches)
+    catch_up(spark, data_dir, "payment_feed", warehouse, monthly.keep_monthly_totals, pace)
     return monthly.MonthlyTotals(warehouse).read()
 
 
 def stream_guard_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = DEFAULT_PACE
 ) -> DataFrame:
     """A live row per UTC day and language model with its replies and the share of them that is refused."""
     warehouse = Warehouse(spark, output_dir)
-    catch_up(spark, data_dir, "model_replies", warehouse, replies.count_refusals, batches)
+    catch_up(spark, data_dir, "model_replies", warehouse, replies.count_refusals, pace)
     return replies.guard_counts_table(warehouse).read()

@@ -18,6 +18,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(location).isFile()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def create(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small new file. An existing one is an error."""
     system, location = _resolve(spark, path)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paycohort.schema import INPUT_TABLES, SOURCE_COLUMNS, check_schema
 from paycohort.sources.files import exists
@@ -29,6 +30,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return with_short_names(spark.read.schema(INPUT_TABLES[name]).parquet(locate(spark, data_dir, name)))
 
 
+def fingerprint(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest of the paths, sizes and times of an input table's files. Their content is not read."""
+    files = spark.read.format("binaryFile").load(locate(spark, data_dir, name))
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
+
+
 def with_short_names(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed(SOURCE_COLUMNS)
 

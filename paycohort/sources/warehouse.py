@@ -12,27 +12,29 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import reduce
+from functools import cached_property, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from paycohort.runtime import concurrently, fresh_folder
-from paycohort.schema import REMOVED, YEAR, check_schema
-from paycohort.sources.files import create, find
+from paycohort.runtime import concurrently, fresh_folder, state_partitions
+from paycohort.schema import INT, REMOVED, YEAR, check_schema
+from paycohort.sources.files import create, exists, find
 
 log = logging.getLogger(__name__)
 
-_FINISHED = "_FINISHED"
+_FINISHED, _BUCKET_COUNT, _BUCKET = "_FINISHED", "_BUCKETS_", "key_bucket"
 
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One finished write: the whole table, or a patch on the versions before it."""
+    """One finished write: a whole table or whole buckets of one, or a patch on the versions before it."""
 
     number: int
     is_whole: bool
@@ -60,6 +62,10 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions())
 
+    def is_at(self, label: str) -> bool:
+        """Whether the latest version has this label."""
+        return [version.label for version in self.versions()[-1:]] == [label]
+
     def live_versions(self) -> list[Version]:
         """The latest whole version and the patches after it."""
         versions = self.versions()
@@ -69,7 +75,7 @@ class Table:
     def superseded(self) -> list[str]:
         """Folders that reading the table no longer needs."""
         live = self.live_versions()
-        return [version.path for version in self.versions() if version < live[0]]
+        return [version.path for version in self.versions() if version not in live]
 
     def latest(self) -> Version:
         versions = self.versions()
@@ -119,8 +125,11 @@ class YearlyTable(Table):
         return self.read()
 
     def read(self) -> DataFrame:
+        """The current rows. A declared column that was not stored is left out, rather than read as nulls."""
         first, *patches = self.live_versions() or [self.latest()]
         rows = self._scan(first.path, self.schema)
+        if files := rows.inputFiles():
+            rows = rows.drop(*set(rows.columns) - {YEAR, *self.spark.read.parquet(unquote(files[0])).columns})
         for patch in patches:
             replaced = F.col(YEAR).isin(*map(int, patch.label.split("_")))
             rows = rows.where(F.col(YEAR).isNull() | ~replaced).unionByName(self._scan(patch.path, self.schema))
@@ -130,14 +139,23 @@ class YearlyTable(Table):
 class KeyedTable(Table):
     """A table with one row per key that takes batches of inserts, updates and deletions.
 
-    A batch writes only its own rows, so its cost does not grow with the table. Reading lays the
-    batches over the bulk of the table, and every `compact_after` batches they are folded into it.
+    Keys are hashed into buckets, as many as `state_partitions` gives when the table is first written.
+    A batch writes only its own rows, and reading lays a bucket's batches over its bulk. A bucket is
+    rewritten, on its own, once `compact_after` batches have touched it.
     """
 
+    partition_columns = (_BUCKET,)
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, compact_after: int = 16):
         super().__init__(spark, path, schema)
         self.key, self.compact_after = key, compact_after
-        self._stored_schema = StructType([*schema, StructField(REMOVED, BooleanType())])
+        self._stored_schema = StructType([*schema, StructField(REMOVED, BooleanType()), StructField(_BUCKET, INT)])
+        self._buckets_of: dict[Version, set[int]] = {}
+
+    @cached_property
+    def n_buckets(self) -> int:
+        recorded = find(self.spark, self.path, f"{_BUCKET_COUNT}*")
+        return int(recorded[0].rpartition("_")[2]) if recorded else state_partitions(self.spark)
 
     def batches(self) -> list[str]:
         """Labels of the batches applied so far, oldest first."""
@@ -155,20 +173,30 @@ class KeyedTable(Table):
         """
         if label in self.batches():
             return
-        # Folded before the write, so the latest batch, which a restart may need, is never superseded.
-        if len(self.live_versions()) >= self.compact_after:
-            self.replace(self.read())
-        self._write(rows, "patch", label or "unnamed")
+        if not exists(self.spark, record := f"{self.path}/{_BUCKET_COUNT}{self.n_buckets}"):
+            create(self.spark, record)
+        self._write(self._in_buckets(rows), "patch", label or "unnamed")
+        depths = Counter(bucket for buckets in self._layers().values() for bucket in buckets)
+        if deep := [bucket for bucket, depth in depths.items() if depth > self.compact_after]:
+            self.publish(lambda path: self._fold(deep, path))
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first batch."""
-        layers = [
-            self._scan(version.path, self._stored_schema).withColumn("_version", F.lit(version.number))
-            for version in self.live_versions()
-        ]
-        if not layers:
+    def live_versions(self) -> list[Version]:
+        """The versions that some bucket still reads, and the latest batch, which a restart may need."""
+        return sorted({*self._layers(), *[version for version in self.versions() if not version.is_whole][-1:]})
+
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some buckets or of all; none before the first batch."""
+        bulk, patches, begun = [], [], set()
+        for version, held in self._layers().items():
+            held = held if buckets is None else held.intersection(buckets)
+            for layers, part in ((bulk, held - begun), (patches, held & begun)):
+                if part:
+                    rows = self._scan(version.path, self._stored_schema).withColumn("_version", F.lit(version.number))
+                    layers.append(rows.where(f"{_BUCKET} IN ({', '.join(map(str, part))})"))
+            begun |= held
+        if not bulk:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows, *patches = layers
+        rows = reduce(DataFrame.unionByName, bulk)
         if patches:
             patched = reduce(DataFrame.unionByName, patches)
             age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_version")))
@@ -176,6 +204,37 @@ class KeyedTable(Table):
             rows = rows.join(patched.select(self.key), self.key, "left_anti").unionByName(newest)
         return rows.where(~F.col(REMOVED).eqNullSafe(True)).select(*self.schema.names)
 
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """The current rows of just the buckets that these keys fall in."""
+        return self.read(keys.agg(F.collect_set(self._bucket())).first()[0] if self.exists() else ())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.key).cast(self.schema[self.key].dataType)), F.lit(self.n_buckets))
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        """Spark deals rows by the same hash, so each bucket is one task and one file, in the order of its keys."""
+        dealt = rows.repartition(self.n_buckets, self.key).withColumn(_BUCKET, self._bucket())
+        return dealt.sortWithinPartitions(_BUCKET, self.key)
+
+    def _fold(self, buckets: Collection[int], path: str) -> None:
+        self._in_buckets(self.read(buckets)).write.partitionBy(_BUCKET).parquet(path)
+        # So that a bucket that has lost all its rows has a folder too.
+        for bucket in buckets:
+            create(self.spark, f"{path}/{_BUCKET}={bucket}/_FOLDED")
+
+    def _layers(self) -> dict[Version, set[int]]:
+        """Oldest first, the buckets of each version that no later one holds whole."""
+        layers, folded = {}, set()
+        for version in reversed(self.versions()):
+            if version not in self._buckets_of:
+                folders = find(self.spark, version.path, f"{_BUCKET}=*")
+                self._buckets_of[version] = {int(folder.rpartition("=")[2]) for folder in folders}
+            if held := self._buckets_of[version] - folded:
+                layers[version] = held
+            if version.is_whole and len(folded := folded | held) == self.n_buckets:
+                break
+        return dict(reversed(layers.items()))
+
 
 class Warehouse:
     """The folder that a job stores its tables in. Without a `root`, a new one in the shared folder."""

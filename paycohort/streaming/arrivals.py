@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from paycohort.runtime import parallelism, separate_session
+from paycohort.runtime import separate_session, state_partitions
 from paycohort.schema import INPUT_TABLES
-from paycohort.sources.files import is_file
-from paycohort.sources.tables import locate, with_short_names
+from paycohort.sources.files import file_size, is_file
+from paycohort.sources.tables import fingerprint, locate, with_short_names
 from paycohort.sources.warehouse import Warehouse
 
 Upkeep = Callable[[DataFrame, Warehouse], DataStreamWriter]
@@ -27,18 +28,29 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Pace:
+    """A batch takes files of up to `batch_bytes`, which bounds what a failure repeats however long the backlog is.
+
+    A table that is a lone file is replayed in `replay_batches`, or in more if that bound asks for it.
+    """
+
+    batch_bytes: int = 16 * 2**30
+    replay_batches: int = 3
+
+
+DEFAULT_PACE = Pace()
+
+
 def streaming_session(spark: SparkSession) -> SparkSession:
-    """A session for streams with large state. Whatever the caller has set explicitly stays as it is."""
-    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(spark))}
-    return separate_session(spark, {**wanted, **spark.conf.getAll})
+    """A session for streams with large state, which is cut into `state_partitions`. The caller's settings stay."""
+    sized = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
+    return separate_session(spark, {**STATE_SETTINGS, **spark.conf.getAll, **sized})
 
 
-def arriving(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+def arriving(spark: SparkSession, folder: str, table: str, batch_bytes: int = DEFAULT_PACE.batch_bytes) -> DataFrame:
     """The Parquet files that land in `folder`, read against the declared schema of an input table."""
-    reader = spark.readStream.schema(INPUT_TABLES[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return with_short_names(reader.parquet(folder))
+    return _stream(spark, folder, table, maxBytesPerTrigger=batch_bytes)
 
 
 def run_to_end(writer: DataStreamWriter) -> None:
@@ -46,28 +58,36 @@ def run_to_end(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def catch_up(
-    spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse, upkeep: Upkeep, batches: int
-) -> None:
-    """Run `upkeep` over an input table in about `batches` batches.
+def catch_up(spark: SparkSession, data_dir: str, table: str, warehouse: Warehouse, upkeep: Upkeep, pace: Pace) -> None:
+    """Run `upkeep` over an input table, batch by batch.
 
     A table that is a folder is streamed where it lies. Spark cannot stream a lone file, so that is
-    first cut into the files of a landing folder in the warehouse, once.
+    first cut into the files of a landing folder in the warehouse, once. A stream cannot take rows
+    back, so a lone file that has changed since is refused.
     """
     session = streaming_session(spark)
-    folder = locate(session, data_dir, table)
-    reader = session.read.schema(INPUT_TABLES[table])
-    if is_file(session, folder):
-        landing = warehouse.table(f"landing_{table}")
-        if not landing.exists():
-            landing.publish(_in_pieces(reader.parquet(folder), batches).parquet)
-        folder = landing.latest().path
-    files_per_batch = math.ceil(len(reader.parquet(folder).inputFiles()) / batches)
-    run_to_end(upkeep(arriving(session, folder, table, files_per_batch), warehouse))
-
-
-def _in_pieces(rows: DataFrame, batches: int, rows_per_task: int = 20_000) -> DataFrameWriter:
-    """A writer that cuts `rows`, without a shuffle, into enough files to keep the cluster busy in every batch."""
+    path = locate(session, data_dir, table)
+    if not is_file(session, path):
+        run_to_end(upkeep(arriving(session, path, table, pace.batch_bytes), warehouse))
+        return
+    reader, landing = session.read.schema(INPUT_TABLES[table]), warehouse.table(f"landing_{table}")
+    batches = max(pace.replay_batches, math.ceil(file_size(session, path) / pace.batch_bytes))
+    source = fingerprint(session, data_dir, table)
+    if not landing.exists():
+        landing.publish(_in_pieces(reader.parquet(path), batches).parquet, label=source)
+    elif not landing.is_at(source):
+        raise ValueError(f"{path} is not the file that this stream began with; give it a new output folder")
+    pieces = landing.latest().path
+    files_per_batch = math.ceil(len(reader.parquet(pieces).inputFiles()) / batches)
+    run_to_end(upkeep(_stream(session, pieces, table, maxFilesPerTrigger=files_per_batch), warehouse))
+
+
+def _stream(spark: SparkSession, folder: str, table: str, **limit: int) -> DataFrame:
+    return with_short_names(spark.readStream.schema(INPUT_TABLES[table]).options(**limit).parquet(folder))
+
+
+def _in_pieces(rows: DataFrame, batches: int, rows_per_task: int = 50_000) -> DataFrameWriter:
+    """A writer that cuts `rows`, without a shuffle, into equally many task-sized files for every batch."""
     rows_per_batch = max(rows.count(), 1) / batches
-    files_per_batch = min(parallelism(rows.sparkSession), math.ceil(rows_per_batch / rows_per_task))
+    files_per_batch = math.ceil(rows_per_batch / rows_per_task)
     return rows.write.option("maxRecordsPerFile", math.ceil(rows_per_batch / files_per_batch))

@@ -11,7 +11,8 @@ from paycohort.functions.parsing import parse_date
 from paycohort.operators.cleaning import typed
 from paycohort.operators.corrections import DELETED, RECORD, VERSION, superseding_changes
 from paycohort.operators.frames import stack
-from paycohort.schema import AMOUNT, DATE, DOUBLE, INT, LONG, REMOVED, UTC_TIME, YEAR, struct
+from paycohort.runtime import small_table
+from paycohort.schema import AMOUNT, DATE, DOUBLE, INT, LONG, UTC_TIME, YEAR, struct
 from paycohort.sources.warehouse import Warehouse
 
 _PERIOD = struct(program_year=LONG, month=INT)
@@ -31,18 +32,22 @@ class MonthlyTotals:
 
     def __init__(self, warehouse: Warehouse):
         self.versions = warehouse.keyed_table("monthly_versions", _VERSIONS, RECORD)
-        self.totals = warehouse.keyed_table("monthly_totals", _TOTALS, "period")
+        self.totals = warehouse.table("monthly_totals", _TOTALS)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch. Both tables skip a batch they have, so it can be run again after a stop at any point."""
         label = f"batch{batch_id}"
         if label not in self.versions.batches():
-            winners = superseding_changes(_contributions(changes), self.versions.read(), remember=["period", AMOUNT])
+            winners = superseding_changes(_contributions(changes), self.versions.read_around, ["period", AMOUNT])
             self.versions.upsert(winners, label)
-        self.totals.upsert(_moved_totals(self.totals.read(), self.versions.batch(label)), label)
+        if not self.totals.is_at(label):
+            self.totals.replace(_moved_totals(self._stored_totals(), self.versions.batch(label)), label)
 
     def read(self) -> DataFrame:
-        return self.totals.read().select("period.*", "n_payments", F.col(AMOUNT)["value"].alias("total_amount"))
+        return self._stored_totals().select("period.*", "n_payments", F.col(AMOUNT)["value"].alias("total_amount"))
+
+    def _stored_totals(self) -> DataFrame:
+        return self.totals.read() if self.totals.exists() else small_table(self.totals.spark, [], _TOTALS)
 
 
 def keep_monthly_totals(changes: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -68,5 +73,5 @@ def _moved_totals(totals: DataFrame, winners: DataFrame) -> DataFrame:
         .where(F.col("period").isNotNull())
         .groupBy("period")
         .agg(F.sum("n_payments").alias("n_payments"), sum_of_totals(AMOUNT).alias(AMOUNT))
-        .withColumn(REMOVED, F.col("n_payments") == 0)
+        .where("n_payments > 0")
     )

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import json
 import random
 from contextlib import contextmanager
-from datetime import datetime
+from datetime import date, datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from paycohort.plans import corrections, streams
+from paycohort.runtime import STATE_PARTITIONS_SETTING
 from paycohort.schema import HCP
 from paycohort.sources.warehouse import Table, Warehouse
+from paycohort.streaming.arrivals import Pace, streaming_session
 from tests import awkward_tables
-from tests.support import assert_rows, data_folder, payment, stated, write_file
+from tests.support import assert_rows, data_folder, payment, settings, stated, tuples, write_file
 
+FILE_BY_FILE = Pace(batch_bytes=1)
 STREAMS = {
     "stream_clean_payments": "payments_raw",
     "stream_hcp_engagement": "payments_raw",
@@ -85,9 +90,55 @@ def test_a_refresh_touches_only_the_hcps_concerned(spark, tmp_path):
     assert_rows(table.batch(table.batches()[-1]).select(HCP), [["moved from"], ["moved to"], ["deleted"], ["retained"]])
 
 
+def rebuilt_month_by_month(feed: list[tuple], folder) -> tuple[list[tuple], list[tuple]]:
+    """The history and the last profiles that a full rebuild after every month gives."""
+    history, before = [], {}
+    for month in sorted({date(row[4].year, row[4].month, 1) for row in feed}):
+        so_far = [row for row in feed if row[4].date().replace(day=1) <= month]
+        rebuilt = stated(data_folder(folder, payment_feed=so_far), "refresh_profiles")
+        after = {row[0]: row[1:] for row in tuples(rebuilt)}
+        for hcp in (hcp for hcp in {*before, *after} if before.get(hcp) != after.get(hcp)):
+            action = "inserted" if hcp not in before else "deleted" if hcp not in after else "updated"
+            history.append((month, hcp, action, *after.get(hcp, [None] * 14)))
+        before = after
+    return history, [(hcp, *profile) for hcp, profile in before.items()]
+
+
+def test_the_monthly_history_equals_full_rebuilds_after_a_stop_and_late_changes(spark, tmp_path):
+    feed, out = awkward_tables.payment_feed(random.Random(4)), tmp_path / "out"
+    earlier = [row for n, row in enumerate(feed) if n % 3 or row[4] < sorted(row[4] for row in feed)[100]]
+    with stopping_after_write(8):
+        corrections.monthly_profile_refresh(spark, data_folder(tmp_path / "earlier", payment_feed=earlier), out)
+
+    data_dir = data_folder(tmp_path, payment_feed=feed)
+    history, profiles = rebuilt_month_by_month(feed, tmp_path / "sql")
+    assert {row[2] for row in history} == {"inserted", "updated", "deleted"}
+    assert_rows(corrections.monthly_profile_refresh(spark, data_dir, out), history)
+    table = corrections.monthly_profiles_table(Warehouse(spark, out))
+    assert_rows(table.read(), profiles)
+    assert table.superseded()
+    reports = [json.loads(path.read_text()) for path in sorted(out.glob("reports/monthly_refresh/*.json"))]
+    assert sum({report["month"]: report["changes_read"] for report in reports}.values()) == len(feed)
+
+    files = set(out.rglob("*"))
+    assert_rows(corrections.monthly_profile_refresh(spark, data_dir, out), history)
+    assert set(out.rglob("*")) == files
+
+
+def test_a_backlog_makes_more_batches_and_state_is_sized_by_its_setting(spark, tmp_path):
+    for part in range(8):
+        write_file(path := tmp_path / "payments_raw.parquet" / f"{part}.parquet", "payments_raw", [payment(str(part))])
+    with settings(spark, {STATE_PARTITIONS_SETTING: "3"}):
+        assert streaming_session(spark).conf.get("spark.sql.shuffle.partitions") == "3"
+        pace = Pace(batch_bytes=2 * path.stat().st_size)
+        assert streams.stream_clean_payments(spark, tmp_path, tmp_path / "out", pace).count() == 8
+    assert len(list(tmp_path.glob("out/checkpoints/*/commits/[0-9]*"))) == 4
+    assert len(list(tmp_path.glob("out/checkpoints/*/state/0/[0-9]*"))) == 3
+
+
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_goes_on_from_its_checkpoint(spark, tmp_path, job):
-    name, out, run = STREAMS[job], tmp_path / "out", getattr(streams, job)
+    name, out, run = STREAMS[job], tmp_path / "out", partial(getattr(streams, job), pace=FILE_BY_FILE)
     rows, landing = awkward_tables.all_tables(seed=6)[name], tmp_path / "live" / f"{name}.parquet"
     half = len(rows) // 2
     write_file(landing / "1.parquet", name, rows[:half])
@@ -109,7 +160,7 @@ def test_a_stream_goes_on_from_its_checkpoint(spark, tmp_path, job):
     ],
 )
 def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, tmp_path, job, stop):
-    name, run = STREAMS[job], getattr(streams, job)
+    name, run = STREAMS[job], partial(getattr(streams, job), pace=FILE_BY_FILE)
     rows = awkward_tables.all_tables(seed=7)[name]
     for part in range(3):
         write_file(tmp_path / "live" / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])
@@ -124,6 +175,6 @@ def test_a_lone_file_is_streamed_in_several_batches_and_only_once(spark, tmp_pat
     data_dir = data_folder(tmp_path / "data", payments_raw=[payment(str(i % 7)) for i in range(40)])
     out, before = tmp_path / "out", spark.conf.getAll
     for _ in range(2):
-        assert streams.stream_clean_payments(spark, data_dir, out, batches=4).count() == 7
+        assert streams.stream_clean_payments(spark, data_dir, out, Pace(replay_batches=4)).count() == 7
     assert len(list(out.glob("checkpoints/*/commits/[0-9]*"))) == 4
     assert spark.conf.getAll == before

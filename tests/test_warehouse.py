@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from paycohort.runtime import fresh_folder, materialise, shared_folder
+from paycohort.plans.corrections import merge_batch, versions_table
+from paycohort.runtime import STATE_PARTITIONS_SETTING, fresh_folder, materialise, shared_folder
 from paycohort.schema import LONG, TEXT, struct
 from paycohort.sources.warehouse import Warehouse
-from tests.support import assert_rows
+from tests.support import assert_rows, payment, physical_plan, settings, table
 
 
 @pytest.fixture
@@ -68,7 +71,32 @@ def test_upserts(spark, warehouse, compact_after):
     for label, rows in batches:
         table.upsert(spark.createDataFrame(rows, "key long, note string, removed boolean"), label)
     assert_rows(table.read(), [(1, "second"), (3, "back"), (4, "new"), (5, "unnamed")])
-    assert len(table.live_versions()) <= compact_after
+    assert all(physical_plan(table.read([n])).count("FileScan") < 2 * compact_after for n in range(table.n_buckets))
+
+
+def test_a_small_batch_reads_and_compacts_only_its_bucket(spark, tmp_path):
+    def changes(records, day: int):
+        when = datetime(2022, 1, day)
+        return table(spark, "payment_feed", [(day, record, "NEW", when, when, *payment()) for record in records])
+
+    versions = versions_table(Warehouse(spark, tmp_path))
+    versions.compact_after = 2
+    merge_batch(versions, changes(range(200), 1), "load")
+    merge_batch(versions, changes([7], 2), "first")
+    (own,) = tmp_path.glob("*/*.first/key_bucket=*")
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/*.load/*/*.parquet") if path.parent.name != own.name}
+    # Corrupted for the test, so that any read of them fails.
+    for path in others:
+        path.write_bytes(b"not Parquet")
+
+    merge_batch(versions, changes([7], 3), "second")
+    assert len(others) == 7 and [path.name for path in tmp_path.glob("*/*.whole.*/key_bucket=*")] == [own.name]
+    for path, content in others.items():
+        path.write_bytes(content)
+    with settings(spark, {STATE_PARTITIONS_SETTING: "3"}):
+        reopened = versions_table(Warehouse(spark, tmp_path))
+        assert reopened.n_buckets == 8 and reopened.superseded() == [reopened.versions()[1].path]
+        assert_rows(reopened.read().select("record_id", "change_id"), [(n, 3 if n == 7 else 1) for n in range(200)])
 
 
 def test_scratch_data_goes_to_the_shared_folder(spark):
