@@ -12,21 +12,29 @@ from paycohort.operators.cleaning import identified, tidy, typed
 from paycohort.operators.profiles import Step, as_they_are, labelled_profiles, yearly_profiles
 from paycohort.runtime import materialise
 from paycohort.schema import PAYMENTS, PROFILES, YEAR
-from paycohort.sources.tables import has_table, read_table
+from paycohort.sources.tables import fingerprint, has_table, read_table
 from paycohort.sources.warehouse import Table, Warehouse, YearlyTable
 
 
 def payments_table(warehouse: Warehouse) -> YearlyTable:
+    """Each version of this table is labelled with its `provenance`."""
     return warehouse.yearly_table("payments", PAYMENTS)
 
 
 def profile_table(warehouse: Warehouse) -> Table:
-    """Each version of this table is labelled with `study_label` of its years."""
+    """Each version of this table is labelled with the `study_label` of its payments and years."""
     return warehouse.table("hcp_features", PROFILES)
 
 
-def study_label(year: int, target_year: int) -> str:
-    return f"{year}-{target_year}"
+def study_label(source: str, year: int, target_year: int) -> str:
+    return f"{year}-{target_year}-{source}"
+
+
+def provenance(spark: SparkSession, data_dir: str) -> str:
+    """What tells the folder's payments from any others, so that a table made from those is not taken for current."""
+    if is_prepared(spark, data_dir):
+        return payments_table(Warehouse(spark, data_dir)).latest().label
+    return fingerprint(spark, data_dir, "payments_raw")
 
 
 def is_prepared(spark: SparkSession, data_dir: str) -> bool:
@@ -58,7 +66,7 @@ def profiles_of(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
     """The profiles of `year`, labelled by the year after."""
     if is_prepared(spark, data_dir):
         prepared = profile_table(Warehouse(spark, data_dir))
-        if prepared.exists() and prepared.latest().label == study_label(year, year + 1):
+        if prepared.is_at(study_label(provenance(spark, data_dir), year, year + 1)):
             return prepared.read()
     payments, prepare = identified_payments(spark, data_dir)
     return labelled_profiles(payments, year, year + 1, prepare)

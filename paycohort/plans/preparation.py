@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,7 +23,7 @@ from paycohort.plans.inputs import (
 )
 from paycohort.runtime import together
 from paycohort.schema import AMOUNT, HCP, LABEL, PAYMENTS, PROFILE_YEAR, TARGET_YEAR, YEAR, YEARLY_PROFILES
-from paycohort.sources.tables import read_table
+from paycohort.sources.tables import fingerprint, read_table
 from paycohort.sources.warehouse import Warehouse
 
 SECRET_VARIABLE = "PAYCOHORT_PSEUDONYM_SECRET"
@@ -35,8 +36,9 @@ def clean_payments(spark: SparkSession, data_dir: str, output_dir: str | None =
     is added, and rows that are then equal count once. Returns the stored rows.
     """
     warehouse, counts = Warehouse(spark, output_dir), Observation()
+    source = fingerprint(spark, data_dir, "payments_raw")
     tally = cleaning.cleaning_tally(raw_payments(spark, data_dir)).observe(counts, *cleaning.cleaning_counts())
-    stored = payments_table(warehouse).replace(cleaning.identified(tally).select(*PAYMENTS.names))
+    stored = payments_table(warehouse).replace(cleaning.identified(tally).select(*PAYMENTS.names), source)
     warehouse.report("cleaning", counts.get)
     return stored
 
@@ -87,7 +89,7 @@ def prepare_from_api(
     # The dataset that a record came from decides its year. What the record itself says is kept beside it.
     cleaned = cleaning.clean_dedup_first(checked_records(pages, warehouse)).withColumnRenamed(YEAR, "declared_year")
     cleaned = cleaned.withColumn(YEAR, F.col("dataset_year").cast("long")).drop("dataset_year")
-    payments = payments_table(warehouse).replace(cleaned)
+    payments = payments_table(warehouse).replace(cleaned, f"api{uuid.uuid4().hex}")
     stored, _ = together(
         lambda: _store_profiles(warehouse, payments, year, target_year),
         lambda: warehouse.replace("quality_audit", quality.yearly_audit(payments)),
@@ -100,7 +102,8 @@ def _store_profiles(warehouse: Warehouse, payments: DataFrame, year: int, target
     report = Observation()
     figures = F.count("*").alias("n_profiles"), F.avg(LABEL).alias("retention_rate")
     labelled = profiles.labelled_profiles(payments, year, target_year).observe(report, *figures)
-    stored = profile_table(warehouse).replace(labelled, study_label(year, target_year))
+    label = study_label(payments_table(warehouse).latest().label, year, target_year)
+    stored = profile_table(warehouse).replace(labelled, label)
     warehouse.report("profiles", report.get)
     return stored
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paycohort.operators import churn, cohorts, concentration
 from paycohort.plans.inputs import cleaned_payments, identified_payments, typed_payments
-from paycohort.schema import PROFILE_YEAR
+from paycohort.schema import DATE, PROFILE_YEAR, TEXT, check_schema, struct
 
 
 def cohort_status(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
@@ -31,9 +31,11 @@ def churn_six_month_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Churn as silence: a row for each time that an HCP was not paid for over six calendar months.
 
     `next_payment_date` is null if they never were again; the gap then runs to the end of the data.
+    Payments that were prepared without their dates are refused.
     """
     # Only distinct days matter, so of all the cleaning only the filter on ids has any effect.
     payments, _ = identified_payments(spark, data_dir)
+    check_schema("payments", payments.schema, struct(**{DATE: TEXT}))
     return churn.payment_gaps(payments, months=6)
 
 
