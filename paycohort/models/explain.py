@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +19,18 @@ from paycohort.functions.money import ratio
 from paycohort.models import tree_arrays
 from paycohort.models.evaluation import with_prediction
 from paycohort.models.features import unscaled_feature
-from paycohort.models.retention import RetentionModel
+from paycohort.models.retention import PRIOR, RetentionModel
 from paycohort.operators.frames import overall
 from paycohort.operators.ordering import top
-from paycohort.runtime import fresh_folder, materialise, parallelism
+from paycohort.runtime import fresh_folder, materialise, tasks_for
 from paycohort.schema import HCP
 
 # About 250 MB of arrays.
 MAX_NODES = 5_000_000
+# Explaining takes far longer per byte than Spark assumes when it sizes tasks.
+PROFILES_PER_TASK = 20_000
+
+_NODE_FIELDS = ["feature", "threshold", "left_child", "right_child", "weight", "weight_retained"]
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,9 @@ class Forest:
     @classmethod
     def from_model(cls, spark: SparkSession, model: RetentionModel) -> Forest:
         """From a fitted model. MLlib gives out the training weights of its nodes only in its saved form."""
+        if model.forest is None:
+            leaf = dict.fromkeys(_NODE_FIELDS, np.nan) | {"node": 0, "weight": 0.0, "weight_retained": 0.0}
+            return cls._broadcast(spark, pd.DataFrame([leaf]), model.encoder.names)
         path = fresh_folder(spark)
         model.forest.save(path)
         saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
@@ -59,7 +67,7 @@ class Forest:
             F.col("leftChild").alias("left_child"),
             F.col("rightChild").alias("right_child"),
             F.get("impurityStats", 0).alias("weight"),
-            F.get("impurityStats", 1).alias("weight_retained"),
+            (F.get("impurityStats", 1) + PRIOR * F.get("impurityStats", 0)).alias("weight_retained"),
         )
         return cls._broadcast(spark, _collect_nodes(nodes), model.encoder.names)
 
@@ -75,7 +83,7 @@ class Forest:
             left=np.where(is_leaf, own, root + nodes["left_child"]).astype(int),
             right=np.where(is_leaf, own, root + nodes["right_child"]).astype(int),
             weight=weight,
-            value=nodes["weight_retained"].to_numpy() / np.where(weight > 0, weight, 1),
+            value=(nodes["weight_retained"] / nodes["weight"]).fillna(PRIOR).to_numpy(),
         )
         # Weights add up from the leaves, so the weighted mean of a tree's leaves is the value of its root.
         return cls(spark.sparkContext.broadcast(vars(trees)), features, float(trees.value[trees.roots].mean()))
@@ -90,9 +98,9 @@ class Forest:
 
     def explain(self, profiles: DataFrame, vector: Column) -> DataFrame:
         """A row per profile and feature with its `shap_value`. With `base_value` they add up to the score."""
-        # Explaining takes far longer per byte than Spark assumes when it merges small partitions.
-        vectors = profiles.select(HCP, vector.alias("vector")).repartition(parallelism(profiles.sparkSession), HCP)
-        values = vectors.select(HCP, F.posexplode(tree_arrays.shapley_values(self.trees, F.col("vector"))))
+        profiles = materialise(profiles)
+        dealt_out = profiles.repartition(tasks_for(profiles.sparkSession, profiles.count(), PROFILES_PER_TASK), HCP)
+        values = dealt_out.select(HCP, F.posexplode(tree_arrays.shapley_values(self.trees, vector)))
         return values.select(
             HCP,
             F.get(F.lit(self.features).cast("array<string>"), F.col("pos")).alias("feature"),
@@ -102,8 +110,7 @@ class Forest:
 
 
 def _collect_nodes(nodes: DataFrame) -> pd.DataFrame:
-    fields = ["feature", "threshold", "left_child", "right_child", "weight", "weight_retained"]
-    frame = nodes.select("tree_id", "node", *fields).limit(MAX_NODES + 1).toArrow().to_pandas()
+    frame = nodes.select("tree_id", "node", *_NODE_FIELDS).limit(MAX_NODES + 1).toArrow().to_pandas()
     if not 0 < len(frame) <= MAX_NODES:
         raise ValueError(f"a forest must have between 1 and {MAX_NODES} nodes to be sent to every executor")
     return frame.sort_values(["tree_id", "node"], ignore_index=True)
@@ -111,7 +118,8 @@ def _collect_nodes(nodes: DataFrame) -> pd.DataFrame:
 
 def explain_model(model: RetentionModel, profiles: DataFrame) -> DataFrame:
     """The Shapley values of a fitted model's score, for every profile and encoded feature."""
-    return Forest.from_model(profiles.sparkSession, model).explain(model.encoder.transform(profiles), F.col("encoded"))
+    encoded = model.encoder.transform(profiles).select(HCP, "features")
+    return Forest.from_model(profiles.sparkSession, model).explain(encoded, vector_to_array(F.col("features")))
 
 
 def mean_absolute_shap(explained: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +33,9 @@ class Scaling:
 
     @classmethod
     def fit(cls, profiles: DataFrame) -> Scaling:
-        """Nulls are skipped, and a constant feature gets deviation 1."""
-        row = profiles.selectExpr(*(f"array(avg({name}), stddev_pop({name}))" for name in NUMERIC_FEATURES)).first()
+        """Nulls are skipped. A constant feature gets its value and deviation 1, whatever noise its sums have."""
+        moments = "IF(min({0}) < max({0}), array(avg({0}), stddev_pop({0})), array(double(min({0})), 1D))"
+        row = profiles.selectExpr(*map(moments.format, NUMERIC_FEATURES)).first()
         return cls({name: (mean, spread or 1.0) for name, (mean, spread) in zip(NUMERIC_FEATURES, row, strict=True)})
 
     def transform(self, profiles: DataFrame) -> DataFrame:
@@ -100,25 +102,24 @@ class FeatureEncoder:
     def transform(self, profiles: DataFrame) -> DataFrame:
         """Add the `z_` columns, the row's `specialty_position` and `specialty_feature`, and the vector.
 
-        The vector comes as the array `encoded` and as `features`, an MLlib vector that carries its names.
-        It is rounded to single precision, so that the order in which the means were summed cannot tip a split.
+        `features` is an MLlib vector that carries its names, and is sparse where that is smaller. It is
+        rounded to single precision, so that the order in which the means were summed cannot tip a split.
         """
-        indicators, indicator = _texts(self.vocabulary.indicators), F.col("indicator")
-        one_hot = F.transform(indicators, lambda _, number: indicator.eqNullSafe(number).cast("double"))
-        attributes = [{"idx": position, "name": name} for position, name in enumerate(self.names)]
-        metadata = {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
-        return (
-            self.vocabulary.transform(self.scaling.transform(profiles))
-            .withColumns(
-                {
-                    "specialty_position": indicator + len(Z_COLUMNS),
-                    "specialty_feature": F.get(indicators, indicator),
-                    "encoded": F.concat(F.array(*Z_COLUMNS).cast("array<float>").cast("array<double>"), one_hot),
-                }
-            )
-            .select("*", array_to_vector("encoded").alias("features", metadata=metadata))
-            .drop("indicator")
+        indicators, indicator = self.vocabulary.indicators, F.col("indicator")
+        # An unseen specialty is one more category, the last, which the encoder leaves without an indicator.
+        categories = {"ml_attr": {"type": "nominal", "num_vals": len(indicators) + 1}}
+        rows = self.vocabulary.transform(self.scaling.transform(profiles)).select(
+            "*",
+            (indicator + len(Z_COLUMNS)).alias("specialty_position"),
+            F.get(_texts(indicators), indicator).alias("specialty_feature"),
+            F.coalesce(indicator, F.lit(len(indicators))).alias("category", metadata=categories),
+            array_to_vector(F.array(*Z_COLUMNS).cast("array<float>")).alias("numeric", metadata=_numeric(Z_COLUMNS)),
         )
+        parts = ["numeric", "one_hot"] if indicators else ["numeric"]
+        if indicators:
+            rows = OneHotEncoder(inputCol="category", outputCol="one_hot").fit(rows).transform(rows)
+        assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
+        return assembled.withMetadata("features", _numeric(self.names)).drop("indicator", "category", *parts)
 
     def save(self, path: str) -> None:
         seen = self.vocabulary.seen
@@ -135,19 +136,26 @@ class FeatureEncoder:
         return cls(scaling, Vocabulary.of(spark.read.parquet(f"{path}/specialties")))
 
 
-def cluster_features(profiles: DataFrame) -> DataFrame:
-    """Add the `z_` columns that segments are found in.
+def cluster_features(profiles: DataFrame, scaling: Scaling | None = None) -> DataFrame:
+    """Add the `z_` columns that segments are found in, by the profiles' own `cluster_scaling` or a given one.
 
     Counts and amounts go through ln(1 + x) first, or a handful of very large HCPs would get a cluster
     to themselves. Nulls count as 0, and so do values of -1 or less, which have no logarithm.
     """
-    logged = {name: F.coalesce(F.log1p(name), F.lit(0.0)) for name in SIZE_FEATURES}
-    compressed = profiles.withColumn("profile", F.struct("*")).withColumns(logged).fillna(0.0, NUMERIC_FEATURES)
+    return (scaling or cluster_scaling(profiles)).transform(_compressed(profiles)).select("profile.*", *Z_COLUMNS)
+
+
+def cluster_scaling(profiles: DataFrame) -> Scaling:
     without_logarithm = profiles.where(F.least(*SIZE_FEATURES) <= -1)
-    scaling, n_without_logarithm = together(lambda: Scaling.fit(compressed), without_logarithm.count)
+    scaling, n_without_logarithm = together(lambda: Scaling.fit(_compressed(profiles)), without_logarithm.count)
     level = logging.WARNING if n_without_logarithm else logging.INFO
     log.log(level, "%d profiles have a value of -1 or less, whose logarithm is taken as 0", n_without_logarithm)
-    return scaling.transform(compressed).select("profile.*", *Z_COLUMNS)
+    return scaling
+
+
+def _compressed(profiles: DataFrame) -> DataFrame:
+    logged = {name: F.coalesce(F.log1p(name), F.lit(0.0)) for name in SIZE_FEATURES}
+    return profiles.withColumn("profile", F.struct("*")).withColumns(logged).fillna(0.0, NUMERIC_FEATURES)
 
 
 def unscaled_feature(name: str) -> Column:
@@ -159,5 +167,11 @@ def unscaled_feature(name: str) -> Column:
     raise ValueError(f"profiles have no feature {name!r}")
 
 
+def _numeric(names: list[str]) -> dict:
+    """MLlib's description of a vector whose positions have these names and are split by thresholds."""
+    attributes = [{"idx": position, "name": name} for position, name in enumerate(names)]
+    return {"ml_attr": {"attrs": {"numeric": attributes}, "num_attrs": len(attributes)}}
+
+
 def _texts(values: list[str]) -> Column:
     return F.lit(values).cast("array<string>")

@@ -3,14 +3,15 @@
 The forest is grown as a regression on the 0/1 label. The variance of such a label is half its Gini
 impurity, so the splits and importances are a classifier's, and a leaf's mean is its retained share.
 MLlib's own classifier would merge sibling leaves that vote alike, which blurs the probabilities.
+The label is taken relative to the prior, which is then what a tree says that happened to draw no row.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,22 +26,30 @@ from paycohort.models.sampling import (
     fits_at_once,
     in_fixed_layout,
     stratified_folds,
+    stratified_split,
 )
-from paycohort.operators.frames import stack
+from paycohort.operators.frames import overall, stack
 from paycohort.runtime import concurrently, materialise, small_table, together
 from paycohort.schema import DOUBLE, INT, LABEL, SPECIALTY, TEXT, struct
 
+log = logging.getLogger(__name__)
+
+# The classes are balanced, so without evidence both are equally likely.
+PRIOR = 0.5
+# The share of distinct rows in a bootstrap sample. Drawn without repeats, they make a leaf's rows real ones.
+ROWS_PER_TREE = 0.632
+
 # Gains below this are floating-point noise in a node that holds one class only.
 _SMALLEST_GAIN = 1e-12
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """`max_depth` trades time for little: every level is one more pass over the training rows."""
+    """`max_depth` is the depth that ranked validation rows best; deeper trees overfit. MLlib allows up to 30."""
 
     n_trees: int = 300
     min_leaf_rows: int = 5
-    max_depth: int = 6
+    max_depth: int = 8
     min_specialty_rows: int = 20
     seed: int = 0
 
@@ -64,34 +73,34 @@ class RetentionModel:
     """A fitted forest together with the scaling and the specialty vocabulary that it was fitted with."""
 
     encoder: FeatureEncoder
-    forest: RandomForestRegressionModel
+    forest: RandomForestRegressionModel | None
 
     @classmethod
     def fit(cls, training: DataFrame, settings: ForestSettings = DEFAULT_FOREST) -> RetentionModel:
         """Fit everything, the balancing class weights included, on `training` alone.
 
-        Without training rows the model knows nothing and gives every profile 0.5.
+        Without training rows there is no forest: that is logged, and every profile gets the `PRIOR`.
         """
         sizes, encoder = together(
             lambda: class_sizes(training), lambda: FeatureEncoder.fit(training, settings.min_specialty_rows)
         )
         n_rows = sum(sizes.values())
-        if n_rows:
-            examples = in_fixed_layout(encoder.transform(training), _training_partitions(n_rows))
-            examples = examples.withColumn("class_weight", class_weight(sizes))
-        else:
-            examples = _one_blank_row_per_class(training.sparkSession, len(encoder.names))
+        if not n_rows:
+            log.warning("there are no training rows, so no forest is fitted and every profile scores %s", PRIOR)
+            return cls(encoder, None)
+        examples = in_fixed_layout(encoder.transform(training), _training_partitions(n_rows))
+        examples = examples.withColumns({"class_weight": class_weight(sizes), "surprise": F.col(LABEL) - PRIOR})
         learner = _ForestLearner(
-            labelCol=LABEL,
-            predictionCol="proba",
+            labelCol="surprise",
+            predictionCol="lift",
             weightCol="class_weight",
             numTrees=settings.n_trees,
             minInstancesPerNode=settings.min_leaf_rows,
             maxDepth=settings.max_depth,
             featureSubsetStrategy="sqrt",
             minInfoGain=_SMALLEST_GAIN,
-            # Resampling a set that is too small to split would only leave some trees without rows.
-            bootstrap=n_rows >= 2 * settings.min_leaf_rows,
+            bootstrap=False,
+            subsamplingRate=ROWS_PER_TREE,
             cacheNodeIds=True,
             seed=settings.seed,
         )
@@ -99,9 +108,10 @@ class RetentionModel:
 
     def transform(self, profiles: DataFrame) -> DataFrame:
         """Add the encoder's columns, `proba` (the chance of being paid again) and `prediction`."""
-        scored = self.forest.transform(self.encoder.transform(profiles))
-        within_bounds = F.greatest(F.lit(0.0), F.least("proba", F.lit(1.0)))
-        return evaluation.with_prediction(scored.withColumn("proba", within_bounds))
+        encoded = self.encoder.transform(profiles)
+        scored = self.forest.transform(encoded) if self.forest else encoded.withColumn("lift", F.lit(0.0))
+        within_bounds = F.greatest(F.lit(0.0), F.least(F.col("lift") + PRIOR, F.lit(1.0)))
+        return evaluation.with_prediction(scored.withColumn("proba", within_bounds).drop("lift"))
 
     def score(self, profiles: DataFrame) -> DataFrame:
         """Add only `proba` and `prediction`."""
@@ -109,17 +119,20 @@ class RetentionModel:
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Every encoded feature with its share of the forest's decrease in impurity, largest first."""
-        shares = zip(self.encoder.names, self.forest.featureImportances.toArray().tolist(), strict=True)
-        ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
+        names = self.encoder.names
+        shares = self.forest.featureImportances.toArray().tolist() if self.forest else [0.0] * len(names)
+        ranked = sorted(zip(names, shares, strict=True), key=lambda share: (-share[1], share[0]))
         rows = [(*share, position) for position, share in enumerate(ranked, start=1)]
         return small_table(spark, rows, struct(feature=TEXT, importance=DOUBLE, position=INT))
 
     def save(self, path: str) -> None:
-        together(lambda: self.encoder.save(path), lambda: self.forest.save(f"{path}/forest"))
+        together(lambda: self.encoder.save(path), lambda: self.forest and self.forest.save(f"{path}/forest"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RetentionModel:
-        return cls(FeatureEncoder.load(spark, path), RandomForestRegressionModel.load(f"{path}/forest"))
+        encoder = FeatureEncoder.load(spark, path)
+        was_trained = bool(encoder.vocabulary.indicators)
+        return cls(encoder, RandomForestRegressionModel.load(f"{path}/forest") if was_trained else None)
 
 
 def _training_partitions(n_rows: int) -> int:
@@ -131,11 +144,6 @@ def _forests_at_once(training: DataFrame) -> int:
     return fits_at_once(training, _training_partitions(training.count()))
 
 
-def _one_blank_row_per_class(spark: SparkSession, n_features: int) -> DataFrame:
-    blank = array_to_vector(F.array_repeat(F.lit(0.0), n_features))
-    return spark.range(2).select(F.col("id").alias(LABEL), blank.alias("features"), F.lit(1.0).alias("class_weight"))
-
-
 def majority_baseline(split: DataFrame) -> DataFrame:
     """How well always predicting the training majority (lost, if there is none) does on the test rows."""
     sizes = class_sizes(split.where(TRAIN))
@@ -185,3 +193,24 @@ def compare_dedicated_models(split: DataFrame, settings: ForestSettings = DEFAUL
         .join(areas, SPECIALTY, "left")
         .withColumn("use_dedicated", (F.col("dedicated_auc") > F.col("shared_auc")).eqNullSafe(True))
     )
+
+
+def revalidate_by_state(profiles: DataFrame, home_state: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
+    """Per state, how well one model of the home state's training rows ranks the profiles that it never saw."""
+    is_home = F.col("state") == home_state
+    split = stratified_split(materialise(profiles.where(is_home)))
+    model = RetentionModel.fit(split.where(TRAIN), settings)
+    cases = split.where(TEST).select(profiles.columns).unionByName(profiles.where(~is_home))
+    metrics = evaluation.ranking_metrics(evaluation.score_levels(model.score(cases), ["state"]), ["state"])
+
+    has_learnt = F.lit(all(class_sizes(split.where(TRAIN)).values()))
+    figures = (F.when(has_learnt, F.col(name)).alias(name) for name in ("roc_auc", "average_precision"))
+    rated = materialise(metrics.select("state", "n_cases", *figures))
+    return (
+        profiles.dropna(subset="state")
+        .groupBy("state")
+        .agg(F.count("*").alias("n_hcps"), F.avg(LABEL).alias("retention_rate"))
+        .join(rated, "state", "left")
+        .fillna({"n_cases": 0})
+        .withColumn("auc_gap", F.col("roc_auc") - overall(rated.where(is_home), F.max("roc_auc")))
+    )

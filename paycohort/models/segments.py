@@ -3,40 +3,57 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycohort.functions.money import ratio, rounded, total
-from paycohort.models.features import Z_COLUMNS, cluster_features
+from paycohort.models.features import Z_COLUMNS, Scaling, cluster_features, cluster_scaling
 from paycohort.models.sampling import fits_at_once, in_fixed_layout
 from paycohort.runtime import concurrently, materialise
-from paycohort.schema import LABEL
+from paycohort.schema import HCP, LABEL
+
+NO_SEGMENT = -1
 
 _ROWS_PER_PARTITION = 50_000
 
 
-def assign_segments(
-    profiles: DataFrame, k: int = 4, starts: int = 10, max_iterations: int = 300, seed: int = 0
-) -> DataFrame:
-    """Add `segment`, numbered from 0 by ascending mean spend, and the `squared_distance` to its centre."""
-    n_profiles = profiles.count()
-    points = materialise(in_fixed_layout(cluster_features(profiles), math.ceil(n_profiles / _ROWS_PER_PARTITION)))
-    centres = _best_centres(points, k, range(seed, seed + starts), max_iterations)
+@dataclass(frozen=True)
+class Segmentation:
+    """The scaling that the segments were found under, and their centres by ascending mean spend."""
+
+    scaling: Scaling
+    centres: list[list[float]]
+
+    @classmethod
+    def fit(
+        cls, profiles: DataFrame, k: int = 4, starts: int = 10, max_iterations: int = 300, seed: int = 0
+    ) -> Segmentation:
+        scaling, n_partitions = cluster_scaling(profiles), math.ceil(profiles.count() / _ROWS_PER_PARTITION)
+        points = materialise(in_fixed_layout(cluster_features(profiles, scaling), n_partitions))
+        centres = _best_centres(points, k, range(seed, seed + starts), max_iterations)
+        spend = _with_nearest(points, centres).groupBy("segment").agg(_mean_spend().alias("spend"))
+        return cls(scaling, [centres[row.segment] for row in spend.orderBy("spend", "segment").take(k)])
+
+    def assign(self, profiles: DataFrame) -> DataFrame:
+        """Add the nearest `segment`, the lower one on a tie, and the `squared_distance` to its centre."""
+        assigned = _with_nearest(cluster_features(profiles, self.scaling), self.centres)
+        return assigned.select(*profiles.columns, "segment", "squared_distance")
+
+
+def assign_segments(profiles: DataFrame, k: int = 4, **options) -> DataFrame:
+    """Find the profiles' own segments, and assign them."""
+    return Segmentation.fit(profiles, k, **options).assign(profiles)
 
+
+def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     distances = F.transform(F.lit(centres).cast("array<array<double>>"), _squared_distance)
-    assigned = points.withColumn("distances", distances).withColumns(
-        {
-            "squared_distance": F.array_min("distances"),
-            "cluster": F.array_position("distances", F.array_min("distances")),
-        }
-    )
-    by_spend = assigned.groupBy("cluster").agg(_mean_spend().alias("spend")).orderBy("spend", "cluster").take(k)
-    numbering = F.lit([row.cluster for row in by_spend]).cast("array<long>")
-    segment = (F.array_position(numbering, F.col("cluster")) - 1).cast("int")
-    return assigned.select(*profiles.columns, segment.alias("segment"), "squared_distance")
+    least = F.array_min("distances")
+    nearest = {"segment": (F.array_position("distances", least) - 1).cast("int"), "squared_distance": least}
+    return points.withColumn("distances", distances).withColumns(nearest)
 
 
 def _best_centres(points: DataFrame, k: int, seeds: range, max_iterations: int) -> list[list[float]]:
@@ -77,3 +94,21 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
         rounded(F.avg(LABEL), 2).alias("retention_rate"),
     )
     return summary.orderBy("segment")
+
+
+def migration(cohort: DataFrame, next_cohort: DataFrame, year: int, k: int = 4) -> DataFrame:
+    """The HCPs and spend on each way from a segment of `year` to one of the next, under the first year's segments."""
+    found, origin, destination = Segmentation.fit(cohort, k), f"segment_{year}", f"segment_{year + 1}"
+    totals = [f"total_{year}", f"total_{year + 1}"]
+    before, after = (
+        found.assign(profiles).select(HCP, F.col("segment").alias(segment), F.col("total_amount").alias(spend))
+        for profiles, segment, spend in zip((cohort, next_cohort), (origin, destination), totals, strict=True)
+    )
+    ways = (
+        before.join(after, HCP, "full" if found.centres else "left")
+        .fillna(NO_SEGMENT, [origin, destination])
+        .groupBy(origin, destination)
+        .agg(F.count("*").alias("n_hcps"), *(total(name)["value"].alias(name) for name in totals))
+    )
+    share = ratio("n_hcps", F.sum("n_hcps").over(Window.partitionBy(origin)))
+    return ways.select(origin, destination, "n_hcps", share.alias("share_of_origin"), *totals)

@@ -13,9 +13,9 @@ from paycohort.models.retention import DEFAULT_FOREST, ForestSettings, Retention
 from paycohort.models.sampling import TEST, TRAIN
 from paycohort.operators.frames import side_by_side
 from paycohort.operators.profiles import engagement_kpis
-from paycohort.plans.inputs import profile_table, profiles_of, study_label, two_cohorts
+from paycohort.plans.inputs import profile_table, profiles_of, provenance, study_label, two_cohorts
 from paycohort.runtime import materialise, together
-from paycohort.schema import HCP, LABEL, PROFILE_YEAR, SPECIALTY, TARGET_YEAR, YEAR
+from paycohort.schema import HCP, LABEL, PROFILE_YEAR, SPECIALTY, YEAR
 from paycohort.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,8 +42,9 @@ def feature_matrix(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR)
     Both are fitted on `year` alone. Rare specialties share an indicator, and a new one has none.
     """
     cohort, next_cohort = two_cohorts(spark, data_dir, year)
-    encoded = features.FeatureEncoder.fit(cohort).transform(cohort.unionByName(next_cohort))
-    n_features = F.array_size("encoded").alias("n_features")
+    encoder = features.FeatureEncoder.fit(cohort)
+    encoded = encoder.transform(cohort.unionByName(next_cohort))
+    n_features = F.lit(len(encoder.names)).alias("n_features")
     return encoded.select(HCP, YEAR, *features.Z_COLUMNS, "specialty_position", "specialty_feature", n_features)
 
 
@@ -138,6 +139,28 @@ def segment_summary(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR
     return segmentation.segment_summary(_segmented(spark, data_dir, year, k))
 
 
+def segment_migration(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR, k: int = 4) -> DataFrame:
+    """How HCPs and their spend move between the segments of `year` when these are applied to the next.
+
+    A row per pair of segments that occurs. Segment -1 is that of HCPs who leave, or who have yet to arrive.
+    """
+    return segmentation.migration(*two_cohorts(spark, data_dir, year), year, k)
+
+
+def revalidate_by_state(
+    spark: SparkSession,
+    data_dir: str,
+    home_state: str = "WV",
+    year: int = PROFILE_YEAR,
+    forest: ForestSettings = DEFAULT_FOREST,
+) -> DataFrame:
+    """Whether a model of one state may be used in others: a row per state with its ROC area and `auc_gap` to home.
+
+    The home state is rated on its test rows. Nothing is rated unless its training rows have both outcomes.
+    """
+    return retention.revalidate_by_state(materialise(profiles_of(spark, data_dir, year)), home_state, forest)
+
+
 def score_next_cohort(
     spark: SparkSession,
     data_dir: str,
@@ -166,17 +189,21 @@ def score_next_cohort(
 
 
 def modeling_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, forest: ForestSettings = DEFAULT_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = DEFAULT_FOREST,
+    year: int = PROFILE_YEAR,
 ) -> DataFrame:
     """Train, evaluate and explain the retention forest, segment HCPs and check fairness; return the key figures.
 
-    It works on the profile table that a preparation job stored in `output_dir`, and builds that
-    table from `data_dir` if there is none.
+    It works on the profile table in `output_dir`, which is built first unless a preparation job has
+    stored it from the same input and years.
     """
     warehouse = Warehouse(spark, output_dir)
-    table = profile_table(warehouse)
-    if not table.exists():
-        table.replace(profiles_of(spark, data_dir, PROFILE_YEAR), study_label(PROFILE_YEAR, TARGET_YEAR))
+    table, label = profile_table(warehouse), study_label(provenance(spark, data_dir), year, year + 1)
+    if not table.is_at(label):
+        table.replace(profiles_of(spark, data_dir, year), label)
     profiles = table.read()
 
     held_out, fairness, _ = together(

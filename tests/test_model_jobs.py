@@ -5,11 +5,13 @@ from __future__ import annotations
 import inspect
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from paycohort.plans import modeling
 from paycohort.plans.catalogue import jobs
-from paycohort.schema import HCP, LABEL, SchemaError
+from paycohort.plans.inputs import provenance, study_label
+from paycohort.schema import HCP, LABEL, NUMERIC_FEATURES, SIZE_FEATURES, SchemaError
 from paycohort.sources.warehouse import Warehouse
 from tests.support import SMALL_FOREST, assert_rows, data_folder, payment, roc_area, stated
 
@@ -50,6 +52,47 @@ def test_segments_are_as_tight_as_the_best_of_many_plain_k_means_runs(spark, dat
     assert assigned.groupby("segment")["total_amount"].mean().is_monotonic_increasing
 
 
+def test_next_years_profiles_move_to_the_nearest_of_this_years_centres(spark, data_root):
+    data_dir = data_root / "sf0.001"
+    profiles = stated(data_dir, "yearly_profiles").to_pandas().set_index(HCP)
+    before, after = (profiles[profiles["program_year"] == year] for year in (2022, 2023))
+    points, next_points = (
+        rows[NUMERIC_FEATURES].assign(**np.log1p(rows[SIZE_FEATURES].where(rows[SIZE_FEATURES] > -1))).fillna(0)
+        for rows in (before, after)
+    )
+    origin = modeling.segments(spark, data_dir).toPandas().set_index(HCP)["segment"]
+    centres, spread = points.groupby(origin).mean(), points.std(ddof=0).replace(0, 1)
+    destination = next_points.apply(lambda point: (((centres - point) / spread) ** 2).sum(axis=1).idxmin(), axis=1)
+
+    ways = pd.DataFrame({"a": origin, "b": destination, "x": before["total_amount"], "y": after["total_amount"]})
+    ways = ways.fillna({"a": -1, "b": -1})
+    expected = [
+        (int(a), int(b), len(own), len(own) / int((ways["a"] == a).sum()), float(own["x"].sum()), float(own["y"].sum()))
+        for (a, b), own in ways.groupby(["a", "b"])
+    ]
+    assert_rows(modeling.segment_migration(spark, data_dir), expected)
+
+
+def test_one_states_model_is_rated_in_every_state(spark, tmp_path):
+    def hcps(state: str | None, n: int, retained_amount: str) -> list[tuple]:
+        own = [payment(f"{state}{i}", retained_amount if i % 2 else "50.00", state=state) for i in range(n)]
+        return own + [payment(f"{state}{i}", year="2023") for i in range(1, n, 2)]
+
+    payments = hcps("WV", 80, "900.00") + hcps("wv", 4, "900.00") + hcps("", 1, "") + hcps(None, 2, "900.00")
+    data_dir = data_folder(tmp_path, payments_raw=payments + hcps("CA", 4, "50.00"))
+    assert_rows(
+        modeling.revalidate_by_state(spark, data_dir, forest=SMALL_FOREST),
+        [
+            ("WV", 80, 0.5, 20, 1.0, 1.0, 0.0),
+            ("wv", 4, 0.5, 4, 1.0, 1.0, 0.0),
+            ("CA", 4, 0.5, 4, 0.5, 0.5, -0.5),
+            ("", 1, 0.0, 1, None, None, None),
+        ],
+    )
+    untrained = modeling.revalidate_by_state(spark, data_dir, "TX", forest=SMALL_FOREST).collect()
+    assert [(row.n_cases - row.n_hcps, *row[4:]) for row in untrained] == [(0, None, None, None)] * 4
+
+
 def test_the_whole_run_agrees_with_its_tables_and_with_the_single_jobs(spark, data_root, tmp_path):
     data_dir, read = data_root / "sf0.001", Warehouse(spark, tmp_path).read
     run = modeling.modeling_run(spark, data_dir, tmp_path, SMALL_FOREST).first()
@@ -80,7 +123,8 @@ def test_the_whole_run_agrees_with_its_tables_and_with_the_single_jobs(spark, da
 
 
 def test_the_run_checks_the_stored_profile_table(spark, tmp_path):
-    Warehouse(spark, tmp_path).replace("hcp_features", spark.range(1))
+    label = study_label(provenance(spark, data_folder(tmp_path)), 2022, 2023)
+    Warehouse(spark, tmp_path).table("hcp_features").replace(spark.range(1), label)
     with pytest.raises(SchemaError, match="n_payments"):
         modeling.modeling_run(spark, tmp_path, tmp_path)
 
@@ -101,3 +145,4 @@ def test_the_whole_run_and_the_comparison_without_profiles(spark, tmp_path):
     run = modeling.modeling_run(spark, data_dir, forest=SMALL_FOREST).first()
     assert (run.n_profiles, run.n_test, run.roc_auc, run.n_fairness_groups) == (0, 0, None, 0)
     assert modeling.specialty_models(spark, data_dir, forest=SMALL_FOREST).isEmpty()
+    assert modeling.segment_migration(spark, data_folder(tmp_path, payments_raw=[payment(year="2023")])).isEmpty()

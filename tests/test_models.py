@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from paycohort.models import evaluation, retention, sampling, segments
-from paycohort.models.features import Z_COLUMNS, FeatureEncoder, cluster_features
+from paycohort.models.explain import Forest
+from paycohort.models.features import Z_COLUMNS, FeatureEncoder, Scaling, cluster_features
 from paycohort.models.retention import ForestSettings, RetentionModel
 from paycohort.runtime import materialise, small_table
-from paycohort.schema import HCP, LABEL, PROFILES, TRACKED_NATURES
+from paycohort.schema import HCP, LABEL, NUMERIC_FEATURES, PROFILES, TRACKED_NATURES
 from tests.support import SMALL_FOREST, assert_rows, roc_area
 
 
@@ -95,6 +97,20 @@ def test_rare_specialties_are_pooled_and_unseen_ones_are_not(spark):
     assert vectors == [numeric + indicators for indicators in ([1, 0], [0, 1], [0, 1], [0, 0])]
 
 
+def test_many_specialties_give_sparse_vectors(spark):
+    rows = profiles(spark, [{"specialty": str(n)} for n in range(300)])
+    vector = FeatureEncoder.fit(rows, min_frequency=1).transform(rows).first().features
+    assert (vector.size, len(vector.indices)) == (311, 1)
+
+
+@pytest.mark.parametrize("n_partitions", [3, 8, 13])
+def test_constant_features_score_zero_however_their_sums_round(spark, n_partitions):
+    for start in (0.1, 7.7, 1234.56):
+        constants = {name: F.lit(start * (n + 1)) for n, name in enumerate(NUMERIC_FEATURES)}
+        rows = materialise(spark.range(3907).repartition(n_partitions, "id").withColumns(constants))
+        assert Scaling.fit(rows).transform(rows).select(Z_COLUMNS).first()[:] == (0.0,) * 11
+
+
 def test_a_feature_that_was_always_null_in_training_stays_neutral(spark):
     encoder = FeatureEncoder.fit(profiles(spark, [{"mean_amount": None}]))
     assert encoder.transform(profiles(spark, [{"mean_amount": 500.0}])).first().z_mean_amount == 0
@@ -149,13 +165,46 @@ def test_a_fit_does_not_depend_on_the_partitioning(planted):
     assert_rows(one, other)
 
 
-@pytest.mark.parametrize(("sizes", "proba"), [((0, 0), 0.5), ((30, 0), 1.0), ((0, 30), 0.0), ((3, 1), 0.5)])
+@pytest.mark.parametrize(("sizes", "proba"), [((0, 0), 0.5), ((30, 0), 1.0), ((0, 30), 0.0)])
 def test_training_sets_with_nothing_to_learn(spark, sizes, proba):
     model = RetentionModel.fit(labelled(spark, *sizes), SMALL_FOREST)
     assert model.score(labelled(spark, 1, 0)).first().proba == pytest.approx(proba)
     assert {row.importance for row in model.importances(spark).collect()} == {0}
 
 
+def test_without_training_rows_the_prior_is_reported(spark, caplog):
+    assert RetentionModel.fit(labelled(spark, 0, 0)).forest is None and "no training rows" in caplog.text
+
+
+@pytest.mark.parametrize("sizes", [(1, 0), (0, 2), (3, 1)])
+def test_tiny_training_sets_are_sampled_like_any_other(spark, sizes):
+    """A tree says the balanced share of retained among the rows that it drew, or one half if it drew none."""
+    expected, rate = 0.0, retention.ROWS_PER_TREE
+    for drawn in product(*(range(size + 1) for size in sizes)):
+        chance = math.prod(map(math.comb, sizes, drawn)) * rate ** sum(drawn) * (1 - rate) ** (sum(sizes) - sum(drawn))
+        retained, lost = (n and n / size for n, size in zip(drawn, sizes, strict=True))
+        expected += chance * (retained / (retained + lost) if any(drawn) else 0.5)
+    model = RetentionModel.fit(labelled(spark, *sizes))
+    proba = model.score(labelled(spark, 1, 0)).first().proba
+    assert proba == pytest.approx(expected, abs=0.05)
+    assert Forest.from_model(spark, model).base_value == pytest.approx(proba)
+
+
+def test_every_leaf_holds_five_training_rows(spark, planted):
+    model = RetentionModel.fit(planted, SMALL_FOREST)
+    trees = Forest.from_model(spark, model).trees.value
+    points = np.array([row.features.toArray() for row in model.encoder.transform(planted).collect()])
+    pending, leaf_sizes = [(root, points) for root in trees["roots"]], []
+    while pending:
+        node, own = pending.pop()
+        if trees["feature"][node] < 0:
+            leaf_sizes.append(len(own))
+        else:
+            goes_left = own[:, trees["feature"][node]] <= trees["threshold"][node]
+            pending += [(trees["left"][node], own[goes_left]), (trees["right"][node], own[~goes_left])]
+    assert len(leaf_sizes) > 10 * SMALL_FOREST.n_trees and min(leaf_sizes) >= 5
+
+
 def test_out_of_fold_scores_expose_the_random_specialty_and_never_see_their_own_labels(planted):
     scores = retention.out_of_fold_scores(planted, SMALL_FOREST)
     assert_rows(scores.select(*planted.columns), planted)
