@@ -1,133 +1,130 @@
 """Serving a table of business questions: write SQL, screen it, run it, and repair it once after an error.
 
-Each question becomes a Spark query of its own over the whole view. Only a session can start a
-query, so the questions are fetched, a batch at a time. Of a result, only its size and first rows are.
+The language model is called on the executors. Each distinct statement becomes a Spark query of its
+own over the whole view, and only a session can start one, so the statements alone are fetched, a batch
+at a time. Of a result, only its size and first rows are. Whatever goes wrong ends just its own question.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from functools import partial
 from itertools import islice
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, NumericType
 
-from paycohort.assistant.guard import ForbiddenAccess, GuardedView, RefusedStatement
-from paycohort.assistant.language_models import LanguageModel
+from paycohort.assistant.guard import GuardedView, screen
+from paycohort.assistant.language_models import LanguageModel, narration, written_sql
 from paycohort.operators.frames import stack
-from paycohort.runtime import concurrently, materialise, small_table
+from paycohort.operators.skew import with_smallest
+from paycohort.runtime import concurrently, fresh_folder, materialise, small_table, time_limit
 from paycohort.schema import DOUBLE, INT, LONG, TEXT, struct
 
 SHOWN_ROWS = 20
+QUESTIONS_PER_TASK = 64
+STATEMENTS_PER_BATCH = 500
 
-_ANSWERS = struct(
-    question_id=LONG,
-    question=TEXT,
-    status=TEXT,
-    attempts=INT,
-    sql_text=TEXT,
-    n_rows=LONG,
-    error=TEXT,
-    answer=TEXT,
-    cells=ArrayType(struct(row_no=INT, column_no=INT, text_value=TEXT, number_value=DOUBLE)),
-)
-
-
-@dataclass(frozen=True)
-class _Attempt:
-    """What came of one reply to a question. The cells of `first_rows` are floats, texts or None."""
-
-    question: Row
-    number: int
-    sql_text: str
-    status: str = "answered"
-    error: str | None = None
-    n_rows: int | None = None
-    columns: Sequence[str] = ()
-    first_rows: Sequence[tuple] = ()
+_REFUSAL = "This question was not answered, because only a single SELECT may be run."
+_CELLS = ArrayType(struct(row_no=INT, column_no=INT, text_value=TEXT, number_value=DOUBLE))
+_RESULTS = struct(sql_text=TEXT, result=struct(error=TEXT, n_rows=LONG, columns=ArrayType(TEXT), cells=_CELLS))
 
 
 def ask(
-    view: GuardedView, questions: DataFrame, model: LanguageModel, retries: int = 1, batch_size: int = 500
+    view: GuardedView,
+    questions: DataFrame,
+    model: LanguageModel,
+    shown_rows: int = SHOWN_ROWS,
+    retries: int = 1,
+    timeout_seconds: float | None = None,
 ) -> DataFrame:
-    """A row per question with how it ended, its `answer` in words and the `cells` of its first result rows.
+    """A row per question, its own row in `asked`, with how it ended and the `cells` of its first `shown_rows`.
 
     `status` is `answered`, `refused` or `failed`. An error goes back to the model, but a refusal is final.
+    A statement that runs for more than `timeout_seconds` is cancelled, which is an error.
     """
-    answered = [small_table(questions.sparkSession, [], _ANSWERS)]
-    for batch in _in_batches(questions, batch_size):
-        rows = concurrently(lambda attempt: _answer_row(attempt, model), _last_attempts(view, batch, model, retries))
-        answered.append(materialise(small_table(questions.sparkSession, rows, _ANSWERS).coalesce(1)))
-    return stack(answered)
-
-
-def _in_batches(questions: DataFrame, size: int) -> Iterator[list[Row]]:
-    remaining = questions.toLocalIterator()
-    while batch := list(islice(remaining, size)):
-        yield batch
-
-
-def _last_attempts(view: GuardedView, questions: list[Row], model: LanguageModel, retries: int) -> list[_Attempt]:
-    """Work on all questions at once, and again on those that failed."""
-    pending, latest = [(question, None) for question in questions], {}
-    for number in range(1, retries + 2):
-        statements = view.screen(concurrently(lambda task: model.write_sql(*task), pending))
-        tasks = [(question, number, statement) for (question, _), statement in zip(pending, statements, strict=True)]
-        attempts = concurrently(lambda task: _try(view, *task), tasks)
-        latest |= {attempt.question.question_id: attempt for attempt in attempts}
-        pending = [(attempt.question, attempt.error) for attempt in attempts if attempt.status == "failed"]
-    return list(latest.values())
-
-
-def _try(view: GuardedView, question: Row, number: int, statement: Row) -> _Attempt:
-    attempt = _Attempt(question, number, statement.sql_text)
+    pending, ended = questions.select(F.struct("*").alias("asked"), F.lit(None).cast(TEXT).alias("error")), []
+    for attempt in range(1, retries + 2):
+        replies = _dealt_out(pending).select("asked", written_sql(model, "asked", "error").alias("reply"))
+        screened = materialise(screen(replies.select("asked", "reply.*")))
+        results = _run_all(view, screened.where("is_safe").select("sql_text").distinct(), shown_rows, timeout_seconds)
+        error = F.coalesce("failure", "result.error")
+        status = F.when(error.isNotNull(), "failed").when(F.col("is_safe"), "answered").otherwise("refused")
+        outcomes = with_smallest(screened, results, "sql_text", "asked").select(
+            "asked",
+            status.alias("status"),
+            F.lit(attempt).alias("attempts"),
+            "sql_text",
+            "result.n_rows",
+            error.alias("error"),
+            "result.columns",
+            "result.cells",
+        )
+        outcomes = materialise(outcomes)
+        ended.append(outcomes.where("status <> 'failed'"))
+        pending = outcomes.where("status = 'failed'")
+    return stack([*ended, pending])
+
+
+def narrate(outcomes: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add to the rows of `ask` their `answer` in words. The model is asked only where there is a result."""
+    answered = _dealt_out(outcomes.where("status = 'answered'"))
+    told = materialise(answered.withColumn("told", narration(model, "asked", "columns", "cells")))
+    answer = F.coalesce(
+        F.concat(F.lit("The result could not be put into words: "), "told.failure"),
+        F.concat(F.lit("No working statement was found for this question: "), "error"),
+        F.when(F.col("status") == "refused", _REFUSAL),
+        "told.text",
+    )
+    status = F.when(F.isnull("told.failure"), F.col("status")).otherwise("failed")
+    ending = {"answer": answer, "status": status, "error": F.coalesce("told.failure", "error")}
+    return stack([told, outcomes.where("status <> 'answered'")]).withColumns(ending).drop("told")
+
+
+def _dealt_out(questions: DataFrame) -> DataFrame:
+    """A model call takes far longer per byte than Spark assumes when it sizes tasks."""
+    return questions.repartition(questions.count() // QUESTIONS_PER_TASK + 1, "asked")
+
+
+def _run_all(view: GuardedView, statements: DataFrame, shown_rows: int, timeout_seconds: float | None) -> DataFrame:
+    """The `result` of each statement, gathered in the shared folder."""
+    spark, folder, remaining = statements.sparkSession, None, statements.toLocalIterator()
+    while batch := [row.sql_text for row in islice(remaining, STATEMENTS_PER_BATCH)]:
+        results = concurrently(partial(_run, view, shown_rows=shown_rows, timeout_seconds=timeout_seconds), batch)
+        folder = folder or fresh_folder(spark)
+        small_table(spark, list(zip(batch, results, strict=True)), _RESULTS).write.mode("append").parquet(folder)
+    return spark.read.schema(_RESULTS).parquet(folder) if folder else small_table(spark, [], _RESULTS)
+
+
+def _run(view: GuardedView, statement: str, shown_rows: int, timeout_seconds: float | None) -> dict:
     try:
-        result = view.run(statement)
-        first_rows, n_rows = _evaluate(result)
-    except RefusedStatement:
-        return replace(attempt, status="refused")
-    except (ForbiddenAccess, PySparkException, Py4JJavaError) as error:
-        return replace(attempt, status="failed", error=_first_line(error))
-    return replace(attempt, n_rows=n_rows, columns=result.columns, first_rows=first_rows)
+        with time_limit(view.session, timeout_seconds):
+            result = view.run(statement)
+            first_rows, n_rows = _evaluate(result, shown_rows)
+    except Exception as error:
+        message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+        return {"error": message.strip().partition("\n")[0] or type(error).__name__}
+    cells = [
+        (row_no, column_no, None, cell) if isinstance(cell, float) else (row_no, column_no, cell, None)
+        for row_no, row in enumerate(first_rows, start=1)
+        for column_no, cell in enumerate(row, start=1)
+    ]
+    return {"n_rows": n_rows, "columns": result.columns, "cells": cells}
 
 
-def _evaluate(result: DataFrame) -> tuple[list[tuple], int]:
-    """The first rows of a result and its exact size. Most results are short and need one run."""
+def _evaluate(result: DataFrame, shown_rows: int) -> tuple[list[tuple], int]:
+    """The first rows of a result and its exact size, from one run."""
     result = result.toDF(*(f"column_{position}" for position in range(len(result.columns))))
     cells = [
         F.col(field.name).cast("double" if isinstance(field.dataType, NumericType) else "string")
         for field in result.schema
     ]
-    head = [tuple(row) for row in result.limit(SHOWN_ROWS + 1).select(*cells).collect()]
-    if len(head) <= SHOWN_ROWS:
-        return head, len(head)
-    # The hash makes Spark evaluate every cell. A bare count would miss an error in a later row.
-    n_rows, _ = result.agg(F.count("*"), F.max(F.xxhash64(*cells))).first()
-    return head[:SHOWN_ROWS], n_rows
-
-
-def _first_line(error: Exception) -> str:
-    message = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return message.strip().partition("\n")[0] or type(error).__name__
-
-
-def _answer_row(attempt: _Attempt, model: LanguageModel) -> tuple:
-    """The model is asked for words only where there is a result."""
-    question = attempt.question
-    if attempt.status == "answered":
-        words = model.narrate(question, attempt.columns, attempt.first_rows)
-    elif attempt.status == "refused":
-        words = "This question was not answered, because only a single SELECT may be run."
-    else:
-        words = f"No working statement was found for this question: {attempt.error}"
-    cells = [
-        (row_no, column_no, None, cell) if isinstance(cell, float) else (row_no, column_no, cell, None)
-        for row_no, row in enumerate(attempt.first_rows, start=1)
-        for column_no, cell in enumerate(row, start=1)
-    ]
-    outcome = attempt.status, attempt.number, attempt.sql_text, attempt.n_rows, attempt.error
-    return question.question_id, question.question, *outcome, words, cells
+    # The hash makes Spark evaluate every cell: a statement that errs in a late row has not answered.
+    whole = F.count("*").alias("n_rows"), F.max(F.xxhash64(*cells)).alias("digest")
+    if not shown_rows:
+        return [], result.agg(*whole).first().n_rows
+    seen = Observation()
+    numbered = result.withColumn("place", F.monotonically_increasing_id()).observe(seen, *whole)
+    head = [tuple(row) for row in numbered.orderBy("place").select(*cells).limit(shown_rows).collect()]
+    return head, seen.get["n_rows"] if len(head) == shown_rows else len(head)

@@ -1,19 +1,33 @@
-"""What the assistant asks of a language model, and two ways of providing it."""
+"""What the assistant asks of a language model, two ways of providing it, and calling it on the executors."""
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Row
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
 
 from paycohort.assistant.view import VIEW, VIEW_COLUMNS
 from paycohort.schema import PAYMENTS
 
+# The executors receive this module's code with their tasks, so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+CALLS_AT_ONCE = 8
+
+_COLUMN_LINES = [
+    f"- {name} ({PAYMENTS[source].dataType.simpleString()}): {meaning}" for name, source, meaning in VIEW_COLUMNS
+]
+
 
 class LanguageModel(Protocol):
-    """Both methods get the question's row of the questions table, and may be called from several threads."""
+    """It is pickled to the executors. Both methods get the question's row, and are called from several threads."""
 
     def write_sql(self, question: Row, error: str | None) -> str | None:
         """A reply that holds a SELECT. `error` is what the previous attempt ran into, if there was one."""
@@ -31,10 +45,7 @@ class PromptedModel:
     def write_sql(self, question: Row, error: str | None) -> str:
         lines = [
             f"The table {VIEW} has one row per payment from a manufacturer to a healthcare professional:",
-            *(
-                f"- {name} ({PAYMENTS[source].dataType.simpleString()}): {meaning}"
-                for name, source, meaning in VIEW_COLUMNS
-            ),
+            *_COLUMN_LINES,
             f"Reply with one Spark SQL statement and nothing else. It must start with SELECT and read only {VIEW}.",
             "If the answer is a list, order it, limit it to 20 rows and include the figure it is ordered by.",
             f"Question: {question.question}",
@@ -63,6 +74,38 @@ class RecordedModel:
         return "; ".join(told) + "." if told else "No payment matches this question."
 
 
+def written_sql(model: LanguageModel, question: str, error: str) -> Column:
+    """The model's reply to the struct column `question`, as a struct of its `text` or the call's `failure`."""
+    return _called(lambda asked, last_error: model.write_sql(Row(**asked), last_error), question, error)
+
+
+def narration(model: LanguageModel, question: str, columns: str, cells: str) -> Column:
+    """Likewise, its words for a result that has these column names and these cells, row by row."""
+
+    def tell(asked: dict, names: list[str], shown: list[dict]) -> str:
+        values = [cell["text_value"] if cell["number_value"] is None else cell["number_value"] for cell in shown]
+        rows = [tuple(values[start : start + len(names)]) for start in range(0, len(values), len(names))]
+        return model.narrate(Row(**asked), names, rows)
+
+    return _called(tell, question, columns, cells)
+
+
+def _called(call: Callable[..., str | None], *columns: str) -> Column:
+    def attempt(arguments: dict) -> tuple[str | None, str | None]:
+        try:
+            return pa.scalar(call(*arguments.values()), pa.string()).as_py(), None
+        except Exception as error:
+            return None, f"the language model failed: {error!r}"
+
+    @F.arrow_udf("text string, failure string")
+    def call_model(rows: pa.Array) -> pa.Array:
+        with ThreadPoolExecutor(CALLS_AT_ONCE) as pool:
+            replies = list(pool.map(attempt, rows.to_pylist()))
+        return pa.array(replies, pa.struct({"text": pa.string(), "failure": pa.string()}))
+
+    return call_model.asNondeterministic()(F.struct(*columns))
+
+
 def _shown(cell: object) -> str:
     if isinstance(cell, float):
         return f"{cell:.12g}"
