@@ -1,16 +1,17 @@
-"""Two finer signs of churn than a year without payments: a long silence, and a sharp fall in spend."""
+"""Finer signs of churn than a year without payments, a long silence and a fall in spend, and what it puts at risk."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paycohort.functions.money import combined, percent, total
+from paycohort.functions.money import combined, largest_first, percent, sum_of_totals, total
 from paycohort.functions.parsing import parse_date
 from paycohort.operators.cohorts import presence
 from paycohort.operators.frames import overall
+from paycohort.operators.ordering import running_totals
 from paycohort.runtime import materialise
-from paycohort.schema import AMOUNT, DATE, HCP, LABEL, PROFILE_YEAR, TARGET_YEAR, YEAR
+from paycohort.schema import AMOUNT, DATE, HCP, LABEL, PAYER, PROFILE_YEAR, SPECIALTY, TARGET_YEAR, YEAR
 
 
 def payment_gaps(payments: DataFrame, months: int = 6) -> DataFrame:
@@ -53,3 +54,24 @@ def spend_drops(payments: DataFrame, year: int = PROFILE_YEAR, target_year: int
         F.col("paid_later").cast("int").alias(LABEL),
         ((before > 0) & (combined({"after": 2, "before": -1}) < 0)).alias("at_risk"),
     )
+
+
+def spend_at_risk(payments: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per manufacturer of clean payments and specialty of scored HCPs: the spend on those predicted to leave."""
+    leaves = F.col("prediction") == 0
+    pairs = payments.dropna(subset=PAYER).groupBy(F.col(PAYER).alias("manufacturer"), HCP)
+    cells = (
+        pairs.agg(total(AMOUNT).alias("spend"))
+        .join(scores.select(HCP, SPECIALTY, "proba", "prediction"), HCP)
+        .groupBy("manufacturer", SPECIALTY)
+        .agg(
+            F.count("*").alias("n_hcps"),
+            F.count_if(leaves).alias("n_at_risk"),
+            F.avg("proba").alias("mean_proba"),
+            sum_of_totals("spend")["value"].alias("total_amount"),
+            sum_of_totals(F.when(leaves, F.col("spend"))).alias("at_risk"),
+        )
+    )
+    ranked = running_totals(cells, [*largest_first("at_risk"), SPECIALTY], {"cells": F.lit(1)}, ["manufacturer"])
+    priority = F.col("running_cells").cast("int").alias("priority")
+    return ranked.select(*cells.drop("at_risk").columns, F.col("at_risk.value").alias("amount_at_risk"), priority)

@@ -9,11 +9,13 @@ from itertools import product
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from paycohort.operators.cleaning import extract
+from paycohort.functions.money import total
+from paycohort.operators.cleaning import extract, typed
+from paycohort.operators.frames import stack
 from paycohort.plans.inputs import raw_payments
 from paycohort.runtime import materialise, small_table, together
-from paycohort.schema import INPUT_TABLES, INT, PROFILE_YEAR, TARGET_YEAR, TEXT, struct
-from paycohort.sources import api_log, bulk_csv
+from paycohort.schema import AMOUNT, INPUT_TABLES, INT, PAYMENT_COLUMNS, PROFILE_YEAR, TARGET_YEAR, TEXT, struct
+from paycohort.sources import api_log, api_resume, bulk_csv
 from paycohort.sources.api_download import Downloader, HttpFetch
 from paycohort.sources.tables import read_table, store_raw
 from paycohort.sources.warehouse import Warehouse
@@ -64,7 +66,7 @@ def checked_records(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     findings = Observation()
     audit = api_log.audit(outlined, chained).observe(findings, F.count_if(F.col("status") != "complete").alias("n"))
     records, *_ = together(
-        lambda: api_log.records(pages, outlined, chained),
+        lambda: api_log.records(pages, outlined, chained).select("dataset_year", *PAYMENT_COLUMNS),
         lambda: warehouse.replace("download_audit", audit),
         lambda: warehouse.replace("unusable_pages", api_log.unusable_pages(outlined)),
     )
@@ -84,6 +86,24 @@ def download_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _audit(read_table(spark, data_dir, "api_pages"))
 
 
+def resume_downloads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Finish the short and unstarted downloads from `api_records`, and store all records as `payments_raw`.
+
+    Returns the new audit: a row per download with its status before and after, the records fetched, and the
+    number and total of all its records. The table is replaced in one step, so a rerun doubles nothing.
+    """
+    warehouse, pages = Warehouse(spark, output_dir), read_table(spark, data_dir, "api_pages")
+    outlined = materialise(api_log.outline(pages))
+    chained = materialise(api_log.chained_pages(outlined))
+    audit = materialise(api_log.audit(outlined, chained))
+    fetched = api_resume.missing_records(audit, read_table(spark, data_dir, "api_records"))
+    records = materialise(stack([api_log.records(pages, outlined, chained), fetched.withColumn("is_new", F.lit(True))]))
+    store_raw(warehouse, records.select(*PAYMENT_COLUMNS))
+    figures = F.count("is_new").alias("n_fetched"), total(AMOUNT)["value"].alias("total_amount")
+    received = typed(records).groupBy(*api_log.DOWNLOAD).agg(*figures)
+    return warehouse.replace("resumed_downloads", api_resume.audit_again(audit, received))
+
+
 def _audit(pages: DataFrame) -> DataFrame:
     outlined = materialise(api_log.outline(pages))
     return api_log.audit(outlined, api_log.chained_pages(outlined))

@@ -7,13 +7,16 @@ against whether that HCP was paid in the following year.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paycohort.models import evaluation, explain
+from paycohort.operators import churn
 from paycohort.operators.cohorts import outcomes
-from paycohort.plans.inputs import identified_payments, profiles_of
+from paycohort.plans.inputs import cleaned_payments, identified_payments, profiles_of
 from paycohort.runtime import materialise, together
-from paycohort.schema import HCP, LABEL, PROFILE_YEAR, SPECIALTY
+from paycohort.schema import HCP, LABEL, PROFILE_YEAR, SPECIALTY, YEAR
 from paycohort.sources.tables import read_table
+from paycohort.sources.warehouse import Warehouse
 
 PER_MODEL = ["model_name"]
 
@@ -79,6 +82,19 @@ def stored_forest_rankings(spark: SparkSession, data_dir: str, year: int = PROFI
     return explain.compare_rankings(importances, explained, len(forest.features))
 
 
+def spend_at_risk(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR
+) -> DataFrame:
+    """Store an outreach plan without ids: what each manufacturer pays to HCPs that the stored forest sees leaving.
+
+    A row per manufacturer and specialty, with `priority` 1 on a manufacturer's largest `amount_at_risk`.
+    """
+    forest, profiles = _forest_and_profiles(spark, data_dir, year)
+    payments = cleaned_payments(spark, data_dir).where(F.col(YEAR) == year)
+    plan = churn.spend_at_risk(payments, forest.score(profiles, forest.unscaled_vector()))
+    return Warehouse(spark, output_dir).replace("spend_at_risk", plan)
+
+
 def _latest_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.latest_scores(read_table(spark, data_dir, "model_scores"))
 

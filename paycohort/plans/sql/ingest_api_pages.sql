@@ -1,2 +1,2 @@
--- delivery: api_records
+-- delivery: logged_records
 SELECT * FROM raw_rows

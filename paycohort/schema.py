@@ -101,6 +101,7 @@ INPUT_TABLES = {
         fetched_at=UTC_TIME,
         body=TEXT,
     ),
+    "api_records": struct(record_id=LONG, download_id=LONG, dataset_year=INT, state_filter=TEXT, **_SOURCE_TEXTS),
     "bulk_files": struct(file_id=LONG, file_name=TEXT, content=TEXT),
     "payment_feed": struct(
         change_id=LONG, record_id=LONG, change_type=TEXT, published_at=UTC_TIME, received_at=UTC_TIME, **_SOURCE_TEXTS

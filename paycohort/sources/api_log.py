@@ -118,7 +118,7 @@ def _walk() -> Column:
 
 
 def records(pages: DataFrame, outlined: DataFrame, chained: DataFrame) -> DataFrame:
-    """One raw payment per record of the chained pages, with the `dataset_year` of its download."""
+    """One raw payment per record of the chained pages, with the columns that name its download."""
     # The pages to leave out are usually few enough to broadcast, which spares the bodies a shuffle.
     left_out = lookup_side(outlined.join(chained, "page_id", "left_anti").select("page_id"))
     used = pages.join(left_out, "page_id", "left_anti")
@@ -127,7 +127,7 @@ def records(pages: DataFrame, outlined: DataFrame, chained: DataFrame) -> DataFr
         return F.from_json("body", _reply(record), _STRICT_JSON)["results"]
 
     one_by_one = F.transform(results(TEXT), lambda text: F.from_json(text, _RECORD))
-    return with_short_names(used.select("dataset_year", F.inline(F.coalesce(results(_RECORD), one_by_one))))
+    return with_short_names(used.select(*DOWNLOAD, F.inline(F.coalesce(results(_RECORD), one_by_one))))
 
 
 def unusable_pages(outlined: DataFrame) -> DataFrame:
@@ -145,14 +145,8 @@ def audit(outlined: DataFrame, chained: DataFrame) -> DataFrame:
         F.sum("n_records").alias("n_records"),
         F.max("announced_count").alias("announced_count"),
     )
-    n_records, announced = F.col("n_records"), F.col("announced_count")
-    status = (
-        F.when(F.col("n_pages_used") == 0, "no_start")
-        .when(announced.isNull(), "no_count")
-        .when(n_records < announced, "short")
-        .when(n_records > announced, "over")
-        .otherwise("complete")
-    )
+    n_records = F.col("n_records")
+    status = F.when(F.col("n_pages_used") == 0, "no_start").otherwise(completeness(n_records, F.col("announced_count")))
     return (
         asked.join(received, DOWNLOAD, "left")
         .fillna(0, ["n_pages_used", "n_records"])
@@ -161,5 +155,15 @@ def audit(outlined: DataFrame, chained: DataFrame) -> DataFrame:
     )
 
 
+def completeness(n_records: Column, announced: Column) -> Column:
+    """The status of a download that has started."""
+    return (
+        F.when(announced.isNull(), "no_count")
+        .when(n_records < announced, "short")
+        .when(n_records > announced, "over")
+        .otherwise("complete")
+    )
+
+
 def _reply(record: DataType) -> DataType:
     return struct(count=LONG, results=ArrayType(record))

@@ -85,6 +85,14 @@ def api_pages(chance: random.Random) -> list[tuple]:
     return pages
 
 
+def api_records(chance: random.Random) -> list[tuple]:
+    """For the downloads of `api_pages` and a few others: no records, fewer than were logged, or several pages."""
+    downloads = [(n, year, state) for n in range(21) for year in (2022, 2023, 2024) for state in ("WV", "CA")]
+    held = [download for download in downloads for _ in range(chance.choice([0, 2, 9, 9, 13, 13, 13, 520]))]
+    ids = chance.sample(range(10 * len(held)), len(held))
+    return [(record_id, *download, *some_payment(chance)) for record_id, download in zip(ids, held, strict=True)]
+
+
 def payment_feed(chance: random.Random, size: int = 500) -> list[tuple]:
     changes = []
     for change_id in chance.sample(range(size), size):
@@ -163,6 +171,7 @@ def all_tables(seed: int) -> dict[str, list[tuple]]:
         "model_scores": model_scores(chance),
         "model_replies": model_replies(chance),
         "forest_trees": forest_trees(chance),
+        "api_records": api_records(chance),
     }
 
 
