@@ -138,7 +138,8 @@ def deal_blocks(spark: SparkSession, quotas: Sequence[int], recipe: Recipe) -> D
     for _ in range(0, (n_shards - 1).bit_length(), LEVELS_PER_STAGE):
         nodes = nodes.mapInArrow(partial(_grow, seed=recipe.seed), _NODES).repartition("first_shard")
     draw = partial(_draw_blocks, totals=quotas, seed=recipe.seed)
-    return nodes.mapInArrow(draw, "source_index long, block long, shard long")
+    # Spark would judge this table by the one row that it grows from, and broadcast it.
+    return nodes.mapInArrow(draw, "source_index long, block long, shard long").hint("merge")
 
 
 def hypergeometric(counts: np.ndarray, n: int, random: np.random.Generator) -> np.ndarray:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from paycohort.llm import corpus
 from paycohort.llm.mixing import Mix, Recipe, capped_targets, deal_blocks, hypergeometric
 from tests.llm.support import frame, prose, with_clashes
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 RECIPE = Recipe(weights=(3, 1, 2), budget=1.5, block_words=16, shard_blocks=8)
 
@@ -67,6 +68,11 @@ def test_sources_meet_their_targets_however_the_rows_lie(spark, spread_out):
     assert drawn == {row.doc_id: row.taken for row in summary if row.taken}
 
 
+def test_the_blocks_are_never_broadcast(spark):
+    mix = Mix.plan(frame(spark, [(1, "a", "word " * 500)]), RECIPE)
+    assert re.search(r"SortMergeJoin \[source_index\S+ block", physical_plan(mix.draws))
+
+
 def test_odd_rows(spark):
     rows = [(1, "a", None), (2, "a", " \t\n"), (None, "a", "x\x0by z"), (3, "a", "p q"), (3, "a", "p q"), (3, "a", "r")]
     mix = Mix.plan(with_clashes(frame(spark, rows)), Recipe({"a": 1}, budget=2))
