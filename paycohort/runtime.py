@@ -36,6 +36,7 @@ QUERY_SETTINGS = {
     # Deduplication meets nearly every key once, and a small first hash map in front only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
+_ESTIMATE_DIGITS = 40
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -81,7 +82,14 @@ def fresh_folder(spark: SparkSession) -> str:
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into shared storage, so that they can be reused and outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    stored = rows.checkpoint()
+    # A checkpoint inherits its plan's size estimate, and Spark multiplies the estimates of a join's sides.
+    # In a loop the number would soon have millions of digits and stall planning, so an absurd one is dropped.
+    execution = stored._jdf.queryExecution()
+    if len(str(execution.analyzed().stats().sizeInBytes())) <= _ESTIMATE_DIGITS:
+        return stored
+    bare = rows.sparkSession._jsparkSession.internalCreateDataFrame(execution.toRdd(), stored._jdf.schema(), False)
+    return DataFrame(bare, rows.sparkSession)
 
 
 def parallelism(spark: SparkSession) -> int:

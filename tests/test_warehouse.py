@@ -104,3 +104,10 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert folder == spark.conf.get("spark.checkpoint.dir", folder).rstrip("/")
     assert fresh_folder(spark).startswith(folder) and fresh_folder(spark) != fresh_folder(spark)
     assert b"ReliableCheckpointRDD" in materialise(spark.range(3)).rdd.toDebugString()
+
+
+def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialise(rows.join(rows.distinct(), "id"))
+    assert rows.count() == 3 and len(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= 40
