@@ -13,7 +13,7 @@ from itertools import groupby, pairwise
 from operator import attrgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycohort.llm.batches import each_text
@@ -25,6 +25,8 @@ from paycohort.runtime import materialise
 ATTENUATION = 0.9
 # Blocks of up to this many words are compared by word pairs, since templates fill in names and dates.
 SHORT_BLOCK_WORDS = 16
+# Text on this many pages is template however large the host is, even if it takes turns with other such text.
+TEMPLATE_PAGES = 16
 # About a sentence. What varies between copies of a page, such as a time stamp, is shorter.
 MIN_INFORMATIVE_CHARS = 50
 
@@ -40,18 +42,23 @@ def site_style_trees(pages: DataFrame, min_pages: int = 3) -> DataFrame:
 
     `presentation` is the entropy of the layouts of the node's children, and `content` is one minus the
     mean entropy with which its pieces of text spread over the pages, both to the base of its pages.
+    A piece of text has the full entropy of 1 from `TEMPLATE_PAGES` on.
     """
     counted = _hosted(pages).mapInArrow(_count_features, "node long, feature long, words int, pages int")
     features = counted.groupBy("node", "feature", "words").agg(F.sum("pages").alias("pages"))
     n_pages, words = F.col("pages"), F.col("words")
-    layouts = F.when(words == 0, n_pages)
+    layouts, spread = F.when(words == 0, n_pages), F.log(F.least(n_pages, F.lit(TEMPLATE_PAGES)))
     nodes = features.groupBy("node").agg(
         F.sum(layouts).alias("n_pages"),
-        (F.sum(layouts * F.log(n_pages)) / F.sum(layouts)).alias("presentation"),
-        F.try_divide(F.sum(words * n_pages * F.log(n_pages)), F.sum(words * n_pages)).alias("content"),
+        (F.sum(layouts * F.log(n_pages)) / F.sum(layouts)).alias("layout_spread"),
+        F.coalesce(F.try_divide(F.sum(words * n_pages * spread), F.sum(words * n_pages)), F.lit(0.0)).alias("spread"),
+    )
+    return nodes.where(F.col("n_pages") >= max(min_pages, 2)).select(
+        "node",
+        "n_pages",
+        (1 - F.col("layout_spread") / F.log("n_pages")).alias("presentation"),
+        (1 - F.col("spread") / F.log(F.least("n_pages", F.lit(TEMPLATE_PAGES)))).alias("content"),
     )
-    scaled = {name: 1 - F.coalesce(name, F.lit(0.0)) / F.log("n_pages") for name in ("presentation", "content")}
-    return nodes.where(F.col("n_pages") >= max(min_pages, 2)).withColumns(scaled)
 
 
 def extract_main_text(
@@ -122,7 +129,8 @@ def _is_much_copied(sizes: Mapping[Branch, float], own: Mapping[Branch, float],
     informative = sum(size for branch, size in sizes.items() if own[branch] >= threshold)
     largest = max(sizes, key=sizes.get)
     is_article = largest.has_title or (largest.landmark == "article" and largest.parent.landmark != "article")
-    return informative < min(MIN_INFORMATIVE_CHARS, sum(sizes.values()) / 10) or (is_article and own[largest] < threshold)
+    hardly_varies = informative < min(MIN_INFORMATIVE_CHARS, sum(sizes.values()) / 10)
+    return hardly_varies or (is_article and own[largest] < threshold)
 
 
 def _priors(page: Page, chars: Counter[Branch], plain: Counter[Branch]) -> dict[Branch, float]:
@@ -157,11 +165,11 @@ def _blocks(runs: Iterable[Run], key=attrgetter("block")) -> Iterator[tuple[obje
             yield value, words
 
 
-def _host():
+def _host() -> Column:
     return F.lower(F.regexp_extract("url", _HOST, 1)).alias("host")
 
 
-def _hosted(pages: DataFrame, *more) -> DataFrame:
+def _hosted(pages: DataFrame, *more: Column) -> DataFrame:
     return pages.select(_host(), "html", *more)
 
 

@@ -50,6 +50,12 @@ def test_entropy_alone_removes_what_a_host_repeats(spark, broadcast_nodes):
     assert prose("a.exampletop", 25) in by_markup(lone)
 
 
+def test_a_large_hosts_rotating_adverts_go_too(spark):
+    rows = [(n, "//a.example", f"<div>{prose(n, 30)}</div><div>{prose(f'ad{n % 25}', 20)}</div>") for n in range(400)]
+    extracted = extract_main_text(frame(spark, rows, PAGES))
+    assert tuples(extracted.select("page_id", "text")) == tuples((n, prose(n, 30)) for n in range(400))
+
+
 def test_importances_are_entropies(spark):
     bodies = ["<div>same</div><div>one</div>", "<div>same</div><div>one</div>", "<div>same</div><div>two</div>"]
     bodies.append("<div>same</div><div>three</div><section>rare</section>")
