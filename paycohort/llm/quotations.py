@@ -21,7 +21,7 @@ MIN_UNIT_CHARS = 12
 
 _FENCE = r"(?dm)^(?=```)"
 _QUOTED_LINE = r"(?dm)^[ \t]*+>.*+\n?"
-_ATTRIBUTION = r"(?dm)^(?=.*+\n\s*+>).*(?:wrote|writes|schrieb|a écrit|escribió)[^:\n]{0,80}:[ \t]*+\n"
+_ATTRIBUTION = r"(?dm)^(?=.*+(?<=: ?)\n\s*+>).*\b(?:wrote|writes|schrieb|a écrit|escribió).*+\n"
 
 
 def thread_messages(messages: DataFrame) -> DataFrame:
@@ -35,7 +35,8 @@ def thread_messages(messages: DataFrame) -> DataFrame:
 
     Null is a conversation of its own, null turns come last, a null role stays null and a null text is
     empty. Texts of any length count whole. Repeated rows count once, and other rows that share a turn
-    are ordered by a hash. Other columns are ignored, and an empty table gives no rows.
+    are ordered by a hash. Other columns are ignored, and an empty table gives no rows. `messages` is read
+    three times.
     """
     identity = F.struct("conv_id", F.isnull("turn"), "turn", F.xxhash64(F.isnull("role"), "role", "text"))
     # Cut at fences, so that prose has the even places and code the odd ones.
@@ -89,7 +90,8 @@ def transcripts(threaded: DataFrame, part_messages: int = 64, template: str = TU
 
 def _own_text() -> Column:
     def unquoted(segment: Column, place: Column) -> Column:
-        return F.when(place % 2 == 0, F.regexp_replace(segment, f"{_ATTRIBUTION}|{_QUOTED_LINE}", "")).otherwise(segment)
+        prose = F.regexp_replace(segment, f"{_ATTRIBUTION}|{_QUOTED_LINE}", "")
+        return F.when(place % 2 == 0, prose).otherwise(segment)
 
     return F.btrim(F.array_join(F.transform("segments", unquoted), ""), F.lit(" \t\n"))
 
@@ -106,16 +108,22 @@ def _units(keyed: DataFrame) -> DataFrame:
 
     prose = F.array_join(F.filter("segments", lambda _, place: place % 2 == 0), "")
     quotes = F.regexp_extract_all(F.regexp_replace(prose, _ATTRIBUTION, ""), F.lit(_QUOTED_LINE), 0)
-    lines = F.transform(quotes, lambda line: F.struct(level_of(line).alias("level"), line.alias("text")))
+    levelled = F.transform(quotes, lambda line: F.struct(level_of(line).alias("level"), line.alias("text")))
     own = F.struct(F.lit(0).alias("level"), _own_text().alias("passage"))
-    passages = keyed.withColumn("lines", lines).select(
+    passages = keyed.withColumn("lines", levelled).select(
         "id", F.inline_outer(F.array_prepend(F.transform(F.array_distinct("lines.level"), passage), own))
     )
 
-    pieces = F.array_union(F.split("passage", "\n"), F.split("passage", r"(?<=[.!?])\s"))
-    cut = passages.select("id", "level", F.posexplode_outer(F.array_prepend(pieces, F.col("passage"))))
-    normal = F.lower(F.regexp_replace("col", r"[^\p{L}\p{N}]+", ""))
-    hashed = cut.withColumn("normal", normal).select(
+    # Letters and digits alone count. Until the cuts are made, the ends of lines and sentences stay too.
+    normal = F.lower(F.regexp_replace(F.replace("passage", F.lit(" ")), r"[^\p{L}\p{N}\n.!?]+", ""))
+    lines = F.split(F.regexp_replace("normal", "[.!?]", ""), "\n")
+    pieces = F.array_union("lines", F.split(F.replace("normal", F.lit("\n")), "[.!?]"))
+    cut = (
+        passages.withColumn("normal", normal)
+        .withColumn("lines", lines)
+        .select("id", "level", F.posexplode_outer(F.array_prepend(pieces, F.array_join("lines", ""))))
+    )
+    hashed = cut.withColumnRenamed("col", "normal").select(
         "id",
         "level",
         F.length("normal").alias("chars"),

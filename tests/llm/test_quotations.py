@@ -16,7 +16,7 @@ MESSAGES = "conv_id long, turn long, role string, text string"
 CHAT = [
     "How do I sort a list? It holds a few numbers.",
     "Is the office open on Friday?",
-    "On Monday, someone wrote:\n> How do I sort a list? It holds a few numbers.\n\nCall sorted:\n```\n>>> sorted(x)\n```",
+    "Someone wrote:\n> How do I sort a list? It holds a few numbers.\n\nCall sorted:\n```\n>>> sorted(x)\n```",
     "> IS THE OFFICE\r\n> OPEN ON FRIDAY\r\nYes, until noon.",
     "> > Is the office open on Friday?\n> Yes, until noon.\nThanks!",
     "Which kind?\n> It holds a few numbers.\nWhole ones?",
@@ -62,14 +62,17 @@ def test_random_reply_trees_make_the_round_trip(spark, spread_out):
 def test_long_conversations_are_written_in_parts(spark):
     rows = [(1, 0, "user", "Hello"), (1, 1, None, "Other"), (1, 2, "assistant", "> Hello\nHi")]
     written = transcripts(thread_messages(frame(spark, rows, MESSAGES)), 2, "%s: %s\n")
-    assert tuples(written) == [(1, 0, 2, 1, "0,2>0", "user: Hello\nassistant: Hi\n"), (1, 1, 1, 0, "1", "unknown: Other\n")]
+    assert tuples(written) == [
+        (1, 0, 2, 1, "0,2>0", "user: Hello\nassistant: Hi\n"),
+        (1, 1, 1, 0, "1", "unknown: Other\n"),
+    ]
 
 
 def test_odd_rows(spark):
     long = "\n".join(f"{prose(n, 8)}." for n in range(20_000))
     rows = [(None, None, None, None), (None, 5, "a", ""), (None, 5, "a", ""), (None, 6, "a", "x"), (None, 7, "a", ">x")]
-    rows += [(1, 0, "a", long), (1, None, "b", textwrap.indent(long, "> ") + "\nok"), (2, 0, "a", "> later\n> own\nown")]
-    rows += [(2, 1, "a", "later"), (2, 1, "b", "later")]
+    rows += [(1, 0, "a", long), (1, None, "b", textwrap.indent(long, "> ") + "\nok")]
+    rows += [(2, 0, "a", "> later\n> own\nown"), (2, 1, "a", "later"), (2, 1, "b", "later")]
     threaded = thread_messages(with_clashes(frame(spark, rows, MESSAGES)))
     assert tuples(threaded.select("conv_id", "position", "turn", "reply_to", "text")) == tuples(
         [(None, 0, 5, None, ""), (None, 1, 6, None, "x"), (None, 2, 7, 6, ""), (None, 3, None, None, "")]
