@@ -7,9 +7,10 @@ import dataclasses
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from paycohort.models.retention import ForestSettings
-from paycohort.plans.catalogue import jobs
+from paycohort.plans.catalogue import AREAS, jobs
 from paycohort.runtime import build_session
 from paycohort.streaming.arrivals import Pace
 
@@ -25,8 +26,8 @@ _OPTION_TYPES = {
 _SETTINGS = {"forest": ForestSettings, "pace": Pace}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, areas: Sequence[ModuleType] = AREAS) -> None:
+    options = vars(_parser(areas).parse_args(arguments))
     job, show, save_to = options.pop("job"), options.pop("show"), options.pop("save_to")
     for name in _SETTINGS.keys() & inspect.signature(job).parameters:
         options[name] = _SETTINGS[name](*(options.pop(field.name) for field in dataclasses.fields(_SETTINGS[name])))
@@ -41,10 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(show, truncate=50)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(areas: Sequence[ModuleType]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="paycohort", description=__doc__)
     commands = parser.add_subparsers(title="jobs", metavar="job", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(areas).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
