@@ -105,4 +105,5 @@ def _products(points: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.
     """The inner products of each query with the points in its row of `nodes`, in slices that fit the cache."""
     step = max(2**18 // (nodes.shape[1] * points.shape[1]), 1)
     slices = (slice(start, start + step) for start in range(0, len(nodes), step))
-    return np.vstack([(points.take(nodes[some], axis=0, mode="clip") @ queries[some, :, None])[..., 0] for some in slices])
+    products = [points.take(nodes[some], axis=0, mode="clip") @ queries[some, :, None] for some in slices]
+    return np.vstack(products)[..., 0]

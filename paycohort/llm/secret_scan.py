@@ -20,7 +20,10 @@ MASK = "<SECRET>"
 
 # Per kind: the pattern, whose last group or else whose whole match is the secret, and its least length.
 PATTERNS = {
-    "assign": (re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""), 6),
+    "assign": (
+        re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""),
+        6,
+    ),
     "access": (re.compile("AKIA[A-Z0-9]+"), 20),
     "hex": (re.compile("[0-9a-f]{24,}"), 24),
 }

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import html
-import os
 import re
 import subprocess
 import sys
@@ -145,7 +144,8 @@ def test_the_licence_report_counts_the_base_notices(results, texts):
         assert (row["n_words"], row["n_base"]) == (len(words), len(places))
         assert (row["first_word"], row["last_word"]) == (min(places, default=None), max(places, default=None))
         assert row["base_labels"] == ",".join(sorted(set(places.values()))) and 0 <= row["score"] <= 1
-    assert {"", "mit", "apache", "gpl", "cc-by-nc", "proprietary"} <= {row["labels"] for row in results["licence_report"]}
+    labels = {row["labels"] for row in results["licence_report"]}
+    assert labels >= {"", "mit", "apache", "gpl", "cc-by-nc", "proprietary"}
 
 
 def test_the_secret_report_lists_the_findings(results, texts):
@@ -160,7 +160,8 @@ def test_the_secret_report_lists_the_findings(results, texts):
 def test_every_stage_of_the_pipeline_takes_effect(spark, data_dir, results, texts, tmp_path):
     pieces = corpus_pipeline.run(spark, str(data_dir), str(tmp_path))
     sound, distinct, masked, mixed, _ = (rows_of(tmp_path, name) for name, _ in corpus_pipeline.STAGES)
-    assert all(list(rows[0]) == read(spark, str(data_dir), "documents").columns for rows in (sound, distinct, masked, mixed))
+    columns = read(spark, str(data_dir), "documents").columns
+    assert all(list(rows[0]) == columns for rows in (sound, distinct, masked, mixed))
     assert {row["doc_id"] for row in sound} == {row["doc_id"] for row in results["quality_grades"] if row["kept"]}
 
     classes = brute_force({row["doc_id"]: row["text"] for row in sound})
@@ -181,9 +182,10 @@ def test_the_pipeline_on_odd_rows(spark, tmp_path, is_empty):
     rows = [(1, None, None), (2, "a", ""), (None, None, "no id"), (3, "a", "twice"), (3, "a", "twice"), (4, "a", long)]
     docs = with_clashes(frame(spark, [] if is_empty else rows))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
-    frame(spark, [(None, 1, 0), (3, None, None)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    labels = frame(spark, [(None, 1, 0), (3, None, None)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path))
-    mixed = spark.read.parquet(os.path.join(tmp_path, "source_mix"))
+    mixed = spark.read.parquet(f"{tmp_path}/source_mix")
     assert mixed.columns == docs.columns and mixed.where("shard <> 'theirs' OR text LIKE '%madeup%'").isEmpty()
     assert {row.doc_id for row in pieces.select("doc_id").distinct().collect()} == (set() if is_empty else {None, 3, 4})

@@ -63,7 +63,7 @@ def test_matches_are_all_places_where_a_phrase_stands(text):
     lowered = text.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))
     own = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
     phrases = [phrase.split() for phrase in (*NOTICES, TAG)]
-    places = [(at, " ".join(phrase)) for at in range(len(own)) for phrase in phrases if own[at : at + len(phrase)] == phrase]
+    places = [(at, " ".join(one)) for at in range(len(own)) for one in phrases if own[at : at + len(one)] == one]
     assert (scan(text)["n_words"], sorted(match[:2] for match in scan(text)["matches"])) == (len(own), sorted(places))
 
 
@@ -77,7 +77,7 @@ def test_hostile_texts_take_linear_time(piece):
 def test_odd_rows(spark):
     rows = [(1, None, None), (None, None, ""), (2, "a", "MIT license"), (2, "a", "MIT license")]
     scanned = scan_licences(with_clashes(frame(spark, [*rows, (3, "a", "word " * 1_000_000 + "Apache License")])))
-    found = scanned.where("score = 'theirs'").select("doc_id", "licences.n_words", "licences.matches.word", "licences.labels")
+    found = scanned.where("score = 'theirs'").select("doc_id", "licences.*")
     expected = [(1, 0, [], []), (None, 0, [], []), (3, 1_000_002, [1_000_000], ["apache"])] + [(2, 2, [0], ["mit"])] * 2
-    assert tuples(found) == tuples(expected)
+    assert tuples(found.select("doc_id", "n_words", "matches.word", "labels")) == tuples(expected)
     assert scan_licences(frame(spark, [])).count() == 0

@@ -38,7 +38,7 @@ def test_the_draw_handles_trillions_of_blocks():
 def test_every_block_is_dealt_once_and_shards_are_even(spark):
     quotas = [600, 0, 1, 299]
     dealt = deal_blocks(spark, quotas, RECIPE).collect()
-    assert sorted(row[:2] for row in dealt) == [(source, block) for source, n in enumerate(quotas) for block in range(n)]
+    assert sorted(row[:2] for row in dealt) == [(at, block) for at, n in enumerate(quotas) for block in range(n)]
     sizes = Counter(row.shard for row in dealt)
     assert sorted(sizes) == list(range(113)) and set(sizes.values()) == {7, 8}
     early = [row.source_index for row in dealt if row.shard < 56]

@@ -66,9 +66,9 @@ def test_the_sample_keeps_to_both_bounds(rated, monkeypatch):
 
 def test_odd_documents(spark, model):
     good = graded_text(5000, 5)
-    docs = with_clashes(frame(spark, [(1, None, None), (2, None, " \n"), (None, None, good), (3, "a", good), (3, "a", good)]))
-    scored = score_quality(docs, model, 4)
-    assert tuples(scored.where("NOT kept").select("doc_id", "expected_grade", "tail_probability")) == [(1, 1, 0), (2, 1, 0)]
+    docs = with_clashes(frame(spark, [(1, None, None), (2, None, " \n"), (None, None, good)] + [(3, "a", good)] * 2))
+    rejected = score_quality(docs, model, 4).where("NOT kept")
+    assert tuples(rejected.select("doc_id", "expected_grade", "tail_probability")) == [(1, 1, 0), (2, 1, 0)]
     assert tuples(select_quality(docs, model, 4)) == tuples(docs.where("doc_id IS NULL OR doc_id = 3"))
 
 
@@ -78,13 +78,15 @@ def test_the_end_of_a_very_long_text_counts(model):
 
 
 def test_odd_ratings(spark):
-    docs = with_clashes(frame(spark, [(1, None, "a"), (1, None, "a"), (2, None, None), (3, None, "c"), (None, None, "d")]))
+    rows = [(1, None, "a"), (1, None, "a"), (2, None, None), (3, None, "c"), (None, None, "d")]
+    docs = with_clashes(frame(spark, rows))
     ratings = with_clashes(frame(spark, [(1, 7), (1, 9), (2, 7), (3, None), (None, 0), (99, 1)], RATINGS))
-    one_grade = fit_quality(docs, ratings)
-    assert {row[:] for row in score_quality(docs, one_grade, 7).select("expected_grade", "kept").collect()} == {(7, True)}
+    scored = score_quality(docs, fit_quality(docs, ratings), 7)
+    assert tuples(scored.select("expected_grade", "kept")) == [(7, True)] * 5
 
 
 def test_without_ratings_every_row_is_kept(spark, model):
     docs = frame(spark, [(1, None, "a")])
-    assert tuples(score_quality(docs, fit_quality(docs, frame(spark, [], RATINGS)), 1)) == [(1, None, "a", None, None, True)]
+    unrated = fit_quality(docs, frame(spark, [], RATINGS))
+    assert tuples(score_quality(docs, unrated, 1)) == [(1, None, "a", None, None, True)]
     assert score_quality(frame(spark, []), model, 1).count() == 0

@@ -45,7 +45,8 @@ def test_entropy_alone_removes_what_a_host_repeats(spark, broadcast_nodes):
     expected = [(at, "\n\n".join(article(f"{host}{n}", size))) for at, (host, n, size) in enumerate(pages)]
     # The same markup on a host of its own shows no pattern.
     lone = unmarked_page("a.example", 0)
-    extracted = extract_main_text(frame(spark, [*rows, (99, "http://c.example", lone)], PAGES), broadcast_nodes=broadcast_nodes)
+    rows.append((99, "http://c.example", lone))
+    extracted = extract_main_text(frame(spark, rows, PAGES), broadcast_nodes=broadcast_nodes)
     assert tuples(extracted.select("page_id", "text")) == tuples([*expected, (99, by_markup(lone))])
     assert prose("a.exampletop", 25) in by_markup(lone)
 
@@ -76,7 +77,7 @@ def test_importances_are_entropies(spark):
         ('<main><article><p>text</article><section id="comments"><article><p>a long comment</section></main>', "text"),
         ('<body class="has-sidebar"><div class="layout-sidebar"><p>text</p><div class="sidebar">s</div></div>', "text"),
         ('<form id="page"><h1>Title</h1><p>the whole page is a form</form>', "Title\n\nthe whole page is a form"),
-        ("<div><a href=/>Home</a> | <a href=/b>About</a></div><div>see <a href=/c>this</a> for more</div>", "see this for more"),
+        ("<div><a href=/>Home</a> | <a>About</a></div><div>see <a href=/c>this</a> for more", "see this for more"),
         ('<pre>x = 1 <span class="comment"># kept</span></pre>', "x = 1 # kept"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></b>d<script>never closed", "a\n\nb\n\nc\n\nd"),
         ("&#" + "9" * 5000 + "; x", "� x"),
@@ -88,7 +89,7 @@ def test_markup_is_read_as_a_browser_would(html, text):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([*"<>/=\"' &;#!-x", "<p>", "</p>", "<li>", "<td>", "<article>", "<a ", "<nav>", "<h1>"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &;#!-x", *"<p> </p> <li> <td> <article> <a <nav> <h1>".split()])))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = by_markup("".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
@@ -116,7 +117,8 @@ def test_odd_rows(spark, broadcast_nodes):
 def test_an_article_that_a_host_keeps_repeating_is_not_lost_to_its_changing_surroundings(spark):
     story = article("story")
     rows = [(n, "//a.example", f"<article>{'<p>'.join(story)}<p class=x>{prose(n, 40)}</article>") for n in range(9)]
-    assert all(row.text.startswith("\n\n".join(story)) for row in extract_main_text(frame(spark, rows, PAGES)).collect())
+    extracted = extract_main_text(frame(spark, rows, PAGES))
+    assert all(row.text.startswith("\n\n".join(story)) for row in extracted.collect())
 
 
 def test_an_empty_table_stays_empty(spark):
