@@ -20,7 +20,7 @@ from paycohort.runtime import fresh_folder
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels takes for junk or toxic, and null or blank texts. No labels, no drops."""
+    """Drop blank texts and what a model of the folder's labels takes for junk or toxic. Without labels all stay."""
     return select_quality(docs, quality_model(spark, data_dir), SOUND)
 
 
