@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -77,8 +78,8 @@ def jaccard_join(
     load = F.greatest(F.lit(1 / block_rows), F.least(F.col("size") / BLOCK_NGRAMS, F.lit(1.0))).alias("load")
     seats = materialise(candidates.join(sets, "id").select("id", F.col("root").alias("group"), load, "copies"))
     wanted = seats.groupBy("id").agg(F.max("copies").alias("copies"))
-    items = one_per_id(texts, "version").join(wanted, "id").withColumnRenamed("text", "payload")
-    tallies = compare_within_groups(seats, items, partial(_similar, n=n, threshold=threshold))
+    items = materialise(one_per_id(texts, "version").select("id", F.col("text").alias("payload")).join(wanted, "id"))
+    tallies = compare_within_groups(seats, items, _Jaccard(n, threshold))
     return link_summary(folded, tallies).select(
         F.col("id").alias("doc_id"),
         F.col("root").alias("class_id"),
@@ -126,6 +127,29 @@ def ngram_set(text: str, n: int) -> np.ndarray:
     return np.concatenate([ngrams[:1], ngrams[1:][ngrams[1:] != ngrams[:-1]]])
 
 
+@dataclass(frozen=True)
+class _Jaccard:
+    """The exact similarity of texts. One minus it is a metric."""
+
+    n: int
+    threshold: float
+
+    def linked(self, payloads: pa.Array, left: slice, right: slice) -> np.ndarray:
+        sets = list(self._sets(payloads))
+        sizes = np.array([len(ngrams) for ngrams in sets])
+        shared = shared_counts(np.concatenate(sets), sizes, left, right)
+        return shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
+
+    def central(self, payloads: pa.Array, founders: pa.Array) -> np.ndarray:
+        ngrams, votes = np.unique(np.concatenate(list(self._sets(founders))), return_counts=True)
+        centre = ngrams[2 * votes > len(founders)]
+        shared, sizes = np.array([(np.isin(own, centre).sum(), len(own)) for own in self._sets(payloads)]).T
+        return shared / (sizes + len(centre) - shared) > (1 + self.threshold) / 2
+
+    def _sets(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        return (ngram_set(text, self.n) for text in each_text(texts))
+
+
 def _candidates(sets: DataFrame, threshold: float, n_runs: int, bucket_rows: int) -> DataFrame:
     """Rows of `id` and `root`: sets that may be similar share a root."""
     tokens = sets.select("id", "tokens", "bits")
@@ -215,10 +239,3 @@ def _brute_force(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterato
         pairs = np.hstack(pairs)
         paired = np.unique(pairs)
         yield pa.record_batch({"id": ids[paired], "root": smallest_reachable(ids, *pairs)[paired]})
-
-
-def _similar(texts: pa.Array, left: slice, right: slice, n: int, threshold: float) -> np.ndarray:
-    sets = [ngram_set(text, n) for text in each_text(texts)]
-    sizes = np.array([len(ngrams) for ngrams in sets])
-    shared = shared_counts(np.concatenate(sets), sizes, left, right)
-    return shared / (sizes[left, None] + sizes[right] - shared) >= threshold

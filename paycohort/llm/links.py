@@ -1,13 +1,15 @@
 """From overlapping groups of candidates to link counts and connected components, without listing pairs.
 
 Items are compared in bounded cells. A cell reports, per item, how many links it found and the smallest
-id that they lead to, so its output grows with its items and not with their pairs.
+id that they lead to, so its output grows with its items and not with their pairs. The near copies at
+the heart of a heavy group are not even compared: close to one centre, they are all linked for certain.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +21,17 @@ from paycohort.operators.skew import with_group_values, with_smallest
 from paycohort.runtime import materialise
 
 MATRIX_COLUMNS = 2048
+N_FOUNDERS = 5
 
-# From a cell's payloads and two ranges of them to the matrix that says which pairs are linked.
-Comparison = Callable[[pa.Array, slice, slice], np.ndarray]
+
+class Similarity(Protocol):
+    """A rule that links items whose payloads are within some distance, in a metric."""
+
+    def linked(self, payloads: pa.Array, left: slice, right: slice) -> np.ndarray:
+        """The matrix that says which payloads of one range are linked to which of another."""
+
+    def central(self, payloads: pa.Array, founders: pa.Array) -> np.ndarray:
+        """Which payloads lie within half that distance of the founders' consensus."""
 
 
 def fold_copies(items: DataFrame) -> DataFrame:
@@ -29,33 +39,21 @@ def fold_copies(items: DataFrame) -> DataFrame:
     return materialise(with_group_values(items, "digest", "id", original=F.min("id"), copies=F.count("*")))
 
 
-def compare_within_groups(seats: DataFrame, items: DataFrame, linked: Comparison) -> DataFrame:
+def compare_within_groups(seats: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare the items that share a group. Gives rows of `id`, `n_links` and a `root` that the id is connected to.
 
     `seats` has a row per `id` and `group`, with the part of a block that the item fills as `load`.
-    `items` has `id`, `copies` and `payload`. A group that overfills a block is dealt into several, and
-    each pair of its blocks is a cell, so nothing is left out of a heavy group. Two items that share
-    several groups count their link in the first.
+    `items` has `id`, `copies` and `payload`. Both are read several times. Two items that share several
+    groups count their link in the first, and two of one clique count it there.
     """
-    sized = with_group_values(seats, "group", "id", n_seats=F.count("*"), n_blocks=F.ceil(F.sum("load")))
-    seated = sized.where("n_seats > 1").groupBy("id").agg(F.collect_list(F.struct("group", "n_blocks")).alias("seats"))
-    block, other = F.col("block"), F.col("other")
-    cells = (
-        items.join(seated, "id")
-        .select("id", "copies", "payload", F.col("seats.group").alias("groups"), F.inline("seats"))
-        .withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .select(
-            F.xxhash64("group", F.least(block, other), F.greatest(block, other)).alias("cell"),
-            F.signum(block - other).cast("byte").alias("side"),
-            F.filter("groups", lambda group: group < F.col("group")).alias("earlier"),
-            "id",
-            "copies",
-            "payload",
-        )
-    )
-    in_order = cells.repartition("cell").sortWithinPartitions("cell", "side")
-    return materialise(in_order.mapInArrow(partial(_compare, linked=linked), "id long, n_links long, root long"))
+    cliques = _cliques(seats, items, similarity)
+    if cliques is None:
+        seats = seats.withColumn("clique", F.lit(None).cast("long"))
+    else:
+        seats = seats.join(cliques.select("id", F.col("root").alias("clique")), "id", "left")
+    cells = _cells(seats, items).repartition("cell").sortWithinPartitions("cell", "side")
+    compared = cells.mapInArrow(partial(_compare, similarity=similarity), "id long, n_links long, root long")
+    return materialise(compared if cliques is None else compared.unionByName(cliques))
 
 
 def link_summary(folded: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -119,6 +117,62 @@ def shared_counts(values: np.ndarray, lengths: np.ndarray, left: slice, right: s
     return shared
 
 
+def _cliques(seats: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame | None:
+    """The tallies of the items that are central to their heaviest group, or None if every group fits a block."""
+    heavy = materialise(seats.groupBy("group").agg(F.sum("load").alias("weight")).where("weight > 1"))
+    if not heavy.count():
+        return None
+    crowded = with_smallest(seats, heavy, "group", "id").where("weight > 1")
+    heaviest = crowded.groupBy("id").agg(F.max_by("group", F.struct("weight", "group")).alias("group"))
+    founders = F.array(*(F.min_by("payload", F.xxhash64(F.lit(n), "id")) for n in range(N_FOUNDERS)))
+    members = with_group_values(materialise(items.join(heaviest, "id")), "group", "id", founders=founders)
+    central = members.mapInArrow(partial(_keep_central, similarity=similarity), "id long, copies long, group long")
+    cliques = with_group_values(materialise(central), "group", "id", root=F.min("id"), size=F.sum("copies"))
+    return materialise(cliques.select("id", (F.col("size") - F.col("copies")).alias("n_links"), "root"))
+
+
+def _cells(seats: DataFrame, items: DataFrame) -> DataFrame:
+    """Deal each group into blocks, and each item into the cells where its block meets another or itself.
+
+    The group's largest clique, its core, has blocks of its own, which need to meet only the others.
+    """
+    parts = seats.groupBy("group", "clique").agg(F.count("*").alias("n_seats"), F.sum("load").alias("load"))
+    groups = parts.groupBy("group").agg(
+        F.max(F.when(F.isnotnull("clique"), F.struct("n_seats", "load", "clique"))).alias("core"),
+        F.sum("n_seats").alias("n_seats"),
+        F.sum("load").alias("load"),
+    )
+    core_load = F.coalesce("core.load", F.lit(0.0))
+    n_rest = F.greatest(F.ceil(F.col("load") - core_load), F.lit(1))
+    layout = F.struct(F.col("core.clique").alias("core"), F.ceil(core_load).alias("n_core"), n_rest.alias("n_rest"))
+    layouts = materialise(groups.where("n_seats > coalesce(core.n_seats, 1)").select("group", layout.alias("layout")))
+    seated = (
+        with_smallest(seats, layouts, "group", "id")
+        .where(F.isnotnull("layout"))
+        .groupBy("id", "clique")
+        .agg(F.collect_list(F.struct("group", "layout.*")).alias("seats"))
+    )
+
+    in_core, block, other = F.col("clique") == F.col("core"), F.col("block"), F.col("other")
+    core_block, rest_block = F.col("n_rest") + F.pmod(F.xxhash64("id"), "n_core"), F.pmod(F.xxhash64("id"), "n_rest")
+    n_others = F.col("n_rest") + F.when(in_core, 0).otherwise(F.col("n_core"))
+    return (
+        items.join(seated, "id")
+        .select("id", "copies", "clique", "payload", F.col("seats.group").alias("groups"), F.inline("seats"))
+        .withColumn("block", F.when(in_core, core_block).otherwise(rest_block))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), n_others - 1)))
+        .select(
+            F.xxhash64("group", F.least(block, other), F.greatest(block, other)).alias("cell"),
+            F.signum(block - other).cast("byte").alias("side"),
+            F.filter("groups", lambda group: group < F.col("group")).alias("earlier"),
+            F.coalesce("clique", "id").alias("clique"),
+            "id",
+            "copies",
+            "payload",
+        )
+    )
+
+
 def _join_roots(edges: DataFrame) -> DataFrame:
     """Point each id, and all of its roots, at its smallest root."""
     ranked = with_group_values(edges, "id", "root", least=F.min("root"))
@@ -132,17 +186,24 @@ def _are_stars(edges: DataFrame) -> bool:
     return nodes.where("has_root = 1 AND degree > 1").count() == 0
 
 
-def _compare(batches: Iterable[pa.RecordBatch], linked: Comparison) -> Iterator[pa.RecordBatch]:
+def _keep_central(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for group in (batch[run] for run in runs(batch["group"].to_numpy())):
+            is_central = similarity.central(group["payload"], group["founders"][0].values)
+            yield group.select(["id", "copies", "group"]).filter(is_central)
+
+
+def _compare(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for cells in whole_groups(batches, "cell"):
-        tallies = np.hstack([_tally(cells[run], linked) for run in runs(cells["cell"].to_numpy())])
+        tallies = np.hstack([_tally(cells[run], similarity) for run in runs(cells["cell"].to_numpy())])
         yield pa.record_batch(list(tallies), ["id", "n_links", "root"])
 
 
-def _tally(cell: pa.RecordBatch, linked: Comparison) -> np.ndarray:
+def _tally(cell: pa.RecordBatch, similarity: Similarity) -> np.ndarray:
     """Ids, link counts and roots of one cell. Its sides are -1 and 1, or 0 for a block that meets itself."""
-    ids, copies, side = (cell[name].to_numpy() for name in ("id", "copies", "side"))
+    ids, copies, clique, side = (cell[name].to_numpy() for name in ("id", "copies", "clique", "side"))
     left, right = slice(0, int((side <= 0).sum())), slice(int((side < 0).sum()), len(ids))
-    matrix = linked(cell["payload"], left, right)
+    matrix = similarity.linked(cell["payload"], left, right)
     rows, columns = np.divmod(np.flatnonzero(matrix), max(matrix.shape[1], 1))
     is_pair = rows < columns + right.start
     first, second = rows[is_pair], columns[is_pair] + right.start
@@ -150,7 +211,7 @@ def _tally(cell: pa.RecordBatch, linked: Comparison) -> np.ndarray:
         return np.empty((3, 0), np.int64)
     roots = smallest_reachable(ids, first, second)
 
-    is_new = ~_have_met(cell["earlier"], first, second)
+    is_new = (clique[first] != clique[second]) & ~_have_met(cell["earlier"], first, second)
     first, second = first[is_new], second[is_new]
     counts = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
     return np.stack([ids, counts.astype(np.int64), roots])[:, counts > 0]

@@ -51,7 +51,7 @@ def near_duplicate_vectors(
         raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
     digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"), F.when(F.isnull("vector"), F.col("id")))
     folded = fold_copies(materialise(identified_vectors(embeddings).withColumn("digest", digest)))
-    items = folded.where("id = original AND vector IS NOT NULL").select("id", "copies", F.col("vector").alias("payload"))
+    items = folded.where("id = original").select("id", "copies", F.col("vector").alias("payload")).dropna()
 
     n_items, width = items.agg(F.count("*"), F.max(F.size("payload"))).first()
     sample = items.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_rows).toArrow()["payload"]
@@ -60,7 +60,7 @@ def near_duplicate_vectors(
 
     seats = materialise(items.mapInArrow(partial(_seat, forest=forest), "id long, group long"))
     loaded = seats.withColumn("load", F.lit(1 / block_rows))
-    tallies = compare_within_groups(loaded, items, partial(_similar, threshold=threshold))
+    tallies = compare_within_groups(loaded, items, _Cosine(threshold))
     return link_summary(folded, tallies).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -128,6 +128,18 @@ def _seat(batches: Iterable[pa.RecordBatch], forest: Sequence[SpillTree]) -> Ite
             yield pa.record_batch({"id": batch["id"].take(point), "group": number << depth | leaf})
 
 
-def _similar(vectors: pa.Array, left: slice, right: slice, threshold: float) -> np.ndarray:
-    points = directions(as_matrix(vectors))
-    return points[left] @ points[right].T >= threshold
+@dataclass(frozen=True)
+class _Cosine:
+    """The exact similarity of vectors. Their angle is a metric."""
+
+    threshold: float
+
+    def linked(self, payloads: pa.Array, left: slice, right: slice) -> np.ndarray:
+        points = directions(as_matrix(payloads))
+        return points[left] @ points[right].T >= self.threshold
+
+    def central(self, payloads: pa.Array, founders: pa.Array) -> np.ndarray:
+        centre = np.median(directions(as_matrix(founders)), axis=0)
+        heights = directions(as_matrix(payloads, len(centre)))[:, : len(centre)] @ centre
+        # The margin keeps rounding from admitting a pair just beyond the threshold.
+        return heights > np.linalg.norm(centre) * math.cos(math.acos(self.threshold) / 2) + 1e-12

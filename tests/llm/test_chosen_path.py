@@ -59,6 +59,15 @@ def test_pairs_at_the_threshold_reach_the_recall_and_none_below_is_linked(spark)
     assert sum(found[4 * n][0] for n in range(300)) >= 297 and not any(found[4 * n + 2][0] for n in range(300))
 
 
+def test_a_huge_family_of_near_copies_is_linked_without_comparing_its_pairs(spark, compared_rows):
+    original = words("family", 120)
+    texts = {n: edited(original, n, 1) for n in range(6000)} | {-1: " ".join(original[:104])}
+    found = joined(spark, texts)
+    near_the_cut = {n for n in range(6000) if brute_force({n: texts[n], -1: texts[-1]})[n][0]}
+    assert found == {n: (5999 + (n in near_the_cut), -1) for n in range(6000)} | {-1: (len(near_the_cut), -1)}
+    assert 0 < len(near_the_cut) < 6000 and compared_rows[0] < 3 * len(texts)
+
+
 def test_another_threshold(spark):
     texts = shuffled_ids([edited(words(n % 5, 80), n, n % 7) for n in range(60)])
     assert joined(spark, texts, 0.5) == brute_force(texts, 0.5)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -43,7 +44,7 @@ def test_the_graph_finds_nearly_all_true_neighbours(spark, kind):
     vectors = table(spark, points)
     found = GraphIndex.build(vectors, shard_rows=2000).search(vectors.where("vec_id % 20 = 0"), 20)
     rows, hits = found.orderBy("query_id", "rank").collect(), 0
-    assert [(row.query_id, row.rank) for row in rows] == [(q, rank) for q in range(0, 4000, 20) for rank in range(1, 21)]
+    assert [(row.query_id, row.rank) for row in rows] == list(product(range(0, 4000, 20), range(1, 21)))
     for query in range(0, 4000, 20):
         own, scores = rows[query : query + 20], (points * points[query]).sum(axis=1)
         assert [(-row.score, row.vec_id) for row in own] == sorted({(-scores[row.vec_id], row.vec_id) for row in own})
@@ -90,7 +91,7 @@ def test_the_forest_matches_brute_force_with_heavy_groups_and_a_chain(spark, spr
     for _ in range(40):
         chain.append(at_cosine(chain[-1], 0.94, random))
     points = random.permutation(np.vstack([cloud("heavy")[:1500], *chain]))
-    expected = linked_classes(range(len(points)), map(tuple, np.argwhere(np.triu(points @ points.T >= 0.9, 1)).tolist()))
+    expected = linked_classes(range(len(points)), np.argwhere(np.triu(points @ points.T >= 0.9, 1)).tolist())
     scaled = points * random.integers(1, 3, (len(points), 1))
     found = near_duplicate_vectors(table(spark, scaled), leaf_rows=64, block_rows=100)
     assert tuples(found) == tuples((one, n, root, one == root) for one, (n, root) in expected.items())
@@ -104,6 +105,13 @@ def test_pairs_just_above_the_threshold_are_found_and_those_just_below_never(spa
     assert len(linked) >= 490 and max(linked) < 500
 
 
+def test_a_huge_cluster_is_linked_without_comparing_its_pairs(spark, compared_rows):
+    points = 1 + 0.02 * np.random.default_rng(7).standard_normal((20_000, 16))
+    found = near_duplicate_vectors(table(spark, points))
+    assert tuples(found.groupBy("n_links", "component_id").count()) == [(19_999, 0, 20_000)]
+    assert compared_rows[0] < len(points)
+
+
 def test_a_heavy_cluster_is_not_doubled_at_every_cut():
     points = cloud("heavy")[:2000]
     forest = grow_forest(points, 8, 0.125, 0.9, 0.999, seed=0)
@@ -114,7 +122,8 @@ def test_deduplication_on_odd_rows(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [1e300]), (3, [1e-300, 0.0]), (4, [-1.0, 0.0]), (None, [1.0])]
     vectors = with_clashes(frame(spark, [*usable, *enumerate(UNUSABLE * 2, start=10)], VECTORS))
     alone = [(one, 0, one, True) for one in [4, *range(10, 22)]]
-    assert tuples(near_duplicate_vectors(vectors)) == tuples([(1, 2, 1, True), (2, 2, 1, False), (3, 2, 1, False), *alone])
+    linked = [(one, 2, 1, one == 1) for one in (1, 2, 3)]
+    assert tuples(near_duplicate_vectors(vectors)) == tuples(linked + alone)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [2.0])]])
