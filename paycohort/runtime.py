@@ -13,7 +13,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -92,6 +93,19 @@ def materialise(rows: DataFrame) -> DataFrame:
     return DataFrame(bare, rows.sparkSession)
 
 
+def counted(rows: DataFrame, rows_per_task: int = 20_000) -> tuple[DataFrame, int]:
+    """`materialise`, with the rows counted on the way. If they are few, they are then read by few tasks."""
+    seen = Observation()
+    stored = materialise(rows.observe(seen, F.count("*").alias("n_rows")))
+    n_rows = seen.get["n_rows"]
+    return stored.coalesce(tasks_for(rows.sparkSession, n_rows, rows_per_task)), n_rows
+
+
+def compacted(rows: DataFrame) -> DataFrame:
+    """The rows of `counted`, for a step that may leave far fewer rows than it was given."""
+    return counted(rows)[0]
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
     return spark.sparkContext.defaultParallelism

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paycohort.plans.corrections import merge_batch, versions_table
-from paycohort.runtime import STATE_PARTITIONS_SETTING, fresh_folder, materialise, shared_folder
+from paycohort.runtime import STATE_PARTITIONS_SETTING, counted, fresh_folder, materialise, parallelism, shared_folder
 from paycohort.schema import LONG, TEXT, struct
 from paycohort.sources.warehouse import Warehouse
 from tests.support import assert_rows, payment, physical_plan, settings, table
@@ -111,3 +111,10 @@ def test_size_estimates_do_not_compound_over_a_loop_of_joins(spark):
     for _ in range(8):
         rows = materialise(rows.join(rows.distinct(), "id"))
     assert rows.count() == 3 and len(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes())) <= 40
+
+
+@pytest.mark.parametrize("n_rows", [0, 5, 100_000])
+def test_counted_rows_are_read_by_as_many_tasks_as_they_need(spark, n_rows):
+    rows, n_counted = counted(spark.range(0, 100_000, numPartitions=60).where(F.col("id") < n_rows), rows_per_task=2000)
+    assert n_counted == rows.count() == n_rows
+    assert rows.rdd.getNumPartitions() == min(max(n_rows // 2000, parallelism(spark)), 60)
