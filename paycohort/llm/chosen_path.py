@@ -32,7 +32,7 @@ from paycohort.llm.links import (
 )
 from paycohort.operators.frames import stack
 from paycohort.operators.skew import with_group_values
-from paycohort.runtime import materialise
+from paycohort.runtime import compacted
 
 N_TOKENS = 128
 SPLITS_PER_ROUND = 3
@@ -71,14 +71,14 @@ def jaccard_join(
     embedded = texts.mapInArrow(
         partial(_embed, n=n, seed=seed), "id long, version long, size long, digest binary, tokens binary, bits long"
     )
-    folded = fold_copies(materialise(one_per_id(embedded, "version")))
+    folded = fold_copies(compacted(one_per_id(embedded, "version")))
     sets = folded.where("id = original AND size > 0")
 
     candidates = _candidates(sets, threshold, runs_for(recall, threshold), bucket_rows)
     load = F.greatest(F.lit(1 / block_rows), F.least(F.col("size") / BLOCK_NGRAMS, F.lit(1.0))).alias("load")
-    seats = materialise(candidates.join(sets, "id").select("id", F.col("root").alias("group"), load, "copies"))
+    seats = compacted(candidates.join(sets, "id").select("id", F.col("root").alias("group"), load, "copies"))
     wanted = seats.groupBy("id").agg(F.max("copies").alias("copies"))
-    items = materialise(one_per_id(texts, "version").select("id", F.col("text").alias("payload")).join(wanted, "id"))
+    items = compacted(one_per_id(texts, "version").select("id", F.col("text").alias("payload")).join(wanted, "id"))
     tallies = compare_within_groups(seats, items, _Jaccard(n, threshold))
     return link_summary(folded, tallies).select(
         F.col("id").alias("doc_id"),
@@ -159,28 +159,27 @@ def _candidates(sets: DataFrame, threshold: float, n_runs: int, bucket_rows: int
         for _ in range(SPLITS_PER_ROUND):
             paths = _split(paths, threshold)
         facts = {"n_sets": F.count("*"), "members": F.bit_xor(F.xxhash64("id"))}
-        buckets = materialise(with_group_values(paths.select("id", "path"), "path", "id", **facts).where("n_sets > 1"))
+        buckets = compacted(with_group_values(paths.select("id", "path"), "path", "id", **facts).where("n_sets > 1"))
         small.append(buckets.where(F.col("n_sets") <= bucket_rows).select("id", "members"))
         large = buckets.where(F.col("n_sets") > bucket_rows).select("id", "path")
         if not large.count():
             break
 
-        sketched = large.join(tokens.drop("tokens"), "id")
         # Sets that are all near one text are about this similar to each other.
         is_alike = _mean_similarity("bits") >= threshold**2
-        judged = materialise(with_group_values(sketched, "path", "id", is_alike=is_alike, root=F.min("id")))
+        members = compacted(large.join(tokens, "id"))
+        judged = compacted(with_group_values(members, "path", "id", is_alike=is_alike, root=F.min("id")))
         alike.append(judged.where("is_alike").select("id", "root"))
-        mixed = judged.where("NOT is_alike").select("id", "path")
-        if not mixed.count():
+        paths = judged.where("NOT is_alike")
+        if not paths.count():
             break
-        paths = mixed.join(tokens, "id")
 
     # Many paths end in the same few sets. Named by their members, such buckets are searched once.
     buckets = stack(small).repartition("id").distinct().join(tokens, "id")
     in_order = buckets.repartition("members").sortWithinPartitions("members")
     close = in_order.mapInArrow(partial(_brute_force, threshold=threshold), "id long, root long")
     # The paths through one family of sets name several roots, and most of them lead to the same one.
-    return to_smaller_roots(materialise(stack([close, *alike]).distinct()))
+    return to_smaller_roots(compacted(stack([close, *alike]).distinct()))
 
 
 def _split(paths: DataFrame, threshold: float) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from paycohort.llm.batches import counting_up, runs, whole_groups
 from paycohort.operators.skew import with_group_values, with_smallest
-from paycohort.runtime import materialise
+from paycohort.runtime import compacted, counted
 
 MATRIX_COLUMNS = 2048
 N_FOUNDERS = 5
@@ -36,7 +36,7 @@ class Similarity(Protocol):
 
 def fold_copies(items: DataFrame) -> DataFrame:
     """Add to each item the smallest id, `original`, and the number, `copies`, of the items with its `digest`."""
-    return materialise(with_group_values(items, "digest", "id", original=F.min("id"), copies=F.count("*")))
+    return compacted(with_group_values(items, "digest", "id", original=F.min("id"), copies=F.count("*")))
 
 
 def compare_within_groups(seats: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame:
@@ -50,16 +50,16 @@ def compare_within_groups(seats: DataFrame, items: DataFrame, similarity: Simila
     if cliques is None:
         seats = seats.withColumn("clique", F.lit(None).cast("long"))
     else:
-        seats = seats.join(cliques.select("id", F.col("root").alias("clique")), "id", "left")
+        seats = compacted(seats.join(cliques.select("id", F.col("root").alias("clique")), "id", "left"))
     cells = _cells(seats, items).repartition("cell").sortWithinPartitions("cell", "side")
     compared = cells.mapInArrow(partial(_compare, similarity=similarity), "id long, n_links long, root long")
-    return materialise(compared if cliques is None else compared.unionByName(cliques))
+    return compacted(compared if cliques is None else compared.unionByName(cliques))
 
 
 def link_summary(folded: DataFrame, tallies: DataFrame) -> DataFrame:
     """Per `id` of `fold_copies`: `n_links`, its copies included, and `root`, the smallest id that links reach."""
     counts = tallies.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    found = counts.join(connected_components(tallies), "id", "left")
+    found = compacted(counts.join(connected_components(tallies), "id", "left"))
     outcome = found.select(F.col("id").alias("original"), F.struct("n_links", "root").alias("found"))
     return with_smallest(folded.select("id", "original", "copies"), outcome, "original", "id").select(
         "id",
@@ -73,9 +73,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps alternate until only stars are left (Kiveris et al., 2014).
     """
-    edges = materialise(edges.where("root < id").select("id", "root").distinct())
+    edges = compacted(edges.where("root < id").select("id", "root").distinct())
     while not _are_stars(edges):
-        edges = materialise(_join_roots(materialise(to_smaller_roots(edges))))
+        edges = compacted(_join_roots(compacted(to_smaller_roots(edges))))
     return edges
 
 
@@ -119,16 +119,16 @@ def shared_counts(values: np.ndarray, lengths: np.ndarray, left: slice, right: s
 
 def _cliques(seats: DataFrame, items: DataFrame, similarity: Similarity) -> DataFrame | None:
     """The tallies of the items that are central to their heaviest group, or None if every group fits a block."""
-    heavy = materialise(seats.groupBy("group").agg(F.sum("load").alias("weight")).where("weight > 1"))
-    if not heavy.count():
+    heavy, n_heavy = counted(seats.groupBy("group").agg(F.sum("load").alias("weight")).where("weight > 1"))
+    if not n_heavy:
         return None
     crowded = with_smallest(seats, heavy, "group", "id").where("weight > 1")
     heaviest = crowded.groupBy("id").agg(F.max_by("group", F.struct("weight", "group")).alias("group"))
     founders = F.array(*(F.min_by("payload", F.xxhash64(F.lit(n), "id")) for n in range(N_FOUNDERS)))
-    members = with_group_values(materialise(items.join(heaviest, "id")), "group", "id", founders=founders)
+    members = with_group_values(compacted(items.join(heaviest, "id")), "group", "id", founders=founders)
     central = members.mapInArrow(partial(_keep_central, similarity=similarity), "id long, copies long, group long")
-    cliques = with_group_values(materialise(central), "group", "id", root=F.min("id"), size=F.sum("copies"))
-    return materialise(cliques.select("id", (F.col("size") - F.col("copies")).alias("n_links"), "root"))
+    cliques = with_group_values(compacted(central), "group", "id", root=F.min("id"), size=F.sum("copies"))
+    return compacted(cliques.select("id", (F.col("size") - F.col("copies")).alias("n_links"), "root"))
 
 
 def _cells(seats: DataFrame, items: DataFrame) -> DataFrame:
@@ -145,7 +145,7 @@ def _cells(seats: DataFrame, items: DataFrame) -> DataFrame:
     core_load = F.coalesce("core.load", F.lit(0.0))
     n_rest = F.greatest(F.ceil(F.col("load") - core_load), F.lit(1))
     layout = F.struct(F.col("core.clique").alias("core"), F.ceil(core_load).alias("n_core"), n_rest.alias("n_rest"))
-    layouts = materialise(groups.where("n_seats > coalesce(core.n_seats, 1)").select("group", layout.alias("layout")))
+    layouts = compacted(groups.where("n_seats > coalesce(core.n_seats, 1)").select("group", layout.alias("layout")))
     seated = (
         with_smallest(seats, layouts, "group", "id")
         .where(F.isnotnull("layout"))

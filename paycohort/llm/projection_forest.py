@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paycohort.llm.links import compare_within_groups, fold_copies, link_summary
 from paycohort.llm.vectors import as_matrix, directions, identified_vectors
-from paycohort.runtime import materialise
+from paycohort.runtime import compacted
 
 MIN_DEPTH = 2
 # Deeper nodes have too few sampled vectors for cuts of their own, and share those of their ancestor here.
@@ -50,7 +50,7 @@ def near_duplicate_vectors(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
     digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector"), F.when(F.isnull("vector"), F.col("id")))
-    folded = fold_copies(materialise(identified_vectors(embeddings).withColumn("digest", digest)))
+    folded = fold_copies(compacted(identified_vectors(embeddings).withColumn("digest", digest)))
     items = folded.where("id = original").select("id", "copies", F.col("vector").alias("payload")).dropna()
 
     n_items, width = items.agg(F.count("*"), F.max(F.size("payload"))).first()
@@ -58,7 +58,7 @@ def near_duplicate_vectors(
     depth = max(MIN_DEPTH, math.ceil(math.log2(max(n_items / leaf_rows, 1))))
     forest = grow_forest(directions(as_matrix(sample, width)), depth, spill, threshold, recall, seed) if n_items else []
 
-    seats = materialise(items.mapInArrow(partial(_seat, forest=forest), "id long, group long"))
+    seats = compacted(items.mapInArrow(partial(_seat, forest=forest), "id long, group long"))
     loaded = seats.withColumn("load", F.lit(1 / block_rows))
     tallies = compare_within_groups(loaded, items, _Cosine(threshold))
     return link_summary(folded, tallies).select(
