@@ -110,8 +110,11 @@ class Mix:
         first_words = F.regexp_substr("row.text", F.format_string(r"\A(?:\s*+\S++){%d}+", "words"))
         text = F.when(F.col("words") < F.col("size"), first_words).otherwise(F.col("row.text"))
         row = F.col("row").withField("text", text).withField("shard", F.col("shard")).withField("epoch", F.col("epoch"))
+        # Shards are equally large, so dealing them in turn loads the tasks evenly, where hashing would not.
+        n_tasks = int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         placed = copies.select("shard", "position", row.alias("row"))
-        return placed.repartition("shard").sortWithinPartitions("shard", "position").select("row.*")
+        dealt = placed.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+        return dealt.sortWithinPartitions("shard", "position").select("row.*")
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], recipe: Recipe) -> list[float]:
@@ -164,13 +167,13 @@ class _Node(NamedTuple):
     quotas: Sequence[int]
 
     def children(self, seed: int) -> list[_Node]:
-        first, end, quotas = self.first_shard, self.end_shard, np.array(self.quotas)
+        first, end, draws, quotas = self.first_shard, self.end_shard, self.first_draws, np.array(self.quotas)
         if end - first == 1:
             return [self]
         middle = (first + end) // 2
         n_left = int(quotas.sum()) * (middle - first) // (end - first)
         left = hypergeometric(quotas, n_left, np.random.default_rng([seed, first, end]))
-        return [_Node(first, middle, self.first_draws, left), _Node(middle, end, self.first_draws + left, quotas - left)]
+        return [_Node(first, middle, draws, left), _Node(middle, end, draws + left, quotas - left)]
 
 
 def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[_Node]:
