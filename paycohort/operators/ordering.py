@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from paycohort.runtime import materialise
+from paycohort.runtime import checkpointed
 
 Order = Sequence[Column | str]
 
@@ -20,8 +20,8 @@ def running_totals(rows: DataFrame, order: Order, measures: Mapping[str, Column]
     the cuts fall affects the balance only. Rows that fit one partition are one slice as they are.
     `order` must leave no ties within a group, and measures must not be null.
     """
-    rows = materialise(rows)
-    is_cut = rows.rdd.getNumPartitions() > 1
+    rows, n_partitions = _stored(rows)
+    is_cut = n_partitions > 1
     if is_cut:
         sliced = _cut_into_slices(rows, order, measures, by)
     else:
@@ -42,7 +42,7 @@ def _cut_into_slices(rows: DataFrame, order: Order, measures: Mapping[str, Colum
     """Add `_slice` and, where a group spans several, the sums of its earlier slices and of all its other ones."""
     labels = {"_slice": F.spark_partition_id(), "_group": F.struct(F.lit(0), *by)}
     # Stored, because the cuts come from a sample and both uses below must see the same ones.
-    sliced = materialise(rows.repartitionByRange(*by, *order).withColumns(labels))
+    sliced, n_slices = _stored(rows.repartitionByRange(*by, *order).withColumns(labels))
     sums = sliced.groupBy(*labels).agg(*(F.sum(measure).alias(name) for name, measure in measures.items()))
     in_order = Window.partitionBy("_group").orderBy("_slice")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -56,7 +56,14 @@ def _cut_into_slices(rows: DataFrame, order: Order, measures: Mapping[str, Colum
     # Only the first and the last group of a slice can continue in another: two rows per slice at most.
     joined = sliced.join(F.broadcast(carried), list(labels), "left")
     # One task per slice. Left to the window, hashing would give some tasks several and others none.
-    return joined.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    return joined.repartitionById(n_slices, "_slice")
+
+
+def _stored(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A checkpoint of the rows, and the number of its partitions up to the last that holds any."""
+    seen = Observation()
+    stored = checkpointed(rows.observe(seen, F.max(F.spark_partition_id()).alias("last")))
+    return stored, (seen.get["last"] or 0) + 1
 
 
 def cumulative_counts(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -80,10 +80,22 @@ def fresh_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/paycohort-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into shared storage, so that they can be reused and outlive any executor."""
     shared_folder(rows.sparkSession)
-    stored = rows.checkpoint()
+    return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """The rows as a new Parquet table in shared storage. Unlike a checkpoint, it is planned by its true size."""
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialise(rows: DataFrame) -> DataFrame:
+    """`checkpointed`, and safe to use in a loop of joins."""
+    stored = checkpointed(rows)
     # A checkpoint inherits its plan's size estimate, and Spark multiplies the estimates of a join's sides.
     # In a loop the number would soon have millions of digits and stall planning, so an absurd one is dropped.
     execution = stored._jdf.queryExecution()
