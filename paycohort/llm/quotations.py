@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from paycohort.llm.corpus import one_per_id
 from paycohort.operators.ordering import running_totals
 from paycohort.operators.skew import with_smallest
-from paycohort.runtime import materialise
+from paycohort.runtime import checkpointed, scratch_table
 
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
 # A shorter line or sentence, such as "Yes.", identifies a message only if it is the whole passage.
@@ -43,7 +43,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     segments = F.split(F.concat_ws("", F.lit("\n"), F.regexp_replace("text", r"\r\n?", "\n")), _FENCE)
     keyed = messages.select(identity.alias("id"), "role", segments.alias("segments"))
 
-    units = materialise(_units(keyed))
+    units = checkpointed(_units(keyed))
     said, quoted = units.where("level = 0").select("unit", F.col("id").alias("source")), units.where("level > 0")
     traced = with_smallest(quoted, said, "unit", "id").where("source < id")
     votes = traced.groupBy("id", "level", "source").agg(F.sum("chars").alias("chars"))
@@ -135,10 +135,10 @@ def _units(keyed: DataFrame) -> DataFrame:
 
 def _with_roots(replies: DataFrame) -> DataFrame:
     """Add each reply's thread `root` and its `depth` below it. Every round doubles the distance that is known."""
-    climbing = materialise(replies.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("long")}))
+    climbing = scratch_table(replies.withColumns({"root": F.col("parent"), "depth": F.lit(1).cast("long")}))
     while True:
         known = climbing.select(F.col("id").alias("root"), F.struct("root", "depth").alias("above"))
-        climbing = materialise(
+        climbing = scratch_table(
             with_smallest(climbing, known, "root", "id").select(
                 "id",
                 "parent",

@@ -7,6 +7,7 @@ import textwrap
 
 from pyspark.sql.classic.dataframe import DataFrame
 
+from paycohort.llm import quotations
 from paycohort.llm.quotations import thread_messages, transcripts
 from tests.llm.support import frame, prose, with_clashes
 from tests.support import physical_plan, tuples
@@ -85,9 +86,11 @@ def test_an_empty_table_gives_no_rows(spark):
     assert transcripts(thread_messages(frame(spark, [], MESSAGES))).count() == 0
 
 
-def test_no_step_runs_python(spark, monkeypatch):
-    plans, checkpoint = [], DataFrame.checkpoint
+def test_no_step_runs_python_or_uses_an_rdd(spark, spread_out, monkeypatch):
+    plans, checkpoint, write = [], DataFrame.checkpoint, quotations.scratch_table
     monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: plans.append(physical_plan(rows)) or checkpoint(rows))
+    monkeypatch.setattr(quotations, "scratch_table", lambda rows: plans.append(physical_plan(rows)) or write(rows))
+    monkeypatch.setattr(DataFrame, "rdd", None)
     messages = frame(spark, [(1, turn, "user", text) for turn, text in enumerate(CHAT)], MESSAGES)
     plans.append(physical_plan(transcripts(thread_messages(messages))))
     assert not any(word in plan for plan in plans for word in ("Python", "Pandas", "Arrow", "Cartesian", "NestedLoop"))
