@@ -19,7 +19,7 @@ from paycohort.llm.secret_scan import PATTERNS, scan_secrets
 from paycohort.llm.style_tree import extract_main_text
 
 TRAINING_MIX = Recipe(weights=(3, 1, 2), budget=1.5, max_epochs=2)
-JUNK, TOXIC, SOUND = 0, 1, 2
+TOXIC, JUNK, SOUND = 0, 1, 2
 # The notices that the licence report counts by themselves.
 BASE_NOTICES = ("mit license", "apache license", "general public license")
 
@@ -42,8 +42,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> OrdinalModel:
-    """A model of the folder's labels as grades: junk, well-formed but toxic, and sound."""
-    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 1, SOUND)
+    """A model of the folder's labels as grades: toxic, junk and sound.
+
+    Toxic is the lowest grade, which has no floor. So one insult may weigh enough to reject a text, and
+    ten do not carry it past its grade.
+    """
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, SOUND)
     ratings = read(spark, data_dir, "labels").select("doc_id", grade.alias("grade"))
     return fit_quality(read(spark, data_dir, "documents"), ratings)
 

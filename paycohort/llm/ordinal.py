@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 import zlib
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import cycle, islice
 
@@ -36,17 +37,17 @@ _MIXER = np.uint32(0x9E3779B1)
 
 
 def hashed_features(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Slots and values of a whole text's features: its word stems, the shapes of its characters, and its repetition."""
+    """Slots and values of a whole text's features: its words and stems, its characters' shapes, and its repetition."""
     raw = text.encode()
-    words = raw.translate(_WORD_BYTES).decode().lower().split()
-    stems = np.array([zlib.crc32(word[:STEM_LETTERS].encode()) for word in words], np.uint32)
-    vocabulary = _distinct(stems)
+    spelled = raw.translate(_WORD_BYTES).decode().lower().split()
+    words, stems = _hashes(spelled), _hashes({word[:STEM_LETTERS] for word in set(spelled)})
+    vocabulary = _distinct(np.concatenate([words, ~stems]))
 
     shape = np.frombuffer(b" " + raw.translate(_SHAPE_BYTES) + b" ", np.uint8).astype(np.uint32)
     shapes, counts = np.unique(shape[:-2] << 16 | shape[1:-1] << 8 | shape[2:], return_counts=True)
 
-    pairs, lines = stems[:-1] * _MIXER + stems[1:], [line for line in raw.splitlines() if line]
-    triples = pairs[:-1] * _MIXER + stems[2:]
+    pairs, lines = words[:-1] * _MIXER + words[1:], [line for line in raw.splitlines() if line]
+    triples = pairs[:-1] * _MIXER + words[2:]
     kinds = ((_distinct(pairs), pairs), (_distinct(triples), triples), (set(lines), lines))
     repeated = [(len(items) - len(distinct)) / max(len(items), 1) for distinct, items in kinds]
 
@@ -122,6 +123,10 @@ def likelihood_slopes(merit: np.ndarray, ranks: np.ndarray, thresholds: np.ndarr
     return too_low - too_high, (raising - lowering)[1:-1]
 
 
+def _hashes(words: Iterable[str]) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, map(str.encode, words)), np.uint32)
+
+
 def _distinct(keys: np.ndarray) -> np.ndarray:
     keys = np.sort(keys)
     return np.concatenate([keys[:1], keys[1:][keys[1:] != keys[:-1]]])

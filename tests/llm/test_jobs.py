@@ -115,6 +115,18 @@ def test_held_out_junk_goes_and_sound_documents_stay(results, data_root):
     assert np.mean([kept[row["doc_id"]] for row in held_out if not row["quality"]]) <= 0.1
 
 
+def test_a_few_thousand_labels_catch_held_out_toxic_documents(spark, data_root, tmp_path):
+    labels = pq.read_table(data_root / "sf0.1/labels.parquet")
+    is_held_out = labels["doc_id"].to_numpy() % 4 == 0
+    pq.write_table(labels.filter(~is_held_out), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(data_root / "sf0.1/documents.parquet")
+    kept = dict(jobs.quality_grades(spark, str(tmp_path)).select("doc_id", "kept").collect())
+    held_out = labels.filter(is_held_out).to_pylist()
+    assert np.mean([kept[row["doc_id"]] for row in held_out if row["quality"] and row["toxic"]]) <= 0.08
+    assert np.mean([kept[row["doc_id"]] for row in held_out if not row["quality"]]) <= 0.04
+    assert np.mean([kept[row["doc_id"]] for row in held_out if row["quality"] and not row["toxic"]]) >= 0.985
+
+
 def test_conversations_without_quotes_keep_their_order(results, data_dir):
     expected = {}
     for row in sorted(rows_of(data_dir, "conversations.parquet"), key=lambda row: row["turn"]):

@@ -41,6 +41,13 @@ def test_held_out_grades_are_recovered(rated, model):
     assert np.mean([abs(row.expected_grade - row.grade) for row in held_out]) < 0.2
 
 
+def test_words_of_one_stem_are_told_apart(spark):
+    texts = [(n, None, f"{graded_text(n, 2)} {('worthless', 'worthiest')[n % 2]}") for n in range(400)]
+    docs = frame(spark, texts)
+    fitted = fit_quality(docs, frame(spark, [(n, n % 2) for n in range(300)], RATINGS))
+    assert tuples(select_quality(docs, fitted, 1).select("doc_id")) == tuples((n,) for n in range(1, 400, 2))
+
+
 def test_the_slopes_are_those_of_the_likelihood():
     ranks, point = np.array([0, 1, 2, 3, 1]), np.array([0.3, -1.0, 2.0, 0.1, 0.7, -0.5, 0.4, 1.5])
 
