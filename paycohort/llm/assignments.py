@@ -8,7 +8,12 @@ from typing import NamedTuple
 
 _TARGET = re.compile(
     r"""
-    \(["'](?P<argument>[A-Za-z_][\w.-]*+)["'][ \t]*+,[ \t]*+(?=["'])        # define("NAME", "value")
+    <?\b(?:name|key)(?:>|["']?[ \t]*+[:=][ \t]*+["']?)                     # an entry with a field for its name
+    (?P<entry>[A-Za-z_][\w.-]*+)(?:</\w++>|["']?,?)\s*+
+    (?:<value>|["']?value["']?[ \t]*+[:=][ \t]*+)                          # and one for its value
+  | (?:(?<!\S)--|\bENV[ ]++)(?P<option>[A-Za-z_][\w.-]*+)[ ]++(?![-=:])    # --name value, or ENV NAME value
+  | ://[^\s/:@]*+:(?=(?P<login>[^\s/@"']++)@)                              # scheme://user:password@host
+  | \(["'](?P<argument>[A-Za-z_][\w.-]*+)["'][ \t]*+,[ \t]*+(?=["'])        # define("NAME", "value")
   | <(?P<element>[A-Za-z_][\w.-]*+)>(?=[^<\s]++</)                         # <name>value</name>
   | \b(?P<setter>(?:set|with)[A-Z_]\w*+)\([ \t]*+                          # setName(value)
   | (?<![\w.-])[.-]*+(?P<name>[A-Za-z_][\w.-]*+)["']?\]?[ \t]*+            # name, "name" or table["name"],
@@ -29,6 +34,7 @@ _TERM = re.compile(
     """,
     re.VERBOSE,
 )
+_INDENTED_BLOCK = re.compile(r"[|>][-+]?[ \t]*+\r?\n([ \t]++)(?P<lines>[^\r\n]++(?:\r?\n\1[^\r\n]++)*+)")
 _JOINER = re.compile(r"""[ \t]*+(?:(?:\+|\|\|)\s*+|\.[ \t]++)|[ \t]++(?=["'])""")
 _LINE_END = re.compile(r"[ \t]*+(?:[\r\n#<]|\Z)")
 
@@ -52,25 +58,22 @@ class Assignment(NamedTuple):
 
 
 def lex(text: str, is_wanted: Callable[[str], object]) -> Iterator[Assignment]:
-    """The assignments in the order of the text.
+    """The assignments in the order of the text. The login of a URL assigns to the name `password`.
 
     Inside another's value, such as a connection string, only wanted names count, and none inside the
     value of a wanted name. So no part of the text is lexed more than twice.
     """
     value_end = wanted_end = 0
     for target in _TARGET.finditer(text):
-        name = target["argument"] or target["element"] or target["setter"] or target["name"]
+        name = next(filter(None, target.group("entry", "option", "argument", "element", "setter", "name")), "password")
         wanted = is_wanted(name)
         if target.end() < (wanted_end if wanted else value_end):
             continue
-        terms, position = [], target.end()
-        while term := _TERM.match(text, position):
-            group = next(group for group in ("variable", "long", "string", "bare") if term[group] is not None)
-            terms.append(Term("string" if group == "long" else group, term[group], *term.span(group)))
-            joiner = _JOINER.match(text, term.end())
-            position = (joiner or term).end()
-            if not joiner:
-                break
+        # Any other block may be a script, whose own assignments must all be seen.
+        if wanted and (block := _INDENTED_BLOCK.match(text, target.end())):
+            terms, position = [Term("string", block["lines"], *block.span("lines"))], block.end()
+        else:
+            terms, position = _joined_terms(text, target.end(), target.end("login") if target["login"] else len(text))
         if terms:
             value_end, wanted_end = max(value_end, position), position if wanted else wanted_end
             yield Assignment(name, terms, target["anchor"], bool(_LINE_END.match(text, position)))
@@ -92,5 +95,18 @@ def resolve(assignments: list[Assignment]) -> list[list[Term | int]]:
     return values
 
 
+def _joined_terms(text: str, position: int, end: int) -> tuple[list[Term], int]:
+    """The terms of the value that begins at `position`, and where it ends."""
+    terms = []
+    while term := _TERM.match(text, position, end):
+        group = next(group for group in ("variable", "long", "string", "bare") if term[group] is not None)
+        terms.append(Term("string" if group == "long" else group, term[group], *term.span(group)))
+        joiner = _JOINER.match(text, term.end(), end)
+        position = (joiner or term).end()
+        if not joiner:
+            break
+    return terms, position
+
+
 def _names(assignment: Assignment) -> tuple[str | None, ...]:
     return assignment.name, assignment.anchor, f"self.{assignment.name}", f"this.{assignment.name}"

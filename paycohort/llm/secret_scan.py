@@ -55,8 +55,9 @@ DESCRIPTIVE_WORDS = frozenset(
     "count dir endpoint env field file header hint id label length name path pattern prompt size type url".split()
 )
 
-# Every sensitive word holds one of these, so a text without any needs no lexing.
-_STEMS = ("pass", "pwd", "secret", "key", "token", "credential", "auth")
+# A text needs no lexing unless it holds a mark of an assignment, and a stem of a sensitive word or of a URL.
+_MARKS = ("=", ":", "(", "<", "--", "ENV ")
+_STEMS = ("pass", "pwd", "secret", "key", "token", "credential", "auth", "://")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(
     r"(?is)(.)\1*+|[<\[{%$].*[>\]}%)]|%\(?\w*\)?s|undefined|required|optional|string|bearer |redacted|"
@@ -97,8 +98,7 @@ def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = MA
 
 
 def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
-    has_operator = any(operator in text for operator in "=:(<")
-    has_name = has_operator and any(map(text.lower().__contains__, _STEMS))
+    has_name = any(map(text.__contains__, _MARKS)) and any(map(text.lower().__contains__, _STEMS))
     findings = [finding for finding in _assigned_secrets(text) if finding.score >= min_score] if has_name else []
     for kind, (pattern, least) in PATTERNS.items():
         if has_name or kind != "assign":
