@@ -2,7 +2,8 @@
 
 A reply that quotes a message names its parent. The quoted passages of every nesting level are
 normalised, hashed and joined to the messages that first said them, and the replies are then threaded
-and written out without their quotes. No step gathers a conversation in one task.
+and written out without their quotes. Most replies quote a whole message, which takes one hash to
+find; only the others are traced by lines and sentences. No step gathers a conversation in one task.
 """
 
 from __future__ import annotations
@@ -28,29 +29,28 @@ def thread_messages(messages: DataFrame) -> DataFrame:
     """Link messages (`conv_id`, `turn`, `role`, `text`) to those that they quote, and put them in reply order.
 
     One row per message, its `text` without quoted lines and their "... wrote:" lines; fenced code is no
-    quote. `reply_to` is the turn of the earlier message of the conversation that supplies most of the
-    shallowest level that can be traced, the latest on a tie. Quotes may be partial, re-wrapped, or in
-    other case and punctuation. A message that quotes nothing traceable starts a `thread`, named by its
-    turn. `position` counts through a conversation from 0: by thread, then `depth` of reply, then turn.
+    quote. `reply_to` is the turn of the first earlier message of the conversation whose whole text is the
+    shallowest quote. Failing that, it is the earlier one that supplies most of the shallowest level that
+    can be traced, the latest on a tie. Quotes may be partial, re-wrapped, or in other case and punctuation.
+    A message that quotes nothing traceable starts a `thread`, named by its turn. `position` counts
+    through a conversation from 0: by thread, then `depth` of reply, then turn.
 
     Null is a conversation of its own, null turns come last, a null role stays null and a null text is
     empty. Texts of any length count whole. Repeated rows count once, and other rows that share a turn
     are ordered by a hash. Other columns are ignored, and an empty table gives no rows. `messages` is read
-    three times.
+    twice at most.
     """
-    identity = F.struct("conv_id", F.isnull("turn"), "turn", F.xxhash64(F.isnull("role"), "role", "text"))
-    # Cut at fences, so that prose has the even places and code the odd ones.
-    segments = F.split(F.concat_ws("", F.lit("\n"), F.regexp_replace("text", r"\r\n?", "\n")), _FENCE)
-    keyed = messages.select(identity.alias("id"), "role", segments.alias("segments"))
+    parsed = _parsed(messages)
+    shallowest = F.when(F.size("quotes") > 0, _fingerprint(F.col("quotes")[0]["passage"]))
+    stored = checkpointed(parsed.withColumns({"said": _fingerprint("text"), "quoted": shallowest}).drop("quotes"))
 
-    units = checkpointed(_units(keyed))
-    said, quoted = units.where("level = 0").select("unit", F.col("id").alias("source")), units.where("level > 0")
-    traced = with_smallest(quoted, said, "unit", "id").where("source < id")
-    votes = traced.groupBy("id", "level", "source").agg(F.sum("chars").alias("chars"))
-    parent = F.max_by("source", F.struct(-F.col("level"), "chars", "source"))
-    replies = _with_roots(votes.groupBy("id").agg(parent.alias("parent")))
+    parents = scratch_table(_traced_whole(stored))
+    untraced = parents.where(F.isnull("parent")).select("id")
+    if not untraced.isEmpty():
+        parents = parents.where(F.isnotnull("parent")).union(_traced_in_pieces(untraced, stored, parsed))
+    replies = _with_roots(parents)
 
-    threaded = keyed.select("id").distinct().join(replies, "id", "left").select(
+    threaded = stored.select("id").distinct().join(replies, "id", "left").select(
         "id",
         "id.conv_id",
         F.coalesce("root", "id").alias("root"),
@@ -58,7 +58,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         F.col("parent.turn").alias("reply_to"),
     )
     ordered = running_totals(threaded, ["root", "depth", "id"], {"messages": F.lit(1)}, ["conv_id"])
-    return ordered.join(one_per_id(keyed, F.lit(0)), "id").select(
+    return ordered.join(one_per_id(stored, F.lit(0)), "id").select(
         "conv_id",
         (F.col("running_messages") - 1).alias("position"),
         "id.turn",
@@ -66,7 +66,7 @@ def thread_messages(messages: DataFrame) -> DataFrame:
         F.col("root.turn").alias("thread"),
         "reply_to",
         "depth",
-        _own_text().alias("text"),
+        "text",
     )
 
 
@@ -88,32 +88,71 @@ def transcripts(threaded: DataFrame, part_messages: int = 64, template: str = TU
     return parts.withColumns(joined).drop("entries")
 
 
-def _own_text() -> Column:
-    def unquoted(segment: Column, place: Column) -> Column:
-        prose = F.regexp_replace(segment, f"{_ATTRIBUTION}|{_QUOTED_LINE}", "")
-        return F.when(place % 2 == 0, prose).otherwise(segment)
-
-    return F.btrim(F.array_join(F.transform("segments", unquoted), ""), F.lit(" \t\n"))
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's `id`, `role` and own `text`, and its `quotes`: a `passage` per `level`, the shallowest first."""
 
+    def unquoted(segment: Column, place: Column) -> Column:
+        own = F.regexp_replace(segment, f"{_ATTRIBUTION}|{_QUOTED_LINE}", "")
+        return F.when(place % 2 == 0, own).otherwise(segment)
 
-def _units(keyed: DataFrame) -> DataFrame:
-    """What each message says (`level` 0) and quotes (1 and up), as hashes of its passages, lines and sentences."""
-
-    def level_of(line: Column) -> Column:
-        return F.regexp_count(F.regexp_extract(line, r"^[ \t>]*+", 0), F.lit(">"))
+    def levelled(line: Column) -> Column:
+        level = F.regexp_count(F.regexp_extract(line, r"^[ \t>]*+", 0), F.lit(">"))
+        return F.struct(level.alias("level"), line.alias("text"))
 
     def passage(level: Column) -> Column:
         lines = F.filter("lines", lambda line: line["level"] == level)
         return F.struct(level.alias("level"), F.array_join(lines["text"], "").alias("passage"))
 
+    identity = F.struct("conv_id", F.isnull("turn"), "turn", F.xxhash64(F.isnull("role"), "role", "text"))
+    # Cut at fences, so that prose has the even places and code the odd ones.
+    segments = F.split(F.concat_ws("", F.lit("\n"), F.regexp_replace("text", r"\r\n?", "\n")), _FENCE)
     prose = F.array_join(F.filter("segments", lambda _, place: place % 2 == 0), "")
-    quotes = F.regexp_extract_all(F.regexp_replace(prose, _ATTRIBUTION, ""), F.lit(_QUOTED_LINE), 0)
-    levelled = F.transform(quotes, lambda line: F.struct(level_of(line).alias("level"), line.alias("text")))
-    own = F.struct(F.lit(0).alias("level"), _own_text().alias("passage"))
-    passages = keyed.withColumn("lines", levelled).select(
-        "id", F.inline_outer(F.array_prepend(F.transform(F.array_distinct("lines.level"), passage), own))
+    quoted_lines = F.regexp_extract_all(F.regexp_replace(prose, _ATTRIBUTION, ""), F.lit(_QUOTED_LINE), 0)
+    return (
+        messages.select(identity.alias("id"), "role", segments.alias("segments"))
+        .withColumn("lines", F.transform(quoted_lines, levelled))
+        .select(
+            "id",
+            "role",
+            F.btrim(F.array_join(F.transform("segments", unquoted), ""), F.lit(" \t\n")).alias("text"),
+            F.transform(F.sort_array(F.array_distinct("lines.level")), passage).alias("quotes"),
+        )
     )
 
+
+def _fingerprint(passage: Column | str) -> Column:
+    """A hash of the passage's letters and digits, in lower case."""
+    return F.xxhash64(F.lower(F.regexp_replace(F.replace(passage, F.lit(" ")), r"[^\p{L}\p{N}]+", "")))
+
+
+def _traced_whole(stored: DataFrame) -> DataFrame:
+    """The `id` of each message that quotes, and its `parent` if the shallowest quote is all of an earlier message."""
+
+    def unit(fingerprint: str) -> Column:
+        return F.struct("id.conv_id", F.col(fingerprint).alias("hash")).alias("unit")
+
+    said = stored.where(F.col("said") != _fingerprint(F.lit(""))).select(unit("said"), F.col("id").alias("source"))
+    traced = with_smallest(stored.where(F.isnotnull("quoted")).select("id", unit("quoted")), said, "unit", "id")
+    return traced.select("id", F.when(F.col("source") < F.col("id"), F.col("source")).alias("parent")).distinct()
+
+
+def _traced_in_pieces(untraced: DataFrame, stored: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The `id` and `parent` of those `untraced` messages that quote, at any level, a part of an earlier one."""
+    conversation = F.struct("id.conv_id").alias("conversation")
+    searched = untraced.select(conversation, F.lit(True).alias("is_searched"))
+    texts = with_smallest(stored.select("id", "text", conversation), searched, "conversation", "id")
+    own = texts.where("is_searched").select("id", F.lit(0).alias("level"), F.col("text").alias("passage"))
+    quotes = parsed.join(untraced, "id", "left_semi").select("id", F.inline_outer("quotes"))
+
+    units = checkpointed(_units(own.union(quotes)))
+    said, quoted = units.where("level = 0").select("unit", F.col("id").alias("source")), units.where("level > 0")
+    traced = with_smallest(quoted, said, "unit", "id").where("source < id")
+    votes = traced.groupBy("id", "level", "source").agg(F.sum("chars").alias("chars"))
+    return votes.groupBy("id").agg(F.max_by("source", F.struct(-F.col("level"), "chars", "source")).alias("parent"))
+
+
+def _units(passages: DataFrame) -> DataFrame:
+    """What each message says (`level` 0) and quotes (1 and up), as hashes of its passages, lines and sentences."""
     # Letters and digits alone count. Until the cuts are made, the ends of lines and sentences stay too.
     normal = F.lower(F.regexp_replace(F.replace("passage", F.lit(" ")), r"[^\p{L}\p{N}\n.!?]+", ""))
     lines = F.split(F.regexp_replace("normal", "[.!?]", ""), "\n")

@@ -60,6 +60,21 @@ def test_random_reply_trees_make_the_round_trip(spark, spread_out):
     assert [row[:] for row in found] == sorted(expected)
 
 
+def test_a_message_quoted_whole_wins_over_those_that_first_said_its_parts(spark):
+    texts = ["The build is broken. Help?", "The build is broken.", "...", "> The build is broken.\nFixed.", "> ?!"]
+    threaded = thread_messages(frame(spark, [(1, turn, "user", text) for turn, text in enumerate(texts)], MESSAGES))
+    assert tuples(threaded.where("depth > 0").select("turn", "reply_to")) == [(3, 1)]
+
+
+def test_only_conversations_with_a_partial_quote_are_cut_into_pieces(spark, monkeypatch):
+    cut, units = [], quotations._units
+    monkeypatch.setattr(quotations, "_units", lambda passages: cut.append(passages) or units(passages))
+    rows = [(1, 0, "a", CHAT[0]), (1, 1, "b", CHAT[2]), (2, 0, "a", CHAT[0]), (2, 1, "b", CHAT[5])]
+    threaded = thread_messages(frame(spark, rows, MESSAGES))
+    assert tuples(threaded.where("depth > 0").select("conv_id", "reply_to")) == [(1, 0), (2, 0)]
+    assert tuples(cut[0].select("id.conv_id").distinct()) == [(2,)]
+
+
 def test_long_conversations_are_written_in_parts(spark):
     rows = [(1, 0, "user", "Hello"), (1, 1, None, "Other"), (1, 2, "assistant", "> Hello\nHi")]
     written = transcripts(thread_messages(frame(spark, rows, MESSAGES)), 2, "%s: %s\n")
