@@ -16,6 +16,7 @@ MAX_ORDINAL = 8
 # Elements by their part in a page, after the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 PROSE = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 hr li p pre summary".split())
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 BLOCKS = PROSE | frozenset(
     """article aside center details dialog div dl fieldset figure footer form header hgroup main menu nav ol section
     table tbody td tfoot th thead tr ul""".split()
@@ -33,6 +34,11 @@ FURNITURE_WORDS = frozenset(
     newsletter notice pager pagination popup promo related replies respond share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar""".split()
 )
+# Headings that commonly stand above reader comments and teasers.
+FURNITURE_CAPTION = re.compile(
+    r"(?i)(?:\d++ )?(?:(?:readers?'? |user )?comments?|responses|replies|kommentare|commentaires|comentarios"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)|you (?:may|might) also like)(?: \(\d++\))?:?"
+)
 
 # An element, and the open ones that its start tag ends if they are the innermost block.
 _ENDS = {"li": {"li"}, "dt": {"dd", "dt"}, "dd": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -61,7 +67,8 @@ class Branch:
     """An element that shapes the page. Inline elements and plain paragraphs belong to the branch around them.
 
     `node` is the same for the like branch on all pages of a host, and `style` lists its child branches.
-    Markup may say for certain that it is no part of an article, or only suggest so by a name.
+    Markup may say for certain that it is no part of an article, or only suggest so by a name,
+    or by a caption of `caption_chars` characters above all its child branches.
     """
 
     node: int
@@ -69,7 +76,9 @@ class Branch:
     landmark: str | None = None
     is_furniture: bool = False
     is_suspect: bool = False
+    is_article: bool = False
     has_title: bool = False
+    caption_chars: int = 0
     style: Counter[str] = field(default_factory=Counter)
 
 
@@ -92,6 +101,8 @@ class Page:
         # Per open element: its tag, its branch, and the innermost block element at or around it.
         self._open = [("", self.branches[0], "")]
         self._n_open: dict[str, int] = {}
+        # The branch that the latest subheading stands at the top of.
+        self._headed: Branch | None = None
 
         parts = _MARKUP.split(html)
         self._add_text(parts[0].lstrip("﻿"))
@@ -105,6 +116,8 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         self.runs.append(Run(self._open[-1][1], self._block, _decoded(text), bool(self._n_open.get("a"))))
+        if self._headed and self._open[-1][2] in SUBHEADINGS and FURNITURE_CAPTION.fullmatch(text.strip()):
+            self._headed.caption_chars = len(text.strip())
 
     def _start(self, tag: str, source: str) -> None:
         is_block = tag in BLOCKS
@@ -118,6 +131,8 @@ class Page:
             return
 
         _, branch, block = self._open[-1]
+        if tag in SUBHEADINGS:
+            self._headed = branch if branch.parent and not branch.style else None
         attributes = _attributes(source) if source and _TELLING_ATTRIBUTE.search(source) else {}
         if attributes or tag in FURNITURE_TAGS or (is_block and tag not in PROSE):
             branch = self._branch(branch, tag, attributes)
@@ -151,8 +166,9 @@ class Page:
         label = landmark if landmark and not is_suspect else ".".join([tag, *sorted(names)])
         parent.style[label] += 1
         node = stable_hash(f"{parent.node}/{label}/{min(parent.style[label], MAX_ORDINAL)}")
-        self.branches.append(Branch(node, parent, landmark or parent.landmark, is_furniture, is_suspect))
-        return self.branches[-1]
+        branch = Branch(node, parent, landmark or parent.landmark, is_furniture, is_suspect, landmark == "article")
+        self.branches.append(branch)
+        return branch
 
 
 def stable_hash(text: str) -> int:

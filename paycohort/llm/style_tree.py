@@ -29,6 +29,8 @@ SHORT_BLOCK_WORDS = 16
 TEMPLATE_PAGES = 16
 # About a sentence. What varies between copies of a page, such as a time stamp, is shorter.
 MIN_INFORMATIVE_CHARS = 50
+# More than a title and a byline.
+MIN_BODY_CHARS = 200
 
 _HOST = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)?+([^/?#:]*+)"
 _FEATURES = pa.schema({"node": pa.int64(), "feature": pa.int64(), "words": pa.int32(), "pages": pa.int32()})
@@ -136,10 +138,11 @@ def _is_much_copied(sizes: Mapping[Branch, float], own: Mapping[Branch, float],
 def _priors(page: Page, chars: Counter[Branch], plain: Counter[Branch]) -> dict[Branch, float]:
     """What markup alone says of each branch's own text, parents first. Furniture, of prior 0, is left out."""
     titles, texts = _totals(page, {branch: branch.has_title for branch in page.branches}), _totals(page, plain)
-    priors = {}
+    priors, lesser = {}, _lesser_articles(page, plain, titles)
     for branch in page.branches:
         wraps_article = titles[branch] and texts[branch] > texts[page.branches[0]] / 2
-        is_out = branch.is_furniture or (branch.is_suspect and not wraps_article)
+        is_captioned = branch.caption_chars and chars[branch] <= branch.caption_chars
+        is_out = branch.is_furniture or branch in lesser or ((branch.is_suspect or is_captioned) and not wraps_article)
         if not is_out and (branch.parent is None or branch.parent in priors):
             priors[branch] = plain[branch] / chars[branch] if chars[branch] and branch.landmark != "article" else 1.0
 
@@ -151,6 +154,18 @@ def _priors(page: Page, chars: Counter[Branch], plain: Counter[Branch]) -> dict[
     return priors
 
 
+def _lesser_articles(page: Page, plain: Counter[Branch], titles: Mapping[Branch, float]) -> set[Branch]:
+    """The untitled articles, which are comments and teasers, if the titled one has a body of its own."""
+    around, sizes = {None: None}, Counter()
+    for branch in page.branches:
+        is_aside = branch.is_furniture or branch.is_suspect
+        around[branch] = branch if branch.is_article else None if is_aside else around[branch.parent]
+        sizes[around[branch]] += plain[branch]
+    del sizes[None]
+    has_body = any(titles[article] and size >= MIN_BODY_CHARS for article, size in sizes.items())
+    return {article for article in sizes if has_body and not titles[article]}
+
+
 def _totals(page: Page, own: Mapping[Branch, float]) -> dict[Branch, float]:
     """Each branch's own value plus those of all below it."""
     totals = defaultdict(float, own)

@@ -123,3 +123,22 @@ def test_an_article_that_a_host_keeps_repeating_is_not_lost_to_its_changing_surr
 
 def test_an_empty_table_stays_empty(spark):
     assert extract_main_text(frame(spark, [], PAGES)).count() == 0
+
+
+BODY, REMARK = prose("body", 60), prose("remark", 90)
+
+
+@pytest.mark.parametrize(
+    ("html", "expected"),
+    [
+        (f"<div><h1>Title</h1><p>{BODY}</div><div><h3>2 Comments</h3><div>{REMARK}</div><div>Yes</div></div>", []),
+        (f"<div><h1>Title</h1><p>{BODY}</div><div><h3 class=t>Related posts</h3><ul><li>{REMARK}</ul></div>", []),
+        (f"<article><h1>Title</h1><p>{BODY}<article><p>{REMARK}</article></article>", []),
+        (f"<article><h1>Title</h1><p>{BODY}</article><section><article><p>{REMARK}</article></section>", []),
+        (f"<article><h1>Title</h1><article><p>{BODY}</article></article>", []),
+        (f"<div><h1>Title</h1><p>{BODY}<section><h2>Comments</h2><p>{REMARK}</section></div>", ["Comments", REMARK]),
+    ],
+    ids=["comments", "teasers", "nested", "beside", "nested body", "section on comments"],
+)
+def test_comments_and_teasers_without_telling_names(html, expected):
+    assert main_text(Page("host.example", html), {}, 0.35).split("\n\n") == ["Title", BODY, *expected]
