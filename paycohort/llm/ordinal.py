@@ -81,7 +81,8 @@ def train(sample: pa.Table) -> OrdinalModel:
         return OrdinalModel(grades, np.empty(0), slot_weights)
 
     in_use = np.zeros(len(slot_weights), bool)
-    in_use[pc.list_flatten(sample["slots"]).to_numpy()] = True
+    for chunk in sample["slots"].chunks:
+        in_use[chunk.flatten().to_numpy()] = True
     column_of = np.cumsum(in_use, dtype=np.int32) - 1
     batches = []
     for rows in np.array_split(np.arange(len(rank)), math.ceil(len(rank) / STEP_ROWS)):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,10 @@ def fit_quality(
     sizes = sample.select("luck", F.size("slots").alias("size")).toArrow().sort_by("luck")
     too_many = sizes["luck"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > max_values]
     within_bound = sample.where(F.col("luck") < int(too_many[0])) if len(too_many) else sample
-    return train(within_bound.toArrow().sort_by("luck"))
+    model = train(within_bound.orderBy("luck").toArrow())
+    # Arrow would otherwise hold on to the sample's memory for the rest of the session.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_quality(docs: DataFrame, model: OrdinalModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
