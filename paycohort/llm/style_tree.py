@@ -7,10 +7,12 @@ merge is a plain aggregation, so no host is ever gathered in one place.
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import groupby, pairwise
+from itertools import compress, groupby, pairwise
 from operator import attrgetter
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -18,25 +20,42 @@ from pyspark.sql import functions as F
 
 from paycohort.llm.batches import each_text
 from paycohort.llm.dom import Branch, Page, Run, stable_hash
-from paycohort.operators.skew import with_smallest
+from paycohort.operators.frames import stack
+from paycohort.operators.skew import lookup_side, with_smallest
 from paycohort.runtime import materialise
 
 # The part of a branch's importance that comes from its content rather than its layout.
 ATTENUATION = 0.9
 # Blocks of up to this many words are compared by word pairs, since templates fill in names and dates.
 SHORT_BLOCK_WORDS = 16
-# Text on this many pages is template however large the host is, even if it takes turns with other such text.
+# A block on this many pages is template however large the host is, where it takes turns with other such blocks.
 TEMPLATE_PAGES = 16
 # About a sentence. What varies between copies of a page, such as a time stamp, is shorter.
 MIN_INFORMATIVE_CHARS = 50
 # More than a title and a byline.
-MIN_BODY_CHARS = 200
+MIN_BODY_CHARS, MIN_BODY_WORDS = 200, 40
 
 _HOST = r"^\s*+(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?+(?:[^/?#@]*+@)?+([^/?#:]*+)"
-_FEATURES = pa.schema({"node": pa.int64(), "feature": pa.int64(), "words": pa.int32(), "pages": pa.int32()})
+_LAYOUT, _BLOCK, _PAIR = range(3)
+_FEATURES = "node long, feature long, kind long, words long, is_candidate boolean, pages long"
 
-# A node's presentation and content importance.
-Importance = Mapping[int, tuple[float, float]]
+
+class Tally(NamedTuple):
+    """What a host's pages say of a node, or in `n_pages` alone of a piece of text. The defaults are for a lone one.
+
+    `rare_share` and `rare_words`, a mean per page, measure the node's blocks on fewer than `TEMPLATE_PAGES` pages.
+    """
+
+    n_pages: int = 1
+    presentation: float = 1.0
+    content: float = 1.0
+    rare_share: float = 1.0
+    rare_words: float = 0.0
+
+
+_LONE = Tally()
+# By the hash of a node, or of a repeated piece of text at a node.
+Importance = Mapping[int, Tally]
 
 
 def site_style_trees(pages: DataFrame, min_pages: int = 3) -> DataFrame:
@@ -44,23 +63,9 @@ def site_style_trees(pages: DataFrame, min_pages: int = 3) -> DataFrame:
 
     `presentation` is the entropy of the layouts of the node's children, and `content` is one minus the
     mean entropy with which its pieces of text spread over the pages, both to the base of its pages.
-    A piece of text has the full entropy of 1 from `TEMPLATE_PAGES` on.
+    Every row given is a page.
     """
-    counted = _hosted(pages).mapInArrow(_count_features, "node long, feature long, words int, pages int")
-    features = counted.groupBy("node", "feature", "words").agg(F.sum("pages").alias("pages"))
-    n_pages, words = F.col("pages"), F.col("words")
-    layouts, spread = F.when(words == 0, n_pages), F.log(F.least(n_pages, F.lit(TEMPLATE_PAGES)))
-    nodes = features.groupBy("node").agg(
-        F.sum(layouts).alias("n_pages"),
-        (F.sum(layouts * F.log(n_pages)) / F.sum(layouts)).alias("layout_spread"),
-        F.coalesce(F.try_divide(F.sum(words * n_pages * spread), F.sum(words * n_pages)), F.lit(0.0)).alias("spread"),
-    )
-    return nodes.where(F.col("n_pages") >= max(min_pages, 2)).select(
-        "node",
-        "n_pages",
-        (1 - F.col("layout_spread") / F.log("n_pages")).alias("presentation"),
-        (1 - F.col("spread") / F.log(F.least("n_pages", F.lit(TEMPLATE_PAGES)))).alias("content"),
-    )
+    return _nodes(_merged(_hosted(pages)), min_pages).select("node", "n_pages", "presentation", "content")
 
 
 def extract_main_text(
@@ -68,19 +73,22 @@ def extract_main_text(
 ) -> DataFrame:
     """Add `text`, each page's main text from its whole `html`, in place of any column of that name.
 
-    Branches of less importance than `threshold` go. Markup acts as a prior on importance, for what
+    Blocks of less importance than `threshold` go. Each is rated by the pages that repeat it, and its
+    node's average can only raise that rating. Markup acts as a prior on importance, for what
     entropy cannot see: adverts and comments differ from page to page, and small hosts show no pattern.
     References are decoded, white space in a block becomes one space, and an empty line parts blocks.
-    Trees of up to `broadcast_nodes` nodes in all are broadcast, and larger ones joined.
+    Trees of up to `broadcast_nodes` nodes and repeated pieces in all are broadcast, and larger ones joined.
 
-    Null and empty pages give an empty text. Pages without a `url` count as one host, and repeated rows
-    as pages of their own. Where a host has hardly anything but copies of a page, markup alone decides
-    on it. Other columns stay, null or not, and an empty table stays empty.
+    Null and empty pages give an empty text. Pages without a `url` count as one host. A host's rows of the
+    same `html` count as one page, and each gets its text. Where a host has hardly anything but copies of a
+    page, markup alone decides on it. Other columns stay, null or not, and an empty table stays empty.
     """
-    trees = materialise(site_style_trees(pages, min_pages))
+    merged = materialise(_merged(_without_copies(pages)))
+    pieces = merged.where(F.isnotnull("piece")).select(F.col("piece").alias("node"), F.col("pages").alias("n_pages"))
+    trees = materialise(stack([_nodes(merged, min_pages), pieces]))
     if trees.count() <= broadcast_nodes:
-        nodes, *values = trees.select("node", "presentation", "content").toArrow().to_pydict().values()
-        shared = pages.sparkSession.sparkContext.broadcast(dict(zip(nodes, zip(*values))))
+        nodes, *values = trees.select("node", *Tally._fields).toArrow().to_pydict().values()
+        shared = pages.sparkSession.sparkContext.broadcast(dict(zip(nodes, map(Tally, *values))))
 
         def by_broadcast(hosts: pa.Array, htmls: pa.Array) -> pa.Array:
             return pa.array([main_text(page, shared.value, threshold) for page in _read(hosts, htmls)], pa.string())
@@ -88,12 +96,12 @@ def extract_main_text(
         return pages.withColumn("text", F.arrow_udf(by_broadcast, "string")(_host(), "html"))
 
     def by_join(hosts: pa.Array, htmls: pa.Array, known: pa.Array) -> pa.Array:
-        own = ({node["node"]: tuple(node["importance"].values()) for node in nodes.as_py() or ()} for nodes in known)
+        own = ({node["node"]: Tally(**node["importance"]) for node in nodes.as_py() or ()} for nodes in known)
         return pa.array([main_text(*both, threshold) for both in zip(_read(hosts, htmls), own)], pa.string())
 
-    key = F.xxhash64(_host(), "html").alias("page")
+    key = _page_key()
     visits = _hosted(pages, key).mapInArrow(_list_nodes, "page long, node long").distinct()
-    valued = trees.select("node", F.struct("presentation", "content").alias("importance"))
+    valued = trees.select("node", F.struct(*Tally._fields).alias("importance"))
     found = with_smallest(materialise(visits), valued, "node", "page").where(F.col("importance").isNotNull())
     known = found.groupBy("page").agg(F.collect_list(F.struct("node", "importance")).alias("known"))
     joined = pages.select(key, _host(), F.struct("*").alias("row")).join(known, "page", "left")
@@ -102,37 +110,86 @@ def extract_main_text(
 
 
 def main_text(page: Page, importance: Importance, threshold: float) -> str:
-    """The page's text without its unimportant branches."""
-    chars, plain = Counter(), Counter()
-    for run in page.runs:
-        size = len(run.text.strip())
-        chars[run.branch] += size
-        plain[run.branch] += 0 if run.is_link else size
+    """The page's text without its unimportant blocks."""
+    chars, plain = _sizes(page)
     priors = _priors(page, chars, plain)
-    own = {branch: prior * importance.get(branch.node, (1, 1))[1] for branch, prior in priors.items()}
-    if _is_much_copied({branch: chars[branch] * priors[branch] for branch in own}, own, threshold):
-        own, importance = priors, {}
-
-    size = _totals(page, {branch: chars[branch] for branch in own})
-    worth = _totals(page, {branch: chars[branch] * own[branch] for branch in own})
-    kept = {None}
-    for branch in own:
-        presentation = importance.get(branch.node, (1, 1))[0]
+    sizes = {branch: chars[branch] * prior for branch, prior in priors.items()}
+    rated = _with_copied_body(list(_rated(page, priors, importance)), sizes, priors, importance, threshold)
+    own, informative = Counter(), Counter()
+    for run, rating in rated:
+        n_chars = len(run.text.strip())
+        own[run.branch] += n_chars * rating / max(chars[run.branch], 1)
+        informative[run.branch] += n_chars * priors[run.branch] if rating >= threshold else 0
+    if importance and _is_much_copied(sizes, own, informative.total(), threshold):
+        return main_text(page, {}, threshold)
+
+    size = _totals(page, {branch: chars[branch] for branch in priors})
+    worth = _totals(page, {branch: chars[branch] * own[branch] for branch in priors})
+    held, kept = _totals(page, informative), {None}
+    for branch in priors:
+        presentation = importance.get(branch.node, _LONE).presentation
         composite = (1 - ATTENUATION) * presentation + ATTENUATION * worth[branch] / max(size[branch], 1)
         # A wrapper of much boilerplate and a short article is unimportant on average, but must be entered.
-        if branch.parent in kept and (composite >= threshold or worth[branch] >= worth[page.branches[0]] / 4):
+        has_text = held[branch] >= MIN_INFORMATIVE_CHARS or worth[branch] >= worth[page.branches[0]] / 4
+        if branch.parent in kept and (composite >= threshold or has_text):
             kept.add(branch)
-    runs = [run for run in page.runs if run.branch in kept and own[run.branch] >= threshold]
+    runs = [run for run, rating in rated if run.branch in kept and rating >= threshold]
     return "\n\n".join(" ".join(words) for _, words in _blocks(runs))
 
 
-def _is_much_copied(sizes: Mapping[Branch, float], own: Mapping[Branch, float], threshold: float) -> bool:
+def _rated(page: Page, priors: Mapping[Branch, float], importance: Importance) -> Iterator[tuple[Run, float]]:
+    """The runs outside furniture, each with its block's importance times its prior."""
+    for (_, branch), own in groupby(page.runs, attrgetter("block", "branch")):
+        if branch in priors:
+            runs, rating = list(own), priors[branch]
+            if rating and (words := "".join([run.text for run in runs]).split()):
+                rating *= _block_importance(branch.node, words, importance)
+            yield from ((run, rating) for run in runs)
+
+
+def _block_importance(node: int, words: list[str], importance: Importance) -> float:
+    """One minus the block's own entropy. A stock heading or phrase amid varied text has its node's importance."""
+    if (tally := importance.get(node)) is None:
+        return 1.0
+    whole, *pairs = (importance.get(piece, _LONE).n_pages for piece in _pieces(node, words))
+    if whole >= TEMPLATE_PAGES:
+        return min(tally.content, tally.rare_share)
+    counts = pairs or [whole]
+    return max(tally.content, 1 - sum(map(math.log, counts)) / len(counts) / math.log(tally.n_pages))
+
+
+def _with_copied_body(
+    rated: list[tuple[Run, float]],
+    sizes: Mapping[Branch, float],
+    priors: Mapping[Branch, float],
+    importance: Importance,
+    threshold: float,
+) -> list[tuple[Run, float]]:
+    """Restore the largest branch if nearly all of it is repeated, where other pages have a body of their own."""
+    body = max(sizes, key=sizes.get)
+    varied = sum(len(run.text.strip()) for run, rating in rated if run.branch is body and rating >= threshold)
+    if importance.get(body.node, _LONE).rare_words < MIN_BODY_WORDS or varied >= min(MIN_BODY_CHARS, sizes[body] / 10):
+        return rated
+    return [(run, priors[body] if run.branch is body else rating) for run, rating in rated]
+
+
+def _is_much_copied(sizes: Mapping[Branch, float], own: Counter[Branch], informative: float, threshold: float) -> bool:
     """Whether the host repeats the article itself: hardly any text varies, or the largest is marked up as it."""
-    informative = sum(size for branch, size in sizes.items() if own[branch] >= threshold)
     largest = max(sizes, key=sizes.get)
-    is_article = largest.has_title or (largest.landmark == "article" and largest.parent.landmark != "article")
+    lacks_body = informative < min(MIN_BODY_CHARS, sizes[largest] / 10)
+    is_marked = largest.landmark == "article" and (largest.parent.landmark != "article" or lacks_body)
     hardly_varies = informative < min(MIN_INFORMATIVE_CHARS, sum(sizes.values()) / 10)
-    return hardly_varies or (is_article and own[largest] < threshold)
+    return hardly_varies or ((largest.has_title or is_marked) and own[largest] < threshold)
+
+
+def _sizes(page: Page) -> tuple[Counter[Branch], Counter[Branch]]:
+    """The characters of each branch's own text, and those of them outside links."""
+    chars, plain = Counter(), Counter()
+    for run in page.runs:
+        size = len(run.text.strip())
+        chars[run.branch] += size
+        plain[run.branch] += 0 if run.is_link else size
+    return chars, plain
 
 
 def _priors(page: Page, chars: Counter[Branch], plain: Counter[Branch]) -> dict[Branch, float]:
@@ -188,32 +245,100 @@ def _hosted(pages: DataFrame, *more: Column) -> DataFrame:
     return pages.select(_host(), "html", *more)
 
 
+def _page_key() -> Column:
+    return F.xxhash64(_host(), "html").alias("page")
+
+
+def _without_copies(pages: DataFrame) -> DataFrame:
+    """Each `host` and `html` once. While the keys of copied pages can be broadcast, no other page is shuffled."""
+    keyed = _hosted(pages, _page_key())
+    copied = lookup_side(keyed.groupBy("page").count().where("count > 1").select("page"))
+    once = keyed.join(copied, "page", "left_semi").distinct()
+    return keyed.join(copied, "page", "left_anti").unionByName(once).select("host", "html")
+
+
+def _merged(hosted: DataFrame) -> DataFrame:
+    """Sums per `node`: a row for each repeated `piece` that markup does not rule out, and one for all the rest."""
+    features = (
+        hosted.mapInArrow(_count_features, _FEATURES)
+        .groupBy("node", "feature", "kind", "words")
+        .agg(F.sum("pages").alias("pages"), F.max("is_candidate").alias("is_candidate"))
+    )
+    n_pages, kind, words = F.col("pages"), F.col("kind"), F.col("words")
+    layouts, blocks = F.when(kind == _LAYOUT, n_pages), F.when(kind == _BLOCK, words * n_pages)
+    compared = F.when((kind == _PAIR) | (words > SHORT_BLOCK_WORDS), words * n_pages)
+    piece = F.when(F.col("is_candidate") & (n_pages > 1), F.col("feature"))
+    return features.groupBy("node", piece.alias("piece")).agg(
+        F.max("pages").alias("pages"),
+        F.sum(layouts).alias("layouts"),
+        F.sum(layouts * F.log(n_pages)).alias("layout_spread"),
+        F.sum(compared).alias("compared"),
+        F.sum(compared * F.log(n_pages)).alias("spread"),
+        F.sum(blocks).alias("words"),
+        F.zeroifnull(F.sum(F.when(n_pages < TEMPLATE_PAGES, blocks))).alias("rare"),
+    )
+
+
+def _nodes(merged: DataFrame, min_pages: int) -> DataFrame:
+    """The `Tally` of each `node` on `min_pages` or more pages."""
+    names = ("layouts", "layout_spread", "compared", "spread", "words", "rare")
+    sums = merged.groupBy("node").agg(*(F.sum(name).alias(name) for name in names))
+    n_pages = F.col("layouts")
+    return sums.where(n_pages >= max(min_pages, 2)).select(
+        "node",
+        n_pages.alias("n_pages"),
+        (1 - F.col("layout_spread") / n_pages / F.log(n_pages)).alias("presentation"),
+        (1 - F.zeroifnull(F.try_divide("spread", "compared")) / F.log(n_pages)).alias("content"),
+        F.coalesce(F.try_divide("rare", "words"), F.lit(1.0)).alias("rare_share"),
+        (F.col("rare") / n_pages).alias("rare_words"),
+    )
+
+
 def _read(hosts: pa.Array, htmls: pa.Array) -> Iterator[Page]:
     return map(Page, each_text(hosts), each_text(htmls))
 
 
-def _features(page: Page) -> set[tuple[int, int, int]]:
-    """What a page shows at each node: its layout, of no words, and its pieces of text with their words."""
-    features = {(branch.node, stable_hash(str(list(branch.style.items()))), 0) for branch in page.branches}
+def _pieces(node: int, words: list[str]) -> list[int]:
+    """Hashes of a block at a node: the whole first, and then the word pairs of a short one."""
+    pairs = pairwise(["", *words]) if len(words) <= SHORT_BLOCK_WORDS else ()
+    place = str(node)
+    return [stable_hash(f"{place}={' '.join(words)}"), *[stable_hash(f"{place} {one} {two}") for one, two in pairs]]
+
+
+def _features(page: Page) -> dict[tuple[int, int, int, int], bool]:
+    """A page's layouts, blocks and word pairs, as node, hash, kind and words, and whether each may be main text."""
+    priors = _priors(page, *_sizes(page))
+    styles = ((branch.node, stable_hash(str(list(branch.style.items()))), _LAYOUT, 0) for branch in page.branches)
+    features = dict.fromkeys(styles, False)
     for (_, branch), words in _blocks(page.runs, attrgetter("block", "branch")):
-        if len(words) > SHORT_BLOCK_WORDS:
-            features.add((branch.node, stable_hash(" ".join(words)), len(words)))
-        else:
-            features.update([(branch.node, stable_hash(" ".join(pair)), 1) for pair in pairwise(["", *words])])
+        node, is_candidate = branch.node, bool(priors.get(branch))
+        whole, *pairs = _pieces(node, words)
+        for feature in [(node, whole, _BLOCK, len(words)), *[(node, pair, _PAIR, 1) for pair in pairs]]:
+            features[feature] = is_candidate or features.get(feature, False)
     return features
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = [column.split()[0] for column in _FEATURES.split(",")]
     for batch in batches:
         for start in range(0, len(batch), 1000):
-            counts = Counter()
+            counts, candidates = Counter(), set()
             for page in _read(*batch.slice(start, 1000).columns):
-                counts.update(_features(page))
-            yield pa.record_batch([*map(list, zip(*counts)), list(counts.values())], schema=_FEATURES)
+                features = _features(page)
+                counts.update(features.keys())
+                candidates.update(compress(features, features.values()))
+            flags = [feature in candidates for feature in counts]
+            yield pa.record_batch([*map(list, zip(*counts)), flags, list(counts.values())], names)
 
 
 def _list_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page, the nodes and the pieces of text that `main_text` looks up."""
     for batch in batches:
-        pages = zip(batch["page"].to_pylist(), _read(batch["host"], batch["html"]))
-        visits = {(key, branch.node) for key, page in pages for branch in page.branches}
-        yield pa.record_batch(list(map(list, zip(*visits))), ["page", "node"])
+        for start in range(0, len(batch), 1000):
+            hosts, htmls, keys = batch.slice(start, 1000).columns
+            visits = {
+                (key, feature if is_candidate else node)
+                for key, page in zip(keys.to_pylist(), _read(hosts, htmls))
+                for (node, feature, _, _), is_candidate in _features(page).items()
+            }
+            yield pa.record_batch(list(map(list, zip(*visits))), ["page", "node"])

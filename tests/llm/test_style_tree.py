@@ -57,6 +57,41 @@ def test_a_large_hosts_rotating_adverts_go_too(spark):
     assert tuples(extracted.select("page_id", "text")) == tuples((n, prose(n, 30)) for n in range(400))
 
 
+@pytest.mark.parametrize("broadcast_nodes", [500_000, 0])
+def test_copies_of_a_long_article_cost_no_page_its_body(spark, broadcast_nodes):
+    stories = [(prose(f"title{n}", 14), prose(f"body{n}", 500)) for n in range(300)]
+    stories += [(prose("copied title", 14), prose("copied body", 20_000))] * 16
+    layouts = {
+        "exact.example": "<article><h1>{}</h1><div class=entry-content>{}</div></article>",
+        "stamped.example": "<nav>{n}</nav><article><h1>{}</h1><div class=entry-content>{}</div></article>",
+        "unmarked.example": "<nav>{n}</nav><div>{}</div><div>{}</div><div>All rights reserved</div>",
+    }
+    rows = [(n, host, html.format(*story, n=n)) for host, html in layouts.items() for n, story in enumerate(stories)]
+    extracted = extract_main_text(frame(spark, rows, PAGES), broadcast_nodes=broadcast_nodes).drop("html").collect()
+    assert len(extracted) == len(rows)
+    assert not {row.url for row in extracted if row.text != "\n\n".join(stories[row.page_id])}
+
+
+def test_a_repeated_block_goes_without_the_unique_text_of_its_node(spark):
+    texts = [(prose(f"lead{n}", 200), prose(f"end{n}", 20)) for n in range(20)]
+    html = "<div>{}</div><div><p>{}<p>" + prose("legal", 400) + "</div>"
+    extracted = extract_main_text(frame(spark, [(n, "//a.example", html.format(*texts[n])) for n in range(20)], PAGES))
+    assert tuples(extracted.select("page_id", "text")) == tuples(enumerate(map("\n\n".join, texts)))
+
+
+def test_copies_of_a_page_count_once(spark):
+    def texts(numbers) -> set[tuple]:
+        rows = [(n, f"//a.example/{at}", unmarked_page("a.example", n)) for at, n in enumerate(numbers)]
+        return set(tuples(extract_main_text(frame(spark, rows, PAGES)).select("page_id", "text")))
+
+    assert texts([*range(5), *[0] * 40]) == texts(range(5))
+
+
+def test_entropy_counts_all_pages_of_a_large_host(spark):
+    rows = [(n, "//a.example", f"{n}<div>{prose(n % 5, 20)}</div>") for n in range(100)]
+    assert_rows(site_style_trees(frame(spark, rows, PAGES)).select("content"), [(1.0,), (1 - math.log(20, 100),)])
+
+
 def test_importances_are_entropies(spark):
     bodies = ["<div>same</div><div>one</div>", "<div>same</div><div>one</div>", "<div>same</div><div>two</div>"]
     bodies.append("<div>same</div><div>three</div><section>rare</section>")
