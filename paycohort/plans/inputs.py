@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paycohort.operators.cleaning import identified, tidy, typed
 from paycohort.operators.profiles import Step, as_they_are, labelled_profiles, yearly_profiles
+from paycohort.operators.skew import in_shares
 from paycohort.runtime import materialise
-from paycohort.schema import PAYMENTS, PROFILES, YEAR
+from paycohort.schema import HCP, PAYMENTS, PROFILES, YEAR
 from paycohort.sources.tables import fingerprint, has_table, read_table
 from paycohort.sources.warehouse import Table, Warehouse, YearlyTable
 
@@ -59,7 +60,7 @@ def identified_payments(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 def cleaned_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     payments, prepare = identified_payments(spark, data_dir)
-    return prepare(payments)
+    return payments if prepare is as_they_are else in_shares(payments, HCP, prepare)
 
 
 def profiles_of(spark: SparkSession, data_dir: str, year: int) -> DataFrame:

@@ -14,6 +14,7 @@ from paycohort.operators import cleaning, cohorts, profiles, quality
 from paycohort.operators.privacy import pseudonymise
 from paycohort.plans.ingestion import checked_records
 from paycohort.plans.inputs import (
+    cleaned_payments,
     identified_payments,
     payments_table,
     profile_table,
@@ -144,7 +145,7 @@ def pseudonymised_profiles(
 def engagement_kpis(spark: SparkSession, data_dir: str, year: int = PROFILE_YEAR) -> DataFrame:
     """The top line of the dashboard: the cohort's size, retention rate, spend and payments per HCP."""
     # Counts and totals are all that is needed, and these combine before the shuffle for an HCP of any size.
-    payments, prepare = identified_payments(spark, data_dir)
-    cohort = prepare(payments).where(F.col(YEAR) == year).groupBy(HCP)
+    payments, _ = identified_payments(spark, data_dir)
+    cohort = cleaned_payments(spark, data_dir).where(F.col(YEAR) == year).groupBy(HCP)
     sizes = cohort.agg(F.count("*").alias("n_payments"), total(AMOUNT)["value"].alias("total_amount"))
     return profiles.engagement_kpis(sizes.join(cohorts.outcomes(payments, year, year + 1), HCP))
