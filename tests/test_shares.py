@@ -19,6 +19,7 @@ PAYMENTS = [
 
 CLEANING_JOBS = [
     "engagement_kpis",
+    "manufacturer_retention",
 ]
 
 
