@@ -20,6 +20,7 @@ PAYMENTS = [
 CLEANING_JOBS = [
     "engagement_kpis",
     "manufacturer_retention",
+    "state_scorecard",
 ]
 
 
