@@ -21,6 +21,7 @@ CLEANING_JOBS = [
     "engagement_kpis",
     "manufacturer_retention",
     "state_scorecard",
+    "churn_spend_drop",
 ]
 
 
