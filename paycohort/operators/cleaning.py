@@ -16,6 +16,7 @@ from paycohort.functions.money import total
 from paycohort.functions.parsing import parse_amount, parse_year
 from paycohort.functions.text import normalised, top_specialty
 from paycohort.operators.frames import stack
+from paycohort.operators.skew import in_shares
 from paycohort.schema import AMOUNT, DATE, HCP, PAYER, SPECIALTY, SPECIALTY_PATH, STATE, YEAR
 
 
@@ -45,7 +46,7 @@ def with_specialty(payments: DataFrame) -> DataFrame:
 
 def clean(raw: DataFrame) -> DataFrame:
     """The standard cleaning. Copies go last, so rows that differ only in spelling count once."""
-    return tidy(typed(identified(raw)))
+    return in_shares(typed(identified(raw)), HCP, tidy)
 
 
 def clean_dedup_first(raw: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def clean_dedup_first(raw: DataFrame) -> DataFrame:
 
     Equal payments on different days merge, while rows that differ only in spelling all stay.
     """
-    distinct = identified(raw).drop(DATE).distinct()
+    distinct = in_shares(identified(raw).drop(DATE), HCP, lambda rows: rows.distinct())
     return with_specialty(with_normal_names(typed(distinct)))
 
 

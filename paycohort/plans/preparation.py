@@ -22,7 +22,7 @@ from paycohort.plans.inputs import (
     raw_payments,
     study_label,
 )
-from paycohort.runtime import together
+from paycohort.runtime import scratch_table, together
 from paycohort.schema import AMOUNT, HCP, LABEL, PAYMENTS, PROFILE_YEAR, TARGET_YEAR, YEAR, YEARLY_PROFILES
 from paycohort.sources.tables import fingerprint, read_table
 from paycohort.sources.warehouse import Warehouse
@@ -87,8 +87,10 @@ def prepare_from_api(
     pages = read_table(spark, data_dir, "api_pages").where(F.col("dataset_year").isin(year, target_year))
     if states is not None:
         pages = pages.where(F.col("state_filter").isin(*states))
+    # Cleaning counts the records before it reads them, and the pages are to be parsed only once.
+    records = scratch_table(checked_records(pages, warehouse))
     # The dataset that a record came from decides its year. What the record itself says is kept beside it.
-    cleaned = cleaning.clean_dedup_first(checked_records(pages, warehouse)).withColumnRenamed(YEAR, "declared_year")
+    cleaned = cleaning.clean_dedup_first(records).withColumnRenamed(YEAR, "declared_year")
     cleaned = cleaned.withColumn(YEAR, F.col("dataset_year").cast("long")).drop("dataset_year")
     payments = payments_table(warehouse).replace(cleaned, f"api{uuid.uuid4().hex}")
     stored, _ = together(

@@ -22,6 +22,7 @@ CLEANING_JOBS = [
     "manufacturer_retention",
     "state_scorecard",
     "churn_spend_drop",
+    "cleaning_comparison",
 ]
 
 
