@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycohort.operators.cleaning import identified, tidy, typed
-from paycohort.operators.profiles import labelled_profiles
+from paycohort.operators.frames import stack
+from paycohort.operators.profiles import engagement_features, labelled_profiles
 from paycohort.operators.skew import broadcast_if_small, with_smallest
 from paycohort.runtime import materialise
 from paycohort.schema import FEATURE_COLUMNS, HCP, LABEL, PAYMENT_COLUMNS, PROFILE_YEAR, REMOVED, TARGET_YEAR, YEAR
@@ -87,15 +88,39 @@ def profile_steps(changes: DataFrame, first_step: int, year: int, target_year: i
     )
     spans = materialise(typed(identified(current_records(winners))).select(RECORD, step, "until", *PAYMENT_COLUMNS))
 
-    concerned = identified(numbered).select(HCP, step).union(spans.select(HCP, "until")).where(step >= first_step)
-    steps = concerned.groupBy(HCP).agg(F.array_append(F.collect_set(step), first_step - 1).alias("steps"))
+    timeline = materialise(_timeline(identified(numbered), spans, year, target_year))
+    steps = timeline.where("is_rebuilt").groupBy(HCP).agg(F.collect_list(step).alias("steps"))
     held = F.filter("steps", lambda at: (at >= step) & (F.col("until").isNull() | (at < F.col("until"))))
-    relevant = with_smallest(spans.where(F.col(YEAR).isin(year, target_year)), steps, HCP, RECORD)
-    payments = materialise(relevant).select(*PAYMENT_COLUMNS, F.explode(held).alias("step"))
-    built = labelled_profiles(payments, year, target_year, tidy, [HCP, "step"])
+    relevant = materialise(with_smallest(spans.where(F.col(YEAR) == year), steps, HCP, RECORD))
+    built = engagement_features(relevant.select(*PAYMENT_COLUMNS, F.explode(held).alias("step")), [HCP, "step"], tidy)
+
+    so_far = Window.partitionBy(HCP).orderBy(step)
+    # Wrapped, so that a rebuild which left no features is carried forward too.
+    latest = F.last(F.when(F.col("is_rebuilt"), F.struct("features")), ignorenulls=True).over(so_far)["features"]
+    profile = F.struct(*(F.col("features")[name].alias(name) for name in FEATURE_COLUMNS), LABEL)
     return (
-        steps.select(HCP, F.explode("steps").alias("step"))
-        .join(built.select(HCP, step, F.struct(*FEATURE_COLUMNS, LABEL).alias("profile")), [HCP, "step"], "left")
-        .withColumn("before", F.lag("profile").over(Window.partitionBy(HCP).orderBy(step)))
+        timeline.join(built.select(HCP, step, F.struct(*FEATURE_COLUMNS).alias("features")), [HCP, "step"], "left")
+        .select(HCP, step, latest.alias("features"), (F.sum("n_gained").over(so_far) > 0).cast("int").alias(LABEL))
+        .select(HCP, step, F.when(F.isnotnull("features"), profile).alias("profile"))
+        .withColumn("before", F.lag("profile").over(so_far))
         .where(step >= first_step)
     )
+
+
+def _timeline(changes: DataFrame, spans: DataFrame, year: int, target_year: int) -> DataFrame:
+    """A row per HCP and step that concerns them, from versions that are current from their `step` `until` another.
+
+    Features can change only where a payment of `year` comes or goes, and there the profile `is_rebuilt`.
+    The label follows from `n_gained`, the payments of `target_year` that came less those that went.
+    """
+    events = stack(
+        [
+            changes.select(HCP, "step"),
+            spans.select(HCP, "step", YEAR, F.lit(1).alias("sign")),
+            spans.dropna(subset="until").select(HCP, F.col("until").alias("step"), YEAR, F.lit(-1).alias("sign")),
+        ]
+    )
+    return events.groupBy(HCP, "step").agg(
+        F.bool_or(F.col(YEAR).eqNullSafe(year)).alias("is_rebuilt"),
+        F.sum(F.when(F.col(YEAR) == target_year, F.col("sign")).otherwise(0)).alias("n_gained"),
+    )

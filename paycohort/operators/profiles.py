@@ -102,12 +102,24 @@ def _gathered_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sort_array(F.collect_list(AMOUNT)).alias("amounts"),
         F.size(F.collect_set(PAYER)).cast("long").alias("n_manufacturers"),
         F.size(F.collect_set(NATURE)).cast("long").alias("n_natures"),
-        F.mode(SPECIALTY, deterministic=True).alias(SPECIALTY),
+        F.sort_array(F.collect_list(SPECIALTY)).alias(SPECIALTY),
         F.min(STATE).alias("state"),
         *_totals(total, AMOUNT),
     )
     median = F.expr("(get(amounts, int((n_amounts - 1) div 2)) + get(amounts, int(n_amounts div 2))) / 2")
-    return gathered.withColumn("median_amount", median).drop("amounts")
+    return gathered.withColumns({"median_amount": median, SPECIALTY: _commonest(F.col(SPECIALTY))}).drop("amounts")
+
+
+def _commonest(values: Column) -> Column:
+    """The value with the first longest run in a sorted array. Spark's `mode` is slow on many small groups."""
+    first, size = F.get(values, 0), F.size(values)
+    edges = F.filter(F.sequence(F.lit(0), size), lambda at: ~F.get(values, at).eqNullSafe(F.get(values, at - 1)))
+    runs = F.zip_with(
+        edges,
+        F.slice(edges, 2, size),
+        lambda start, end: F.struct(F.coalesce(start - end, F.lit(0)), start.alias("start")),
+    )
+    return F.when(first == F.get(values, size - 1), first).otherwise(F.get(values, F.array_min(runs)["start"]))
 
 
 def _spread_measures(payments: DataFrame, keys: Sequence[str]) -> DataFrame:

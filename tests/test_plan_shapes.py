@@ -13,7 +13,7 @@ from paycohort.plans import assistant, inputs, preparation, retention
 from paycohort.plans.catalogue import jobs
 from paycohort.schema import HCP, NATURE, YEAR
 from paycohort.sources import bulk_csv
-from tests.support import assert_rows, physical_plan, settings, table
+from tests.support import assert_rows, payment, physical_plan, settings, table
 
 
 @pytest.fixture
@@ -95,3 +95,12 @@ def test_the_rows_of_a_heavy_hcp_never_meet_in_one_task(spark, data_root):
         features = profiles.engagement_features(skewed, [HCP], measured_tidy).toArrow()
     assert len(largest_tasks) == 2 and max(largest_tasks) < skewed.count() / 6
     assert_rows(features, profiles.engagement_features(skewed, [HCP], cleaning.tidy))
+
+
+def test_the_commonest_specialty_needs_no_table_of_counts_per_hcp(spark):
+    cases = {"A": "A", "BB": "B", "BA": "A", "ABB": "B", "CACBB": "B", "ABCCDC": "C", "éz": "z", "DDAABC": "A"}
+    payments = [payment(hcp, f"{n}.00", path=path) for hcp in cases for n, path in enumerate(hcp)]
+    clean = cleaning.tidy(cleaning.typed(table(spark, "payments_raw", payments)))
+    specialties = profiles.engagement_features(clean, [HCP]).select(HCP, "specialty")
+    assert "mode(" not in physical_plan(specialties)
+    assert_rows(specialties, cases.items())

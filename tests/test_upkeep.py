@@ -11,6 +11,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from paycohort.operators import profiles as profile_operators
 from paycohort.plans import corrections, streams
 from paycohort.runtime import STATE_PARTITIONS_SETTING
 from paycohort.schema import HCP
@@ -125,6 +126,24 @@ def test_the_monthly_history_equals_full_rebuilds_after_a_stop_and_late_changes(
     assert set(out.rglob("*")) == files
 
 
+def test_payments_of_later_years_do_not_have_features_built_again(spark, tmp_path, monkeypatch):
+    def declared(number: int, year: int, month: int) -> tuple:
+        at = datetime(year, month, 5)
+        return number, number, "NEW", at, at, *payment(amount=f"{number}.00", year=str(year))
+
+    feed = [declared(n, 2022, 1) for n in range(20)] + [declared(20 + month, 2023, month) for month in (1, 2, 3)]
+    gather, n_profiled = profile_operators._gathered_measures, []
+
+    def counting(payments, keys):
+        n_profiled.append(payments.count())
+        return gather(payments, keys)
+
+    monkeypatch.setattr(profile_operators, "_gathered_measures", counting)
+    history = corrections.monthly_profile_refresh(spark, data_folder(tmp_path, payment_feed=feed))
+    assert_rows(history, rebuilt_month_by_month(feed, tmp_path / "sql")[0])
+    assert n_profiled == [20]
+
+
 def test_a_backlog_makes_more_batches_and_state_is_sized_by_its_setting(spark, tmp_path):
     for part in range(8):
         write_file(path := tmp_path / "payments_raw.parquet" / f"{part}.parquet", "payments_raw", [payment(str(part))])
