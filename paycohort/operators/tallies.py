@@ -16,20 +16,32 @@ _ROWS, _AMOUNTS, _SPEND = "tallied_rows", "tallied_amounts", "tallied_spend"
 
 def tally(payments: DataFrame, *keys: str) -> DataFrame:
     """A row per combination of `keys`, which can stand in for the payments wherever only these columns matter."""
-    sums = n_rows(payments).alias(_ROWS), n_amounts(payments).alias(_AMOUNTS), spend(payments).alias(_SPEND)
-    return materialise(payments.groupBy(*keys).agg(*sums))
+    return materialise(payments.groupBy(*keys).agg(*_sums(payments)))
+
+
+def tallies(payments: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
+    """A `tally` for each set of keys, from one pass."""
+    return _from_one_pass(payments, key_sets, _sums(payments))
 
 
 def row_tallies(payments: DataFrame, *key_sets: Sequence[str]) -> list[DataFrame]:
     """Several tallies without amounts, from one pass."""
+    return _from_one_pass(payments, key_sets, [n_rows(payments).alias(_ROWS)])
+
+
+def _sums(payments: DataFrame) -> list[Column]:
+    return [n_rows(payments).alias(_ROWS), n_amounts(payments).alias(_AMOUNTS), spend(payments).alias(_SPEND)]
+
+
+def _from_one_pass(payments: DataFrame, key_sets: Sequence[Sequence[str]], sums: list[Column]) -> list[DataFrame]:
     columns = list(dict.fromkeys(key for keys in key_sets for key in keys))
-    grouped = payments.groupingSets(key_sets, *columns)
-    counts = materialise(grouped.agg(F.grouping_id().alias("key_set"), n_rows(payments).alias(_ROWS)))
+    counts = materialise(payments.groupingSets(key_sets, *columns).agg(F.grouping_id().alias("key_set"), *sums))
+    measures = counts.drop("key_set", *columns).columns
 
     def number(keys: Sequence[str]) -> int:
         return sum(1 << bit for bit, column in enumerate(reversed(columns)) if column not in keys)
 
-    return [counts.where(F.col("key_set") == number(keys)).select(*keys, _ROWS) for keys in key_sets]
+    return [counts.where(F.col("key_set") == number(keys)).select(*keys, *measures) for keys in key_sets]
 
 
 def weight(payments: DataFrame) -> Column:

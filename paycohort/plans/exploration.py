@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from paycohort.operators import cohorts, concentration, distributions, market, quality, trends
 from paycohort.operators.cleaning import typed
 from paycohort.operators.frames import side_by_side
-from paycohort.operators.tallies import tally
+from paycohort.operators.skew import in_shares
+from paycohort.operators.tallies import n_rows, tallies, tally
 from paycohort.plans.inputs import raw_payments, typed_payments
 from paycohort.runtime import materialise, together
 from paycohort.schema import DATE, HCP, NATURE, PAYER, PROFILE_YEAR, RECIPIENT_TYPE, SPECIALTY_PATH, YEAR
@@ -99,6 +100,13 @@ def _ranked_hcps(payments: DataFrame) -> DataFrame:
     return concentration.by_descending_spend(concentration.hcp_totals(payments))
 
 
+def _duplicate_groups(raw: DataFrame, hcps: DataFrame) -> DataFrame:
+    """Copies share their id, so they are looked for in shares of the ids, which the tally `hcps` has counted."""
+    owner = F.coalesce(HCP, F.lit("")).alias("owner")
+    sizes = hcps.groupBy(owner).agg(n_rows(hcps).alias("count"))
+    return in_shares(raw.select("*", owner), "owner", quality.duplicate_groups, sizes).drop("owner")
+
+
 def exploration_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, year: int = PROFILE_YEAR
 ) -> DataFrame:
@@ -110,16 +118,14 @@ def exploration_report(
     warehouse = Warehouse(spark, output_dir)
     raw = raw_payments(spark, data_dir)
     payments = typed(raw)
-    # Five scans, and a sixth for the missing values. All other tables come from these aggregates.
-    copies, amounts, relationships, categories, days = together(
-        lambda: materialise(quality.duplicate_groups(raw)),
+    # Three scans, and one each for copies, missing values and exclusivity. All other tables come from these aggregates.
+    amounts, hcps, (categories, days) = together(
         lambda: materialise(distributions.amount_frequencies(payments)),
-        lambda: tally(payments, HCP, YEAR, RECIPIENT_TYPE, SPECIALTY_PATH, PAYER),
-        lambda: tally(payments, RECIPIENT_TYPE, SPECIALTY_PATH, PAYER, NATURE),
-        lambda: tally(payments, YEAR, DATE),
+        lambda: tally(payments, HCP, YEAR, RECIPIENT_TYPE, SPECIALTY_PATH),
+        lambda: tallies(payments, [RECIPIENT_TYPE, SPECIALTY_PATH, PAYER, NATURE], [YEAR, DATE]),
     )
-    hcps = tally(relationships, HCP, YEAR, RECIPIENT_TYPE, SPECIALTY_PATH)
-    engagement, specialties, ranked = together(
+    copies, engagement, specialties, ranked = together(
+        lambda: materialise(_duplicate_groups(raw, hcps)),
         lambda: materialise(distributions.engagement_frequencies(hcps)),
         lambda: market.specialty_value_rank(categories),
         lambda: _ranked_hcps(hcps),
@@ -146,7 +152,7 @@ def exploration_report(
         "lorenz_curve": lambda: concentration.lorenz_curve(ranked),
         "pareto_figures": lambda: concentration.pareto_figures(ranked),
         "retention_summary": lambda: cohorts.retention_summary(hcps, year, year + 1),
-        "exclusivity_retention": lambda: cohorts.exclusivity_retention(relationships, year, year + 1),
+        "exclusivity_retention": lambda: cohorts.exclusivity_retention(payments, year, year + 1),
     }
     stored = warehouse.replace_all(study)
     return side_by_side(

@@ -65,3 +65,12 @@ def test_heavy_and_ordinary_hcps_are_cleaned_alike(spark, tmp_path, spread_out):
     payments = PAYMENTS + [payment("light"), payment("light"), payment("light", "1.00"), payment(None), payment("")]
     expected = cleaning.tidy(cleaning.typed(cleaning.identified(raw(spark, payments))))
     assert_rows(cleaned_payments(spark, data_folder(tmp_path, payments_raw=payments)), expected)
+
+
+def test_the_study_finds_copies_in_shares_with_or_without_an_id(spark, tmp_path, checkpointed_plans):
+    payments = PAYMENTS + [payment(None), payment(""), payment("1")] * 2 + [payment(None, "2.00"), payment("", "2.00")]
+    data_dir = data_folder(tmp_path, payments_raw=payments)
+    jobs()["exploration_report"](spark, data_dir, tmp_path / "out")
+    (plan,) = (plan for plan in checkpointed_plans if "n_copies" in plan and "FileScan" in plan)
+    assert not holds_whole_splits(plan, RECIPIENT_TYPE)
+    assert_rows(spark.read.parquet(f"{tmp_path}/out/duplicate_rows/*"), stated(data_dir, "duplicate_rows"))
