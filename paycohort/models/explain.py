@@ -6,6 +6,7 @@ broadcast, and the profiles stay spread over the cluster.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,13 +23,13 @@ from paycohort.models.features import unscaled_feature
 from paycohort.models.retention import PRIOR, RetentionModel
 from paycohort.operators.frames import overall
 from paycohort.operators.ordering import top
-from paycohort.runtime import fresh_folder, materialise, tasks_for
+from paycohort.runtime import fresh_folder, materialise, parallelism, tasks_for
 from paycohort.schema import HCP
 
 # About 250 MB of arrays.
 MAX_NODES = 5_000_000
 # Explaining takes far longer per byte than Spark assumes when it sizes tasks.
-PROFILES_PER_TASK = 20_000
+PROFILES_PER_TASK = 60_000
 
 _NODE_FIELDS = ["feature", "threshold", "left_child", "right_child", "weight", "weight_retained"]
 
@@ -99,8 +100,11 @@ class Forest:
     def explain(self, profiles: DataFrame, vector: Column) -> DataFrame:
         """A row per profile and feature with its `shap_value`. With `base_value` they add up to the score."""
         profiles = materialise(profiles)
-        dealt_out = profiles.repartition(tasks_for(profiles.sparkSession, profiles.count(), PROFILES_PER_TASK), HCP)
-        values = dealt_out.select(HCP, F.posexplode(tree_arrays.shapley_values(self.trees, vector)))
+        spark = profiles.sparkSession
+        # Whole waves of tasks, so that no core waits for the last few.
+        n_waves = math.ceil(tasks_for(spark, profiles.count(), PROFILES_PER_TASK) / parallelism(spark))
+        dealt_out = profiles.repartition(n_waves * parallelism(spark), HCP)
+        values = tree_arrays.shapley_values(self.trees, dealt_out, HCP, vector).select(HCP, F.posexplode("shap_values"))
         return values.select(
             HCP,
             F.get(F.lit(self.features).cast("array<string>"), F.col("pos")).alias("feature"),

@@ -1,19 +1,28 @@
-"""What a task does with a broadcast forest and one Arrow batch of feature vectors."""
+"""What a task does with a broadcast forest and its Arrow batches of feature vectors."""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The executors receive this module's code with their tasks, so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+Shares = dict[int, float]
+PerFeature = np.ndarray | dict[int, np.ndarray]
+
+# A branch is small if a bit for each of its splits, and for each feature on the way to it, fits into this many.
+_BRANCH_BITS = 16
+# Every walk through the forest has a fixed cost, so Arrow batches are gathered up to this size for one.
+_BLOCK_BYTES = 48 * 2**20
+
 
 @dataclass(frozen=True)
 class TreeArrays:
@@ -39,28 +48,86 @@ class TreeArrays:
         return summed / len(self.roots)
 
     def shapley_values(self, columns: np.ndarray) -> np.ndarray:
-        """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018), features by profiles.
+        """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018), features by profiles."""
+        credit = np.zeros(columns.shape)
+        n_profiles, splits = columns.shape[1], self._splits_below()
+
+        def is_small(node: int, shares: Shares) -> bool:
+            return len(shares) + len(splits[node]) <= _BRANCH_BITS
+
+        for root in self.roots:
+            for node, shares, strays in self._descend(columns, root, {}, np.zeros(n_profiles, np.uint8), is_small):
+                if is_small(node, shares):
+                    self._credit_by_kind(credit, columns, node, shares, strays, splits[node])
+                else:
+                    self._credit_leaves(credit, columns, node, shares, strays)
+        return credit / len(self.roots)
 
-        Going down to a leaf, `shares` keeps for each feature on the path the share of the training
-        weight that its splits let through, and `strays` has that feature's bit set for every profile
-        that one of these splits sends elsewhere.
+    def _splits_below(self) -> dict[int, list[int]]:
+        """The splits of the branch that each node starts. A list ends once it is too long for a small branch."""
+        is_split, left, right = (self.feature >= 0).tolist(), self.left.tolist(), self.right.tolist()
+        nodes, splits = self.roots.tolist(), {}
+        for node in nodes:
+            if is_split[node]:
+                nodes += left[node], right[node]
+        for node in reversed(nodes):
+            own = [node, *splits[left[node]], *splits[right[node]]] if is_split[node] else []
+            splits[node] = own[: _BRANCH_BITS + 1]
+        return splits
+
+    def _descend(
+        self, columns: PerFeature, node: int, shares: Shares, strays: np.ndarray, stop: Callable | None = None
+    ) -> Iterator[tuple[int, Shares, np.ndarray]]:
+        """Go down to the leaves, or to the nodes at which to `stop`.
+
+        On the way, `shares` keeps for each feature on the path the share of the training weight that
+        its splits let through, and `strays` has that feature's bit set for every profile that one of
+        these splits sends elsewhere.
         """
-        credit = np.zeros(columns.shape)
-        pending = [(root, {}, np.zeros(columns.shape[1], np.int64)) for root in self.roots]
+        pending = [(node, shares, strays)]
         while pending:
             node, shares, strays = pending.pop()
-            feature = self.feature[node]
-            if feature >= 0:
-                bit = 1 << [*shares, feature].index(feature)
-                goes_left = (columns[feature] <= self.threshold[node]) * bit
-                for child, sent_elsewhere in ((self.left[node], goes_left ^ bit), (self.right[node], goes_left)):
-                    share = shares.get(feature, 1.0) * self.weight[child] / self.weight[node]
-                    pending.append((child, shares | {feature: share}, strays | sent_elsewhere))
-            elif shares:
-                parts = _leaf_credit(self.value[node], np.fromiter(shares.values(), float), strays)
-                for on_path, part in zip(shares, parts, strict=True):
-                    credit[on_path] += part
-        return credit / len(self.roots)
+            feature = int(self.feature[node])
+            if feature < 0 or (stop and stop(node, shares)):
+                yield node, shares, strays
+                continue
+            bit = 1 << [*shares, feature].index(feature)
+            bit = np.min_scalar_type(bit).type(bit)
+            goes_left = (columns[feature] <= self.threshold[node]) * bit
+            for child, sent_elsewhere in ((self.left[node], goes_left ^ bit), (self.right[node], goes_left)):
+                share = shares.get(feature, 1.0) * self.weight[child] / self.weight[node]
+                pending.append((child, shares | {feature: share}, strays | sent_elsewhere))
+
+    def _credit_leaves(
+        self, credit: PerFeature, columns: PerFeature, node: int, shares: Shares, strays: np.ndarray
+    ) -> None:
+        """Add to `credit` what each leaf of a branch gives to the features on its path."""
+        for leaf, path, leaf_strays in self._descend(columns, node, shares, strays):
+            if path:
+                parts = _leaf_credit(self.value[leaf], np.fromiter(path.values(), float), leaf_strays.astype(np.int64))
+                for feature, part in zip(path, parts, strict=True):
+                    credit[feature] += part
+
+    def _credit_by_kind(
+        self, credit: np.ndarray, columns: np.ndarray, node: int, shares: Shares, strays: np.ndarray, splits: list[int]
+    ) -> None:
+        """`_credit_leaves` for a small branch. It tells few kinds of profile apart, and each is worked out once."""
+        kinds = strays.astype(np.uint16)
+        for position, split in enumerate(splits, start=len(shares)):
+            kinds |= (columns[self.feature[split]] <= self.threshold[split]) * np.uint16(1 << position)
+        kinds = kinds.astype(np.intp)
+        example_of = np.full(2 ** (len(shares) + len(splits)), -1, np.int32)
+        example_of[kinds] = np.arange(len(kinds), dtype=np.int32)
+        present = np.flatnonzero(example_of >= 0)
+        examples, features = example_of[present], {*shares, *self.feature[splits].tolist()}
+
+        parts = {feature: np.zeros(len(examples)) for feature in features}
+        own_columns = {feature: columns[feature].take(examples) for feature in features}
+        self._credit_leaves(parts, own_columns, node, shares, strays[examples])
+        by_kind = np.empty(len(example_of))
+        for feature, part in parts.items():
+            by_kind[present] = part
+            credit[feature] += by_kind.take(kinds, mode="wrap")
 
 
 # Gauss-Legendre points and weights on [0, 1]. The rule at index n is exact for a path with n features.
@@ -93,13 +160,31 @@ def probability(trees: Broadcast, vector: Column) -> Column:
     return forest_probability(vector)
 
 
-def shapley_values(trees: Broadcast, vector: Column) -> Column:
-    @F.arrow_udf("array<double>")
-    def forest_shapley_values(vectors: pa.Array) -> pa.Array:
-        credit = TreeArrays(**trees.value).shapley_values(_as_columns(vectors))
-        return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(credit), credit.T.ravel())
+def shapley_values(trees: Broadcast, rows: DataFrame, key: str, vector: Column) -> DataFrame:
+    """Each row's `key` and the array of its `shap_values`."""
+
+    def forest_shapley_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _in_blocks(batches):
+            credit = TreeArrays(**trees.value).shapley_values(np.hstack([_as_columns(batch[1]) for batch in block]))
+            ends = np.cumsum([len(batch) for batch in block])
+            for batch, own in zip(block, np.hsplit(credit, ends[:-1]), strict=True):
+                values = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(own), own.T.ravel())
+                yield pa.record_batch([batch[0], values], [key, "shap_values"])
+
+    vectors = rows.select(key, vector.cast("array<double>").alias("vector"))
+    return vectors.mapInArrow(forest_shapley_values, vectors.withColumnRenamed("vector", "shap_values").schema)
+
 
-    return forest_shapley_values(vector)
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    block, size = [], 0
+    for batch in filter(len, batches):
+        block.append(batch)
+        size += batch.nbytes
+        if size >= _BLOCK_BYTES:
+            yield block
+            block, size = [], 0
+    if block:
+        yield block
 
 
 def _as_columns(vectors: pa.Array) -> np.ndarray:
