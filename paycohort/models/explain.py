@@ -23,7 +23,7 @@ from paycohort.models.features import unscaled_feature
 from paycohort.models.retention import PRIOR, RetentionModel
 from paycohort.operators.frames import overall
 from paycohort.operators.ordering import top
-from paycohort.runtime import fresh_folder, materialise, parallelism, tasks_for
+from paycohort.runtime import materialise, parallelism, tasks_for
 from paycohort.schema import HCP
 
 # About 250 MB of arrays.
@@ -53,39 +53,15 @@ class Forest:
 
     @classmethod
     def from_model(cls, spark: SparkSession, model: RetentionModel) -> Forest:
-        """From a fitted model. MLlib gives out the training weights of its nodes only in its saved form."""
+        """From a fitted model. One without a forest counts as a single leaf."""
         if model.forest is None:
             leaf = dict.fromkeys(_NODE_FIELDS, np.nan) | {"node": 0, "weight": 0.0, "weight_retained": 0.0}
             return cls._broadcast(spark, pd.DataFrame([leaf]), model.encoder.names)
-        path = fresh_folder(spark)
-        model.forest.save(path)
-        saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-        nodes = saved.select(
-            F.col("treeID").alias("tree_id"),
-            F.col("id").alias("node"),
-            F.when(F.col("leftChild") >= 0, F.col("split.featureIndex")).alias("feature"),
-            F.get("split.leftCategoriesOrThreshold", 0).alias("threshold"),
-            F.col("leftChild").alias("left_child"),
-            F.col("rightChild").alias("right_child"),
-            F.get("impurityStats", 0).alias("weight"),
-            (F.get("impurityStats", 1) + PRIOR * F.get("impurityStats", 0)).alias("weight_retained"),
-        )
-        return cls._broadcast(spark, _collect_nodes(nodes), model.encoder.names)
+        return cls._broadcast(spark, _collect_nodes(model.nodes), model.encoder.names)
 
     @classmethod
     def _broadcast(cls, spark: SparkSession, nodes: pd.DataFrame, features: list[str]) -> Forest:
-        own = np.arange(len(nodes))
-        root, is_leaf = own - nodes["node"].to_numpy(), nodes["feature"].isna().to_numpy()
-        weight = nodes["weight"].to_numpy()
-        trees = tree_arrays.TreeArrays(
-            roots=np.unique(root),
-            feature=nodes["feature"].astype(float).fillna(-1).to_numpy(int),
-            threshold=nodes["threshold"].to_numpy(float),
-            left=np.where(is_leaf, own, root + nodes["left_child"]).astype(int),
-            right=np.where(is_leaf, own, root + nodes["right_child"]).astype(int),
-            weight=weight,
-            value=(nodes["weight_retained"] / nodes["weight"]).fillna(PRIOR).to_numpy(),
-        )
+        trees = tree_arrays.TreeArrays.of(nodes, (nodes["weight_retained"] / nodes["weight"]).fillna(PRIOR))
         # Weights add up from the leaves, so the weighted mean of a tree's leaves is the value of its root.
         return cls(spark.sparkContext.broadcast(vars(trees)), features, float(trees.value[trees.roots].mean()))
 

@@ -113,7 +113,7 @@ class FeatureEncoder:
             (indicator + len(Z_COLUMNS)).alias("specialty_position"),
             F.get(_texts(indicators), indicator).alias("specialty_feature"),
             F.coalesce(indicator, F.lit(len(indicators))).alias("category", metadata=categories),
-            array_to_vector(F.array(*Z_COLUMNS).cast("array<float>")).alias("numeric", metadata=_numeric(Z_COLUMNS)),
+            array_to_vector(numeric_part()).alias("numeric", metadata=_numeric(Z_COLUMNS)),
         )
         parts = ["numeric", "one_hot"] if indicators else ["numeric"]
         if indicators:
@@ -158,6 +158,11 @@ def _compressed(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("profile", F.struct("*")).withColumns(logged).fillna(0.0, NUMERIC_FEATURES)
 
 
+def numeric_part() -> Column:
+    """The leading positions of an encoded profile's feature vector."""
+    return F.array(*Z_COLUMNS).cast("array<float>")
+
+
 def unscaled_feature(name: str) -> Column:
     """A profile's value for an encoded feature's name, in the profile's own units, with null as 0."""
     if name.startswith(SPECIALTY_PREFIX):

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,44 @@ class TreeArrays:
     weight: np.ndarray
     value: np.ndarray
 
+    @classmethod
+    def of(cls, nodes: pd.DataFrame, value: pd.Series) -> TreeArrays:
+        """From a row per node, in the order of the trees and of each one's own `node` numbers."""
+        own = np.arange(len(nodes))
+        root, is_leaf = own - nodes["node"].to_numpy(), nodes["feature"].isna().to_numpy()
+        return cls(
+            roots=np.unique(root),
+            feature=nodes["feature"].astype(float).fillna(-1).to_numpy(int),
+            threshold=nodes["threshold"].to_numpy(float),
+            left=np.where(is_leaf, own, root + nodes["left_child"]).astype(int),
+            right=np.where(is_leaf, own, root + nodes["right_child"]).astype(int),
+            weight=nodes["weight"].to_numpy(),
+            value=value.to_numpy(),
+        )
+
+    def predictions(self, numbers: np.ndarray, indicator: np.ndarray) -> np.ndarray:
+        """`probabilities` for vectors that are `numbers` and then zeros, but for a 1 at the position `indicator`.
+
+        The zeros are never spelt out, so the cost does not grow with the number of indicators.
+        """
+        n_numbers, n_profiles = numbers.shape
+        cells, profiles = np.vstack([numbers, indicator], dtype=float).ravel(), np.arange(n_profiles)
+        # A profile goes right if its cell is above `low` and not above `high`.
+        on_indicator = self.feature >= n_numbers
+        low = np.where(on_indicator, self.feature - 1, self.threshold)
+        high = np.where(on_indicator, self.feature, np.inf)
+        start = self.feature.clip(0, n_numbers) * n_profiles
+        children = np.column_stack([self.right, self.left])
+
+        summed = np.zeros(n_profiles)
+        for root in self.roots:
+            node, level = root, np.array([root])
+            while len(level := children[level[self.feature[level] >= 0]].ravel()):
+                cell = cells.take(start.take(node) + profiles)
+                node = children.take(2 * node + ((cell <= low.take(node)) | (cell > high.take(node))))
+            summed += self.value.take(node)
+        return summed / len(self.roots)
+
     def probabilities(self, columns: np.ndarray) -> np.ndarray:
         """The mean value of the leaves that each profile reaches. `columns` is features by profiles."""
         profiles = np.arange(columns.shape[1])
@@ -160,6 +199,14 @@ def probability(trees: Broadcast, vector: Column) -> Column:
     return forest_probability(vector)
 
 
+def prediction(trees: Broadcast, numbers: Column, indicator: Column) -> Column:
+    @F.arrow_udf("double")
+    def forest_prediction(vectors: pa.Array, positions: pa.Array) -> pa.Array:
+        return pa.array(TreeArrays(**trees.value).predictions(_as_columns(vectors), positions.fill_null(-1).to_numpy()))
+
+    return forest_prediction(numbers, indicator)
+
+
 def shapley_values(trees: Broadcast, rows: DataFrame, key: str, vector: Column) -> DataFrame:
     """Each row's `key` and the array of its `shap_values`."""
 

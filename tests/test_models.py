@@ -16,7 +16,7 @@ from paycohort.models.features import Z_COLUMNS, FeatureEncoder, Scaling, cluste
 from paycohort.models.retention import ForestSettings, RetentionModel
 from paycohort.runtime import materialise, small_table
 from paycohort.schema import HCP, LABEL, NUMERIC_FEATURES, PROFILES, TRACKED_NATURES
-from tests.support import SMALL_FOREST, assert_rows, roc_area
+from tests.support import SMALL_FOREST, assert_rows, physical_plan, roc_area
 
 
 def profiles(spark, changes: list[dict]):
@@ -160,6 +160,15 @@ def test_the_forest_finds_the_signal_and_survives_saving(spark, planted, tmp_pat
     assert_rows(RetentionModel.load(spark, f"{tmp_path}/model").score(planted), model.score(planted))
 
 
+def test_batches_get_exactly_the_scores_that_mllib_gives_row_by_row(spark, planted):
+    odd = [{HCP: "new", "specialty": "Vets"}, {HCP: "huge", "median_amount": 1e300}, {HCP: "none", "n_payments": None}]
+    model, cases = RetentionModel.fit(planted, SMALL_FOREST), planted.unionByName(profiles(spark, odd))
+    by_mllib = model.forest.transform(model.encoder.transform(cases)).select(HCP, "lift").collect()
+    scores = model.score(cases).select(HCP, "proba")
+    assert "ArrowEvalPython" in physical_plan(scores)
+    assert dict(scores.collect()) == {hcp: max(0.0, min(lift + retention.PRIOR, 1.0)) for hcp, lift in by_mllib}
+
+
 def test_a_fit_does_not_depend_on_the_partitioning(planted):
     one, other = (RetentionModel.fit(planted.repartition(n), SMALL_FOREST).score(planted) for n in (1, 5))
     assert_rows(one, other)
