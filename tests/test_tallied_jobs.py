@@ -24,3 +24,7 @@ def test_every_fold_is_scored_and_large_folds_need_not_take_turns(spark, data_di
     scores = modeling.out_of_fold_scores(spark, data_dir, forest=SMALL_FOREST)
     assert_rows(scores.selectExpr(HCP, LABEL, "int(proba >= 0.5)"), [(str(n), n % 2, n % 2) for n in range(200)])
     assert retention._forests_at_once(spark.range(10**8)) == retention._forests_at_once(spark.range(10**5)) > 1
+
+
+def test_fairness_is_rated_on_all_hcps(spark, data_dir):
+    assert_rows(modeling.fairness_check(spark, data_dir, forest=SMALL_FOREST), [("Doctors", 200, 0.5, 1.0)])
