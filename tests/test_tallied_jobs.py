@@ -28,3 +28,10 @@ def test_every_fold_is_scored_and_large_folds_need_not_take_turns(spark, data_di
 
 def test_fairness_is_rated_on_all_hcps(spark, data_dir):
     assert_rows(modeling.fairness_check(spark, data_dir, forest=SMALL_FOREST), [("Doctors", 200, 0.5, 1.0)])
+
+
+def test_shapley_values_add_up_and_name_the_amounts(spark, data_dir, tmp_path):
+    summary = modeling.shap_summary(spark, data_dir, tmp_path / "out", forest=SMALL_FOREST).collect()
+    amounts = {"num__total_amount", "num__mean_amount", "num__median_amount"}
+    assert {row.feature for row in summary if row.mean_abs_shap} == amounts
+    assert all(row.n_profiles == 200 and row.max_additivity_error < 1e-12 for row in summary)
