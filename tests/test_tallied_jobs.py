@@ -35,3 +35,8 @@ def test_shapley_values_add_up_and_name_the_amounts(spark, data_dir, tmp_path):
     amounts = {"num__total_amount", "num__mean_amount", "num__median_amount"}
     assert {row.feature for row in summary if row.mean_abs_shap} == amounts
     assert all(row.n_profiles == 200 and row.max_additivity_error < 1e-12 for row in summary)
+
+
+def test_shared_and_dedicated_forests_are_both_rated(spark, data_dir):
+    rows = modeling.specialty_models(spark, data_dir, forest=SMALL_FOREST)
+    assert_rows(rows, [("Doctors", 200, 0.5, 50, 1.0, 1.0, False)])
