@@ -40,3 +40,11 @@ def test_shapley_values_add_up_and_name_the_amounts(spark, data_dir, tmp_path):
 def test_shared_and_dedicated_forests_are_both_rated(spark, data_dir):
     rows = modeling.specialty_models(spark, data_dir, forest=SMALL_FOREST)
     assert_rows(rows, [("Doctors", 200, 0.5, 50, 1.0, 1.0, False)])
+
+
+def test_the_reloaded_forest_scores_the_next_cohort_as_the_fitted_one_does(spark, data_dir, tmp_path):
+    scores = modeling.score_next_cohort(spark, data_dir, tmp_path / "out", forest=SMALL_FOREST)
+    assert_rows(scores.select(HCP, "prediction"), [(str(n), int(n % 4 == 1)) for n in range(1, 200, 2)])
+    cohort, next_cohort = modeling.two_cohorts(spark, data_dir, 2022)
+    unsaved = retention.RetentionModel.fit(cohort, SMALL_FOREST).score(next_cohort)
+    assert_rows(scores.select(HCP, "proba"), unsaved.select(HCP, "proba"))
