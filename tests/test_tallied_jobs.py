@@ -48,3 +48,10 @@ def test_the_reloaded_forest_scores_the_next_cohort_as_the_fitted_one_does(spark
     cohort, next_cohort = modeling.two_cohorts(spark, data_dir, 2022)
     unsaved = retention.RetentionModel.fit(cohort, SMALL_FOREST).score(next_cohort)
     assert_rows(scores.select(HCP, "proba"), unsaved.select(HCP, "proba"))
+
+
+def test_the_dashboard_shows_the_area_and_the_importances(spark, data_dir, tmp_path):
+    rows = modeling.dashboard_refresh(spark, data_dir, tmp_path / "out", forest=SMALL_FOREST)
+    assert_rows(rows.select("segment_hcps", "segment_retention", "roc_auc"), [(100, 0.0, 1.0), (100, 1.0, 1.0)])
+    importances = spark.read.parquet(f"{tmp_path}/out/dashboard_importances/*").collect()
+    assert sum(row.importance for row in importances if row.feature.endswith("_amount")) == pytest.approx(1)
