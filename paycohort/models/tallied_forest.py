@@ -16,6 +16,7 @@ import math
 import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -39,50 +40,84 @@ ROWS_PER_BLOCK = 125_000
 _BINS, _ROWS_FOR_EDGES = 32, 10_000
 # The nodes of a tree that one job splits. Their numbers, and one more for all other rows, fit a byte.
 _NODES_AT_ONCE = 128
+# That byte and a row's number within its block fit 32 bits.
+_ROW_BITS = 24
 _TALLIES_PER_TASK = 1000
 # The features from this one on are specialty indicators, of which a row has one at most.
 _FIRST_INDICATOR = len(NUMERIC_FEATURES)
 
 # A node's children are `left` and the one after it. `rows` counts its lost and its retained rows.
 _NODE = np.dtype([("feature", "i4"), ("bin", "i4"), ("left", "i4"), ("depth", "i4"), ("open", "?"), ("rows", "i8", 2)])
+_SPLIT = ["feature", "bin", "left"]
 
 
 class _Block:
-    """The rows of one task. For each feature, a row has a *cell*: twice its bin, plus its label."""
+    """The rows of one task, ordered by their *kind*: twice their indicator, plus their label.
+
+    For each feature, a row has a *cell*: twice its bin, plus its label.
+    """
 
     def __init__(self, packed: dict) -> None:
         self.keys, self.labels = np.frombuffer(packed["keys"], np.uint32), np.frombuffer(packed["labels"], np.uint8)
         self.bins = np.frombuffer(packed["bins"], np.uint8).reshape(_FIRST_INDICATOR, -1)
         self.indicators = np.frombuffer(packed["indicators"], np.int32)
-        self.cells, self.kinds = 2 * self.bins + self.labels, 2 * self.indicators + self.labels
-
-    def places(self, nodes: np.ndarray, waiting: np.ndarray) -> np.ndarray:
-        """For each row, the position in `waiting` of the node that it reaches, or one past them all."""
-        features, last_bin, left = (nodes[name].tolist() for name in ("feature", "bin", "left"))
-        place, elsewhere = {node: np.uint8(at) for at, node in enumerate(waiting.tolist())}, np.uint8(len(waiting))
-
-        def below(node: int) -> np.ndarray:
-            if (feature := features[node]) < 0:
-                return place.get(node, elsewhere)
-            if_left, if_right = below(left[node]), below(left[node] + 1)
-            if if_left is elsewhere and if_right is elsewhere:
-                return elsewhere
-            is_right = self.bins[feature] > last_bin[node] if feature < _FIRST_INDICATOR else self.indicators == feature
-            return if_left ^ (if_left ^ if_right) * is_right.view(np.uint8)
-
-        return np.broadcast_to(below(0), self.keys.shape)
-
-    def count(self, rows: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """How many of `rows` are in each cell of each feature. One look at them serves all indicators."""
-        counts = np.zeros((len(features), 2 * _BINS), np.int32)
-        by_indicator = np.bincount(self.kinds.take(rows), minlength=2 * features.max() + 2)
-        counts[:, 2], counts[:, 3] = by_indicator[2 * features], by_indicator[2 * features + 1]
-        counts[:, :2] = (by_indicator[0::2].sum(), by_indicator[1::2].sum()) - counts[:, 2:4]
-        for position, feature in enumerate(features.tolist()):
-            if feature < _FIRST_INDICATOR:
-                counts[position] = np.bincount(self.cells[feature].take(rows), minlength=2 * _BINS)
+        self.cells, self.kinds = 2 * self.bins + self.labels, 2 * self.indicators.astype(np.intp) + self.labels
+        self.numbers = np.arange(len(self.keys), dtype=np.uint32)
+        self._sides: dict[tuple[int, int], np.ndarray] = {}
+
+    def places(self, nodes: np.ndarray, waiting: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+        """For each drawn row, the position from 1 in `waiting` of the node that it reaches; 0 for all other rows.
+
+        On the way down, the rows of a node are a bit each.
+        """
+        reached, splits = {0: np.packbits(drawn)}, np.flatnonzero(nodes["feature"] >= 0)
+        for node, (feature, last_bin, left) in zip(splits.tolist(), nodes[_SPLIT][splits].tolist(), strict=True):
+            reached[left + 1] = reached[node] & self._goes_right(feature, last_bin)
+            reached[left] = reached.pop(node) ^ reached[left + 1]
+
+        places = np.zeros(len(drawn), np.uint8)
+        for digit in reversed(range(len(waiting).bit_length())):
+            members = (reached[node] for place, node in enumerate(waiting.tolist(), start=1) if place >> digit & 1)
+            places += places
+            places += np.unpackbits(reduce(np.bitwise_or, members), count=len(drawn))
+        return places
+
+    def count(self, places: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """How many rows of each place from 1 are in each cell of each of its candidate features."""
+        # Sorted by place and number, the rows of one place and kind form a run, whose ends give its size.
+        ordered = places.astype(np.uint32)
+        ordered <<= _ROW_BITS
+        ordered |= self.numbers
+        ordered.sort()
+        firsts = np.arange(1, len(candidates) + 2, dtype=np.uint32) << _ROW_BITS
+        ends = ordered.searchsorted(firsts).tolist()
+        runs = self.kinds.searchsorted(2 * candidates[..., None] + np.arange(3)).astype(np.uint32)
+        marked = np.diff(ordered.searchsorted(firsts[:-1, None, None] + runs))
+
+        counts, sizes = np.zeros((*candidates.shape, 2 * _BINS), np.int32), np.zeros((len(candidates), 1, 2), np.int32)
+        ordered &= 2**_ROW_BITS - 1
+        for at, features in enumerate(candidates.tolist()):
+            rows = ordered[ends[at] : ends[at + 1]].astype(np.intp)
+            for position, feature in enumerate(features):
+                if feature < _FIRST_INDICATOR:
+                    counts[at, position] = np.bincount(self.cells[feature].take(rows), minlength=2 * _BINS)
+            if min(features) >= _FIRST_INDICATOR:
+                n_retained = np.count_nonzero(self.labels.take(rows))
+                sizes[at] = len(rows) - n_retained, n_retained
+
+        # The cells of any numeric feature add up to the sizes of the classes.
+        by_label = np.stack([counts[..., label::2].sum(axis=2) for label in (0, 1)], axis=2)
+        sizes, is_indicator = sizes + by_label.max(axis=1, keepdims=True), candidates >= _FIRST_INDICATOR
+        counts[is_indicator, :4] = np.concatenate([sizes - marked, marked], axis=2)[is_indicator]
         return counts
 
+    def _goes_right(self, feature: int, last_bin: int) -> np.ndarray:
+        """A bit per row. The trees share a few hundred thresholds, and each is applied once."""
+        if (feature, last_bin) not in self._sides:
+            is_right = self.bins[feature] > last_bin if feature < _FIRST_INDICATOR else self.indicators == feature
+            self._sides[feature, last_bin] = np.packbits(is_right)
+        return self._sides[feature, last_bin]
+
 
 @dataclass(frozen=True)
 class Growth:
@@ -110,12 +145,8 @@ class Growth:
     def tally(self, tree_id: int, nodes: np.ndarray, block: _Block) -> np.ndarray:
         """A block's drawn rows, counted by waiting node, candidate feature and possible cell, in one line."""
         waiting, candidates = self.candidates(tree_id, nodes)
-        rows = np.flatnonzero(self.drawn(tree_id, block.keys))
-        places = block.places(nodes, waiting).take(rows)
-        rows = rows.take(places.argsort(kind="stable"))
-        ends = [0, *np.bincount(places, minlength=len(waiting)).cumsum().tolist()]
-        counts = [block.count(rows[ends[at] : ends[at + 1]], features) for at, features in enumerate(candidates)]
-        return np.array(counts)[_possible_cells(candidates)]
+        places = block.places(nodes, waiting, self.drawn(tree_id, block.keys))
+        return block.count(places, candidates)[_possible_cells(candidates)]
 
     def split(self, tree_id: int, nodes: np.ndarray, tally: np.ndarray) -> np.ndarray:
         """From the sum of all blocks' tallies, the tree with each waiting node split or made a leaf."""
@@ -208,7 +239,8 @@ def _blocks(encoded: DataFrame, n_rows: int, edges: list[np.ndarray]) -> tuple[D
             rows = pa.Table.from_batches(batches)
             parts = {name: rows[name].to_numpy() for name in ("keys", "labels", "indicators")}
             parts["bins"] = np.array(list(map(np.searchsorted, edges, _by_feature(rows))), np.uint8)
-            yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+            by_kind = np.lexsort([parts["labels"], parts["indicators"]])
+            yield pa.record_batch({name: [part.take(by_kind, axis=-1).tobytes()] for name, part in parts.items()})
 
     label = F.when(F.col(LABEL).isin(0, 1), F.col(LABEL)).otherwise(F.raise_error(f"{LABEL} must be 0 or 1"))
     rows = encoded.select(

@@ -132,3 +132,37 @@ def test_one_class_leaves_nothing_to_learn(spark, tallied, sizes, proba):
 def test_a_common_value_takes_one_bin_and_the_others_share_the_rest():
     values = np.concatenate([np.zeros(5000), np.arange(1.0, 3101)])
     assert np.bincount(np.searchsorted(tallied_forest._edges(values), values)).tolist() == [5000] + [100] * 31
+
+
+def test_tallies_are_exact_and_rows_are_only_gone_through_for_numeric_features(monkeypatch):
+    chance, n_numeric = np.random.default_rng(0), len(NUMERIC_FEATURES)
+    indicators, labels = np.divmod(np.sort(chance.choice([0, 1, *range(2 * n_numeric, 70)], 3000)), 2)
+    keys, bins = chance.integers(2**32, size=3000, dtype=np.uint32), chance.integers(32, size=(n_numeric, 3000))
+    parts = {"labels": labels.astype("u1"), "indicators": indicators.astype("i4"), "bins": bins.astype("u1")}
+    block = tallied_forest._Block({name: part.tobytes() for name, part in (parts | {"keys": keys}).items()})
+    values = np.vstack([bins, indicators == np.arange(n_numeric, 60)[:, None]])
+    growth, bincount, gone_through = Growth(60, (1.0, 1.0), retention.ROWS_PER_TREE, 5, 0.0, 8, 0), np.bincount, []
+
+    def counting(cells, **options):
+        gone_through.append(len(cells))
+        return bincount(cells, **options)
+
+    monkeypatch.setattr(np, "bincount", counting)
+    for tree_id in range(5):
+        nodes = tallied_forest._leaves(1)
+        nodes["open"] = True
+        while nodes["open"].any():
+            reached = {0: np.flatnonzero(growth.drawn(tree_id, keys))}
+            for number in np.flatnonzero(nodes["feature"] >= 0):
+                node, own = nodes[number], reached[number]
+                goes_left = values[node["feature"], own] <= node["bin"]
+                reached |= {node["left"]: own[goes_left], node["left"] + 1: own[~goes_left]}
+            pairs = zip(*growth.candidates(tree_id, nodes), strict=True)
+            cells = [((2 * values[one] + labels)[reached[at]], one < n_numeric) for at, some in pairs for one in some]
+            expected = [bincount(own, minlength=64 if is_numeric else 4) for own, is_numeric in cells]
+
+            gone_through.clear()
+            tally = growth.tally(tree_id, nodes, block)
+            assert tally.tolist() == np.concatenate(expected).tolist()
+            assert sum(gone_through) == sum(len(own) for own, is_numeric in cells if is_numeric)
+            nodes = growth.split(tree_id, nodes, tally)
