@@ -28,8 +28,9 @@ from paycohort.schema import HCP
 
 # About 250 MB of arrays.
 MAX_NODES = 5_000_000
-# Explaining takes far longer per byte than Spark assumes when it sizes tasks.
-PROFILES_PER_TASK = 60_000
+# Explaining takes far longer per byte than Spark assumes when it sizes tasks. But the more profiles a task
+# has, the more of them are alike and share one walk through the forest.
+PROFILES_PER_TASK = 120_000
 
 _NODE_FIELDS = ["feature", "threshold", "left_child", "right_child", "weight", "weight_retained"]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -87,7 +87,30 @@ class TreeArrays:
         return summed / len(self.roots)
 
     def shapley_values(self, columns: np.ndarray) -> np.ndarray:
-        """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018), features by profiles."""
+        """Exact path-dependent Shapley values (Lundberg, Erion and Lee, 2018), features by profiles.
+
+        Profiles that no threshold of the forest tells apart have the same values, and are worked out once.
+        """
+        trees, ranks = self._ranked(columns)
+        if not len(ranks):
+            return np.zeros(columns.shape)
+        whole_rows = np.ascontiguousarray(ranks.T).view(f"V{len(ranks) * ranks.itemsize}").ravel()
+        _, examples, example_of = np.unique(whole_rows, return_index=True, return_inverse=True)
+        return trees._credit(ranks.take(examples, axis=1)).take(example_of, axis=1)
+
+    def _ranked(self, columns: np.ndarray) -> tuple[TreeArrays, np.ndarray]:
+        """Trees and profiles that split alike, with small ranks among a feature's thresholds in place of numbers."""
+        splits = np.flatnonzero((self.feature >= 0) & ~np.isnan(self.threshold))
+        by_feature = {feature: splits[self.feature[splits] == feature] for feature in np.unique(self.feature[splits])}
+        edges = {feature: np.unique(self.threshold[own]) for feature, own in by_feature.items()}
+        kind = np.min_scalar_type(max(map(len, edges.values()), default=0) + 1)
+        threshold, ranks = np.zeros(len(self.threshold), kind), np.ones(columns.shape, kind)
+        for feature, own in by_feature.items():
+            threshold[own] = edges[feature].searchsorted(self.threshold[own]) + 1
+            ranks[feature] = edges[feature].searchsorted(columns[feature]) + 1
+        return replace(self, threshold=threshold), ranks
+
+    def _credit(self, columns: np.ndarray) -> np.ndarray:
         credit = np.zeros(columns.shape)
         n_profiles, splits = columns.shape[1], self._splits_below()
 
