@@ -8,6 +8,7 @@ from paycohort.models import retention
 from paycohort.plans import modeling
 from paycohort.schema import HCP, LABEL
 from tests.support import SMALL_FOREST, assert_rows, data_folder, payment, settings
+from tests.test_models import profiles
 
 
 @pytest.fixture
@@ -42,6 +43,23 @@ def test_shared_and_dedicated_forests_are_both_rated(spark, data_dir):
     assert_rows(rows, [("Doctors", 200, 0.5, 50, 1.0, 1.0, False)])
 
 
+def test_a_dedicated_forest_reads_all_profiles_once(spark):
+    rows = profiles(spark, [{"specialty": "ABC"[n % 3], "n_payments": n % 2, LABEL: n % 2} for n in range(300)])
+    split = rows.selectExpr("*", f"IF(int({HCP}) < 240, 'train', 'test') AS split")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with settings(spark, {retention.MLLIB_ROWS_SETTING: "0"}):
+        compared = retention.compare_dedicated_models(split.mapInArrow(counting, split.schema), SMALL_FOREST)
+    assert_rows(compared, [(name, 100, 0.5, 20, 1.0, 1.0, False) for name in "ABC"])
+    # Four passes choose and size the specialties, six serve the shared forest, and one each dedicated forest.
+    assert 0 < rows_read.value <= (4 + 6 + 3) * 300
+
+
 def test_the_reloaded_forest_scores_the_next_cohort_as_the_fitted_one_does(spark, data_dir, tmp_path):
     scores = modeling.score_next_cohort(spark, data_dir, tmp_path / "out", forest=SMALL_FOREST)
     assert_rows(scores.select(HCP, "prediction"), [(str(n), int(n % 4 == 1)) for n in range(1, 200, 2)])
