@@ -1,7 +1,7 @@
 """Reading amounts, years and dates from declared text. Unreadable text becomes null.
 
 Spark's casts are too forgiving on their own (`12d` is 12, `NaN` is a number, `2022` is a date), so
-each is guarded by a pattern. The usual spelling is tested first, with the cheapest pattern.
+each is guarded by a pattern. The usual spelling is tested first, in the cheapest way.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 _NUMBER = r"\A\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
 _DOLLARS_AND_CENTS = r"\A\d{1,15}+\.\d\d\z"
-_FOUR_DIGITS = r"\A\d{4}\z"
 _UP_TO_19_DIGITS = r"\A[\s+0.-]*+(?:\d\.?+){0,19}+[0.]*+(?![1-9])"
 _ZERO = r"\A[\s+0.-]*+(?![1-9])"
 _MONTH_DAY_YEAR = r"\A\d\d?+/\d\d?+/(?!0000)\d{4}\z"
@@ -32,7 +31,10 @@ def parse_year(text: Column) -> Column:
     # A double has too few digits to decide. From 1 up, a number with 19 that count fits the decimal exactly.
     is_whole = size.between(1, 1e19) & text.rlike(_UP_TO_19_DIGITS) & (exact % 1 == 0)
     unusual = F.when(is_whole, exact.try_cast("long")).when(text.rlike(_ZERO), 0)
-    return F.when(text.rlike(_FOUR_DIGITS), text.cast("long")).when(text.rlike(_NUMBER), unusual)
+    # Four bytes that are read as 1000 or more can only be digits, so the usual year needs no pattern.
+    usual = text.try_cast("long")
+    is_usual = (F.octet_length(text) == 4) & text.between("1000", "9999") & (usual >= 1000)
+    return F.when(is_usual, usual).when(text.rlike(_NUMBER), unusual)
 
 
 def parse_date(text: Column) -> Column:

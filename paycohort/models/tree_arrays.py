@@ -55,26 +55,43 @@ class TreeArrays:
     def predictions(self, numbers: np.ndarray, indicator: np.ndarray) -> np.ndarray:
         """`probabilities` for vectors that are `numbers` and then zeros, but for a 1 at the position `indicator`.
 
-        The zeros are never spelt out, so the cost does not grow with the number of indicators.
+        The zeros are never spelt out, and a split that many trees share is applied once.
         """
         n_numbers, n_profiles = numbers.shape
-        cells, profiles = np.vstack([numbers, indicator], dtype=float).ravel(), np.arange(n_profiles)
-        # A profile goes right if its cell is above `low` and not above `high`.
-        on_indicator = self.feature >= n_numbers
-        low = np.where(on_indicator, self.feature - 1, self.threshold)
-        high = np.where(on_indicator, self.feature, np.inf)
-        start = self.feature.clip(0, n_numbers) * n_profiles
-        children = np.column_stack([self.right, self.left])
+        numbers, splits = numbers.astype(float), np.flatnonzero(self.feature >= 0)
+        test_of = np.zeros(len(self.feature), int)
+        _, value = np.unique(self.threshold[splits], return_inverse=True)
+        pairs = self.feature[splits] * len(splits) + value
+        _, tests, test_of[splits] = np.unique(pairs, return_index=True, return_inverse=True)
+        goes_right = np.empty((len(tests), (n_profiles + 7) // 8), np.uint8)
+        for bits, split in zip(goes_right, splits[tests], strict=True):
+            feature, threshold = self.feature[split], self.threshold[split]
+            bits[:] = np.packbits(numbers[feature] > threshold if feature < n_numbers else indicator == feature)
 
         summed = np.zeros(n_profiles)
         for root in self.roots:
-            node, level = root, np.array([root])
-            while len(level := children[level[self.feature[level] >= 0]].ravel()):
-                cell = cells.take(start.take(node) + profiles)
-                node = children.take(2 * node + ((cell <= low.take(node)) | (cell > high.take(node))))
-            summed += self.value.take(node)
+            leaves, members = self._leaf_members(root, goes_right, test_of)
+            place, places = np.zeros(n_profiles, np.min_scalar_type(len(leaves))), np.arange(len(leaves))
+            for digit in reversed(range((len(leaves) - 1).bit_length())):
+                place += place
+                place += np.unpackbits(np.bitwise_or.reduce(members[places >> digit & 1 == 1]), count=n_profiles)
+            summed += self.value[leaves].take(place)
         return summed / len(self.roots)
 
+    def _leaf_members(self, root: int, goes_right: np.ndarray, test_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A tree's leaves, and for each a bit per profile that says whether it ends there."""
+        level, reached = np.array([root]), np.full((1, goes_right.shape[1]), 255, np.uint8)
+        leaves, members = [], []
+        while len(level):
+            is_leaf = self.feature[level] < 0
+            leaves.append(level[is_leaf])
+            members.append(reached[is_leaf])
+            level, reached = level[~is_leaf], reached[~is_leaf]
+            right = reached & goes_right[test_of[level]]
+            level = np.concatenate([self.left[level], self.right[level]])
+            reached = np.concatenate([reached ^ right, right])
+        return np.concatenate(leaves), np.concatenate(members)
+
     def probabilities(self, columns: np.ndarray) -> np.ndarray:
         """The mean value of the leaves that each profile reaches. `columns` is features by profiles."""
         profiles = np.arange(columns.shape[1])

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from paycohort.models import tree_arrays
 from paycohort.plans import modeling
 from paycohort.plans.catalogue import jobs
 from paycohort.plans.inputs import provenance, study_label
@@ -146,3 +147,19 @@ def test_the_whole_run_and_the_comparison_without_profiles(spark, tmp_path):
     assert (run.n_profiles, run.n_test, run.roc_auc, run.n_fairness_groups) == (0, 0, None, 0)
     assert modeling.specialty_models(spark, data_dir, forest=SMALL_FOREST).isEmpty()
     assert modeling.segment_migration(spark, data_folder(tmp_path, payments_raw=[payment(year="2023")])).isEmpty()
+
+
+def test_scoring_applies_a_split_once_however_many_trees_share_it(monkeypatch):
+    splits = [(0, 0.5, 1, 2), (2, 0.5, 3, 4)] + [(None,) * 4] * 3
+    names = ["node", "feature", "threshold", "left_child", "right_child"]
+    nodes = pd.DataFrame([(node, *split) for node, split in enumerate(splits)] * 20, columns=names).assign(weight=1.0)
+    trees = tree_arrays.TreeArrays.of(nodes, nodes["node"] / 8)
+    packbits, applied = np.packbits, []
+
+    def counting(goes_right):
+        applied.append(goes_right)
+        return packbits(goes_right)
+
+    monkeypatch.setattr(np, "packbits", counting)
+    scores = trees.predictions(np.array([[0.6, 0.5, 0.5] * 3]), np.array([2, -1, 2] * 3))
+    assert scores.tolist() == [2 / 8, 3 / 8, 4 / 8] * 3 and len(applied) == 2

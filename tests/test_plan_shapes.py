@@ -104,3 +104,10 @@ def test_the_commonest_specialty_needs_no_table_of_counts_per_hcp(spark):
     specialties = profiles.engagement_features(clean, [HCP]).select(HCP, "specialty")
     assert "mode(" not in physical_plan(specialties)
     assert_rows(specialties, cases.items())
+
+
+def test_a_usual_year_is_read_without_a_pattern_and_its_lookalikes_in_full(spark):
+    years = {"2022": 2022, "0022": 22, "0000": 0, "2e03": 2000, "202 ": 202, "202\x01": None, "20.5": None}
+    typed = cleaning.typed(table(spark, "payments_raw", [payment(year, year=year) for year in years]).repartition(1))
+    assert "RLIKE" not in physical_plan(typed.select(YEAR)).partition("THEN")[0]
+    assert_rows(typed.select(HCP, YEAR), years.items())
