@@ -50,7 +50,7 @@ def assign_segments(profiles: DataFrame, k: int = 4, **options) -> DataFrame:
 
 
 def _with_nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
-    distances = F.transform(F.lit(centres).cast("array<array<double>>"), _squared_distance)
+    distances = F.array(*map(_squared_distance, centres)).cast("array<double>")
     least = F.array_min("distances")
     nearest = {"segment": (F.array_position("distances", least) - 1).cast("int"), "squared_distance": least}
     return points.withColumn("distances", distances).withColumns(nearest)
@@ -65,7 +65,8 @@ def _best_centres(points: DataFrame, k: int, seeds: range, max_iterations: int)
         if len(distinct) <= k:
             return distinct
 
-    vectors = coordinates.select(array_to_vector("point").alias("features"))
+    # Every start reads the vectors more than once, so they are made once and stored apart from the profiles.
+    vectors = materialise(coordinates.select(array_to_vector("point").alias("features")))
     # Every initial step finds at least one new candidate, so `k` steps find enough even among many copies.
     learners = [KMeans(k=k, seed=seed, maxIter=max_iterations, initSteps=k) for seed in seeds]
     fits = concurrently(
@@ -75,9 +76,10 @@ def _best_centres(points: DataFrame, k: int, seeds: range, max_iterations: int)
     return [centre.tolist() for centre in best.clusterCenters()]
 
 
-def _squared_distance(centre: Column) -> Column:
-    gaps = F.zip_with(F.array(*Z_COLUMNS), centre, lambda own, central: own - central)
-    return F.aggregate(gaps, F.lit(0.0), lambda so_far, gap: so_far + gap * gap)
+def _squared_distance(centre: list[float]) -> Column:
+    """Written out term by term, since Spark compiles arithmetic but interprets functions over arrays."""
+    gaps = (F.col(name) - central for name, central in zip(Z_COLUMNS, centre, strict=True))
+    return sum(gap * gap for gap in gaps)
 
 
 def _mean_spend() -> Column:

@@ -256,3 +256,18 @@ def test_fewer_distinct_profiles_than_segments(spark, caplog):
     summary = segments.segment_summary(segments.assign_segments(profiles(spark, odd)))
     assert_rows(summary, [(0, 2, -7.0, 1.0, 1.0, 1.0), (1, 2, 10.0, 1.0, 1.0, 0.5)])
     assert "2 profiles have a value of -1 or less" in caplog.text
+
+
+def test_the_starts_share_their_vectors_and_distances_are_compiled(spark, monkeypatch):
+    fit, plans = segments.KMeans.fit, []
+
+    def recording(learner, vectors):
+        plans.append(vectors._jdf.queryExecution().executedPlan().toString())
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(segments.KMeans, "fit", recording)
+    rows = profiles(spark, [{"n_payments": 1 + n % 9} for n in range(40)]).repartition(2)
+    assigned = segments.assign_segments(rows, starts=2)
+    assert len(plans) == 2 and not any("UDF" in plan for plan in plans)
+    assert "lambdafunction" not in physical_plan(assigned)
+    assert_rows(assigned.select("segment").distinct(), [(0,), (1,), (2,), (3,)])
