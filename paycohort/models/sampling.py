@@ -71,9 +71,9 @@ def in_fixed_layout(profiles: DataFrame, n_partitions: int) -> DataFrame:
     return profiles.repartition(max(n_partitions, 1), HCP).sortWithinPartitions(HCP)
 
 
-def fits_at_once(profiles: DataFrame, n_partitions: int) -> int:
+def fits_at_once(profiles: DataFrame, n_partitions: int, partitions_per_core: int = 5) -> int:
     """Small fits leave the cluster idle and run side by side. Large ones each cache their rows, and take turns."""
-    return max(5 * parallelism(profiles.sparkSession) // max(n_partitions, 1), 1)
+    return max(partitions_per_core * parallelism(profiles.sparkSession) // max(n_partitions, 1), 1)
 
 
 def _draw(seed: int) -> Column:

@@ -19,6 +19,8 @@ from paycohort.schema import HCP, LABEL
 NO_SEGMENT = -1
 
 _ROWS_PER_PARTITION = 50_000
+# One start's rounds are too short to keep the cores busy, and it caches only about 8 MB for each partition.
+_CACHED_PARTITIONS_PER_CORE = 50
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,8 @@ def _best_centres(points: DataFrame, k: int, seeds: range, max_iterations: int)
     vectors = materialise(coordinates.select(array_to_vector("point").alias("features")))
     # Every initial step finds at least one new candidate, so `k` steps find enough even among many copies.
     learners = [KMeans(k=k, seed=seed, maxIter=max_iterations, initSteps=k) for seed in seeds]
-    fits = concurrently(
-        lambda learner: learner.fit(vectors), learners, fits_at_once(points, points.rdd.getNumPartitions())
-    )
+    at_once = fits_at_once(points, points.rdd.getNumPartitions(), _CACHED_PARTITIONS_PER_CORE)
+    fits = concurrently(lambda learner: learner.fit(vectors), learners, at_once)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return [centre.tolist() for centre in best.clusterCenters()]
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paycohort.functions.money import ratio, sum_of_totals, total
 from paycohort.operators.ordering import cumulative_counts, most_frequent, quantile
-from paycohort.operators.skew import lookup_side, split_heavy
+from paycohort.operators.skew import gather_ordinary, lookup_side
 from paycohort.runtime import materialise, together
 from paycohort.schema import (
     AMOUNT,
@@ -82,8 +82,8 @@ def engagement_features(
     `prepare` finishes cleaning rows that are not clean yet. It runs once an HCP's rows are together,
     so that dropping their copies needs no shuffle of its own. `sizes` may give the rows' `count` per `keys`.
     """
-    ordinary, heavy = split_heavy(payments, HCP, sizes)
-    measures = _gathered_measures(prepare(ordinary.repartition(*keys)), keys)
+    ordinary, heavy = gather_ordinary(payments, HCP, keys, sizes)
+    measures = _gathered_measures(prepare(ordinary), keys)
     if heavy is not None:
         measures = measures.unionByName(_spread_measures(prepare(heavy), keys))
     derived = {

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from paycohort.functions.money import rounded, total, total_in_sql
 from paycohort.functions.parsing import parse_amount, parse_date, parse_year
 from paycohort.functions.statements import extract_statement, passes_screen
-from paycohort.functions.text import leaf_specialty, normalised, top_specialty
+from paycohort.functions.text import WHITE_SPACE, leaf_specialty, normalised, top_specialty
 from paycohort.runtime import small_table
 from paycohort.schema import DOUBLE, TEXT, struct
-from tests.support import settings
+from tests.support import physical_plan, settings
 
 
 def applied(spark, function, values, kind=TEXT) -> list:
@@ -98,6 +98,15 @@ def test_specialty_levels(spark):
     assert_maps(spark, leaf_specialty, {"A|B| C\t": "C", "A": "A", "A|": "", None: None})
 
 
+@pytest.mark.parametrize("function", [normalised, top_specialty])
+def test_only_texts_that_may_be_padded_are_stripped(spark, function):
+    ends = [*WHITE_SPACE, "", "!", "~", "\x00", "\x7f", "É"]
+    texts = [text for end in ends for text in (end, f"{end}A", f"A{end}", f"A{end}B")]
+    assert applied(spark, function, texts) == [text.strip() for text in texts]
+    plan = physical_plan(spark.range(1).select(function(F.col("id").cast("string")).alias("text")))
+    assert "trim" not in plan.partition("ELSE")[0]
+
+
 @hypothesis_settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.text("aZéß. \t\n\x1c\x85\xa0\u2003\u200b\u3000", max_size=6), min_size=20))
 def test_names_are_normalised_as_python_would(spark, names):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from itertools import product
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from paycohort.models import evaluation, retention, sampling, segments
 from paycohort.models.explain import Forest
 from paycohort.models.features import Z_COLUMNS, FeatureEncoder, Scaling, cluster_features
 from paycohort.models.retention import ForestSettings, RetentionModel
-from paycohort.runtime import materialise, small_table
+from paycohort.runtime import materialise, parallelism, small_table
 from paycohort.schema import HCP, LABEL, NUMERIC_FEATURES, PROFILES, TRACKED_NATURES
 from tests.support import SMALL_FOREST, assert_rows, physical_plan, roc_area
 
@@ -271,3 +272,19 @@ def test_the_starts_share_their_vectors_and_distances_are_compiled(spark, monkey
     assert len(plans) == 2 and not any("UDF" in plan for plan in plans)
     assert "lambdafunction" not in physical_plan(assigned)
     assert_rows(assigned.select("segment").distinct(), [(0,), (1,), (2,), (3,)])
+
+
+def test_starts_over_many_partitions_run_side_by_side_and_find_the_same_centres(spark, monkeypatch):
+    monkeypatch.setattr(segments, "_ROWS_PER_PARTITION", 5)
+    rows = profiles(spark, [{"n_payments": 1 + n % 13} for n in range(20 * parallelism(spark))])
+    with monkeypatch.context() as patch:
+        patch.setattr(segments, "fits_at_once", lambda *_: 1)
+        in_turns = segments.Segmentation.fit(rows, starts=3)
+    fit, all_started = segments.KMeans.fit, Barrier(3, timeout=10)
+
+    def once_all_started(learner, vectors):
+        all_started.wait()
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(segments.KMeans, "fit", once_all_started)
+    np.testing.assert_allclose(segments.Segmentation.fit(rows, starts=3).centres, in_turns.centres, atol=1e-12)

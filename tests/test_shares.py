@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from paycohort.operators import cleaning, skew
 from paycohort.plans.catalogue import jobs
-from paycohort.plans.inputs import cleaned_payments
+from paycohort.plans.inputs import cleaned_payments, profiles_of
 from paycohort.schema import RECIPIENT_TYPE
 from tests.support import assert_rows, data_folder, payment, physical_plan, raw, stated
 
@@ -61,6 +61,15 @@ def test_more_payments_make_more_shares_and_not_larger_ones(spark, tmp_path, mon
         assert sum(shares.values()) == n_rows and max(shares.values()) < 150
 
 
+def test_more_payments_are_profiled_by_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SHARE", 100)
+    for n_rows in (1000, 3000):
+        data_dir = data_folder(tmp_path / str(n_rows), payments_raw=[payment(str(n)) for n in range(n_rows)])
+        profiles = profiles_of(spark, data_dir, 2022)
+        assert max(dict(profiles.groupBy(F.spark_partition_id()).count().collect()).values()) < 150
+        assert_rows(profiles, stated(data_dir, "hcp_features"))
+
+
 def test_heavy_and_ordinary_hcps_are_cleaned_alike(spark, tmp_path, spread_out):
     payments = PAYMENTS + [payment("light"), payment("light"), payment("light", "1.00"), payment(None), payment("")]
     expected = cleaning.tidy(cleaning.typed(cleaning.identified(raw(spark, payments))))
